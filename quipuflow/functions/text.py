@@ -15,10 +15,20 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_words(page: Column) -> Column:
-    """The words of a page, with those that were hyphenated across lines put together again."""
-    unbroken = F.replace(page, F.lit("-\n"), F.lit(""))
-    return F.regexp_extract_all(unbroken, F.lit(r"(?U)\S++"), 0)
+def clean_text(page: Column) -> Column:
+    """Text on one line with single spaces, and with words that were hyphenated across lines made whole."""
+    unbroken = F.replace(page, F.lit("-\n"))
+    return F.trim(F.regexp_replace(unbroken, r"(?U)\s{2,}+|[\s&&[^ ]]", " "))
+
+
+def word_runs(cleaned: Column, length: int) -> Column:
+    """Cleaned text cut into runs of `length` words, the last possibly shorter."""
+    return F.regexp_extract_all(cleaned, F.lit(f"[^ ]++(?: [^ ]++){{0,{length - 1}}}+"), 0)
+
+
+def word_count(cleaned: Column) -> Column:
+    """The number of words in cleaned text that is not empty."""
+    return F.octet_length(cleaned) - F.octet_length(F.replace(cleaned, F.lit(" "))) + 1
 
 
 def header_name(header: Column, position: Column) -> Column:
