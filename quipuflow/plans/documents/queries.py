@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.operators.answering import cited_answers, embed_questions, retrieve
+from quipuflow.operators.approximate_search import approximate_matches
 from quipuflow.plans.documents import jobs, reports, vectors
 from quipuflow.plans.documents.reports import HITS_PER_QUESTION, REPORTS
 from quipuflow.sources.pages import read_reports
@@ -70,6 +71,12 @@ def library_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieve(embedded, _chunk_vectors(spark, data_dir), replace(REPORTS, scope=None), HITS_PER_QUESTION, "page_no")
 
 
+def library_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`library_search` over a small part of the library per question, at the price of a few missed chunks."""
+    embedded = _embedded_questions(spark, data_dir, _NAMES_NO_FILE)
+    return approximate_matches(embedded, _chunk_vectors(spark, data_dir), "question_id", REPORTS.key, HITS_PER_QUESTION)
+
+
 def vector_store_refresh(spark: SparkSession, data_dir: str, second_load_from: str = "2026-01-01") -> DataFrame:
     """A new vector store after two loads: reports received before `second_load_from`, then all reports."""
     received, store_path = REPORT_FILES.load(spark, data_dir), fresh_location(spark, "vector-store")
