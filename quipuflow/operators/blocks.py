@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,7 +61,7 @@ def _by_scope(block: pa.Table) -> dict[int, pa.Table]:
     return {scope: ordered.slice(start, length) for scope, start, length in zip(*runs)}
 
 
-def _tiles(probes: DataFrame, targets: DataFrame):
+def _tiles(probes: DataFrame, targets: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile. A row is repeated once per block of the other side of its scope."""
     sides = probes.selectExpr("scope", "true AS is_probe").union(targets.selectExpr("scope", "false"))
     large_scopes = pin(
@@ -76,10 +76,11 @@ def _tiles(probes: DataFrame, targets: DataFrame):
     tasks = bundles + (large_scopes.agg(F.expr("sum(_probe_blocks + _target_blocks)")).first()[0] or 0)
     bundle = F.expr(f"if(_probe_blocks IS NULL, pmod(xxhash64(bigint(scope)), {bundles}), scope)")
 
-    def grouped(side: DataFrame, own: str, other: str):
-        own_block: Column = F.coalesce(F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")), F.lit(-1))
+    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        own_block = F.coalesce(F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")), F.lit(-1))
         other_blocks = F.expr(f"explode(coalesce(sequence(0, {other}s - 1), array(-1)))")
-        tiled = lookup_join(side, large_scopes, ["scope"], "left").select(
+        # Fresh column ids let both sides stem from one table.
+        tiled = lookup_join(side.toDF(*side.columns), large_scopes, ["scope"], "left").select(
             *side.columns, bundle.alias("_bundle"), own_block.alias(own), other_blocks.alias(other)
         )
         tile = "_bundle", "_probe_block", "_target_block"

@@ -100,7 +100,7 @@ def latest_versions(factors: DataFrame, count: int) -> list[int | None]:
 
 def _index_sum(rate: str) -> str:
     """SQL for the sum of (1 + rate)^m over the term, in a closed form that is accurate for tiny rates."""
-    return f"if({rate} = 0, term_months, (1 + {rate}) / {rate} * expm1(term_months * log1p({rate})))"
+    return f"if({rate} = 0, term_months, expm1(term_months * log1p({rate})) / {rate} * (1 + {rate}))"
 
 
 def apply_factors(parsed: DataFrame, factors: DataFrame, version: int | None) -> DataFrame:

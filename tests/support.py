@@ -4,11 +4,16 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quipuflow.sources.tables import Table
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples as an Arrow table with a Spark schema."""
@@ -64,3 +69,29 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or _same(got, wanted, tolerance), f"{got} != {wanted}"
+
+
+def approx(value, tolerance: float = 1e-9):
+    """`pytest.approx` that also looks into nested lists and tuples."""
+    if isinstance(value, (list, tuple)):
+        return type(value)(approx(item, tolerance) for item in value)
+    return pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+
+
+def write_rows(folder: Path, table: Table, rows, file_name: str | None = None) -> str:
+    """Store tuples as a Parquet file of a standard table."""
+    folder.mkdir(exist_ok=True)
+    path = str(folder / file_name) if file_name else table.location(folder)
+    pq.write_table(arrow_table(table.schema, rows), path)
+    return path
+
+
+def read_rows(data_dir: str, table: Table) -> list[dict]:
+    """A standard table's rows, each key once."""
+    rows = pq.read_table(table.location(data_dir)).to_pylist()
+    return list({tuple(row[name] for name in table.key): row for row in rows}.values())
+
+
+def pandas_of(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by the given columns or else by the first."""
+    return rows.toArrow().to_pandas().sort_values(list(order) or rows.columns[0], ignore_index=True)
