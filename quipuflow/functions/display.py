@@ -17,10 +17,14 @@ DATE_PATTERN = "dd-MM-yyyy"
 def local_number(value: Column, places: int = 2, prefix: str = "") -> Column:
     """`1.234,50`: dots group thousands and halves round to even. Anything not finite is `NA`.
 
-    Rounding to six places first keeps floating-point noise from deciding a half.
+    Rounding to six places first keeps floating-point noise from deciding a half. From 2^33
+    on, a double has no digits beyond those six places.
     """
-    digits = F.format_number(F.bround(F.round(value, 6), places), places)
-    text = F.concat(F.lit(prefix), F.translate(digits, ",.", ".,"))
+    shown = F.rint(F.rint(value * 1e6) / 10.0 ** (6 - places)) / 10.0**places
+    digits = F.format_number(F.when(F.abs(value) < 2.0**33, shown).otherwise(value), places)
+    for mark, replacement in ((",", "_"), (".", ","), ("_", ".")) if places else ((",", "."),):
+        digits = F.replace(digits, F.lit(mark), F.lit(replacement))
+    text = F.concat(F.lit(prefix), digits)
     return F.when(is_finite(value), text).otherwise(MISSING_TEXT)
 
 

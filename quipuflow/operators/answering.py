@@ -9,7 +9,7 @@ from quipuflow.functions.text import collect_in_order
 from quipuflow.operators.joins import lookup_join, salted_join
 from quipuflow.operators.language_models import TOKEN_COUNTS, Embedder, Generator, generate, with_embeddings
 from quipuflow.operators.similarity import top_matches
-from quipuflow.staging import materialize, pin
+from quipuflow.staging import materialize, pin, spread
 
 PASSAGE_SEPARATOR = "\n---\n"
 _PROMPT = "%s\n\nCONTEXT\n%s\n\nQUESTION\n%s"
@@ -31,7 +31,7 @@ class Corpus:
 
 def embed_questions(questions: DataFrame, embedder: Embedder = TOKEN_COUNTS) -> DataFrame:
     """The questions with their vectors, stored so that no question is embedded twice."""
-    return materialize(with_embeddings(questions, "question", embedder))
+    return materialize(with_embeddings(spread(questions), "question", embedder))
 
 
 def retrieve(embedded: DataFrame, index: DataFrame, corpus: Corpus, k: int, *details: str) -> DataFrame:
@@ -49,7 +49,7 @@ def answer_questions(
     quotes the best passage.
     """
     texts = passages.select(*corpus.key, F.expr(corpus.citation).alias("citation"), "chunk_text")
-    hits = pin(hits)
+    hits = pin(hits, costly=True)
     # Few hits go to the passages. Many are shuffled, and one passage may then be everybody's best.
     evidence = lookup_join(texts, hits, corpus.key) if hits.isLocal() else salted_join(hits, texts, corpus.key)
     entry = F.struct(*corpus.key, "citation", "score", "chunk_text")

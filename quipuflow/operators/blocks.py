@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quipuflow.operators.joins import lookup_join
-from quipuflow.staging import collect_if_small, pin
+from quipuflow.staging import fits_broadcast, pin
 
 BLOCK_ROWS = 16_384
 
@@ -36,8 +36,7 @@ def compare_in_blocks(probes: DataFrame, targets: DataFrame, compare: Compare, s
             if scope in probe_parts:
                 yield from compare(probe_parts[scope], part).cast(arrow_schema).to_batches()
 
-    few_probes = collect_if_small(probes)
-    if few_probes is None:
+    if not fits_broadcast(probes):
 
         def compare_tile(probe_block: pa.Table, target_block: pa.Table) -> pa.Table:
             return pa.Table.from_batches(compare_scopes(_by_scope(probe_block), target_block), arrow_schema)
@@ -45,7 +44,7 @@ def compare_in_blocks(probes: DataFrame, targets: DataFrame, compare: Compare, s
         probe_tiles, target_tiles = _tiles(probes, targets)
         return probe_tiles.cogroup(target_tiles).applyInArrow(compare_tile, fields)
 
-    shared = probes.sparkSession.sparkContext.broadcast(few_probes)
+    shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
     def compare_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe_parts = _by_scope(shared.value)

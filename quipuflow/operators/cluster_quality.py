@@ -8,11 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.operators.kmeans import KMeansModel, fit_kmeans, fit_kmeans_range
+from quipuflow.operators.kmeans import KMeansModel, clusters_under, fit_kmeans, fit_kmeans_range
 from quipuflow.operators.metrics import confusion_matrix
 from quipuflow.operators.silhouette import silhouettes
 from quipuflow.operators.splits import DEFAULT_SEED, with_holdout
-from quipuflow.operators.statistics import record
 from quipuflow.staging import local_table
 
 MAX_CLUSTERS = 10
@@ -43,9 +42,9 @@ def silhouette_curve(rows: DataFrame, models: Sequence[KMeansModel]) -> DataFram
     scored = {model.k: model for model in models if model.k > 1 and model.inertia > 0}
     curve = []
     if scored:
-        labels = F.array(*(record(k=k, cluster=model.cluster()) for k, model in scored.items()))
-        features = models[0].features
-        clusters = silhouettes(rows.select(*features, F.inline(labels)), "cluster", features, per="k")
+        features, labels = models[0].features, clusters_under(list(scored.values()))
+        labelled = rows.select(*features, F.posexplode_outer(labels).alias("index", "cluster"))
+        clusters = silhouettes(labelled.withColumn("k", F.lit(list(scored))[F.col("index")]), "cluster", features, per="k")
         means = sorted(clusters.groupBy("k").agg(F.expr("sum(silhouette * members) / sum(members)")).collect())
         best, _ = max(means, key=lambda entry: entry[1])
         curve = [(k, scored[k].centres.tolist(), mean, k == best) for k, mean in means]

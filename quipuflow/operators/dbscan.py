@@ -19,13 +19,14 @@ from quipuflow.operators.blocks import compare_in_blocks
 from quipuflow.operators.components import connected_components, join_sets, relabel
 from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.kdtree import SearchTree
-from quipuflow.operators.neighbours import in_neighbourhoods, nearest_neighbours
+from quipuflow.operators.neighbours import fit_regions, in_neighbourhoods, nearest_neighbours
 from quipuflow.operators.ordering import with_row_number
 from quipuflow.staging import materialize, pin
 
 NOISE = -1
 # Keeps rounding errors from making a cell too wide or a filter too strict.
 _SLACK = 1e-9
+_LINK = "a bigint, b bigint"
 _CELL = "struct<cell: array<bigint>, component: bigint, low: array<double>, high: array<double>>"
 
 
@@ -82,15 +83,16 @@ def _cluster_cells(core: DataFrame, width: int) -> DataFrame:
         .withColumn("component", F.monotonically_increasing_id())
     )
     representatives = cells.select("radius", "id", "point", "component")
-    links = in_neighbourhoods(representatives, F.col("radius"), _link_cells, "a bigint, b bigint", by=["radius"])
+    regions, radius = fit_regions(cells), F.col("radius")
+    links = in_neighbourhoods(representatives, regions, radius, _link_cells, _LINK, by=["radius"])
     cells = relabel(cells, "component", connected_components(links))
 
     # A cell is placed by its representative, and reaches at most one side's length beyond it.
     side = _cell_side(width) * (1 + _SLACK)
     extent = F.transform("low", lambda edge: edge - side), F.transform("high", lambda edge: edge + side)
     schema = f"radius double, a {_CELL}, b {_CELL}"
-    doubtful = in_neighbourhoods(cells, F.col("radius"), _doubtful_pairs, schema, extent, ["radius"])
-    doubtful = pin(doubtful.withColumn("scope", F.monotonically_increasing_id()))
+    doubtful = in_neighbourhoods(cells, regions, radius, _doubtful_pairs, schema, extent, ["radius"])
+    doubtful = pin(doubtful.withColumn("scope", F.monotonically_increasing_id()), costly=True)
     if not doubtful.isEmpty():
         cells = relabel(cells, "component", connected_components(_confirm_links(core, doubtful, width)))
 
@@ -133,7 +135,7 @@ def _confirm_links(core: DataFrame, doubtful: DataFrame, width: int) -> DataFram
         facing = members.where(f"sqrt({gap}) <= radius * (1 + {_SLACK})")
         return facing.select("scope", "radius", "component", "point").distinct()
 
-    return compare_in_blocks(members_facing("a", "b"), members_facing("b", "a"), _link_if_near, "a bigint, b bigint")
+    return compare_in_blocks(members_facing("a", "b"), members_facing("b", "a"), _link_if_near, _LINK)
 
 
 def _link_if_near(ours: pa.Table, theirs: pa.Table) -> pa.Table:

@@ -25,8 +25,8 @@ from quipuflow.staging import materialize
 MIN_REGION_ROWS = 500
 MAX_REGION_ROWS = 200_000
 MAX_REGIONS = 2**17
-# Regions are cut from a sample of between these many points.
-MIN_SAMPLE_POINTS, SAMPLE_POINTS_PER_REGION = 4_096, 16
+MIN_SAMPLE_POINTS = 2_048
+SAMPLE_POINTS_PER_REGION = 16
 _BATCHES_PER_TREE = 20
 
 _NEAR = "near array<struct<distance: double, id: bigint>>"
@@ -35,13 +35,18 @@ _NEAR = "near array<struct<distance: double, id: bigint>>"
 RegionTask = Callable[[pa.Table, int], Iterator[pa.Table]]
 
 
-def _fit_regions(points: DataFrame) -> Regions:
-    context, count = points.sparkSession.sparkContext, points.count()
-    wanted = max(min(context.defaultParallelism, count / MIN_REGION_ROWS), count / MAX_REGION_ROWS, 1)
+def fit_regions(points: DataFrame) -> Regions:
+    """Enough regions to keep every core busy and every region small, cut from a sample of bounded size."""
+    tickets = points.select("point", uniform_draw("id", 1).alias("draw"))
+    drawn = tickets.orderBy("draw").limit(MIN_SAMPLE_POINTS).toArrow()
+    # How far the least draws reach tells the number of rows closely enough.
+    count = len(drawn) / (drawn["draw"][-1].as_py() if len(drawn) == MIN_SAMPLE_POINTS else 1)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    wanted = max(min(cores, count / MIN_REGION_ROWS), count / MAX_REGION_ROWS, 1)
     depth = math.ceil(math.log2(min(wanted, MAX_REGIONS)))
-    share = max(MIN_SAMPLE_POINTS, SAMPLE_POINTS_PER_REGION << depth) / max(count, 1)
-    drawn = points.select("point", uniform_draw("id", 1).alias("draw")).where(F.col("draw") < share)
-    return Regions(to_matrix(drawn.toArrow().sort_by("draw")["point"]), depth)
+    if SAMPLE_POINTS_PER_REGION << depth > MIN_SAMPLE_POINTS:
+        drawn = tickets.where(F.col("draw") < (SAMPLE_POINTS_PER_REGION << depth) / count).toArrow()
+    return Regions(to_matrix(drawn["point"]), depth)
 
 
 def _lists(owners: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
@@ -66,6 +71,7 @@ def _per_region(
 
 def in_neighbourhoods(
     rows: DataFrame,
+    regions: Regions,
     reach: Column,
     task: RegionTask,
     schema: str,
@@ -77,22 +83,20 @@ def in_neighbourhoods(
     They meet either as two residents or as a resident and a visitor. With `extent`, reach is measured
     from a box around the row instead of from its point. Rows meet only if they agree in `by`.
     """
-    regions = _fit_regions(rows)
 
     @F.arrow_udf("array<int>")
     def itinerary(point: pa.Array, draw: pa.Array, low: pa.Array, high: pa.Array, reach: pa.Array) -> pa.Array:
         home = regions.home(to_matrix(point), draw.to_numpy())
         row, region = regions.in_reach(to_matrix(low), to_matrix(high), reach.to_numpy())
-        needed = region <= home[row]
-        return _lists(row[needed], region[needed].astype(np.int32), len(home))
+        # Of any two regions only one visits the other. Alternating that gives all a like share of visitors.
+        goes = (region != home[row]) & ((region < home[row]) == ((region + home[row]) % 2 == 0))
+        row, region = np.append(np.arange(len(home)), row[goes]), np.append(home, region[goes])
+        home_first = np.argsort(row, kind="stable")
+        return _lists(row[home_first], region[home_first].astype(np.int32), len(home))
 
     stops = itinerary("point", uniform_draw("id", 2), *(extent or ("point", "point")), reach.cast("double"))
-    routed = (
-        rows.withColumn("_stops", stops)
-        .withColumn("region", F.explode_outer("_stops"))
-        .withColumn("is_visitor", F.expr("region < array_max(_stops)"))
-        .drop("_stops")
-    )
+    routed = rows.select("*", F.posexplode_outer(stops).alias("_stop", "region"))
+    routed = routed.withColumn("is_visitor", F.col("_stop") > 0).drop("_stop")
     return _per_region(routed, regions, task, StructType.fromDDL(schema), by)
 
 
@@ -112,7 +116,7 @@ def pairs_within(points: DataFrame, radius: float) -> DataFrame:
             yield pa.table({"a": details.take(a), "b": details.take(b), "distance": distance})
 
     schema = f"a {carried.simpleString()}, b {carried.simpleString()}, distance double"
-    return in_neighbourhoods(points, F.lit(radius), find, schema)
+    return in_neighbourhoods(points, fit_regions(points), F.lit(radius), find, schema)
 
 
 def _near_lists(ids: pa.ChunkedArray, items: np.ndarray, distances: np.ndarray) -> pa.ListArray:
@@ -126,7 +130,7 @@ def nearest_neighbours(points: DataFrame, k: int, limit: float = math.inf, enoug
     Where there are too few rows, distances are infinite. Work can be saved in two ways: entries beyond
     `limit` need not be the nearest, nor need those of a row that has `k` rows within `enough`.
     """
-    regions = _fit_regions(points)
+    regions = fit_regions(points)
 
     @F.arrow_udf("int")
     def home_region(point: pa.Array, draw: pa.Array) -> pa.Array:

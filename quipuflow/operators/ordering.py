@@ -18,6 +18,8 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     The rows are range-partitioned, sorted and stored; each partition then starts counting where the one
     before it ends. Only one count per partition is collected and broadcast.
     """
+    if rows.isLocal():
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -62,4 +62,6 @@ def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[st
 
 def one_hot(value: Column, categories: Sequence[str]) -> Column:
     """One 0 or 1 per category; all zeros for a value that is none of them."""
-    return F.array(*(value.eqNullSafe(category) for category in categories)).cast("array<int>")
+    position = F.array_position(F.lit(list(categories)).cast("array<string>"), value).cast("int")
+    zeros = F.array_repeat(F.lit(0), len(categories))
+    return F.when(position > 0, F.slice(F.array_insert(zeros, position, 1), 1, len(categories))).otherwise(zeros)

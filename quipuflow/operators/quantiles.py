@@ -1,65 +1,18 @@
-"""Exact order statistics without sorting the data or gathering a group's values in one place.
-
-Spark's `percentile` keeps all distinct values of a group in one task. Here a first pass counts the
-values in buckets of equal relative width, and each later pass cuts only the bucket that holds a wanted
-rank into 65,536 parts. Only bucket counts are shuffled. Two passes serve tens of millions of values per
-group and three serve a trillion; repeated values cost nothing extra.
-"""
+"""Exact, linearly interpolated quantiles of columns and groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipuflow.operators.joins import lookup_join
-from quipuflow.staging import pin
+from quipuflow.operators.order_statistics import collect_ranks, select_ranks
 
 MEDIAN = {"median": Fraction(1, 2)}
 TERTILES = {"low_edge": Fraction(1, 3), "high_edge": Fraction(2, 3)}
 QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
 
-BUCKET_PARTS = 65_536
-# Fewer than 200,000 of these cover all doubles. The offset keeps the two signs apart.
-_MAGNITUDE_BUCKET = "signum(value) * (rint(ln(abs(double(value))) * 64) + 50000)"
-
-
-def select_ranks(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFrame:
-    """The `value` found at given positions of each group's sorted values, nulls and NaN skipped.
-
-    `ranks` is an array of zero-based positions; it may use the `by` columns and `value_count`. Gives
-    `by`, `value_count`, `slot` (the index into `ranks`) and `value`, for the positions that exist.
-    """
-    values = values.select(*by, "value").where("value IS NOT NULL AND NOT isnan(value)")
-    buckets = (
-        _count_buckets(values, by, _MAGNITUDE_BUCKET)
-        .withColumn("value_count", F.sum("members").over(Window.partitionBy(*by)))
-        .select("*", F.posexplode(ranks).alias("slot", "rank"))
-    )
-    targets = pin(_bucket_holding_rank(buckets, by))
-    while not targets.where(f"low < high AND members > {BUCKET_PARTS}").isEmpty():
-        targets = pin(_narrow(values, targets, by))
-    return _narrow(values, targets, by).select(*by, "value_count", "slot", F.col("low").alias("value"))
-
-
-def _count_buckets(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
-    measures = map(F.expr, ["count(*) AS members", "min(value) AS low", "max(value) AS high"])
-    return values.groupBy(*by, F.expr(bucket).alias("bucket")).agg(*measures).drop("bucket")
-
-
-def _bucket_holding_rank(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep each slot's bucket, with the rank now counted from the start of that bucket."""
-    through = F.sum("members").over(Window.partitionBy(*by, "slot").orderBy("low"))
-    return buckets.withColumn("rank", F.expr("rank + members") - through).where("rank >= 0 AND rank < members")
-
-
-def _narrow(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
-    inside = lookup_join(values, targets, by).where("value BETWEEN low AND high")
-    part = f"floor(try_divide(value - low, high - low) * {BUCKET_PARTS})"
-    bucket = f"if(members <= {BUCKET_PARTS}, value, {part})"
-    buckets = _count_buckets(inside, [*by, "value_count", "slot", "rank"], bucket)
-    return _bucket_holding_rank(buckets.repartition(*by), by)
-
 
 def quantiles(values: DataFrame, by: Sequence[str], points: Mapping[str, Fraction]) -> DataFrame:
     """Per group with any `value`: `value_count` and one exact, linearly interpolated quantile per point."""
@@ -83,9 +36,22 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], points: Mapping[str, Fraction]
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of whole columns, all found in the same passes; None for a column without values."""
-    found = quantiles(stack_columns(rows, columns), ["column_name"], points).collect()
-    by_column = {row.column_name: [row[name] for name in points] for row in found}
-    return {column: by_column.get(column, [None] * len(points)) for column in columns}
+
+    def positions(count: int) -> list[Fraction]:
+        return [(count - 1) * point for point in points.values()]
+
+    def neighbouring_ranks(counts: dict[str, int]) -> dict[str, list[int]]:
+        return {
+            name: [side(position) for position in positions(count) for side in (math.floor, math.ceil)]
+            for name, count in counts.items()
+        }
+
+    counts, found = collect_ranks(stack_columns(rows, columns).toDF("group", "value"), neighbouring_ranks)
+    results = {name: [None] * len(points) for name in columns}
+    for name, values in found.items():
+        brackets = zip(values[0::2], values[1::2], positions(counts[name]))
+        results[name] = [low + (high - low) * float(at % 1) if low < high else float(low) for low, high, at in brackets]
+    return results
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -7,11 +7,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipuflow.operators.quantiles import select_ranks, stack_columns
-from quipuflow.staging import collect_if_small
+from quipuflow.operators.order_statistics import collect_ranks
 
 DEFAULT_SEED = 42
-MAX_STRATA = 1_000
 
 
 def lottery_number(key: str, seed: int) -> Column:
@@ -37,27 +35,22 @@ def proportional_quotas(sizes: Sequence[int], share: Fraction) -> list[int]:
 def with_holdout(
     rows: DataFrame, key: str, share: Fraction, stratify_by: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `is_test`, true for exactly `share` of the rows rounded up, in proportion across the strata.
+    """Add `is_test`, true for exactly `share` of the rows rounded up, in proportion across a few classes.
 
-    The holdout is the rows with the least lottery numbers. Only each stratum's cut-off is computed, so
+    The holdout is the rows with the least lottery numbers. Only each class's cut-off is computed, so
     the rows themselves are neither sorted nor shuffled.
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
-    tickets = rows.select(stratum.alias("stratum"), lottery_number(key, seed).alias("number"))
-    counted = collect_if_small(tickets.groupBy("stratum").count(), MAX_STRATA)
-    if counted is None:
-        raise ValueError(f"{stratify_by} has more than {MAX_STRATA} classes to stratify by.")
-    strata, sizes = counted.sort_by("stratum").to_pydict().values()
-
-    def per_stratum(which: Column, values: dict) -> Column:
-        cases = (F.when(which.eqNullSafe(name), value) for name, value in values.items())
-        return F.coalesce(*cases, F.lit(None).cast("bigint"))
-
-    quota = per_stratum(F.col("stratum"), dict(zip(strata, proportional_quotas(sizes, share))))
-    numbers = stack_columns(tickets, ["number"], ["stratum"])
-    cutoffs = select_ranks(numbers, ["stratum", "column_name"], F.array(quota - 1)).collect()
-    cutoff = per_stratum(stratum, {row.stratum: row.value for row in cutoffs})
-    return rows.withColumn("is_test", F.coalesce(lottery_number(key, seed) <= cutoff, F.lit(False)))
+    number = lottery_number(key, seed)
+
+    def last_held_out(sizes: dict) -> dict:
+        strata = sorted(sizes, key=str)
+        quotas = proportional_quotas([sizes[name] for name in strata], share)
+        return {name: [quota - 1] for name, quota in zip(strata, quotas) if quota}
+
+    _, cutoffs = collect_ranks(rows.select(stratum.alias("group"), number.alias("value")), last_held_out)
+    tests = (F.when(stratum.eqNullSafe(name), number <= found[0]) for name, found in cutoffs.items() if found)
+    return rows.withColumn("is_test", F.coalesce(*tests, F.lit(False)))
 
 
 def top_per_group(

@@ -1,30 +1,43 @@
 """Running calculations along ordered series, of which a single one may be most of the table.
 
-A window over a whole series would put that series into one task. When some series is that long, windows
-run over blocks of the order column instead, each block is reduced to one summary row, the same
-calculation runs along those summaries, and its result is joined back. No window ever spans more than
-65,536 rows, whatever gaps the order column has.
+A window over a whole series would put that series into one task. Long series are therefore cut into
+blocks at quantiles of the order column, so gaps in it do not matter. Windows run within blocks; each
+block is also reduced to one summary row, the same calculation runs along those summaries, and what it
+carries into each block is looked up. Short series take a plain window and no part in any of that.
 """
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quipuflow.functions.text import collect_in_order
+from quipuflow.operators.joins import lookup_join
+from quipuflow.staging import pin
 
-BLOCK_BITS = 16
+LONG_SERIES_ROWS = 100_000
+# A series outside the longest 10,000 holds under 0.01% of the rows, so it needs no cutting.
+MAX_LONG_SERIES = 10_000
+BLOCK_ROWS = 2_000_000
+MAX_BLOCKS = 100_000
+
+OverWindow = Callable[[Column, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A running calculation: within one window, as a block's summary, and merged with other blocks'."""
+    """A running calculation over `value`."""
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    summarise: Callable[[Column, Column], Column]
+    # The result within one block.
+    within: OverWindow
+    # Aggregate: a block's summary, from its rows' values, their results within it, and their order.
+    summarise: Callable[[Column, Column, Column], Column]
+    # What the summaries of a series' other blocks carry into a block.
+    across: OverWindow
+    # The final result, from the one within the block and what is carried into it.
     merge: Callable[[Column, Column], Column]
 
 
@@ -34,82 +47,92 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def total_before(value: Column) -> Scan:
     """The sum over all earlier rows; 0 if they have no value."""
-    return Scan(
-        value,
-        lambda value, window: F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0)),
-        lambda value, _: F.sum(value),
-        operator.add,
-    )
+
+    def running(values: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(values).over(_earlier(window)), F.lit(0))
+
+    return Scan(value, running, lambda values, *_: F.sum(values), running, operator.add)
 
 
 def series_total(value: Column) -> Scan:
     """The sum over the whole series."""
-    everything = Window.unboundedPreceding, Window.unboundedFollowing
-    return Scan(
-        value,
-        lambda value, window: F.sum(value).over(window.rowsBetween(*everything)),
-        lambda value, _: F.sum(value),
-        lambda _, all_blocks: all_blocks,
-    )
+
+    def whole(values: Column, window: WindowSpec) -> Column:
+        return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return Scan(value, whole, lambda values, *_: F.sum(values), whole, lambda _, all_blocks: all_blocks)
 
 
 def least_before(value: Column) -> Scan:
     """The least value of all earlier rows."""
-    return Scan(
-        value, lambda value, window: F.min(value).over(_earlier(window)), lambda value, _: F.min(value), F.least
-    )
+
+    def running(values: Column, window: WindowSpec) -> Column:
+        return F.min(values).over(_earlier(window))
+
+    return Scan(value, running, lambda values, *_: F.min(values), running, F.least)
 
 
 def latest_before(value: Column) -> Scan:
     """The value of the last earlier row that has one."""
-    return Scan(
-        value,
-        lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
-        lambda value, order: F.max_by(value, F.when(value.isNotNull(), order)),
-        F.coalesce,
-    )
+
+    def running(values: Column, window: WindowSpec) -> Column:
+        return F.last(values, ignorenulls=True).over(_earlier(window))
+
+    def latest(values: Column, _: Column, order: Column) -> Column:
+        return F.max_by(values, F.when(values.isNotNull(), order))
+
+    return Scan(value, running, latest, running, F.coalesce)
 
 
 def next_value(value: Column) -> Scan:
     """The following row's value, which must never be null; null in the last row."""
-    return Scan(value, lambda value, window: F.lead(value).over(window), F.min_by, F.coalesce)
+
+    def following(values: Column, window: WindowSpec) -> Column:
+        return F.lead(values).over(window)
+
+    return Scan(value, following, lambda values, _, order: F.min_by(values, order), following, F.coalesce)
 
 
 def values_before(value: Column, count: int) -> Scan:
-    """The values of up to `count` preceding rows as an array, oldest first."""
+    """The values, never null, of up to `count` preceding rows as an array, oldest first."""
 
     def newest(values: Column) -> Column:
         return F.reverse(F.slice(F.reverse(values), 1, count))
 
     return Scan(
-        F.array(value),
-        lambda values, window: newest(F.flatten(F.collect_list(values).over(window.rowsBetween(-count, -1)))),
-        lambda values, order: newest(F.flatten(collect_in_order(values, order))),
-        lambda own_block, earlier_blocks: newest(F.concat(earlier_blocks, own_block)),
+        value,
+        lambda values, window: F.array_compact(F.array(*(F.lag(values, n).over(window) for n in range(count, 0, -1)))),
+        lambda values, before, order: newest(F.max_by(F.array_append(before, values), order)),
+        lambda tails, window: newest(F.flatten(F.collect_list(tails).over(window.rowsBetween(-count, -1)))),
+        lambda own, carried: F.when(F.size(own) < count, newest(F.concat(carried, own))).otherwise(own),
     )
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in series by `key`, ordered by the whole number `order`, which is unique within a series."""
+    """Rows in series by `key`, ordered by the number `order`, which is unique within a series."""
 
     rows: DataFrame
     key: str
     order: Column
-    levels: int
+    long_series: tuple = ()
 
     @classmethod
     def of(cls, deliveries: DataFrame, key: str, order: Column) -> "Timeline":
-        """Merge repeated rows, and find out by one aggregation how many levels of blocks are needed."""
-        order = order.cast("bigint")
-        series = deliveries.groupBy(key).agg(
-            F.count("*").alias("length"), F.min(order).alias("first"), F.max(order).alias("last")
-        )
-        first, last = series.where(F.col("length") > 2**BLOCK_BITS).agg(F.min("first"), F.max("last")).first()
-        levels = 0
-        while first is not None and last - first >= 2**BLOCK_BITS:
-            first, last, levels = first >> BLOCK_BITS, last >> BLOCK_BITS, levels + 1
-        return cls(deliveries.distinct(), key, order, levels)
+        """Merge repeated rows, find the long series by one aggregation, and cut those into blocks."""
+        lengths = deliveries.groupBy(key).count().where(F.col("count") > LONG_SERIES_ROWS)
+        long_series = dict(lengths.orderBy(F.desc("count"), key).take(MAX_LONG_SERIES))
+        if not long_series:
+            return cls(deliveries.distinct(), key, order)
+
+        cores = deliveries.sparkSession.sparkContext.defaultParallelism
+        blocks = min(max(4 * cores, sum(long_series.values()) // BLOCK_ROWS), MAX_BLOCKS)
+        is_long = F.col(key).isin(*long_series)
+        positions = deliveries.where(is_long).select(order.cast("double").alias("position"))
+        cuts = positions.approxQuantile("position", [index / blocks for index in range(1, blocks)], 0.25 / blocks)
+        cutter = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="_position", outputCol="_block")
+        placed = deliveries.distinct().withColumn("_position", F.when(is_long, order.cast("double")).otherwise(0.0))
+        return cls(cutter.transform(placed).withColumn("_block", F.col("_block").cast("int")), key, order, tuple(long_series))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace ordinary columns."""
@@ -121,30 +144,22 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add a column for each running calculation. Successive scans share one shuffle of the rows."""
-        values = self.rows.withColumns({name: scan.value for name, scan in scans.items()})
-        return replace(self, rows=_run(values, self.key, self.order, scans, self.levels))
-
-
-def _run(rows: DataFrame, key: str, order: Column, scans: Mapping[str, Scan], levels: int) -> DataFrame:
-    """Replace the value in each scan's column by the scan's result."""
-
-    def within(rows: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(order)
-        return rows.withColumns({name: scan.over(F.col(name), window) for name, scan in scans.items()})
-
-    if levels == 0:
-        return within(rows, key)
-    block = f"_block_{levels}"
-    if block not in rows.columns:
-        rows = rows.withColumn(block, F.shiftright(order, BLOCK_BITS))
-    summaries = rows.groupBy(key, block).agg(
-        *(scan.summarise(F.col(name), order).alias(name) for name, scan in scans.items())
-    )
-    carried = {name: f"_carried_{name}" for name in scans}
-    other_blocks = _run(summaries, key, F.col(block), scans, levels - 1).select(key, block, *scans)
-    return (
-        within(rows, key, block)
-        .join(other_blocks.withColumnsRenamed(carried), [key, block])
-        .withColumns({name: scan.merge(F.col(name), F.col(carried[name])) for name, scan in scans.items()})
-        .drop(*carried.values())
-    )
+        block = [self.key, "_block"] if self.long_series else [self.key]
+        window = Window.partitionBy(*block).orderBy(self.order)
+        scanned = self.with_columns(**{name: scan.within(scan.value, window) for name, scan in scans.items()})
+        if not self.long_series:
+            return scanned
+
+        summaries = (
+            scanned.rows.where(F.col(self.key).isin(*self.long_series))
+            .groupBy(block)
+            .agg(*(scan.summarise(scan.value, F.col(name), self.order).alias(name) for name, scan in scans.items()))
+        )
+        along = Window.partitionBy(self.key).orderBy("_block")
+        carried = F.struct(*(scan.across(F.col(name), along).alias(name) for name, scan in scans.items()))
+        looked_up = lookup_join(scanned.rows, pin(summaries.select(*block, carried.alias("_carried"))), block, "left")
+        merged = {
+            name: F.when(F.isnull("_carried"), F.col(name)).otherwise(scan.merge(F.col(name), F.col("_carried")[name]))
+            for name, scan in scans.items()
+        }
+        return replace(self, rows=looked_up.withColumns(merged).drop("_carried"))

@@ -12,6 +12,7 @@ from quipuflow.operators.quantiles import medians
 from quipuflow.operators.splits import DEFAULT_SEED, with_holdout
 from quipuflow.operators.training import Classifier, Schedule, train
 from quipuflow.plans.customers.commercial import SEGMENTS
+from quipuflow.staging import materialize
 
 # Each model input and the column that it is made from.
 NUMERIC_INPUTS = {
@@ -30,7 +31,7 @@ SCHEDULE = Schedule(max_epochs=2000, batch_size=200, learning_rate=0.01, steps_p
 
 def split_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `is_test` for a quarter of the rows, keeping each segment's share."""
-    return with_holdout(segmented, "row_id", HOLDOUT_SHARE, "segment", seed)
+    return with_holdout(materialize(segmented), "row_id", HOLDOUT_SHARE, "segment", seed)
 
 
 def encode_customers(split: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,6 @@
 """Commercial segments: thirds of a score that rewards spending, frequency and recent purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.dates import parse_timestamp
@@ -9,7 +9,7 @@ from quipuflow.functions.text import strip
 from quipuflow.operators.ordering import with_row_number
 from quipuflow.operators.quantiles import TERTILES, column_quantiles, label_by_edges, medians
 from quipuflow.operators.statistics import box_stats, label_counts
-from quipuflow.staging import materialize
+from quipuflow.staging import materialize, spread
 
 # Segment names by ascending score, and the score's weights.
 SEGMENTS = ["BAJO", "MEDIO", "ALTO"]
@@ -24,7 +24,7 @@ SECONDS_PER_DAY = 86_400
 def clean_purchases(purchases: DataFrame) -> DataFrame:
     """Trim the text cells and fill missing ones; read numbers and dates, with null for what is unreadable."""
 
-    def filled(name: str, default: str):
+    def filled(name: str, default: str) -> Column:
         return F.coalesce(strip(F.col(name)), F.lit(default))
 
     return purchases.withColumns(
@@ -45,15 +45,15 @@ def score_customers(purchases: DataFrame) -> DataFrame:
     `spending` is the total amount unless that is negative. Recency counts whole days up to one day after
     the table's latest purchase. In the score, a missing input takes its column's median.
     """
-    cleaned = materialize(clean_purchases(purchases))
     seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', last_purchase)")
-    latest = F.lit(cleaned.agg(F.max(seconds)).first()[0])
+    cleaned = materialize(clean_purchases(spread(purchases)).withColumn("seconds", seconds))
+    latest = F.lit(cleaned.agg(F.max("seconds")).first()[0])
     measured = cleaned.withColumns(
         {
             "spending": finite_amount(F.col("total_amount")),
-            "recency_days": ((latest - seconds) / SECONDS_PER_DAY + 1).cast("int"),
+            "recency_days": ((latest - F.col("seconds")) / SECONDS_PER_DAY + 1).cast("int"),
         }
-    ).withColumn("average_ticket", F.try_divide("spending", "purchase_count"))
+    ).drop("seconds").withColumn("average_ticket", F.try_divide("spending", "purchase_count"))
     typical = medians(measured, ["spending", "purchase_count", "recency_days", "average_ticket"])
     spending, purchase_count, recency_days = (
         F.coalesce(name, F.lit(typical[name] or 0.0)) for name in ("spending", "purchase_count", "recency_days")

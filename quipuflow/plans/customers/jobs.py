@@ -11,7 +11,6 @@ from quipuflow.plans.customers.value_segments import FEATURES, REVENUES
 from quipuflow.sources.sheets import read_sheet
 from quipuflow.sources.sinks import write_table, write_tables, write_text
 from quipuflow.sources.tables import CUSTOMER_PURCHASES, CUSTOMER_REVENUE
-from quipuflow.staging import materialize
 
 # Headers that the Spanish-language sheets use for our columns.
 SHEET_HEADERS = {
@@ -40,7 +39,7 @@ def segment_by_value(
     `holdout` adds `stability` and `confusion`.
     """
     raw = read_sheet(spark, revenue_path, CUSTOMER_REVENUE, SHEET_HEADERS)
-    prepared = materialize(value_segments.prepare_revenues(raw))
+    prepared = value_segments.prepare_revenues(raw)
     segmented = value_segments.assign_segments(prepared, seed)
     listed = segmented.select(*raw.columns, "total_revenue", "cluster_no", "segment")
     stored = write_tables(

@@ -7,7 +7,7 @@ from quipuflow.functions.numbers import finite_amount
 from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.preparation import fill_nulls, modes, standardize
 from quipuflow.operators.splits import DEFAULT_SEED, sample_per_group
-from quipuflow.staging import materialize, pin
+from quipuflow.staging import materialize, pin, spread
 
 # Supplier sizes from small to large, and the modality of an award without competition.
 SUPPLIER_SIZES = ["pequeña", "mediana", "grande"]
@@ -54,7 +54,7 @@ def award_features(tenders: DataFrame) -> DataFrame:
     measured = lookup_join(usable, pin(suppliers), ["supplier_code"]).select(
         "tender_id", "supplier_code", "amount", "bidders", "process_days", *MEASURES
     )
-    return standardize(materialize(measured), FEATURES)
+    return standardize(materialize(spread(measured)), FEATURES)
 
 
 def mostly_direct_suppliers(tenders: DataFrame, above_rate: float = 0.8) -> DataFrame:

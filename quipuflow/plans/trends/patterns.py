@@ -9,6 +9,7 @@ from quipuflow.operators.networks import ConvolutionalNetwork
 from quipuflow.operators.splits import DEFAULT_SEED
 from quipuflow.operators.timeline import Timeline, values_before
 from quipuflow.operators.training import Classifier, Schedule, train
+from quipuflow.staging import spread
 
 PATTERN_DAYS = 10
 # Training patterns run from 0 to about this price.
@@ -19,7 +20,7 @@ SCHEDULE = Schedule(max_epochs=10, batch_size=32, learning_rate=0.001)
 
 def complete_patterns(windows: DataFrame) -> DataFrame:
     """Windows of exactly ten finite prices. A label other than 1 (rising) or 0 (falling) becomes null."""
-    complete = windows.where((F.size("prices") == PATTERN_DAYS) & is_usable(F.col("prices")))
+    complete = spread(windows).where((F.size("prices") == PATTERN_DAYS) & is_usable(F.col("prices")))
     return complete.withColumn("trend_label", F.expr("if(trend_label IN (0, 1), trend_label, NULL)"))
 
 

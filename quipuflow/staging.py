@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,23 +49,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _byte_size(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_byte_size(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _byte_size(item, kind.elementType))
+        return F.coalesce(items, F.lit(0))
+    return F.lit(8)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether `frame` is within the broadcast bounds, measured without collecting any of it."""
+    sizes = frame.select(_byte_size(F.struct("*"), frame.schema)).limit(BROADCAST_ROWS + 1).toArrow()[0]
+    return len(sizes) <= BROADCAST_ROWS and sizes.to_numpy().sum() <= BROADCAST_BYTES
+
+
 def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
-    """All rows of `frame` if they are within the broadcast bounds, else None."""
+    """All of a table of narrow rows if it is within the broadcast bounds, else None. Takes one job."""
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     head = frame.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
 
 
-def pin(summary: DataFrame) -> DataFrame:
+def pin(summary: DataFrame, costly: bool = False) -> DataFrame:
     """Fix a summary of unknown size for reuse.
 
     One within the broadcast bounds comes back as a local table (`isLocal()`), which joins may
-    broadcast. A larger one stays distributed, in the shared folder.
+    broadcast. A larger one stays distributed, in the shared folder. Finding that out computes a large
+    summary twice, unless it is `costly`, which has it stored first.
     """
-    rows = collect_if_small(summary)
-    if rows is None:
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(rows, summary.schema)
+    summary = materialize(summary) if costly else summary
+    if (rows := collect_if_small(summary)) is not None:
+        return summary.sparkSession.createDataFrame(rows, summary.schema)
+    return summary if costly else materialize(summary)
 
 
 def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:

@@ -47,5 +47,5 @@ def scale(request, monkeypatch) -> str:
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
         monkeypatch.setattr(blocks, "BLOCK_ROWS", 64)
         monkeypatch.setattr(neighbours, "MAX_REGION_ROWS", 40)
-        monkeypatch.setattr(timeline, "BLOCK_BITS", 4)
+        monkeypatch.setattr(timeline, "LONG_SERIES_ROWS", 16)
     return request.param

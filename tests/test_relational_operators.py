@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import zip_longest
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quipuflow import staging
-from quipuflow.operators import joins, quantiles, splits, statistics, timeline
+from quipuflow.operators import joins, order_statistics, quantiles, splits, statistics, timeline
 from quipuflow.operators.ordering import with_row_number
 from quipuflow.operators.preparation import fit_scales, modes, standardize
 from tests.support import approx, frame, tuples
@@ -43,7 +44,7 @@ def test_lookup_keeps_every_match_of_heavy_and_null_keys(spark, scale, how):
 
 
 def test_quantiles_are_exact_for_awkward_distributions(spark, scale, monkeypatch):
-    monkeypatch.setattr(quantiles, "BUCKET_PARTS", 16)
+    monkeypatch.setattr(order_statistics, "BUCKET_PARTS", 16)
     chance = Random(3)
     groups = {
         "crowded": [1e9 + chance.random() for _ in range(900)],
@@ -57,6 +58,10 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, scale, monkeypatch
     expected = [(name, len(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist()) for name, values in groups.items()]
     assert tuples(found) == approx(expected, 1e-15)
 
+    columns = frame(spark, ", ".join(f"{name} double" for name in groups), zip_longest(*groups.values()))
+    by_column = quantiles.column_quantiles(columns, columns.columns, quantiles.QUARTILES)
+    assert list(by_column.values()) == approx([list(row[2:]) for row in expected], 1e-15)
+
 
 @pytest.mark.parametrize("scores, sizes", [([1, 2, 2, 2, 3, 4], (4, 0, 2)), (range(1, 8), (3, 2, 2)), ([5], (1, 0, 0))])
 def test_equal_values_share_a_tertile(spark, scores, sizes):
@@ -127,11 +132,11 @@ def test_holdout_is_exact_even_and_independent_of_row_order(spark):
 
 def test_running_calculations_equal_plain_loops(spark, scale):
     chance = Random(5)
-    steps = {1: sorted(chance.sample(range(-300, 900), 400)), 2: [7], 3: [0, 2**62]}
+    steps = {1: sorted(chance.sample(range(-300, 900), 400)), 2: [7], 3: [-(2**62), *(3**power for power in range(39))]}
     series = {key: [(step, chance.choice([None] * 9 + [step % 13])) for step in own] for key, own in steps.items()}
     rows = [(key, *entry) for key, entries in series.items() for entry in entries]
     runs = timeline.Timeline.of(frame(spark, "key int, step bigint, x int", rows + rows[:50]), "key", F.col("step"))
-    assert runs.levels == (2 if scale == "beyond_broadcast" else 0)
+    assert runs.long_series == ((1, 3) if scale == "beyond_broadcast" else ())
     x, step = F.col("x"), F.col("step")
     scans = {
         "before": timeline.total_before(x),
