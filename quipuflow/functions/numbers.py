@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 _WHOLE_NUMBER = r"[+-]?[0-9]++"
 # Padding that a form field may carry.
 FIELD_PADDING = " \t\r\n"
@@ -44,9 +45,10 @@ def _if_matching(text: Column, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(rf"\A{pattern}\z"), 0), 0)
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Column, allow_exponent: bool = True) -> Column:
     """A finite ASCII decimal number with optional sign, point and exponent; null for anything else."""
-    number = F.array(_if_matching(text, _DECIMAL_NUMBER).cast("double"))
+    pattern = _DECIMAL_NUMBER + _EXPONENT if allow_exponent else _DECIMAL_NUMBER
+    number = F.array(_if_matching(text, pattern).cast("double"))
     return F.get(F.array_remove(F.array_remove(number, math.inf), -math.inf), 0)
 
 

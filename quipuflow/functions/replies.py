@@ -26,21 +26,21 @@ def parse_json_object(text: Column) -> Column:
     return F.transform(F.array(sealed.try_cast("array<variant>")), unseal)[0]
 
 
-def _json_at(body: Column, path: str) -> Column:
-    return F.to_json(F.try_variant_get(body, path, "variant"))
+def _member(body: Column, path: str) -> Column:
+    return F.try_variant_get(body, path, "variant")
 
 
 def has_value(body: Column, path: str) -> Column:
     """Whether something other than JSON null stands at `path`."""
-    return F.coalesce(_json_at(body, path) != "null", F.lit(False))
+    return _member(body, path).isNotNull() & ~F.is_variant_null(_member(body, path))
 
 
 def string_at(body: Column, path: str) -> Column:
     """The string at `path`; null if there is none or it is of another type."""
-    return F.when(_json_at(body, path).startswith('"'), F.try_variant_get(body, path, "string"))
+    return F.when(F.schema_of_variant(_member(body, path)) == "STRING", F.try_variant_get(body, path, "string"))
 
 
 def numbers_at(body: Column, path: str) -> Column:
     """The list at `path`, if it is not empty and holds only numbers."""
-    only_numbers = _json_at(body, path).rlike(r"\A\[[-+0-9.eE,]++\]\z")
+    only_numbers = F.to_json(_member(body, path)).rlike(r"\A\[[-+0-9.eE,]++\]\z")
     return F.when(only_numbers, F.try_variant_get(body, path, "array<double>"))

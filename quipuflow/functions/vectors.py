@@ -33,10 +33,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+def from_matrix(matrix: np.ndarray, is_null: pa.BooleanArray | None = None) -> pa.ListArray:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.reshape(-1))
+    return pa.ListArray.from_arrays(offsets, matrix.reshape(-1), mask=is_null)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

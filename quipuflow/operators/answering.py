@@ -85,6 +85,10 @@ def answer_questions(
 
 def cited_answers(answers: DataFrame, citations: str) -> DataFrame:
     """Answers with their distinct citations in place of the hits. Without hits, only the error is given."""
-    shown = {"context_text": F.col("context_text"), citations: F.array_distinct("hits.citation"), "prompt": F.col("prompt")}
+    shown = {
+        "context_text": F.col("context_text"),
+        citations: F.array_distinct("hits.citation"),
+        "prompt": F.col("prompt"),
+    }
     found = (F.when(F.size("hits") > 0, value).alias(name) for name, value in shown.items())
     return answers.select("question_id", *found, "answer", "error")

@@ -20,6 +20,7 @@ MAX_LISTS = 2_048
 TRAINING_ITEMS_PER_LIST = 16
 TRAINING_STEPS = 5
 TRIAL_QUERIES = 64
+_QUERIES_AT_ONCE = 500
 
 
 def approximate_matches(
@@ -82,13 +83,17 @@ def _own_list(centres: np.ndarray) -> Column:
 def _nearest_lists(centres: np.ndarray, count: int, sizes: np.ndarray, items: int) -> Column:
     """The `count` lists nearest to `embedding`, and as many more as it takes to hold `items` items."""
 
-    @F.arrow_udf("array<int>")
-    def nearest_lists(vectors: pa.Array) -> pa.Array:
+    def lists_for(vectors: pa.Array) -> pa.Array:
         order = np.argsort(-unit_rows(vectors) @ centres.T, axis=1, kind="stable")
         chosen = (np.arange(len(centres)) < count) | (sizes[order].cumsum(axis=1) - sizes[order] < items)
         offsets = np.append(0, chosen.sum(axis=1).cumsum())
         return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32))
 
+    @F.arrow_udf("array<int>")
+    def nearest_lists(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), _QUERIES_AT_ONCE)
+        return pa.concat_arrays([lists_for(vectors.slice(start, _QUERIES_AT_ONCE)) for start in starts])
+
     return nearest_lists("embedding")
 
 

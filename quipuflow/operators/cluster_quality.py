@@ -44,7 +44,8 @@ def silhouette_curve(rows: DataFrame, models: Sequence[KMeansModel]) -> DataFram
     if scored:
         features, labels = models[0].features, clusters_under(list(scored.values()))
         labelled = rows.select(*features, F.posexplode_outer(labels).alias("index", "cluster"))
-        clusters = silhouettes(labelled.withColumn("k", F.lit(list(scored))[F.col("index")]), "cluster", features, per="k")
+        groupings = labelled.withColumn("k", F.lit(list(scored))[F.col("index")])
+        clusters = silhouettes(groupings, "cluster", features, per="k")
         means = sorted(clusters.groupBy("k").agg(F.expr("sum(silhouette * members) / sum(members)")).collect())
         best, _ = max(means, key=lambda entry: entry[1])
         curve = [(k, scored[k].centres.tolist(), mean, k == best) for k, mean in means]

@@ -116,7 +116,8 @@ def _doubtful_pairs(cells: pa.Table, residents: int) -> Iterator[pa.Table]:
     names, sizes = np.unique(component, return_counts=True)
     # Every such pair has a cell outside the commonest component, so only those need to search.
     is_seeker = component != names[sizes.argmax()]
-    seekers, details = np.flatnonzero(is_seeker), cells.select(["cell", "component", "low", "high"]).to_struct_array()
+    seekers = np.flatnonzero(is_seeker)
+    details = cells.select(["cell", "component", "low", "high"]).to_struct_array()
     for seeker, b, _ in SearchTree(low, high).within(cells["radius"][0].as_py(), low[seekers], high[seekers]):
         a = seekers[seeker]
         wanted = (component[a] != component[b]) & (np.minimum(a, b) < residents) & (~is_seeker[b] | (a < b))
@@ -130,7 +131,8 @@ def _confirm_links(core: DataFrame, doubtful: DataFrame, width: int) -> DataFram
     gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0), 2)" for i in range(width))
 
     def members_facing(own: str, other: str) -> DataFrame:
-        sides = pin(doubtful.select("scope", "radius", f"{own}.cell", f"{own}.component", f"{other}.low", f"{other}.high"))
+        wanted = f"{own}.cell", f"{own}.component", f"{other}.low", f"{other}.high"
+        sides = pin(doubtful.select("scope", "radius", *wanted))
         members = lookup_join(core.select("radius", "cell", "point"), sides, ["radius", "cell"])
         facing = members.where(f"sqrt({gap}) <= radius * (1 + {_SLACK})")
         return facing.select("scope", "radius", "component", "point").distinct()

@@ -84,7 +84,8 @@ class Regions:
         """The region of each point. `draws` are uniform from 0 to 1 and settle the points on a cut."""
         node = np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
-            beyond, share = points[np.arange(len(points)), self._axis[node]] - self._cut[node], self._left_share[node]
+            beyond = points[np.arange(len(points)), self._axis[node]] - self._cut[node]
+            share = self._left_share[node]
             right = np.where(beyond == 0, draws >= share, beyond > 0)
             rescaled = np.where(right, (draws - share) / (1 - share), draws / share)
             node, draws = 2 * node + right, np.where(beyond == 0, rescaled, draws)
@@ -106,9 +107,7 @@ class SearchTree:
         self._depth = max((count // max(bucket_size, MIN_BUCKET_SIZE)).bit_length() - 1, 0)
         # Buckets are filled to equal size with repeated items, which are then marked -1.
         padded = np.arange(-(-count >> self._depth) << self._depth)
-        members = padded[None]
-        for _, _, members in _halve(low[padded % count], self._depth):
-            pass
+        *_, members = padded[None], *(halves for _, _, halves in _halve(low[padded % count], self._depth))
         self._members = np.where(members < count, members, -1)
         item_low, item_high = _by_axis(low, high)
         bucket_low = np.ascontiguousarray(item_low[:, members % count])
@@ -145,12 +144,7 @@ class SearchTree:
         The search for a point goes no further than `limit`, and ends once `k` items are within `enough`.
         """
         boxes, everyone = _by_axis(points, None), np.arange(len(points))
-        node = np.ones(len(points), dtype=np.int64)
-        for _ in range(self._depth):
-            left, right = (_gaps(boxes, everyone, self._nodes, 2 * node + side) for side in (0, 1))
-            node = 2 * node + (right < left)
-        home = node - 2**self._depth
-
+        home = self._nearest_bucket(boxes, everyone)
         items, distances = self._measure(boxes, everyone, home)
         order = distances.argsort(axis=1)[:, :k]
         best_items, best = np.full((len(points), k), -1), np.full((len(points), k), np.inf)
@@ -160,18 +154,34 @@ class SearchTree:
         reach = search_reach(best[:, -1], limit, enough)
         for point, bucket in _leaves_in_reach(self._nodes, boxes, reach):
             away = bucket != home[point]
-            items, distances = self._measure(boxes, point[away], bucket[away])
-            closer = distances <= reach[point[away], None]
-            finder = point[away].repeat(closer.sum(axis=1))
-            improved = np.unique(finder)
-            owner = np.append(improved.repeat(k), finder)
-            items, distances = np.append(best_items[improved], items[closer]), np.append(best[improved], distances[closer])
-            order = np.lexsort((distances, owner))
-            kept = order[np.searchsorted(owner[order], improved)[:, None] + np.arange(k)]
-            best_items[improved], best[improved] = items[kept], distances[kept]
-            reach[improved] = search_reach(best[improved, -1], reach[improved], enough)
+            point, bucket = point[away], bucket[away]
+            items, distances = self._measure(boxes, point, bucket)
+            closer = distances <= reach[point, None]
+            finders = point.repeat(closer.sum(axis=1))
+            _keep_nearest(best_items, best, finders, items[closer], distances[closer])
+            reach[finders] = search_reach(best[finders, -1], reach[finders], enough)
         return best_items, best
 
+    def _nearest_bucket(self, boxes: Boxes, which: np.ndarray) -> np.ndarray:
+        """A bucket close to each box, found by always stepping to the nearer child."""
+        node = np.ones(len(which), dtype=np.int64)
+        for _ in range(self._depth):
+            left, right = (_gaps(boxes, which, self._nodes, 2 * node + side) for side in (0, 1))
+            node = 2 * node + (right < left)
+        return node - 2**self._depth
+
+
+def _keep_nearest(
+    best_items: np.ndarray, best: np.ndarray, finders: np.ndarray, items: np.ndarray, distances: np.ndarray
+) -> None:
+    """Merge newly found items into their finders' sorted lists, in place."""
+    improved, k = np.unique(finders), best.shape[1]
+    owners = np.append(improved.repeat(k), finders)
+    items, distances = np.append(best_items[improved], items), np.append(best[improved], distances)
+    order = np.lexsort((distances, owners))
+    kept = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(k)]
+    best_items[improved], best[improved] = items[kept], distances[kept]
+
 
 def search_reach(kth_distance: np.ndarray, limit: np.ndarray | float, enough: float) -> np.ndarray:
     """How far to look for something strictly nearer than the k-th found so far; negative for not at all."""

@@ -15,6 +15,9 @@ from quipuflow.functions.vectors import from_matrix
 
 # Calls that one task has under way at a time.
 CALLS_IN_FLIGHT = 4
+MODEL_ERROR = "model_error"
+
+TOKEN_SLOTS = 256
 _NOT_A_TOKEN = r"[^\p{L}\p{Nd}]+"
 
 # Takes a prompt and gives the model's reply.
@@ -32,27 +35,33 @@ class Embedder:
     calls_in_flight: int = CALLS_IN_FLIGHT
 
 
+def _slot_of(token: bytes) -> int:
+    """The empty pieces that splitting leaves go to a spare slot after the last."""
+    return hashlib.md5(token, usedforsecurity=False).digest()[0] if token else TOKEN_SLOTS
+
+
 def count_hashed_tokens(texts: list[str]) -> np.ndarray:
     """Count each text's lower-cased runs of letters and digits by the first byte of their MD5 digest."""
     words = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.large_string()))
-    # Splitting and hashing are slow, so they are done once per distinct word.
+    # Splitting at punctuation and hashing are slow, so they are done once per distinct word.
     vocabulary = pc.list_flatten(words).dictionary_encode()
     pieces = pc.split_pattern_regex(vocabulary.dictionary, _NOT_A_TOKEN)
     tokens = pc.list_flatten(pieces).cast(pa.large_binary()).dictionary_encode()
-    digests = [hashlib.md5(token, usedforsecurity=False).digest()[0] if token else 256 for token in tokens.dictionary.to_pylist()]
-    slots = pa.ListArray.from_arrays(pieces.offsets, pa.array(digests, pa.int16()).take(tokens.indices))
-    found = slots.take(vocabulary.indices)
-    owners = pc.list_parent_indices(words).take(pc.list_parent_indices(found)).to_numpy()
-    counts = np.bincount(owners * 257 + pc.list_flatten(found).to_numpy(), minlength=len(texts) * 257)
-    return counts.reshape(-1, 257)[:, :256]
+    token_slots = pa.array(map(_slot_of, tokens.dictionary.to_pylist()), pa.int16()).take(tokens.indices)
+    word_slots = pa.ListArray.from_arrays(pieces.offsets, token_slots).take(vocabulary.indices)
+
+    owners = pc.list_parent_indices(words).take(pc.list_parent_indices(word_slots)).to_numpy()
+    width = TOKEN_SLOTS + 1
+    counts = np.bincount(owners * width + pc.list_flatten(word_slots).to_numpy(), minlength=len(texts) * width)
+    return counts.reshape(-1, width)[:, :TOKEN_SLOTS]
 
 
 # Needs no network. Case and word order make no difference to it; accents do.
-TOKEN_COUNTS = Embedder("token-counts-md5-256", count_hashed_tokens, 256, batch_size=4_096, calls_in_flight=1)
+TOKEN_COUNTS = Embedder("token-counts-md5-256", count_hashed_tokens, TOKEN_SLOTS, batch_size=4_096, calls_in_flight=1)
 
 
 def _describe(error: Exception) -> str:
-    return f"model_error: {error!r}"
+    return f"{MODEL_ERROR}: {error!r}"
 
 
 def _embed_all(texts: pa.Array, embedder: Embedder) -> pa.StructArray:
@@ -75,10 +84,11 @@ def _embed_all(texts: pa.Array, embedder: Embedder) -> pa.StructArray:
                 call(half)
 
     present = np.flatnonzero(texts.is_valid())
+    batches = (present[start : start + embedder.batch_size] for start in range(0, len(present), embedder.batch_size))
     with ThreadPoolExecutor(embedder.calls_in_flight) as pool:
-        list(pool.map(call, (present[at : at + embedder.batch_size] for at in range(0, len(present), embedder.batch_size))))
+        list(pool.map(call, batches))
     failures = pa.array(errors, pa.string())
-    embeddings = from_matrix(vectors).take(pa.array(np.arange(len(texts)), mask=np.asarray(pc.or_(texts.is_null(), failures.is_valid()))))
+    embeddings = from_matrix(vectors, is_null=pc.or_(texts.is_null(), failures.is_valid()))
     return pa.StructArray.from_arrays([embeddings, failures], ["embedding", "embedding_error"])
 
 

@@ -1,6 +1,6 @@
 """Judging predicted labels against true ones, overall or per group, in a single aggregation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ def confusion_matrix(
     return _cell_counts(rows, truth, predicted, labels, by).select(*by, F.inline(F.array(*cells)))
 
 
-def _total(terms) -> str:
+def _total(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms)})"
 
 

@@ -8,6 +8,7 @@ NaN are skipped.
 """
 
 import operator
+from collections import Counter
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -73,9 +74,10 @@ def collect_ranks(
     The bucket counts are collected, which makes each later pass a plain range filter.
     """
     values = values.select("group", "value").where(_HAS_VALUE)
-    buckets, counts = _collect_buckets(_count_buckets(values, ["group"], F.expr(_MAGNITUDE_BUCKET))), {}
+    buckets = _collect_buckets(_count_buckets(values, ["group"], F.expr(_MAGNITUDE_BUCKET)))
+    counts = Counter()
     for bucket in buckets:
-        counts[bucket.group] = counts.get(bucket.group, 0) + bucket.members
+        counts[bucket.group] += bucket.members
     targets = [_locate(buckets, group, rank) for group, ranks in choose_ranks(counts).items() for rank in ranks]
 
     while undecided := dict.fromkeys(bucket for bucket, rank in targets if bucket.value_at(rank) is None):
@@ -84,7 +86,8 @@ def collect_ranks(
             _locate(parts, bucket.group, rank, bucket.low) if bucket in undecided else (bucket, rank)
             for bucket, rank in targets
         ]
-    return counts, {group: [bucket.value_at(rank) for bucket, rank in targets if bucket.group == group] for group in counts}
+    found = {group: [bucket.value_at(rank) for bucket, rank in targets if bucket.group == group] for group in counts}
+    return counts, found
 
 
 def _count_parts(values: DataFrame, buckets: list[_Bucket]) -> DataFrame:

@@ -60,14 +60,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return aggregate_to_rows(rows, [], [profile(*entry) for entry in enumerate(rows.schema, start=1)])
 
 
-def _finite_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
+def _finite_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*keep, *(finite(F.col(name).cast("double")).alias(name) for name in columns))
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    values = _finite_columns(rows, columns)
-    moments = [
+def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    values = _finite_columns(rows, columns, by)
+    summaries = [
         record(
             column_name=name,
             value_count=F.count(name),
@@ -78,12 +78,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    quartiles = quantiles(stack_columns(values, columns), ["column_name"], QUARTILES).drop("value_count")
-    return (
-        aggregate_to_rows(values, [], moments)
-        .join(quartiles, "column_name", "left")
-        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-    )
+    keys = [*by, "column_name"]
+    quartiles = quantiles(stack_columns(values, columns, by), keys, QUARTILES).drop("value_count")
+    described = null_safe_join(aggregate_to_rows(values, by, summaries), quartiles, keys, "left")
+    return described.select(*keys, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def approximate_percentiles(

@@ -6,6 +6,7 @@ block is also reduced to one summary row, the same calculation runs along those
 carries into each block is looked up. Short series take a plain window and no part in any of that.
 """
 
+import math
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -108,6 +109,12 @@ def values_before(value: Column, count: int) -> Scan:
     )
 
 
+def _fit_cutter(positions: DataFrame, blocks: int) -> Bucketizer:
+    """Maps `_position` to a `_block`, each with about the same number of the positions that are not null."""
+    cuts = positions.approxQuantile("_position", [index / blocks for index in range(1, blocks)], 0.25 / blocks)
+    return Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_position", outputCol="_block")
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in series by `key`, ordered by the number `order`, which is unique within a series."""
@@ -122,17 +129,15 @@ class Timeline:
         """Merge repeated rows, find the long series by one aggregation, and cut those into blocks."""
         lengths = deliveries.groupBy(key).count().where(F.col("count") > LONG_SERIES_ROWS)
         long_series = dict(lengths.orderBy(F.desc("count"), key).take(MAX_LONG_SERIES))
-        if not long_series:
-            return cls(deliveries.distinct(), key, order)
-
-        cores = deliveries.sparkSession.sparkContext.defaultParallelism
-        blocks = min(max(4 * cores, sum(long_series.values()) // BLOCK_ROWS), MAX_BLOCKS)
-        is_long = F.col(key).isin(*long_series)
-        positions = deliveries.where(is_long).select(order.cast("double").alias("position"))
-        cuts = positions.approxQuantile("position", [index / blocks for index in range(1, blocks)], 0.25 / blocks)
-        cutter = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="_position", outputCol="_block")
-        placed = deliveries.distinct().withColumn("_position", F.when(is_long, order.cast("double")).otherwise(0.0))
-        return cls(cutter.transform(placed).withColumn("_block", F.col("_block").cast("int")), key, order, tuple(long_series))
+        rows = deliveries.distinct()
+        if long_series:
+            cores = deliveries.sparkSession.sparkContext.defaultParallelism
+            blocks = min(max(4 * cores, sum(long_series.values()) // BLOCK_ROWS), MAX_BLOCKS)
+            position = F.when(F.col(key).isin(*long_series), order.cast("double"))
+            cutter = _fit_cutter(deliveries.select(position.alias("_position")), blocks)
+            placed = cutter.transform(rows.withColumn("_position", F.coalesce(position, F.lit(0.0))))
+            rows = placed.select(*rows.columns, F.col("_block").cast("int"))
+        return cls(rows, key, order, tuple(long_series))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace ordinary columns."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.operators.cluster_quality import candidate_models, elbow_curve, silhouette_curve
-from quipuflow.operators.statistics import approximate_percentiles, describe, profile_columns
+from quipuflow.operators.statistics import approximate_percentiles, box_stats, describe, profile_columns
 from quipuflow.plans.customers import classifier, commercial, jobs, value_segments
 from quipuflow.plans.customers.value_segments import FEATURES, REVENUES
 from quipuflow.sources.tables import CUSTOMER_PURCHASES, CUSTOMER_REVENUE
@@ -35,6 +35,11 @@ def value_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_segments.segment_profiles(value_segments.assign_segments(_prepared(spark, data_dir)))
 
 
+def value_segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of both revenues in each value segment."""
+    return box_stats(value_segments.assign_segments(_prepared(spark, data_dir)), ["segment"], REVENUES)
+
+
 def customer_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compact one to ten customer clusters are."""
     return elbow_curve(spark, candidate_models(_prepared(spark, data_dir), "row_id", FEATURES))

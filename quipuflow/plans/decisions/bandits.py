@@ -47,31 +47,26 @@ def pulls(log: DataFrame) -> DataFrame:
     return log.where(valid).select("run_id", "step", "choice", "reward")
 
 
-def leading_arm(values: Sequence[str] = tuple(VALUES)) -> Column:
+def leading_arm() -> Column:
     """The arm of greatest value, the lowest on ties."""
-    return F.least(*(record(cost=-rounded(F.col(value), VALUE_PLACES), arm=arm) for arm, value in zip(ARMS, values)))["arm"]
+    standings = (record(deficit=-rounded(F.col(f"value_{arm}"), VALUE_PLACES), arm=arm) for arm in ARMS)
+    return F.least(*standings)["arm"]
 
 
 def with_arm_values(runs: Timeline) -> Timeline:
     """Add `round_no`, `prior_mean`, and each arm's pulls and mean reward up to and including the row."""
-    own = {}
+    own, current = {}, {}
     for arm in ARMS:
-        own[f"earlier_pulls_{arm}"] = F.expr(f"int(choice = {arm})")
-        own[f"earlier_rewards_{arm}"] = F.expr(f"if(choice = {arm}, reward, 0)")
-    through = {name: F.col(name) + value for name, value in own.items()}
-    earlier_pulls, earlier_rewards = (F.expr(" + ".join(EARLIER_TOTALS[first::2])) for first in (0, 1))
+        pulled, paid = f"int(choice = {arm})", f"if(choice = {arm}, reward, 0)"
+        own |= {f"earlier_pulls_{arm}": pulled, f"earlier_rewards_{arm}": paid}
+        current[f"pulls_{arm}"] = pulls_so_far = F.expr(f"earlier_pulls_{arm} + {pulled}")
+        current[f"value_{arm}"] = F.expr(f"earlier_rewards_{arm} + {paid}") / F.greatest(pulls_so_far, F.lit(1))
+    earlier_pulls = sum(F.col(f"earlier_pulls_{arm}") for arm in ARMS)
+    earlier_rewards = sum(F.col(f"earlier_rewards_{arm}") for arm in ARMS)
     return (
-        runs.scan(**{name: total_before(value) for name, value in own.items()})
+        runs.scan(**{name: total_before(F.expr(value)) for name, value in own.items()})
         .with_columns(**{name: F.col(name) + opening(runs, name, 0) for name in own})
-        .with_columns(
-            round_no=earlier_pulls + 1,
-            prior_mean=F.try_divide(earlier_rewards, earlier_pulls),
-            **{f"pulls_{arm}": through[f"earlier_pulls_{arm}"] for arm in ARMS},
-            **{
-                f"value_{arm}": through[f"earlier_rewards_{arm}"] / F.greatest(through[f"earlier_pulls_{arm}"], F.lit(1))
-                for arm in ARMS
-            },
-        )
+        .with_columns(round_no=earlier_pulls + 1, prior_mean=F.try_divide(earlier_rewards, earlier_pulls), **current)
     )
 
 
@@ -120,13 +115,9 @@ def _final_values(distinct_pulls: DataFrame) -> DataFrame:
 def arm_standings(log: DataFrame) -> DataFrame:
     """The final pulls and mean reward of every arm of each run. An arm never pulled is worth 0."""
     arms = (record(arm=arm, pulls=F.col(f"pulls_{arm}"), mean_reward=F.col(f"value_{arm}")) for arm in ARMS)
-    return (
-        _final_values(pulls(log).distinct())
-        .select("*", F.inline(F.array(*arms)))
-        .selectExpr(
-            "run_id", "arm", "pulls", "mean_reward", f"pulls / ({' + '.join(PULLS)}) AS pull_share", "arm = leader AS is_leader"
-        )
-    )
+    standings = _final_values(pulls(log).distinct()).select("*", F.inline(F.array(*arms)))
+    share = f"pulls / ({' + '.join(PULLS)}) AS pull_share"
+    return standings.selectExpr("run_id", "arm", "pulls", "mean_reward", share, "arm = leader AS is_leader")
 
 
 def learning_curve(log: DataFrame) -> DataFrame:

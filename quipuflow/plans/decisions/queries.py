@@ -38,6 +38,11 @@ def action_beta_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.signal_posteriors(trading.ledger(DECISION_LOG.load(spark, data_dir)))
 
 
+def signal_posterior_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the belief in each signal developed, step by step, in each trading run."""
+    return trading.posterior_history(DECISION_LOG.load(spark, data_dir))
+
+
 def trading_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading run settled under both sets of accounting rules."""
     return trading.settlements(DECISION_LOG.load(spark, data_dir))

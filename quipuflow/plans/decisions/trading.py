@@ -10,7 +10,7 @@ from quipuflow.operators.statistics import aggregate_to_rows, record
 from quipuflow.operators.timeline import Timeline, latest_before, next_value, total_before
 from quipuflow.plans.decisions.runs import in_step_order, opening
 
-SELL, HOLD, BUY = 0, 1, 2
+SIGNALS = SELL, HOLD, BUY = 0, 1, 2
 MONEY_PLACES = 6
 
 
@@ -52,7 +52,8 @@ def with_signals(runs: Timeline) -> Timeline:
     With at most one share, the holding is simply the one last wanted, so no tick needs the one before.
     """
     wanted = F.when(F.col("choice") == BUY, 1).when(F.col("choice") == SELL, 0)
-    return runs.with_columns(wanted=wanted).scan(last_wanted=latest_before(wanted), next_price=next_value(F.col("price")))
+    scanned = runs.scan(last_wanted=latest_before(wanted), next_price=next_value(F.col("price")))
+    return scanned.with_columns(wanted=wanted)
 
 
 def with_cash(runs: Timeline, account: Account) -> Timeline:
@@ -68,38 +69,60 @@ def with_cash(runs: Timeline, account: Account) -> Timeline:
     )
 
 
-def ledger(log: DataFrame, account: Account = MARKED_TO_MARKET) -> DataFrame:
-    """Every tick but a run's last: the trade, then shares, cash, wealth at the next price, and its change."""
+def _entries(log: DataFrame, account: Account) -> Timeline:
     cash = F.expr("earlier_cash + cash_flow")
     return (
         with_cash(in_step_order(ticks(log)), account)
-        .rows.where("next_price IS NOT NULL")
-        .select(
-            *"run_id step choice price next_price traded shares".split(),
-            money(cash).alias("cash"),
-            money(cash + F.expr("shares * next_price")).alias("wealth"),
-            money(F.expr("cash_flow + shares * next_price - held * price")).alias("step_reward"),
+        .transform(lambda rows: rows.where("next_price IS NOT NULL"))
+        .with_columns(
+            cash=money(cash),
+            wealth=money(cash + F.expr("shares * next_price")),
+            step_reward=money(F.expr("cash_flow + shares * next_price - held * price")),
         )
     )
 
 
+def ledger(log: DataFrame, account: Account = MARKED_TO_MARKET) -> DataFrame:
+    """Every tick but a run's last: the trade, then shares, cash, wealth at the next price, and its change."""
+    return _entries(log, account).rows.select(
+        "run_id", "step", "choice", "price", "next_price", "traded", "shares", "cash", "wealth", "step_reward"
+    )
+
+
 def final_wealth(entries: DataFrame) -> DataFrame:
     """The wealth in each run's last ledger row."""
     return entries.groupBy("run_id").agg(F.max_by("wealth", "step").alias("final_wealth"))
 
 
-def signal_posteriors(entries: DataFrame) -> DataFrame:
-    """Per run and signal, the Beta posterior, from a uniform prior, of the chance that it gains anything."""
+def _evidence(signal: int) -> dict[str, Column]:
+    """Whether a ledger row counts for or against a signal. A step that gains nothing counts against it."""
+    given, gained = F.col("choice") == signal, F.col("step_reward") > 0
+    return {"post_alpha": given & gained, "post_beta": given & ~gained}
 
-    def posterior(signal: int) -> Column:
-        return record(
-            choice=signal,
-            post_alpha=F.expr(f"1 + count_if(choice = {signal} AND step_reward > 0)"),
-            post_beta=F.expr(f"1 + count_if(choice = {signal} AND step_reward <= 0)"),
-        )
 
-    counts = aggregate_to_rows(entries, ["run_id"], [posterior(signal) for signal in (SELL, HOLD, BUY)])
-    return counts.withColumn("post_mean", F.expr("post_alpha / (post_alpha + post_beta)"))
+def _with_mean(posteriors: DataFrame) -> DataFrame:
+    return posteriors.withColumn("post_mean", F.expr("post_alpha / (post_alpha + post_beta)"))
+
+
+def signal_posteriors(entries: DataFrame) -> DataFrame:
+    """Per run and signal, the Beta posterior, from a uniform prior, of the chance that it gains anything."""
+    posteriors = [
+        record(choice=signal, **{name: 1 + F.count_if(seen) for name, seen in _evidence(signal).items()})
+        for signal in SIGNALS
+    ]
+    return _with_mean(aggregate_to_rows(entries, ["run_id"], posteriors))
+
+
+def posterior_history(log: DataFrame, account: Account = MARKED_TO_MARKET) -> DataFrame:
+    """For every ledger row with a valid signal, that signal's posterior once the row is counted."""
+    tallies, updated = {}, {"post_alpha": [], "post_beta": []}
+    for signal in SIGNALS:
+        for name, seen in _evidence(signal).items():
+            tallies[f"{name}_{signal}"] = total_before(seen.cast("int"))
+            updated[name].append(F.when(F.col("choice") == signal, 1 + F.col(f"{name}_{signal}") + seen.cast("int")))
+    counted = _entries(log, account).scan(**tallies).rows.where(F.col("choice").isin(*SIGNALS))
+    parameters = (F.coalesce(*by_signal).alias(name) for name, by_signal in updated.items())
+    return _with_mean(counted.select("run_id", "step", "choice", *parameters))
 
 
 def settlements(log: DataFrame, marked: Account = MARKED_TO_MARKET, simple: Account = CASH_ONLY) -> DataFrame:

@@ -1,11 +1,12 @@
 """The whole question-answering flow, for reports and workbooks, with the caller's own hosted models."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.operators.language_models import Embedder, Generator
+from quipuflow.operators.language_models import MODEL_ERROR, Embedder, Generator
 from quipuflow.plans.documents.jobs import answer_report_questions, build_report_index
 from quipuflow.plans.documents.reports import HITS_PER_QUESTION
 from quipuflow.plans.workbooks.jobs import answer_sheet_questions, build_sheet_index
@@ -28,14 +29,14 @@ def answer_with_hosted_models(
     question, and by the file and chunk or the question that it was for.
     """
 
-    def run(subject: str, path: str, file_key: str, build_index, answer) -> tuple[DataFrame, DataFrame]:
+    def run(subject: str, path: str, file_key: str, build_index: Callable, answer: Callable) -> tuple[DataFrame, ...]:
         folder = f"{output_dir}/{subject}"
         index = build_index(spark, path, folder, embedder=embedder)["index"]
         answers = answer(spark, questions_path, folder, folder, hits, embedder, generator)["answers"]
         on_chunks = index.where("embedding_error IS NOT NULL").selectExpr(
             "'embed_chunk' AS call", f"{file_key} AS file_id", "chunk_no", "embedding_error AS error"
         )
-        on_questions = answers.where(F.col("error").startswith("model_error")).selectExpr(
+        on_questions = answers.where(F.col("error").startswith(MODEL_ERROR)).selectExpr(
             "if(size(hits) = 0, 'embed_question', 'generate') AS call", "question_id", "error"
         )
         tag = F.lit(subject).alias("subject")

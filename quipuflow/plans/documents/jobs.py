@@ -29,7 +29,9 @@ WHOLE_DOCUMENTS = Corpus(
 )
 
 
-def ingest_pages(spark: SparkSession, reports_path: str, output_dir: str, from_folder: bool = False) -> dict[str, DataFrame]:
+def ingest_pages(
+    spark: SparkSession, reports_path: str, output_dir: str, from_folder: bool = False
+) -> dict[str, DataFrame]:
     """Store the numbered `pages` of all reports."""
     return write_tables(spark, output_dir, pages=numbered_pages(read_reports(spark, reports_path, from_folder)))
 
@@ -125,7 +127,8 @@ def answer_from_documents(
 ) -> dict[str, DataFrame]:
     """Store the `vectors` of whole documents, and `answers` to a list of questions from the nearest ones."""
     texts = DOCUMENTS.read(spark, documents_path).dropna().toDF("doc_id", "chunk_text")
-    vectors = write_table(with_embeddings(spread(texts), "chunk_text", embedder).drop("chunk_text"), output_dir, "vectors")
+    index = with_embeddings(spread(texts), "chunk_text", embedder)
+    vectors = write_table(index.drop("chunk_text"), output_dir, "vectors")
     embedded = embed_questions(QUESTION_LIST.read(spark, question_list_path).toDF("question_id", "question"), embedder)
     found = retrieve(embedded, vectors, WHOLE_DOCUMENTS, hits)
     answers = answer_questions(embedded, found, texts, WHOLE_DOCUMENTS, generator)

@@ -1,14 +1,12 @@
 """Reports, documents and vectors over a folder of the standard tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.operators.answering import cited_answers, embed_questions, retrieve
 from quipuflow.operators.approximate_search import approximate_matches
 from quipuflow.plans.documents import jobs, reports, vectors
-from quipuflow.plans.documents.reports import HITS_PER_QUESTION, REPORTS
+from quipuflow.plans.documents.reports import HITS_PER_QUESTION, LIBRARY, REPORTS
 from quipuflow.sources.pages import read_reports
 from quipuflow.sources.tables import DOCUMENTS, EMBEDDINGS, QUESTION_LIST, QUESTIONS, REPORT_FILES
 from quipuflow.staging import fresh_location, materialize
@@ -68,7 +66,7 @@ def report_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def library_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question that names no file, exactly the four most similar chunks of all reports."""
     embedded = _embedded_questions(spark, data_dir, _NAMES_NO_FILE)
-    return retrieve(embedded, _chunk_vectors(spark, data_dir), replace(REPORTS, scope=None), HITS_PER_QUESTION, "page_no")
+    return retrieve(embedded, _chunk_vectors(spark, data_dir), LIBRARY, HITS_PER_QUESTION, "page_no")
 
 
 def library_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +79,9 @@ def vector_store_refresh(spark: SparkSession, data_dir: str, second_load_from: s
     """A new vector store after two loads: reports received before `second_load_from`, then all reports."""
     received, store_path = REPORT_FILES.load(spark, data_dir), fresh_location(spark, "vector-store")
     earlier = received.where(F.col("received_at") < F.lit(second_load_from).cast("timestamp_ntz"))
-    reports.extend_vector_store(reports.report_chunks(REPORT_FILES.once(earlier)), store_path, 1)
-    return reports.extend_vector_store(reports.report_chunks(REPORT_FILES.once(received)), store_path, 2).drop("embedder")
+    for load_no, offered in enumerate([earlier, received], start=1):
+        store = reports.extend_vector_store(reports.report_chunks(REPORT_FILES.once(offered)), store_path, load_no)
+    return store.drop("embedder")
 
 
 def document_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paged reports: their chunks, their index, the tables inside them and the store of their vectors."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ REPORTS = Corpus(
         "each statement. If the excerpts do not settle the question, say that you do not know."
     ),
 )
+LIBRARY = replace(REPORTS, scope=None)
 
 # The first and last line of the sector table in a report, and its columns.
 TABLE_START, TABLE_END = "Puerto Zulén", "Total general"
@@ -43,13 +45,19 @@ def report_index(reports: DataFrame, words: int = WORDS_PER_CHUNK, embedder: Emb
 
 
 def report_tables(
-    reports: DataFrame, start_marker: str = TABLE_START, end_marker: str = TABLE_END, columns: Sequence[str] = TABLE_COLUMNS
+    reports: DataFrame,
+    start_marker: str = TABLE_START,
+    end_marker: str = TABLE_END,
+    columns: Sequence[str] = TABLE_COLUMNS,
 ) -> DataFrame:
     """The lines of the space-aligned table on every page that has one, as text columns."""
-    return aligned_table(numbered_pages(reports), ["report_id", "page_no"], "page_text", start_marker, end_marker, columns)
+    pages = numbered_pages(reports)
+    return aligned_table(pages, ["report_id", "page_no"], "page_text", start_marker, end_marker, columns)
 
 
-def extend_vector_store(chunks: DataFrame, store_path: str, load_no: int, embedder: Embedder = TOKEN_COUNTS) -> DataFrame:
+def extend_vector_store(
+    chunks: DataFrame, store_path: str, load_no: int, embedder: Embedder = TOKEN_COUNTS
+) -> DataFrame:
     """Embed and append the texts that the store lacks for this embedder; give all its vectors.
 
     Texts whose call fails are not stored, so the next load tries them again, as it does after an
@@ -61,6 +69,7 @@ def extend_vector_store(chunks: DataFrame, store_path: str, load_no: int, embedd
 
     offered = chunks.select(F.sha2("chunk_text", 256).alias("text_hash"), "chunk_text").dropDuplicates(["text_hash"])
     missing = offered.join(stored().select("text_hash"), "text_hash", "left_anti")
-    added = with_embeddings(missing, "chunk_text", embedder).where("embedding IS NOT NULL").drop("embedding_error")
-    added.withColumns({"first_load": F.lit(load_no), "embedder": F.lit(embedder.name)}).write.mode("append").parquet(store_path)
+    embedded = with_embeddings(missing, "chunk_text", embedder).where("embedding IS NOT NULL").drop("embedding_error")
+    added = embedded.withColumns({"first_load": F.lit(load_no), "embedder": F.lit(embedder.name)})
+    added.write.mode("append").parquet(store_path)
     return stored()

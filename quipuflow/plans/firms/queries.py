@@ -18,6 +18,11 @@ def stock_holdout_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_risk_segments(segmented, fresh_location(spark, "risk-stability"))["stability"]
 
 
+def stock_cluster_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and silhouette of one to ten risk clusters, to judge how many levels of risk there are."""
+    return ratios.risk_curves(FIRMS.load(spark, data_dir))
+
+
 def firm_ratio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firms in two groups by liquidity, leverage and return on equity."""
     return ratios.health_clusters(FIRMS.load(spark, data_dir))

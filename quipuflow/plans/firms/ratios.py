@@ -1,12 +1,13 @@
 """Risk segments, ratio clusters and distances among firms. Ratios are used unscaled throughout."""
 
+from collections.abc import Collection
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.numbers import all_finite
-from quipuflow.operators.cluster_quality import holdout_stability
+from quipuflow.operators.cluster_quality import curves, holdout_stability
 from quipuflow.operators.kmeans import fit_kmeans
 from quipuflow.operators.silhouette import silhouettes
 from quipuflow.operators.splits import DEFAULT_SEED
@@ -22,7 +23,7 @@ HEALTH_RATIOS = {"liquidity": 2, "leverage": 2, "roe": 4}
 CENTROID_NAME = "Centroide"
 
 
-def _complete(firms: DataFrame, ratios) -> DataFrame:
+def _complete(firms: DataFrame, ratios: Collection[str]) -> DataFrame:
     return firms.where(all_finite(ratios)).select("firm_id", *ratios)
 
 
@@ -33,6 +34,12 @@ def risk_segments(firms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return rated.withColumn("cluster_no", model.ordered_by(model.means[:, 0]).cluster())
 
 
+def risk_curves(firms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each number of risk clusters: its centres, inertia and silhouette, and whether it `is_best`."""
+    found = curves(_complete(firms, RISK_RATIOS), "firm_id", RISK_RATIOS, seed)
+    return found["elbow"].join(found["silhouette"].drop("centres"), "k", "left").fillna({"is_best": False})
+
+
 def risk_stability(segmented: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """How well risk clusters refitted on nine tenths of the firms recover those of the rest."""
     return holdout_stability(segmented, "firm_id", RISK_RATIOS, RISK_LEVELS, HOLDOUT_SHARE, False, seed)

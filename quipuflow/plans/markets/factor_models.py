@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.numbers import all_finite
@@ -111,24 +111,23 @@ def predictions(split: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def select_models(predicted: DataFrame) -> DataFrame:
     """Each firm's test errors, the model with the lower MSE, and its prediction for the first test day."""
-    on_test_days = "FILTER (WHERE is_test)"
-    measures = ["count_if(NOT is_test) AS train_days", "count_if(is_test) AS test_days"]
-    for model in map(str.lower, MODELS):
-        error = f"{RETURN} - predicted_{model}"
-        measures += [f"avg(pow({error}, 2)) {on_test_days} AS mse_{model}", f"avg(abs({error})) {on_test_days} AS mae_{model}"]
-    first_predictions = [f"min_by(predicted_{name}, day_no) {on_test_days} AS first_{name}" for name in map(str.lower, MODELS)]
-    compared = predicted.groupBy("firm_id").agg(
-        *map(F.expr, [*measures, *first_predictions, f"min(trade_date) {on_test_days} AS forecast_date"])
-    )
-    best = F.least(
-        *(
-            record(mse=F.col(f"mse_{name.lower()}"), size=len(factors), name=name, first=F.col(f"first_{name.lower()}"))
-            for name, factors in MODELS.items()
-        )
-    )
-    return compared.select(
-        *compared.columns[: 1 + len(measures)],
+
+    def on_test_days(value: Column) -> Column:
+        return F.when(F.col("is_test"), value)
+
+    errors, candidates = [], []
+    for name, factors in MODELS.items():
+        prediction = F.col(f"predicted_{name.lower()}")
+        miss = on_test_days(F.col(RETURN) - prediction)
+        mse, first = F.avg(miss * miss), F.min_by(prediction, on_test_days(F.col("day_no")))
+        errors += [mse.alias(f"mse_{name.lower()}"), F.avg(F.abs(miss)).alias(f"mae_{name.lower()}")]
+        candidates.append(record(mse=mse, size=len(factors), name=name, first=first))
+    best = F.least(*candidates)
+    return predicted.groupBy("firm_id").agg(
+        F.count_if(~F.col("is_test")).alias("train_days"),
+        F.count_if("is_test").alias("test_days"),
+        *errors,
         best["name"].alias("best_model"),
-        "forecast_date",
+        F.min(on_test_days(F.col("trade_date"))).alias("forecast_date"),
         (100 * best["first"]).alias("forecast_pct"),
     )

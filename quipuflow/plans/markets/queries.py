@@ -49,6 +49,11 @@ def asset_factor_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.factor_matrices(ASSET_RETURNS.load(spark, data_dir))
 
 
+def asset_return_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of each firm's returns and factors."""
+    return risk.return_statistics(ASSET_RETURNS.load(spark, data_dir))
+
+
 def asset_return_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each firm's returns and the market's in fifteen equal bins."""
     return risk.return_histograms(ASSET_RETURNS.load(spark, data_dir))

@@ -40,6 +40,12 @@ def factor_matrices(returns: DataFrame) -> DataFrame:
     return matrices.withColumnRenamed("observations", "days")
 
 
+def return_statistics(returns: DataFrame) -> DataFrame:
+    """Exact descriptive statistics of each firm's return and of the three factors on that firm's days."""
+    described = statistics.describe(materialize(_days(returns, *SERIES)), SERIES, ["firm_id"])
+    return described.withColumnRenamed("column_name", "series_name")
+
+
 def return_histograms(returns: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The distribution of each firm's returns, and of the market's on that firm's days."""
     counts = statistics.histograms(materialize(_days(returns, *OWN_AND_MARKET)), ["firm_id"], OWN_AND_MARKET, bins)

@@ -27,4 +27,5 @@ def train_trend_model(
 def score_asset_trends(spark: SparkSession, returns_path: str, model_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Store the `trends` of all firms' price histories, by the model that was trained into `model_dir`."""
     model = Classifier.from_weight_table(patterns.NETWORK, spark.read.parquet(f"{model_dir}/model"))
-    return write_tables(spark, output_dir, trends=patterns.score_histories(ASSET_RETURNS.read(spark, returns_path), model))
+    trends = patterns.score_histories(ASSET_RETURNS.read(spark, returns_path), model)
+    return write_tables(spark, output_dir, trends=trends)

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quipuflow.operators.training import Classifier
 from quipuflow.plans.trends import jobs, patterns
 from quipuflow.sources.tables import ASSET_RETURNS, PRICE_WINDOWS
 from quipuflow.staging import fresh_location
 
 
+def _trained(spark: SparkSession, data_dir: str) -> Classifier:
+    return patterns.train_trend_network(patterns.complete_patterns(PRICE_WINDOWS.load(spark, data_dir)))
+
+
 def price_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and give every complete pattern's probability of rising."""
     return jobs.train_trend_model(spark, PRICE_WINDOWS.location(data_dir), fresh_location(spark, "trend"))["scores"]
@@ -14,8 +19,12 @@ def price_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_trend_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every ten-day window of every firm, by a network trained on the labelled patterns."""
-    model = patterns.train_trend_network(patterns.complete_patterns(PRICE_WINDOWS.load(spark, data_dir)))
-    return patterns.score_histories(ASSET_RETURNS.load(spark, data_dir), model)
+    return patterns.score_histories(ASSET_RETURNS.load(spark, data_dir), _trained(spark, data_dir))
+
+
+def trend_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend network's loss and accuracy in each training epoch."""
+    return _trained(spark, data_dir).history(spark)
 
 
 def price_sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:

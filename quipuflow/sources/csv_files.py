@@ -3,6 +3,8 @@
 Spark's CSV source reads only paths and cannot number records, which a quarantine needs.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _PARSERS = {
     "string": lambda text: text,
     "int": parse_whole,
-    "double": parse_decimal,
+    "double": partial(parse_decimal, allow_exponent=False),
     "date": parse_date,
     "timestamp_ntz": parse_timestamp,
 }

@@ -55,8 +55,9 @@ def _byte_size(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _byte_size(item, kind.elementType))
-        return F.coalesce(items, F.lit(0))
+        zero = F.lit(0).cast("bigint")
+        items = F.aggregate(value, zero, lambda total, item: total + _byte_size(item, kind.elementType))
+        return F.coalesce(items, zero)
     return F.lit(8)
 
 

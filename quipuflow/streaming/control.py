@@ -3,8 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from quipuflow.sources.sinks import write_table
 
@@ -33,3 +35,11 @@ def start_batches(
 def write_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> DataFrame:
     """Store a batch's rows as their own partition of `table`, which a repeat of the batch replaces."""
     return write_table(rows, f"{output_dir}/{table}", f"batch_id={batch_id}")
+
+
+def read_batches(
+    spark: SparkSession, output_dir: str, table: str, first: int, last: int, schema: StructType | None = None
+) -> DataFrame:
+    """What the batches `first` to `last` stored in `table`, with their `batch_id`."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{output_dir}/{table}").where(F.col("batch_id").between(first, last))

@@ -10,16 +10,15 @@ the stored ones. Every table of a batch is a partition that a repeat of the batc
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.timeline import Timeline, next_value
 from quipuflow.plans.decisions.runs import in_step_order
 from quipuflow.sources.sinks import write_table
 from quipuflow.staging import pin
-from quipuflow.streaming.control import write_batch
+from quipuflow.streaming.control import read_batches, write_batch
 
 STEPS_PER_WAYPOINT = 4_096
 
@@ -46,27 +45,22 @@ class RunTracker:
         if batch_id > 0:
             steps = self._with_steps_to_replay(steps, batch_id)
         replayed = self.advance(in_step_order(steps).scan(next_step=next_value(F.col("step")))).rows
-        worth_saving = replayed.where(F.isnull("next_step") | _is_waypoint())
-        states = write_batch(worth_saving.select(*batch.columns, "saved", "current"), self.output_dir, "states", batch_id)
-        latest = self._read(spark, "states", 0, batch_id, states.schema).groupBy("run_id").agg(
-            F.expr("max_by(current, struct(batch_id, step)) AS current")
-        )
+        worth_saving = replayed.where(F.isnull("next_step") | _is_waypoint()).select(*batch.columns, "saved", "current")
+        write_batch(worth_saving, self.output_dir, "states", batch_id)
+        states = read_batches(spark, self.output_dir, "states", 0, batch_id, worth_saving.schema)
+        latest = states.groupBy("run_id").agg(F.expr("max_by(current, struct(batch_id, step)) AS current"))
         write_table(latest.select("run_id", "current.*"), self.output_dir, "current")
 
-    def _read(self, spark: SparkSession, table: str, first: int, last: int, schema: StructType | None = None) -> DataFrame:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(f"{self.output_dir}/{table}").where(F.col("batch_id").between(first, last))
-
     def _with_steps_to_replay(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The steps of each touched run from its starting point on, with the state there as `opening`."""
         spark, columns = arrived.sparkSession, arrived.columns
-        states = self._read(spark, "states", 0, batch_id - 1).withColumn("state", F.struct(*columns, "saved"))
+        states = read_batches(spark, self.output_dir, "states", 0, batch_id - 1)
         touched = pin(arrived.groupBy("run_id").agg(F.min("step").alias("earliest")))
         # Every replay rewrites the waypoints that it passes. Of last steps, only the newest is still valid.
-        in_time = F.col("step") <= F.col("earliest")
+        state, in_time = F.struct(*columns, "saved"), F.col("step") <= F.col("earliest")
         candidates = lookup_join(states, touched, ["run_id"]).groupBy("run_id").agg(
-            F.max_by("state", F.struct("batch_id", "step")).alias("newest"),
-            F.max_by("state", F.when(_is_waypoint() & in_time, F.struct("step", "batch_id"))).alias("waypoint"),
+            F.max_by(state, F.struct("batch_id", "step")).alias("newest"),
+            F.max_by(state, F.when(_is_waypoint() & in_time, F.struct("step", "batch_id"))).alias("waypoint"),
         )
         starts = pin(
             touched.join(candidates, "run_id", "left").selectExpr(
@@ -74,7 +68,9 @@ class RunTracker:
             )
         )
         after_start = "start IS NULL OR step > start.step"
-        oldest = lookup_join(states, starts, ["run_id"]).where(after_start).agg(F.min("batch_id")).first()[0]
-        stored = self._read(spark, "steps", batch_id if oldest is None else oldest, batch_id, arrived.schema)
+        # A batch that brought steps beyond a starting point also saved a state beyond it.
+        overtaken = lookup_join(states, starts, ["run_id"]).where(after_start)
+        oldest = overtaken.agg(F.coalesce(F.min("batch_id"), F.lit(batch_id))).first()[0]
+        stored = read_batches(spark, self.output_dir, "steps", oldest, batch_id, arrived.schema)
         later = lookup_join(stored, starts, ["run_id"]).where(after_start).select(*columns, "start.saved")
         return starts.where("start IS NOT NULL").select("start.*").union(later).withColumnRenamed("saved", "opening")

@@ -17,5 +17,6 @@ def test_a_query_is_stored_under_its_name(spark, small_dir, tmp_path, capsys):
 
 
 def test_a_stream_stops_once_it_has_caught_up(spark, small_dir, tmp_path):
-    cli.main(["stream-quotes", QUOTE_REQUESTS.location(small_dir), RATE_FACTORS.location(small_dir), str(tmp_path)], spark)
+    inputs = QUOTE_REQUESTS.location(small_dir), RATE_FACTORS.location(small_dir)
+    cli.main(["stream-quotes", *inputs, str(tmp_path)], spark)
     assert read_outcomes(spark, str(tmp_path)).count() == QUOTE_REQUESTS.load(spark, small_dir).distinct().count()

@@ -65,7 +65,7 @@ def test_holdout_check_is_stratified_and_aligned(value_job):
     assert len(held_out) == math.ceil(len(rows) / 5)
     assert (held_out.cluster_no.value_counts() - rows.cluster_no.value_counts() / 5).abs().max() <= 1
     assert np.allclose(rows.label_mse, ((held_out.cluster_no - held_out.aligned_cluster) ** 2).mean())
-    confusion = np.reshape([count for *_, count in tuples(value_job["confusion"], "cluster_no", "aligned_cluster")], (3, 3))
+    confusion = pandas_of(value_job["confusion"], "cluster_no", "aligned_cluster").row_count.to_numpy().reshape(3, 3)
     assert confusion.sum() == len(held_out) and confusion.trace() > 0.95 * len(held_out)
 
 
@@ -82,7 +82,8 @@ def test_scores_when_whole_columns_are_missing(spark):
 
 def test_encoding_is_learned_from_training_rows_only(spark, rough_dir):
     encoded = pandas_of(queries.classifier_feature_encoding(spark, rough_dir))
-    cleaned, scores, training = by_sql("purchases_cleaning", rough_dir), by_sql("commercial_scores", rough_dir), ~encoded.is_test
+    cleaned, scores = by_sql("purchases_cleaning", rough_dir), by_sql("commercial_scores", rough_dir)
+    training = ~encoded.is_test
     sources = {
         "z_count": cleaned.purchase_count,
         "z_amount": cleaned.total_amount.where(cleaned.total_amount >= 0),

@@ -17,7 +17,8 @@ TICKS = [
 
 def test_a_short_bandit_run_by_hand(spark):
     pulls = [(1, 1.0), (4, 2.0), (9, 5.0), (1, 3.0), (4, 0.0), (2, None), (2, 0.5)]
-    log = frame(spark, DECISION_LOG.schema, [(1, step, "bandit", *pull, None, None, MOMENT) for step, pull in enumerate(pulls)])
+    rows = [(1, step, "bandit", *pull, None, None, MOMENT) for step, pull in enumerate(pulls)]
+    log = frame(spark, DECISION_LOG.schema, rows)
     history = tuples(bandits.history(log).select("round_no", "prior_mean", bandits.leading_arm().alias("leader")))
     assert history == [(1, None, 1), (2, 1.0, 4), (3, 1.5, 1), (4, 2.0, 1), (5, 1.5, 1)]
     stops = bandits.stopping_points(log, [bandits.StopRule("trails", length=2), bandits.LEADS])
@@ -28,7 +29,8 @@ def test_a_short_trading_run_by_hand(spark):
     log = frame(spark, DECISION_LOG.schema, TICKS)
     ledger = trading.ledger(log)
     assert tuples(ledger.select("step", "step_reward")) == [(0, 1.95), (10, -1.0), (30, -0.05), (40, 0.0)]
-    assert [row[1:4] for row in tuples(trading.signal_posteriors(ledger), "choice")] == [(0, 1, 2), (1, 1, 2), (2, 2, 2)]
+    posteriors = trading.signal_posteriors(ledger).select("choice", "post_alpha", "post_beta")
+    assert tuples(posteriors) == [(0, 1, 2), (1, 1, 2), (2, 2, 2)]
     assert tuples(trading.settlements(log)) == [(1, 4, 2, 0.1, 100.9, 203.0, 0)]
 
 
@@ -39,6 +41,8 @@ def test_opening_cash_and_fee_are_parameters(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["beyond_broadcast"], indirect=True)
-@pytest.mark.parametrize("name", ["arm_streak_stop", "bandit_learning_curve", "trading_ledger"])
+@pytest.mark.parametrize(
+    "name", ["arm_streak_stop", "bandit_learning_curve", "trading_ledger", "signal_posterior_history"]
+)
 def test_splitting_long_runs_changes_nothing(spark, small_dir, scale, name):
     assert_same_rows(QUERIES[name](spark, small_dir), run_sql(plain_sql(name), small_dir))

@@ -76,15 +76,17 @@ def test_no_text_is_embedded_twice(spark, tmp_path):
         jobs.refresh_vector_store(spark, path, store, load_no, Embedder(name, embed, 1))
     assert sorted(calls.read_text()) == ["a", "a", "b", "c"]
     stored = spark.read.parquet(f"{store}/vectors").select("first_load", "chunk_text", "embedder")
-    assert tuples(stored, "first_load", "chunk_text") == [(1, "a", "m"), (1, "b", "m"), (2, "c", "m"), (4, "a", "other")]
+    expected = [(1, "a", "m"), (1, "b", "m"), (2, "c", "m"), (4, "a", "other")]
+    assert tuples(stored, "first_load", "chunk_text") == expected
 
 
 def test_report_answers_are_made_of_the_best_hits(spark, rough_dir):
-    chunks = {(row["report_id"], row["chunk_no"]): row["chunk_text"] for row in run_sql(plain_sql("report_word_chunks"), rough_dir).to_pylist()}
+    found, chunks = (run_sql(plain_sql(name), rough_dir) for name in ("report_retrieval_hits", "report_word_chunks"))
     hits = {}
-    for hit in run_sql(plain_sql("report_retrieval_hits"), rough_dir).sort_by("hit_rank").to_pylist():
-        hits.setdefault(hit["question_id"], []).append((hit["page_no"], chunks[hit["report_id"], hit["chunk_no"]]))
-    asked = {row["question_id"]: row["question"] for row in read_rows(rough_dir, QUESTIONS) if row["report_id"] is not None}
+    for hit in found.join(chunks, ["report_id", "chunk_no", "page_no"]).sort_by("hit_rank").to_pylist():
+        hits.setdefault(hit["question_id"], []).append((hit["page_no"], hit["chunk_text"]))
+    questions = read_rows(rough_dir, QUESTIONS)
+    asked = {row["question_id"]: row["question"] for row in questions if row["report_id"] is not None}
 
     answers = tuples(queries.report_question_answers(spark, rough_dir))
     assert [answer[0] for answer in answers] == sorted(asked)
@@ -105,8 +107,11 @@ def test_document_answers_agree_with_brute_force(spark, tmp_path):
     write_rows(tmp_path, DOCUMENTS, enumerate(texts))
     write_rows(tmp_path, QUESTION_LIST, enumerate(questions := ["¿ladra el perro?", "%s gato", "?"]))
     stored = {no: brute_force.token_counts(text) for no, text in enumerate(texts) if text is not None}
-    for item_id, doc_ids, scores, context, prompt, answer in tuples(queries.document_question_answers(spark, str(tmp_path))):
-        assert list(zip(doc_ids, scores)) == approx(brute_force.best_matches(brute_force.token_counts(questions[item_id]), stored, 3))
+    answers = tuples(queries.document_question_answers(spark, str(tmp_path)))
+    assert len(answers) == len(questions)
+    for item_id, doc_ids, scores, context, prompt, answer in answers:
+        best = brute_force.best_matches(brute_force.token_counts(questions[item_id]), stored, 3)
+        assert list(zip(doc_ids, scores)) == approx(best)
         assert context == "\n---\n".join(texts[no] for no in doc_ids) and answer == texts[doc_ids[0]]
         assert context in prompt and prompt.endswith(questions[item_id])
 
@@ -121,10 +126,11 @@ def test_failed_model_calls_are_recorded_and_stop_nothing(spark, scale, tmp_path
         return {"uno": "primera", "dos": "segunda"}[prompt.split()[-1]]
 
     asked = [(0, None, "dos"), (0, None, "veneno"), (0, None, "tres"), (0, None, "corto"), (None, 7, "uno")]
+    plan = workbook({"Plan de Operaciones": plain_rows(["a"], ["uno"])})
     paths = (
         write_rows(tmp_path, QUESTIONS, [(no, MOMENT, *entry, None, None, None) for no, entry in enumerate(asked)]),
         write_rows(tmp_path, REPORT_FILES, report_rows("uno\fveneno\fdos")),
-        write_rows(tmp_path, SHEET_FILES, [(7, "a.xlsx", MOMENT, workbook({"Plan de Operaciones": plain_rows(["a"], ["uno"])}))]),
+        write_rows(tmp_path, SHEET_FILES, [(7, "a.xlsx", MOMENT, plan)]),
     )
     stored = hosted.answer_with_hosted_models(spark, *paths, str(tmp_path / "out"), Embedder("test", embed, 2), reply)
     assert tuples(stored["answers"].select("question_id", "citations", "answer")) == [
@@ -149,15 +155,17 @@ def test_model_replies_are_classified_strictly(spark):
     def embedding(values: str) -> str:
         return f' {{"data": [{{"embedding": {values}}}]}}\n'
 
-    not_one_object = [None, "", "null", "[{}]", "{} {}", "{},{}", '{},"x"]', "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    not_one_object = [None, "", "null", "[{}]", "{} {}", "{},{}", '{},"x"]', "{}]"]
+    not_strict = ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}']
+    errors = [f'{{"error": {value}}}' for value in ("false", '"null"', '{"message": 5}')]
     cases = [
         ("chat", 200, chat(' "ñ"\n'), ("ok", None, ' "ñ"\n', None)),
         ("chat", 399, chat(""), ("ok", None, "", None)),
         ("embedding", 200, embedding("[1, -0.25, 1e-3]"), ("ok", [1.0, -0.25, 0.001], None, None)),
         ("chat", None, chat("a"), ("http_error", None, None, None)),
         ("chat", 400, '{"error": {"message": "no"}}', ("http_error", None, None, "no")),
-        *(("chat", 200, body, ("bad_json", None, None, None)) for body in not_one_object),
-        *(("chat", 200, f'{{"error": {e}}}', ("api_error", None, None, None)) for e in ("false", '"null"', '{"message": 5}')),
+        *(("chat", 200, body, ("bad_json", None, None, None)) for body in not_one_object + not_strict),
+        *(("chat", 200, body, ("api_error", None, None, None)) for body in errors),
         *(("chat", 200, body, ("bad_format", None, None, None)) for body in (chat(5), chat(None), embedding("[1]"))),
         *(
             ("embedding", 200, embedding(values), ("bad_format", None, None, None))
@@ -165,5 +173,6 @@ def test_model_replies_are_classified_strictly(spark):
         ),
     ]
     rows = [(no, MOMENT, None, None, None, *case[:3]) for no, case in enumerate(cases)]
-    replies = vectors.read_replies(frame(spark, QUESTIONS.schema, rows + [(99, MOMENT, *[None] * 3, "Chat", 200, "{}")]))
+    other_kind = (99, MOMENT, None, None, None, "Chat", 200, "{}")
+    replies = vectors.read_replies(frame(spark, QUESTIONS.schema, [*rows, other_kind]))
     assert [row[1:] for row in tuples(replies)] == [case[3] for case in cases]

@@ -11,7 +11,7 @@ FIVE_FIRMS = [(1.0, 0.2, 0.02), (1.2, 0.7, 0.05), (1.5, 1.0, 0.10), (2.0, 1.2, 0
 
 
 def five_firms(spark):
-    rows = [(no, None, None, leverage, None, liquidity, roe) for no, (liquidity, leverage, roe) in enumerate(FIVE_FIRMS)]
+    rows = [(no, None, None, debt, None, liquidity, roe) for no, (liquidity, debt, roe) in enumerate(FIVE_FIRMS)]
     return frame(spark, FIRMS.schema, rows + [(9, None, None, math.nan, None, 1.0, 1.0)])
 
 
@@ -34,12 +34,13 @@ def test_risk_job(spark, rough_dir, tmp_path):
     assert firms.equals(pandas_of(ratios.risk_segments(FIRMS.load(spark, rough_dir).repartition(5))))
 
     assert stability.is_test.sum() == math.ceil(len(firms) / 10)
-    brute_force.assert_good_clustering(points[~stability.is_test], stability.refit_cluster[~stability.is_test].to_numpy(), 3)
+    training = ~stability.is_test
+    brute_force.assert_good_clustering(points[training], stability.refit_cluster[training].to_numpy(), 3)
     assert [stored[name].count() for name in ("elbow", "silhouette", "confusion")] == [10, 9, 9]
 
 
 def test_sector_silhouettes(spark, rough_dir):
-    sql = "SELECT sector, beta, leverage, sales_volatility FROM firms WHERE isfinite(beta + leverage + sales_volatility)"
+    sql = f"SELECT sector, {', '.join(ratios.RISK_RATIOS)} FROM firms WHERE isfinite({' + '.join(ratios.RISK_RATIOS)})"
     firms = run_sql(sql, rough_dir).to_pandas().dropna()
     firms["score"] = brute_force.silhouette_scores(firms.iloc[:, 1:].to_numpy(), firms.sector.to_numpy())
     found = pandas_of(queries.sector_silhouette(spark, rough_dir))

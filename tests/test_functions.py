@@ -33,8 +33,8 @@ def test_plain_numbers(spark):
 
 
 def test_timestamps_accept_only_iso_forms(spark):
-    midnight_that_daylight_saving_skips = datetime(2025, 9, 7)
-    good = [("2025-09-07", midnight_that_daylight_saving_skips), ("2024-02-29T23:59:59", datetime(2024, 2, 29, 23, 59, 59))]
+    skipped_by_daylight_saving = datetime(2025, 9, 7)
+    good = [("2025-09-07", skipped_by_daylight_saving), ("2024-02-29T23:59:59", datetime(2024, 2, 29, 23, 59, 59))]
     bad = ["2025-02-29", "2025-1-1", "2025-01-01 24:00:00", "2025-01-01 10:00", "2025-01-01T10:00:00Z", "0000-01-01"]
     check(spark, "string", dates.parse_timestamp, good + [(value, None) for value in bad])
 

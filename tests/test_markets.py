@@ -48,7 +48,8 @@ def test_coefficients_agree_with_numpy_and_mllib(returns, histories):
     assert sorted({key[:2] for key in table}) == FITTED
     for firm, model in FITTED:
         design, estimates, residuals = least_squares(histories[firm], model)
-        errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * (residuals @ residuals) / np.subtract(*design.shape))
+        variance = residuals @ residuals / (len(design) - len(estimates))
+        errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * variance)
         for term, estimate, error in zip(["const", "mkt", "smb", "hml"], estimates.tolist(), errors.tolist()):
             assert table[firm, model, term][:3] == approx((estimate, error, estimate / error))
 
@@ -61,7 +62,8 @@ def test_coefficients_agree_with_numpy_and_mllib(returns, histories):
 
 
 def test_fit_diagnostics_agree_with_numpy(returns, histories):
-    slope_p_values = {row[0]: row[6] for row in tuples(factor_models.coefficients(returns)) if row[1:3] == ("1F", "mkt")}
+    slopes = factor_models.coefficients(returns).where("model_name = '1F' AND term = 'mkt'")
+    slope_p_values = dict(slopes.select("firm_id", "p_value").collect())
     rows = tuples(factor_models.fit_diagnostics(returns), "firm_id", "model_name")
     assert [row[:2] for row in rows] == FITTED
     for firm, model, days, r_squared, adjusted, f_stat, f_p_value, likelihood, aic, bic, condition in rows:
@@ -70,7 +72,8 @@ def test_fit_diagnostics_agree_with_numpy(returns, histories):
         explained = 1 - variance / histories[firm][:, 0].var()
         densities = np.exp(-(residuals**2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
         assert np.allclose([days, r_squared, adjusted], [n, explained, 1 - (1 - explained) * (n - 1) / (n - k)])
-        assert np.allclose([f_stat, condition], [explained / (1 - explained) * (n - k) / (k - 1), np.linalg.cond(design)])
+        assert np.isclose(f_stat, explained / (1 - explained) * (n - k) / (k - 1))
+        assert np.isclose(condition, np.linalg.cond(design))
         assert np.allclose([likelihood, k - aic / 2, k * np.log(n) / 2 - bic / 2], np.log(densities).sum())
         assert model != "1F" or f_p_value == approx(slope_p_values[firm])
 

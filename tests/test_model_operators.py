@@ -119,10 +119,12 @@ def test_training_on_many_shards_learns_a_curved_boundary(spark, monkeypatch):
 
 def test_top_matches_are_exact_with_a_heavy_scope_ties_and_zero_vectors(spark, scale):
     random = np.random.default_rng(9)
-    items, queries = (
-        [(no, int(random.choice([-1] * 8 + [0, 1, 2, extra])), random.integers(3, size=3).tolist()) for no in range(count)]
-        for count, extra in ((300, 8), (150, 9))
-    )
+
+    def shelved(count: int, own_shelf: int) -> list[tuple]:
+        shelves = random.choice([-1] * 8 + [0, 1, 2, own_shelf], count)
+        return list(zip(range(count), shelves.tolist(), random.integers(3, size=(count, 3)).tolist()))
+
+    items, queries = shelved(300, own_shelf=8), shelved(150, own_shelf=9)
     found = top_matches(
         frame(spark, "query bigint, shelf int, embedding array<double>", queries + [(999, 0, None)]),
         frame(spark, "item bigint, shelf int, embedding array<double>", items + [(999, None, [1, 1, 1])]),

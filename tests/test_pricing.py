@@ -6,7 +6,11 @@ from quipuflow.plans.pricing import documents, jobs, monitoring, queries, quotes
 from quipuflow.sources.tables import QUOTE_REQUESTS, RATE_FACTORS
 from tests.support import approx, frame, tuples, write_rows
 
-FACTORS = [(2, "axles", "6x2", 1.02), (2, "zone_name", "Zona 02 Centro", 1.02), (2, "operation_type", "Larga distancia", 1.0)]
+FACTORS = [
+    (2, "axles", "6x2", 1.02),
+    (2, "zone_name", "Zona 02 Centro", 1.02),
+    (2, "operation_type", "Larga distancia", 1.0),
+]
 STANDARD_REQUEST = {
     "requested_at": datetime(2025, 9, 7, 0, 30, 0, 123456),
     "client": "Flotas de Prueba",
@@ -79,7 +83,8 @@ def test_documents_show_every_value(spark):
     assert parameters[:6] == ["6x2", "Zona 02 Centro", "Larga distancia", "30000", "3.600.000", "10000"]
     assert parameters[6:] == ["36", "0,5", "0,2", "80", "20", "1,04"]
     assert months[11:] == ["12 | 01-01-2027 | 32,90 | 10000 | CLP 329.035"]
-    assert all(part in text for part in ["100% Carga", "01-02-2026", "15-01-2026 09:05", *headline, *parameters, *months])
+    shown = ["100% Carga", "01-02-2026", "15-01-2026 09:05", *headline, *parameters, *months]
+    assert all(part in text for part in shown)
     assert (short[2][6], short[2][9:11], len(short[3])) == (" 2", ["62.5", "37.5"], 2)
     assert "Cliente" not in short[4] and "null" not in short[4]
 
@@ -91,7 +96,8 @@ def test_every_contract_gets_a_stored_document(spark, small_dir):
 
 
 def test_audit_log_gives_back_typed_text_exactly(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "\tñ ", "null", "#", "a\x00b"]
+    texts = [None, "", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"']
+    texts += ["\tñ ", "null", "#", "a\x00b"]
     assessed = assess(spark, *({"interval_km": text, "operation_type": text} for text in texts))
     log = monitoring.log_outcomes(assessed, str(tmp_path / "log"))
     expected = [(no, STANDARD_REQUEST["requested_at"], text, text) for no, text in enumerate(texts)]
@@ -100,7 +106,8 @@ def test_audit_log_gives_back_typed_text_exactly(spark, tmp_path):
 
 def test_a_rerun_repeats_nothing_and_keeps_earlier_log_files(spark, tmp_path):
     factors_path, output = write_rows(tmp_path, RATE_FACTORS, FACTORS), tmp_path / "out"
-    jobs.price_portfolio(spark, write_rows(tmp_path, QUOTE_REQUESTS, requests({}, {"axles": ""})), factors_path, str(output))
+    some = write_rows(tmp_path, QUOTE_REQUESTS, requests({}, {"axles": ""}))
+    jobs.price_portfolio(spark, some, factors_path, str(output))
     first_files = {path: path.read_bytes() for path in output.glob("audit_log/*.csv")}
     more = write_rows(tmp_path, QUOTE_REQUESTS, requests({}, {"axles": ""}, {}) * 2)
     stored = jobs.price_portfolio(spark, more, factors_path, str(output))

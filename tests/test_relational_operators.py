@@ -55,7 +55,7 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, scale, monkeypatch
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, math.nan]]
     found = quantiles.quantiles(frame(spark, "name string, value double", rows), ["name"], quantiles.QUARTILES)
-    expected = [(name, len(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist()) for name, values in groups.items()]
+    expected = [(name, len(own), *np.quantile(own, [0.25, 0.5, 0.75]).tolist()) for name, own in groups.items()]
     assert tuples(found) == approx(expected, 1e-15)
 
     columns = frame(spark, ", ".join(f"{name} double" for name in groups), zip_longest(*groups.values()))

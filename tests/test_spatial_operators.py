@@ -1,7 +1,6 @@
 """Neighbour searches, components and DBSCAN against brute force."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays

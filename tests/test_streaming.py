@@ -86,8 +86,7 @@ def test_decision_streams(spark, tmp_path, monkeypatch, name, job, kind, choices
     for number, rows in enumerate(files):
         on_time = [step(10, 70 * number + offset) for offset in range(70)]
         rows += [*on_time, step(11, -number), step(12 + number, 0)]
-    nothing_relevant = [(99, 1, "bet", 1, None, None, 1, datetime(2026, 1, 1))]
-    output = run_with_restart(
-        lambda *paths: job(spark, *paths, FILE_BY_FILE), DECISION_LOG, [*files[:2], nothing_relevant, files[2]], tmp_path
-    )
+    only_another_kind = [(99, 1, "bet", 1, None, None, 1, datetime(2026, 1, 1))]
+    files.insert(2, only_another_kind)
+    output = run_with_restart(lambda *paths: job(spark, *paths, FILE_BY_FILE), DECISION_LOG, files, tmp_path)
     assert_same_rows(spark.read.parquet(f"{output}/current"), run_sql(plain_sql(name), str(tmp_path)))

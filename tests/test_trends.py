@@ -27,7 +27,8 @@ def test_network_classifies_unseen_ramps(spark):
 
 
 def test_training_job_scores_every_complete_pattern(spark, rough_dir, model_dir):
-    windows = {row["window_id"]: np.array(row["prices"] or [], dtype=float) for row in read_rows(rough_dir, PRICE_WINDOWS)}
+    rows = read_rows(rough_dir, PRICE_WINDOWS)
+    windows = {row["window_id"]: np.array(row["prices"] or [], dtype=float) for row in rows}
     complete = {key: prices for key, prices in windows.items() if len(prices) == 10 and np.isfinite(prices).all()}
     scores = pandas_of(spark.read.parquet(f"{model_dir}/scores"))
     assert scores.window_id.tolist() == sorted(complete)

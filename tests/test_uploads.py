@@ -48,7 +48,8 @@ def test_every_kind_of_cell(spark):
 
 def test_the_grid_starts_at_a1_and_spans_blocks(spark, monkeypatch):
     monkeypatch.setattr(workbooks, "CELLS_PER_BLOCK", 4)
-    content = workbook({"a": "", "b": '<row r="6"><c r="B6" s="1"><v>1</v></c></row>'}, settings='<workbookPr date1904="1"/>')
+    one_cell = '<row r="6"><c r="B6" s="1"><v>1</v></c></row>'
+    content = workbook({"a": "", "b": one_cell}, settings='<workbookPr date1904="1"/>')
     cells = workbooks.sheet_cells(workbooks.sheet_blocks(uploads(spark, ".xlsx", content), 2))
     empty = [(0, row_no, no, f"V{no}", "empty", None) for row_no in range(1, 6) for no in (1, 2)]
     assert tuples(cells, "row_no", "column_no") == empty[:-1] + [(0, 5, 2, "V2", "date", "1904-01-02")]
@@ -100,7 +101,8 @@ def test_plans_join_to_workshops_from_a_folder(spark, scale, tmp_path):
     plan = plain_rows(["workshop_id", "Item"], ["T1", "a"], ["t1", "b"], [None, None], [7, "d"])
     (folder / "plan.xlsx").write_bytes(workbook({PLAN: plan}))
     (folder / "broken.xlsx").write_bytes(b"PK")
-    records = 'T1,Uno, Sur,3,4.5,2020-02-29\nT1,Uno,NA,3.0,x,2021-02-29\n\nshort,record\nNA,"Sin, id",,,,\n7,Siete,,,,,\n'
+    records = 'T1,Uno, Sur,3,4.5,2020-02-29\nT1,Uno,NA,3.0,x,2021-02-29\n'
+    records += '\nshort,record\nNA,"Sin, id",,,,\n7,Siete,,,,,\n'
     (folder / "directory.csv").write_text(CSV_HEADER + records)
     stored = jobs.join_plans_to_workshops(spark, str(folder), str(folder), str(tmp_path / "out"), from_folder=True)
 
@@ -119,7 +121,8 @@ def test_plans_join_to_workshops_from_a_folder(spark, scale, tmp_path):
 
 
 def test_category_summary_counts_only_stored_numbers(spark):
-    full = plain_rows(["CATEGORY", "UNIT_VALUE"], ["a", 1], ["a", 2], ["a", 9], ["a", 10], ["a", "99"], ["NA", 4], ["b", None])
+    values = [["a", 1], ["a", 2], ["a", 9], ["a", 10], ["a", "99"], ["NA", 4], ["b", None]]
+    full = plain_rows(["CATEGORY", "UNIT_VALUE"], *values)
     files = uploads(spark, ".xlsx", workbook({PLAN: full}), workbook({PLAN: plain_rows(["OTHER"], [None], [5])}))
     summary = operations.category_summary(workbooks.sheet_rows(workbooks.sheet_blocks(files, PLAN)))
     assert tuples(summary) == [("NA", 3, 1, 4.0, 4.0), ("a", 5, 4, 5.5, 5.5), ("b", 1, 0, None, None)]
@@ -146,7 +149,8 @@ def test_questions_are_answered_from_groups_of_rows(spark, tmp_path):
 
 def test_a_hand_kept_sheet_is_read_from_a_workbook_or_parquet(spark, tmp_path):
     header, aliases = [" key_id", "Customer_ID", "VENTAS", "workshop_revenue "], {"vehicle_revenue": "ventas"}
-    (tmp_path / "clientes.xlsx").write_bytes(workbook({"Hoja": plain_rows(header, ["k", 7, 1.5, "s/i"], [None, "c", 2, 3])}))
+    sheet = plain_rows(header, ["k", 7, 1.5, "s/i"], [None, "c", 2, 3])
+    (tmp_path / "clientes.xlsx").write_bytes(workbook({"Hoja": sheet}))
     expected = [(1, "7", "k", 1.5, None), (2, "c", None, 2.0, 3.0)]
     assert tuples(read_sheet(spark, str(tmp_path / "clientes.xlsx"), CUSTOMER_REVENUE, aliases)) == expected
 
