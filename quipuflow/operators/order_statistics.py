@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quipuflow.functions.text import collect_in_order
 from quipuflow.operators.joins import lookup_join
 from quipuflow.staging import pin
 
@@ -101,12 +102,29 @@ def _count_parts(values: DataFrame, buckets: list[_Bucket]) -> DataFrame:
 
 
 def select_ranks(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFrame:
-    """The same for any number of groups, with nothing collected beyond the broadcast bounds.
+    """For any number of groups: `by`, `value_count`, and the array `found` of the values at `ranks`.
 
-    `ranks` is an array that may use `value_count`. Gives `by`, `value_count`, `slot` (the index into
-    `ranks`) and `value`.
+    `ranks` is an array that may use `value_count`. The groups are counted first, and those no larger
+    than one bucket's parts are simply sorted.
     """
     values = values.select(*by, "value").where(_HAS_VALUE)
+    large = pin(values.groupBy(*by).count().where(F.col("count") > BUCKET_PARTS))
+    if large.isEmpty():
+        return _select_by_sorting(values, by, ranks)
+    of_small = lookup_join(values, large, by, "left").where(F.isnull("count"))
+    of_large = lookup_join(values, large, by)
+    return _select_by_sorting(of_small, by, ranks).union(_select_by_narrowing(of_large, by, ranks))
+
+
+def _select_by_sorting(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFrame:
+    ordered = values.groupBy(*by).agg(
+        F.count("*").alias("value_count"), F.sort_array(F.collect_list("value")).alias("ordered")
+    )
+    found = F.transform(ranks, lambda rank: F.get("ordered", rank.cast("int")))
+    return ordered.select(*by, "value_count", found.alias("found"))
+
+
+def _select_by_narrowing(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFrame:
     buckets = (
         _count_buckets(values, by, F.expr(_MAGNITUDE_BUCKET))
         .withColumn("value_count", F.sum("members").over(Window.partitionBy(*by)))
@@ -115,7 +133,8 @@ def select_ranks(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFra
     targets = pin(_bucket_holding_rank(buckets, by))
     while not targets.where(f"low < high AND members > {BUCKET_PARTS}").isEmpty():
         targets = pin(_narrow(values, targets, by))
-    return _narrow(values, targets, by).select(*by, "value_count", "slot", F.col("low").alias("value"))
+    found = collect_in_order(F.col("low"), "slot").alias("found")
+    return _narrow(values, targets, by).groupBy(*by, "value_count").agg(found)
 
 
 def _bucket_holding_rank(buckets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,10 +21,10 @@ def quantiles(values: DataFrame, by: Sequence[str], points: Mapping[str, Fractio
         # Whole-number arithmetic, so that a quantile lying exactly on a value is that value.
         position, parts = f"(value_count - 1) * {point.numerator}", point.denominator
         ranks += [f"{position} div {parts}", f"({position} + {parts - 1}) div {parts}"]
-        below, above = (f"max(value) FILTER (WHERE slot = {2 * index + side})" for side in (0, 1))
+        below, above = (f"found[{2 * index + side}]" for side in (0, 1))
         results.append(F.expr(f"{below} + ({above} - {below}) * ({position} % {parts} / {parts})").alias(name))
     selected = select_ranks(values, by, F.array(*map(F.expr, ranks)))
-    return selected.groupBy(*by, "value_count").agg(*results)
+    return selected.select(*by, "value_count", *results)
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

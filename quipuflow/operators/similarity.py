@@ -13,7 +13,9 @@ from quipuflow.operators.splits import top_per_group
 
 # Scores are ranked at this precision, so that the order of summation cannot decide a tie.
 SCORE_SCALE = 1e9
-_SCORES_AT_ONCE = 1_000_000
+_SCORES_AT_ONCE = 500_000
+_MANY_ITEMS = 1_000
+_SPARSE_SHARE = 0.05
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -23,25 +25,35 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def _best_in_block(item_columns: Sequence[str], k: int, skip_self: bool) -> Compare:
+def _inner_products(queries: np.ndarray, items_by_axis: np.ndarray) -> np.ndarray:
+    """Sparse queries, such as the token counts of short questions, read only the axes that they use."""
+    if items_by_axis.shape[1] < _MANY_ITEMS or np.count_nonzero(queries) > _SPARSE_SHARE * queries.size:
+        return queries @ items_by_axis
+    return np.stack([query[query != 0] @ items_by_axis[query != 0] for query in queries])
+
+
+def _best_places(queries: np.ndarray, items: np.ndarray, places: int) -> np.ndarray:
+    """For each query, the positions of its most similar items, the earlier one first on ties."""
+    best = np.empty((len(queries), places), dtype=np.int64)
+    items_by_axis, step = np.ascontiguousarray(items.T), max(_SCORES_AT_ONCE // len(items), 1)
+    for some in (slice(start, start + step) for start in range(0, len(queries), step)):
+        ranking = _inner_products(queries[some] * SCORE_SCALE, items_by_axis)
+        np.rint(ranking, out=ranking)
+        for place in range(places):
+            best[some, place] = ranking.argmax(axis=1)
+            ranking[np.arange(len(ranking)), best[some, place]] = -np.inf
+    return best
+
+
+def _best_in_block(item_columns: Sequence[str], places: int) -> Compare:
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by([(name, "ascending") for name in item_columns])
         asked, offered = unit_rows(queries["embedding"]), unit_rows(items["embedding"])
-        # The query itself may take up one of the places.
-        places = min(k + skip_self, len(items))
-        best, scores = np.empty((len(asked), places), dtype=np.int64), np.empty((len(asked), places))
-        step = max(_SCORES_AT_ONCE // len(items), 1)
-        for some in (slice(start, start + step) for start in range(0, len(asked), step)):
-            cosines = asked[some] @ offered.T
-            ranking = cosines * SCORE_SCALE
-            np.rint(ranking, out=ranking)
-            for place in range(places):
-                best[some, place] = ranking.argmax(axis=1)
-                ranking[np.arange(len(ranking)), best[some, place]] = -np.inf
-            scores[some] = np.take_along_axis(cosines, best[some], axis=1)
-        found = items.select(item_columns).take(best.ravel())
-        askers = queries["query_id"].take(np.arange(len(asked)).repeat(places))
-        return found.add_column(0, "query_id", askers).append_column("score", [scores.ravel()])
+        by_place = _best_places(asked, offered, min(places, len(items))).T
+        scores = np.concatenate([np.einsum("ij,ij->i", asked, offered[chosen]) for chosen in by_place])
+        askers = queries["query_id"].take(np.tile(np.arange(len(asked)), len(by_place)))
+        found = items.select(item_columns).take(by_place.ravel())
+        return found.add_column(0, "query_id", askers).append_column("score", [scores])
 
     return compare
 
@@ -65,7 +77,8 @@ def top_matches(
     probes = queries.select(F.col(query_key).alias("query_id"), "embedding", scope).dropna()
     targets = items.select(*item_columns, "embedding", scope).dropna(subset=["embedding", "scope"])
     schema = f"{probes.select('query_id').schema.toDDL()}, {items.select(*item_columns).schema.toDDL()}, score double"
-    candidates = compare_in_blocks(probes, targets, _best_in_block(list(item_columns), k, skip_self), schema)
+    # The query itself may take up one of the places.
+    candidates = compare_in_blocks(probes, targets, _best_in_block(list(item_columns), k + skip_self), schema)
     if skip_self:
         candidates = candidates.where(F.col("query_id") != F.col(item_columns[0]))
     order = [F.rint(F.col("score") * SCORE_SCALE).desc(), *item_columns]

@@ -1,10 +1,12 @@
 SELECT run_id, step, row_number() OVER run AS round_no, choice, reward,
-       avg(reward) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_mean,
-       count(*) FILTER (choice = 1) OVER run AS pulls_1, count(*) FILTER (choice = 2) OVER run AS pulls_2,
-       count(*) FILTER (choice = 3) OVER run AS pulls_3, count(*) FILTER (choice = 4) OVER run AS pulls_4,
-       coalesce(avg(reward) FILTER (choice = 1) OVER run, 0) AS value_1,
-       coalesce(avg(reward) FILTER (choice = 2) OVER run, 0) AS value_2,
-       coalesce(avg(reward) FILTER (choice = 3) OVER run, 0) AS value_3,
-       coalesce(avg(reward) FILTER (choice = 4) OVER run, 0) AS value_4
+       (sum(reward) OVER run - reward) / nullif(round_no - 1, 0) AS prior_mean,
+       count(if(choice = 1, reward, NULL)) OVER run AS pulls_1,
+       count(if(choice = 2, reward, NULL)) OVER run AS pulls_2,
+       count(if(choice = 3, reward, NULL)) OVER run AS pulls_3,
+       count(if(choice = 4, reward, NULL)) OVER run AS pulls_4,
+       coalesce(avg(if(choice = 1, reward, NULL)) OVER run, 0) AS value_1,
+       coalesce(avg(if(choice = 2, reward, NULL)) OVER run, 0) AS value_2,
+       coalesce(avg(if(choice = 3, reward, NULL)) OVER run, 0) AS value_3,
+       coalesce(avg(if(choice = 4, reward, NULL)) OVER run, 0) AS value_4
 FROM (SELECT DISTINCT * FROM decision_log WHERE kind = 'bandit' AND choice BETWEEN 1 AND 4 AND isfinite(reward))
 WINDOW run AS (PARTITION BY run_id ORDER BY step)

@@ -21,6 +21,12 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> None:
+    """Replace just those partitions of the Parquet table `name` that `rows` has rows for."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(f"{folder}/{name}")
+
+
 def write_tables(
     spark: SparkSession, folder: str, **tables: DataFrame | Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:

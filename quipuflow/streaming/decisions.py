@@ -8,11 +8,10 @@ from quipuflow.operators.statistics import record
 from quipuflow.operators.timeline import Timeline, least_before
 from quipuflow.plans.decisions import bandits, trading
 from quipuflow.plans.decisions.runs import opening
-from quipuflow.sources.sinks import read_or_empty
 from quipuflow.sources.tables import DECISION_LOG
 from quipuflow.staging import fresh_location
 from quipuflow.streaming.control import Pace, start_batches
-from quipuflow.streaming.replay import RunTracker
+from quipuflow.streaming.replay import RunTracker, read_current
 
 ARM_STATE_SCHEMA = ", ".join(
     [
@@ -77,11 +76,11 @@ def arm_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every bandit run, after streaming the whole decision log."""
     output_dir = fresh_location(spark, "arm-states")
     track_arms(spark, DECISION_LOG.location(data_dir), output_dir).awaitTermination()
-    return read_or_empty(spark, f"{output_dir}/current", ARM_STATE_SCHEMA)
+    return read_current(spark, output_dir, ARM_STATE_SCHEMA)
 
 
 def trading_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every trading run, after streaming the whole decision log."""
     output_dir = fresh_location(spark, "positions")
     track_positions(spark, DECISION_LOG.location(data_dir), output_dir).awaitTermination()
-    return read_or_empty(spark, f"{output_dir}/current", POSITION_SCHEMA)
+    return read_current(spark, output_dir, POSITION_SCHEMA)

@@ -4,19 +4,19 @@ A step may come after any delay and changes everything that follows it, so a run
 away, and one run may be too long for a state store entry. The steps are therefore kept in a table, and
 the state is saved at each run's last step and at scattered waypoints. A batch replays only the runs
 that it touches, from the last saved state before its earliest step; steps that are on time need none of
-the stored ones. Every table of a batch is a partition that a repeat of the batch replaces.
+the stored ones. A batch writes only partitions that a repeat of the batch replaces.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.operators.joins import lookup_join
-from quipuflow.operators.timeline import Timeline, next_value
+from quipuflow.operators.timeline import Timeline
 from quipuflow.plans.decisions.runs import in_step_order
-from quipuflow.sources.sinks import write_table
+from quipuflow.sources.sinks import read_or_empty, write_partitions
 from quipuflow.staging import pin
 from quipuflow.streaming.control import read_batches, write_batch
 
@@ -27,12 +27,19 @@ def _is_waypoint() -> Column:
     return F.pmod(F.xxhash64("run_id", "step"), STEPS_PER_WAYPOINT) == 0
 
 
+def read_current(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The one row per run that a `RunTracker` keeps."""
+    return read_or_empty(spark, f"{output_dir}/current", schema).drop("cohort")
+
+
 @dataclass(frozen=True)
 class RunTracker:
-    """Keeps the table `current`, one row per run, in `output_dir`.
+    """Keeps the table `current` in `output_dir`.
 
-    `advance` adds two structs to every step: `saved`, the state before the step, which comes back as
-    `opening` when a replay starts there; and `current`, the run's row if that step is its last.
+    It is partitioned by `cohort`, the batch in which a run first appeared, so runs that ended long ago
+    are not written again. `advance` adds two structs to every step: `saved`, the state before the step,
+    which comes back as `opening` when a replay starts there; and `current`, the run's row if that step
+    is its last.
     """
 
     output_dir: str
@@ -40,37 +47,62 @@ class RunTracker:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of steps."""
-        spark = batch.sparkSession
         steps = write_batch(batch, self.output_dir, "steps", batch_id)
-        if batch_id > 0:
-            steps = self._with_steps_to_replay(steps, batch_id)
-        replayed = self.advance(in_step_order(steps).scan(next_step=next_value(F.col("step")))).rows
-        worth_saving = replayed.where(F.isnull("next_step") | _is_waypoint()).select(*batch.columns, "saved", "current")
-        write_batch(worth_saving, self.output_dir, "states", batch_id)
-        states = read_batches(spark, self.output_dir, "states", 0, batch_id, worth_saving.schema)
-        latest = states.groupBy("run_id").agg(F.expr("max_by(current, struct(batch_id, step)) AS current"))
-        write_table(latest.select("run_id", "current.*"), self.output_dir, "current")
-
-    def _with_steps_to_replay(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The steps of each touched run from its starting point on, with the state there as `opening`."""
-        spark, columns = arrived.sparkSession, arrived.columns
-        states = read_batches(spark, self.output_dir, "states", 0, batch_id - 1)
-        touched = pin(arrived.groupBy("run_id").agg(F.min("step").alias("earliest")))
-        # Every replay rewrites the waypoints that it passes. Of last steps, only the newest is still valid.
-        state, in_time = F.struct(*columns, "saved"), F.col("step") <= F.col("earliest")
-        candidates = lookup_join(states, touched, ["run_id"]).groupBy("run_id").agg(
-            F.max_by(state, F.struct("batch_id", "step")).alias("newest"),
-            F.max_by(state, F.when(_is_waypoint() & in_time, F.struct("step", "batch_id"))).alias("waypoint"),
-        )
-        starts = pin(
-            touched.join(candidates, "run_id", "left").selectExpr(
-                "run_id", "if(newest.step <= earliest, newest, waypoint) AS start"
+        touched = pin(
+            steps.groupBy("run_id").agg(
+                F.min("step").alias("earliest"), F.max("step").alias("latest"), F.lit(batch_id).alias("cohort")
             )
         )
+        if batch_id > 0:
+            states = read_batches(batch.sparkSession, self.output_dir, "states", 0, batch_id - 1)
+            touched = _with_starting_points(touched, states, batch.columns)
+            steps = self._steps_to_replay(touched, states, steps, batch_id)
+
+        replayed = self.advance(in_step_order(steps)).rows
+        worth_saving = lookup_join(replayed, touched, ["run_id"]).where(F.expr("step = latest") | _is_waypoint())
+        self._save(worth_saving.select(*batch.columns, "cohort", "saved", "current"), touched, batch_id)
+
+    def _steps_to_replay(self, touched: DataFrame, states: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The steps of each touched run from its `start` on, with the state there as `opening`."""
         after_start = "start IS NULL OR step > start.step"
         # A batch that brought steps beyond a starting point also saved a state beyond it.
-        overtaken = lookup_join(states, starts, ["run_id"]).where(after_start)
+        overtaken = lookup_join(states.select("run_id", "step", "batch_id"), touched, ["run_id"]).where(after_start)
         oldest = overtaken.agg(F.coalesce(F.min("batch_id"), F.lit(batch_id))).first()[0]
-        stored = read_batches(spark, self.output_dir, "steps", oldest, batch_id, arrived.schema)
-        later = lookup_join(stored, starts, ["run_id"]).where(after_start).select(*columns, "start.saved")
-        return starts.where("start IS NOT NULL").select("start.*").union(later).withColumnRenamed("saved", "opening")
+        stored = read_batches(arrived.sparkSession, self.output_dir, "steps", oldest, batch_id, arrived.schema)
+        later = lookup_join(stored, touched, ["run_id"]).where(after_start).select(*arrived.columns, "start.saved")
+        return touched.where("start IS NOT NULL").select("start.*").union(later).withColumnRenamed("saved", "opening")
+
+    def _save(self, states: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Store the batch's states, and rebuild the touched cohorts of `current` from all that are stored."""
+        write_batch(states, self.output_dir, "states", batch_id)
+        if cohorts := [row.cohort for row in touched.select("cohort").distinct().collect()]:
+            stored = read_batches(states.sparkSession, self.output_dir, "states", min(cohorts), batch_id, states.schema)
+            newest = F.expr("max_by(current, struct(batch_id, step)) AS current")
+            current = stored.where(F.col("cohort").isin(cohorts)).groupBy("cohort", "run_id").agg(newest)
+            write_partitions(current.select("cohort", "run_id", "current.*"), self.output_dir, "current", "cohort")
+
+
+def _with_starting_points(touched: DataFrame, states: DataFrame, step_columns: list[str]) -> DataFrame:
+    """Each touched run's `start`, the last valid state before its new steps, with its last step and cohort.
+
+    Every replay rewrites the waypoints that it passes. Of the states saved at a run's last step, only the
+    newest is still valid.
+    """
+    state, in_time = F.struct(*step_columns, "saved"), F.col("step") <= F.col("earliest")
+    known = (
+        lookup_join(states.drop("cohort"), touched, ["run_id"])
+        .groupBy("run_id")
+        .agg(
+            F.min("batch_id").alias("first_batch"),
+            F.max_by(state, F.struct("batch_id", "step")).alias("newest"),
+            F.max_by(state, F.when(_is_waypoint() & in_time, F.struct("step", "batch_id"))).alias("waypoint"),
+        )
+    )
+    return pin(
+        touched.join(known, "run_id", "left").selectExpr(
+            "run_id",
+            "if(newest.step <= earliest, newest, waypoint) AS start",
+            "greatest(latest, newest.step) AS latest",
+            "least(cohort, first_batch) AS cohort",
+        )
+    )

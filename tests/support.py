@@ -1,11 +1,12 @@
 """Helpers shared by the tests."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +42,22 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _same(left, right, tolerance: float) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
-    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))
-    return left == right
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns are sorted on first, so that floating-point noise cannot change the order."""
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
     scalars.sort(key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in scalars])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in scalars])
+
+
+def _assert_same_values(name: str, got: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float) -> None:
+    np.testing.assert_array_equal(got.is_null(), wanted.is_null(), err_msg=f"nulls of {name}")
+    if pa.types.is_list(got.type):
+        _assert_same_values(f"lengths of {name}", pc.list_value_length(got), pc.list_value_length(wanted), 0)
+        _assert_same_values(name, pc.list_flatten(got), pc.list_flatten(wanted), tolerance)
+    elif pa.types.is_floating(got.type):
+        np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
+    else:
+        np.testing.assert_array_equal(got.drop_null(), wanted.drop_null(), err_msg=name)
 
 
 def _type_name(kind: pa.DataType) -> str:
@@ -67,8 +70,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     columns = [[(field.name, _type_name(field.type)) for field in rows.schema] for rows in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or _same(got, wanted, tolerance), f"{got} != {wanted}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        _assert_same_values(name, got, wanted, tolerance)
 
 
 def approx(value, tolerance: float = 1e-9):

@@ -47,6 +47,16 @@ def test_value_segments_are_good_clusters_with_true_profiles(value_job, features
     assert [value_job[name].count() for name in ("revenue_spread", "columns", "statistics")] == [6, 5, 2]
 
 
+def test_box_figures_of_each_value_segment(spark, rough_dir, value_job):
+    customers, boxes = pandas_of(value_job["customers"]), tuples(queries.value_segment_box_stats(spark, rough_dir))
+    assert len(boxes) == 6
+    for segment, revenue, *figures in boxes:
+        values = customers[revenue][customers.segment == segment]
+        q1, q2, q3 = values.quantile([0.25, 0.5, 0.75])
+        inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+        assert np.allclose(figures, [len(values), q1, q2, q3, inside.min(), inside.max(), len(values) - len(inside)])
+
+
 def test_curves_describe_their_centres(value_job, points):
     elbow, sweep = tuples(value_job["elbow"]), tuples(value_job["silhouette"])
     assert [k for k, *_ in elbow] == list(range(1, 11)) and elbow[0][2] == approx(2.0 * len(points))

@@ -176,3 +176,37 @@ def test_model_replies_are_classified_strictly(spark):
     other_kind = (99, MOMENT, None, None, None, "Chat", 200, "{}")
     replies = vectors.read_replies(frame(spark, QUESTIONS.schema, [*rows, other_kind]))
     assert [row[1:] for row in tuples(replies)] == [case[3] for case in cases]
+
+
+def read_reply(kind: str, http_status: int | None, text: str | None) -> tuple:
+    """Status, vector and answer of a reply whose members have their usual types."""
+    if http_status is None or http_status >= 400:
+        return "http_error", None, None
+    try:
+        body = dict(json.loads(text).items())
+    except (TypeError, ValueError, AttributeError):
+        return "bad_json", None, None
+    if body.get("error") is not None:
+        return "api_error", None, None
+    try:
+        vector = body["data"][0]["embedding"] or None if kind == "embedding" else None
+        answer = body["choices"][0]["message"]["content"] if kind == "chat" else None
+    except LookupError:
+        vector = answer = None
+    return "bad_format" if vector is None and answer is None else "ok", vector, answer
+
+
+def test_recorded_replies_agree_with_the_standard_library(spark, rough_dir):
+    expected = sorted(
+        (row["question_id"], *read_reply(row["reply_kind"], row["http_status"], row["reply_body"]))
+        for row in read_rows(rough_dir, QUESTIONS)
+        if row["reply_kind"] in ("embedding", "chat")
+    )
+    assert tuples(queries.model_reply_extraction(spark, rough_dir).drop("error_message")) == expected
+
+
+def test_approximate_library_search_finds_nearly_all_exact_hits(spark, rough_dir):
+    exact = run_sql(plain_sql("library_search"), rough_dir).to_pandas()
+    found = queries.library_search_approx(spark, rough_dir).toArrow().to_pandas()
+    least_exact = exact.groupby("question_id").score.min()[found.question_id].to_numpy()
+    assert len(found) == len(exact) and (found.score >= least_exact - 1e-9).mean() >= 0.9

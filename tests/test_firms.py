@@ -39,6 +39,17 @@ def test_risk_job(spark, rough_dir, tmp_path):
     assert [stored[name].count() for name in ("elbow", "silhouette", "confusion")] == [10, 9, 9]
 
 
+def test_risk_curves_describe_their_centres(spark, small_dir):
+    points = pandas_of(FIRMS.load(spark, small_dir))[list(ratios.RISK_RATIOS)].dropna().to_numpy()
+    curve = tuples(queries.stock_cluster_curves(spark, small_dir))
+    assert [row[0] for row in curve] == list(range(1, 11)) and sum(row[-1] for row in curve) == 1
+    for k, centres, inertia, silhouette, _ in curve[1:]:
+        distances = brute_force.distances(points, np.array(centres))
+        assert inertia == approx(float((distances.min(axis=1) ** 2).sum()))
+        assert inertia <= 1.05 * brute_force.best_inertia(points, k, restarts=50)
+        assert silhouette == approx(float(brute_force.silhouette_scores(points, distances.argmin(axis=1)).mean()))
+
+
 def test_sector_silhouettes(spark, rough_dir):
     sql = f"SELECT sector, {', '.join(ratios.RISK_RATIOS)} FROM firms WHERE isfinite({' + '.join(ratios.RISK_RATIOS)})"
     firms = run_sql(sql, rough_dir).to_pandas().dropna()

@@ -157,3 +157,17 @@ def test_approximate_search_keeps_its_recall_on_vectors_without_structure(spark)
     exact = queries @ items.T / np.maximum(np.outer(*(np.linalg.norm(side, axis=1) for side in (queries, items))), 1e-9)
     assert [score for *_, score in hits] == approx([float(exact[query, item]) for query, _, item, _ in hits])
     assert np.mean([score >= np.sort(exact[query])[-4] - 1e-9 for query, *_, score in hits]) > 0.88
+
+
+def test_sparse_queries_find_the_same_matches_among_many_items(spark):
+    random = np.random.default_rng(16)
+    items, queries = random.poisson(0.5, (3600, 64)), np.vstack([random.poisson(0.03, (9, 64)), np.zeros(64)])
+    found = top_matches(
+        frame(spark, "query bigint, embedding array<double>", enumerate(queries.tolist())),
+        frame(spark, "item bigint, embedding array<double>", enumerate(items.tolist())),
+        "query",
+        ["item"],
+        3,
+    )
+    expected = [hit for vector in queries for hit in brute_force.best_matches(vector, dict(enumerate(items)), 3)]
+    assert [row[2:] for row in tuples(found, "query", "hit_rank")] == approx(expected)

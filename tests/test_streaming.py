@@ -89,4 +89,5 @@ def test_decision_streams(spark, tmp_path, monkeypatch, name, job, kind, choices
     only_another_kind = [(99, 1, "bet", 1, None, None, 1, datetime(2026, 1, 1))]
     files.insert(2, only_another_kind)
     output = run_with_restart(lambda *paths: job(spark, *paths, FILE_BY_FILE), DECISION_LOG, files, tmp_path)
-    assert_same_rows(spark.read.parquet(f"{output}/current"), run_sql(plain_sql(name), str(tmp_path)))
+    current = spark.read.parquet(f"{output}/current").drop("cohort")
+    assert_same_rows(current, run_sql(plain_sql(name), str(tmp_path)))

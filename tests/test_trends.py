@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from quipuflow.plain_sql import plain_sql
-from quipuflow.plans.trends import jobs, patterns
+from quipuflow.plans.trends import jobs, patterns, queries
 from quipuflow.sources.tables import ASSET_RETURNS, PRICE_WINDOWS
-from tests.support import frame, pandas_of, read_rows, run_sql
+from tests.support import assert_same_rows, frame, pandas_of, read_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,13 @@ def test_training_job_scores_every_complete_pattern(spark, rough_dir, model_dir)
     labelled = scores.dropna()
     by_rule = [complete[key][5:].sum() > complete[key][:5].sum() for key in labelled.window_id]
     assert (labelled.is_rising == labelled.trend_label).mean() > (by_rule == labelled.trend_label).mean() - 0.01
-    assert pandas_of(spark.read.parquet(f"{model_dir}/epochs")).epoch.tolist() == list(range(1, 11))
+
+
+def test_training_is_repeatable_and_lowers_the_loss(spark, rough_dir, model_dir):
+    history = queries.trend_training_history(spark, rough_dir)
+    assert_same_rows(history, spark.read.parquet(f"{model_dir}/epochs"))
+    epochs = pandas_of(history)
+    assert epochs.epoch.tolist() == list(range(1, 11)) and epochs.loss[9] < epochs.loss[0]
 
 
 def test_stored_model_follows_clear_trends_in_price_histories(spark, rough_dir, model_dir, tmp_path):

@@ -1,9 +1,14 @@
 """Workbooks and CSV files. All file contents here, the damaged ones included, are made up for the tests."""
 
 import csv
+import html
 import io
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from itertools import batched
 from random import Random
+from zipfile import ZipFile
 
 import pytest
 
@@ -12,7 +17,8 @@ from quipuflow.plans.workbooks import jobs, operations, queries
 from quipuflow.sources import csv_files, workbooks
 from quipuflow.sources.sheets import read_sheet
 from quipuflow.sources.tables import CUSTOMER_REVENUE, QUESTIONS, SHEET_FILES
-from tests.support import frame, read_rows, tuples, write_rows
+from tests import brute_force
+from tests.support import frame, pandas_of, read_rows, tuples, write_rows
 from tests.workbook_builder import plain_rows, workbook
 
 PLAN = operations.PLAN_SHEET
@@ -160,3 +166,39 @@ def test_a_hand_kept_sheet_is_read_from_a_workbook_or_parquet(spark, tmp_path):
     for source in ("clientes.xlsx", "table"):
         with pytest.raises(ValueError, match="vehicle_revenue"):
             read_sheet(spark, str(tmp_path / source), CUSTOMER_REVENUE, {})
+
+
+def cells_by_pattern(content: bytes) -> dict[tuple[int, int], str | None]:
+    """The texts stored in a plainly written plan sheet, by row and column from 0, found without an XML parser."""
+    archive = ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(f'name="{PLAN}"[^>]*r:id="(\\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = parts["xl/" + re.search(f'Id="{link}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]]
+    strings, texts = re.findall("<t[^>]*>([^<]*)</t>", parts.get("xl/sharedStrings.xml", "")), {}
+    for letter, row, style, text in re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>.*?([^>]*)</[vt]>', sheet, re.DOTALL):
+        if 't="s"' in style:
+            text = strings[int(text)]
+        elif 't="b"' in style:
+            text = ["FALSE", "TRUE"][int(text)]
+        elif 's="1"' in style:
+            text = str(date(1899, 12, 30) + timedelta(float(text)))
+        elif "t=" not in style:
+            text = format(Decimal(repr(float(text))).normalize(), "f")
+        texts[int(row) - 1, ord(letter) - ord("A")] = None if 't="e"' in style else html.unescape(text)
+    return texts
+
+
+def test_stored_cells_and_chunks_agree_with_a_second_reader(spark, rough_dir):
+    cells = pandas_of(queries.workbook_cell_ingest(spark, rough_dir), "file_id", "row_no", "column_no")
+    contents = {upload["file_id"]: upload["file_bytes"] for upload in read_rows(rough_dir, SHEET_FILES)}
+    chunks = []
+    for file_id, own in cells.groupby("file_id"):
+        texts = cells_by_pattern(contents[file_id])
+        rows, columns = (range(max(positions) + 1) for positions in zip(*texts))
+        assert own.cell_text.tolist() == [texts.get((row, column)) for row in rows[1:] for column in columns]
+        sentences = (own.column_name + "=" + own.cell_text.fillna("NA")).groupby(own.row_no).agg(" | ".join)
+        for chunk_no, group in enumerate(batched(rows[1:], 40), start=1):
+            text = "\n".join([f"Rows {group[0]}-{group[-1]}:", *sentences[list(group)]])
+            chunks.append((file_id, chunk_no, group[0], group[-1], text, brute_force.token_counts(text).tolist()))
+    assert cells.file_id.nunique() > 40
+    assert tuples(queries.sheet_index_build(spark, rough_dir), "file_id", "chunk_no") == chunks
