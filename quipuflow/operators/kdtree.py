@@ -1,20 +1,24 @@
-"""Balanced k-d trees: one tells Spark how to partition space, the other searches within a partition.
+"""K-d trees: one tells Spark how to partition space, the other searches within a partition.
 
-Nodes are numbered like a heap, from 1. Coordinates are held one axis per row, which NumPy reads fastest.
+A node is cut at its mean, not its median. The cut thus falls into the gap beside a far group instead of
+through a tight one, and never tears apart the layers that counts and ranks form.
+Coordinates are held one axis per row, which NumPy reads fastest.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-MIN_BUCKET_SIZE = 16
+BUCKET_SIZE = 24
+LEAVES_PER_REGION = 4
 _PAIRS_AT_ONCE = 8_192
 
 # The least and the greatest corner of some boxes. Points pass the same array twice.
 Boxes = tuple[np.ndarray, np.ndarray]
 
 
-def _by_axis(low: np.ndarray, high: np.ndarray | None) -> Boxes:
+def _by_axis(low: np.ndarray, high: np.ndarray | None = None) -> Boxes:
     corner = np.ascontiguousarray(low.T)
     return corner, corner if high is None else np.ascontiguousarray(high.T)
 
@@ -30,111 +34,142 @@ def _gaps(boxes: Boxes, which: np.ndarray, others: Boxes, which_others: np.ndarr
     return np.sqrt(total)
 
 
-def _halve(points: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Level by level: each node's widest axis, its points' values on it, and the points of each half."""
-    members = np.arange(len(points))[None]
-    for _ in range(depth):
-        axes = points[members[:, :: max(members.shape[1] // 64, 1)]].var(axis=1).argmax(axis=1)
-        values = points[members, axes[:, None]]
-        half = members.shape[1] // 2
-        members = np.take_along_axis(members, values.argpartition(half, axis=1), axis=1).reshape(-1, half)
-        yield axes, values, members
-
-
-def _leaves_in_reach(nodes: Boxes, boxes: Boxes, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class _Nodes(NamedTuple):
+    """Each node covers `size` points from `start` in tree order. Node 0 is the root."""
+
+    start: np.ndarray
+    size: np.ndarray
+    # The first of the node's two children, or 0 for a leaf.
+    child: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    depth: np.ndarray
+
+    def parents_by_depth(self) -> list[np.ndarray]:
+        """The nodes that have children, level by level from the root."""
+        return [np.flatnonzero((self.depth == depth) & (self.child > 0)) for depth in range(self.depth[-1])]
+
+
+def _split(points: np.ndarray, order: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divide each node's stretch of `order` along its widest axis. Gives the axis, the cut and the left size."""
+    node, first = np.arange(len(size)).repeat(size), size.cumsum() - size
+    places = np.arange(len(node)) + (start - first)[node]
+    members = points[order[places]]
+    offsets = members - members[first][node]
+    means = np.add.reduceat(offsets, first) / size[:, None]
+    axis = (np.add.reduceat(offsets**2, first) / size[:, None] - means**2).argmax(axis=1)
+
+    on_axis = np.arange(len(node)), axis[node]
+    goes_right = offsets[on_axis] > means[node, axis[node]]
+    lefts_first = np.argsort(2 * node + goes_right, kind="stable")
+    order[places], values = order[places][lefts_first], members[on_axis][lefts_first]
+    left = size - np.add.reduceat(goes_right, first)
+    # Identical points are simply halved.
+    left = np.where(left % size == 0, size // 2, left)
+    sides = np.c_[first, first + left].ravel()
+    return axis, (np.maximum.reduceat(values, sides)[0::2] + np.minimum.reduceat(values, sides)[1::2]) / 2, left
+
+
+def _grow(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, _Nodes]:
+    """The points' order in a tree with leaves of at most `leaf_size`, and its nodes."""
+    order, levels, node_count = np.arange(len(points)), [], 0
+    start, size = np.array([0]), np.array([len(points)])
+    while len(start):
+        node_count, inner = node_count + len(start), size > leaf_size
+        axis, cut, left = np.zeros_like(start), np.zeros(len(start)), np.zeros_like(start)
+        if inner.any():
+            axis[inner], cut[inner], left[inner] = _split(points, order, start[inner], size[inner])
+        child = np.where(inner, node_count + 2 * (inner.cumsum() - 1), 0)
+        levels.append(_Nodes(start, size, child, axis, cut, np.full(len(start), len(levels))))
+        start, size = np.c_[start, start + left][inner].ravel(), np.c_[left, size - left][inner].ravel()
+    return order, _Nodes(*map(np.concatenate, zip(*levels)))
+
+
+def _leaves_in_reach(
+    nodes: _Nodes, bounds: Boxes, boxes: Boxes, reach: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a box and a leaf at most that box's `reach` away, a bounded number at a time."""
-    leaf_count = nodes[0].shape[1] // 2
-    pending = [(np.arange(len(reach)), np.ones(len(reach), dtype=np.int64))]
+    pending = [(np.arange(len(reach)), np.zeros(len(reach), dtype=np.int64))]
     while pending:
         box, node = pending.pop()
         if len(box) > _PAIRS_AT_ONCE:
             pending += zip(np.array_split(box, 2), np.array_split(node, 2))
             continue
-        near = _gaps(boxes, box, nodes, node) <= reach[box]
-        box, node = box[near], node[near]
-        if len(node) and node[0] >= leaf_count:
-            yield box, node - leaf_count
-        elif len(node):
-            pending.append((box.repeat(2), (2 * node[:, None] + [0, 1]).ravel()))
+        near = _gaps(boxes, box, bounds, node) <= reach[box]
+        arrived, onward = near & (nodes.child[node] == 0), near & (nodes.child[node] > 0)
+        if arrived.any():
+            yield box[arrived], node[arrived]
+        if onward.any():
+            pending.append((box[onward].repeat(2), (nodes.child[node[onward], None] + [0, 1]).ravel()))
 
 
 class Regions:
-    """All of space cut into `2 ** depth` boxes that hold equal shares of a sample.
+    """All of space divided into `count` regions, each a few boxes, that hold equal shares of a sample.
 
     Points that lie exactly on a cut are dealt to either side, so even identical points are spread out.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int):
-        self.depth, self.count = depth, 2**depth
-        self._axis = np.zeros(self.count, dtype=np.int64)
-        self._cut, self._left_share = np.zeros((2, self.count))
-        low = np.full((sample.shape[1], 2 * self.count), -np.inf)
-        self._nodes = low, high = low, -low
-        for level, (axes, values, _) in enumerate(_halve(sample[: len(sample) >> depth << depth], depth)):
-            node, half = np.arange(2**level, 2 ** (level + 1)), values.shape[1] // 2
-            cut = np.median(values, axis=1)
-            below, tied = (values < cut[:, None]).sum(axis=1), (values == cut[:, None]).sum(axis=1)
-            self._axis[node], self._cut[node] = axes, cut
-            self._left_share[node] = (half - below + 0.5) / (tied + 1)
-            for corner in self._nodes:
-                corner[:, 2 * node] = corner[:, 2 * node + 1] = corner[:, node]
-            high[axes, 2 * node] = low[axes, 2 * node + 1] = cut
-
-    def home(self, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """The region of each point. `draws` are uniform from 0 to 1 and settle the points on a cut."""
-        node = np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            beyond = points[np.arange(len(points)), self._axis[node]] - self._cut[node]
-            share = self._left_share[node]
-            right = np.where(beyond == 0, draws >= share, beyond > 0)
-            rescaled = np.where(right, (draws - share) / (1 - share), draws / share)
-            node, draws = 2 * node + right, np.where(beyond == 0, rescaled, draws)
-        return node - self.count
+    def __init__(self, sample: np.ndarray, count: int):
+        self.count = count
+        self._nodes = nodes = _grow(sample, max(len(sample) // (count * LEAVES_PER_REGION), 1))[1]
+        self._region = (nodes.start + nodes.size // 2) * count // max(len(sample), 1)
+        low = np.full((sample.shape[1], len(nodes.start)), -np.inf)
+        self._bounds = low, high = low, -low
+        for parents in nodes.parents_by_depth():
+            left, axis = nodes.child[parents], nodes.axis[parents]
+            for corner in self._bounds:
+                corner[:, left] = corner[:, left + 1] = corner[:, parents]
+            high[axis, left] = low[axis, left + 1] = nodes.cut[parents]
+
+    def home(self, points: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The region of each point. The bits of its random 64-bit lot decide wherever it lies on a cut."""
+        nodes, node = self._nodes, np.zeros(len(points), dtype=np.int64)
+        for depth in range(nodes.depth[-1]):
+            beyond = points[np.arange(len(points)), nodes.axis[node]] - nodes.cut[node]
+            side = np.where(beyond == 0, lots >> depth % 64 & 1, beyond > 0)
+            node = np.where(nodes.child[node] > 0, nodes.child[node] + side, node)
+        return self._region[node]
 
     def in_reach(self, low: np.ndarray, high: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a box and a region within its `reach`, sorted by box."""
-        found = list(_leaves_in_reach(self._nodes, _by_axis(low, high), reach))
-        box, region = np.concatenate(found, axis=1) if found else np.empty((2, 0), dtype=np.int64)
-        order = np.argsort(box, kind="stable")
-        return box[order], region[order]
+        found = _leaves_in_reach(self._nodes, self._bounds, _by_axis(low, high), reach)
+        pairs = [box * self.count + self._region[leaf] for box, leaf in found]
+        return np.divmod(np.unique(np.concatenate([np.empty(0, dtype=np.int64), *pairs])), self.count)
 
 
 class SearchTree:
     """An index of points, or of boxes if `high` is given. There must be at least one."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray | None = None, bucket_size: int = MIN_BUCKET_SIZE):
-        count = len(low)
-        self._depth = max((count // max(bucket_size, MIN_BUCKET_SIZE)).bit_length() - 1, 0)
-        # Buckets are filled to equal size with repeated items, which are then marked -1.
-        padded = np.arange(-(-count >> self._depth) << self._depth)
-        *_, members = padded[None], *(halves for _, _, halves in _halve(low[padded % count], self._depth))
-        self._members = np.where(members < count, members, -1)
-        item_low, item_high = _by_axis(low, high)
-        bucket_low = np.ascontiguousarray(item_low[:, members % count])
-        bucket_high = bucket_low if high is None else np.ascontiguousarray(item_high[:, members % count])
-        self._buckets = bucket_low, bucket_high
-        self._nodes = self._enclose(bucket_low, np.minimum), self._enclose(bucket_high, np.maximum)
-
-    @staticmethod
-    def _enclose(corners: np.ndarray, outermost: np.ufunc) -> np.ndarray:
-        levels = [outermost.reduce(corners, axis=2)]
-        while levels[0].shape[1] > 1:
-            levels.insert(0, outermost(levels[0][:, 0::2], levels[0][:, 1::2]))
-        return np.hstack([levels[0], *levels])
-
-    def _measure(self, boxes: Boxes, box: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        items = self._members[bucket]
-        return items, np.where(items >= 0, _gaps(boxes, box[:, None], self._buckets, bucket), np.inf)
+    def __init__(self, low: np.ndarray, high: np.ndarray | None = None):
+        self._order, self._nodes = _grow(low, BUCKET_SIZE)
+        self._items = _by_axis(low[self._order], None if high is None else high[self._order])
+        self._bounds = self._enclose(self._items[0], np.minimum), self._enclose(self._items[1], np.maximum)
+
+    def _enclose(self, corners: np.ndarray, outermost: np.ufunc) -> np.ndarray:
+        nodes, leaves = self._nodes, np.flatnonzero(self._nodes.child == 0)
+        leaves = leaves[nodes.start[leaves].argsort()]
+        bound = np.empty((len(corners), len(nodes.start)))
+        bound[:, leaves] = outermost.reduceat(corners, nodes.start[leaves], axis=1)
+        for parents in reversed(nodes.parents_by_depth()):
+            bound[:, parents] = outermost(bound[:, nodes.child[parents]], bound[:, nodes.child[parents] + 1])
+        return bound
+
+    def _pairs(self, boxes: Boxes, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Box, place in tree order and distance of the items within reach. `reach` may shrink meanwhile."""
+        for box, leaf in _leaves_in_reach(self._nodes, self._bounds, boxes, reach):
+            size = self._nodes.size[leaf]
+            box = box.repeat(size)
+            place = np.arange(len(box)) + (self._nodes.start[leaf] + size - size.cumsum()).repeat(size)
+            distance = _gaps(boxes, box, self._items, place)
+            near = distance <= reach[box]
+            yield box[near], place[near], distance[near]
 
     def within(
         self, reach: float, low: np.ndarray, high: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query, item and distance of all pairs at most `reach` apart, a bounded number at a time."""
-        boxes = _by_axis(low, high)
-        for box, bucket in _leaves_in_reach(self._nodes, boxes, np.full(len(low), reach)):
-            items, distances = self._measure(boxes, box, bucket)
-            near = distances <= reach
-            yield box.repeat(near.sum(axis=1)), items[near], distances[near]
+        for query, place, distance in self._pairs(_by_axis(low, high), np.full(len(low), reach)):
+            yield query, self._order[place], distance
 
     def nearest(
         self, points: np.ndarray, k: int, limit: np.ndarray | float = np.inf, enough: float = 0.0
@@ -143,44 +178,44 @@ class SearchTree:
 
         The search for a point goes no further than `limit`, and ends once `k` items are within `enough`.
         """
-        boxes, everyone = _by_axis(points, None), np.arange(len(points))
-        home = self._nearest_bucket(boxes, everyone)
-        items, distances = self._measure(boxes, everyone, home)
-        order = distances.argsort(axis=1)[:, :k]
-        best_items, best = np.full((len(points), k), -1), np.full((len(points), k), np.inf)
-        best_items[:, : order.shape[1]] = np.take_along_axis(items, order, axis=1)
-        best[:, : order.shape[1]] = np.take_along_axis(distances, order, axis=1)
+        boxes, everyone = _by_axis(points), np.arange(len(points))
+        # The items around a point's own place in tree order give a first bound.
+        width = min(max(BUCKET_SIZE, 2 * k), len(self._order))
+        first = np.clip(self._place_of(boxes, everyone) - width // 2, 0, len(self._order) - width)
+        distances = _gaps(boxes, everyone[:, None], self._items, first[:, None] + np.arange(width))
+        nearest_first = distances.argsort(axis=1)[:, :k]
+        places, best = np.zeros((len(points), k), dtype=np.int64), np.full((len(points), k), np.inf)
+        places[:, :width] = first[:, None] + nearest_first
+        best[:, :width] = np.take_along_axis(distances, nearest_first, axis=1)
 
         reach = search_reach(best[:, -1], limit, enough)
-        for point, bucket in _leaves_in_reach(self._nodes, boxes, reach):
-            away = bucket != home[point]
-            point, bucket = point[away], bucket[away]
-            items, distances = self._measure(boxes, point, bucket)
-            closer = distances <= reach[point, None]
-            finders = point.repeat(closer.sum(axis=1))
-            _keep_nearest(best_items, best, finders, items[closer], distances[closer])
-            reach[finders] = search_reach(best[finders, -1], reach[finders], enough)
-        return best_items, best
-
-    def _nearest_bucket(self, boxes: Boxes, which: np.ndarray) -> np.ndarray:
-        """A bucket close to each box, found by always stepping to the nearer child."""
-        node = np.ones(len(which), dtype=np.int64)
-        for _ in range(self._depth):
-            left, right = (_gaps(boxes, which, self._nodes, 2 * node + side) for side in (0, 1))
-            node = 2 * node + (right < left)
-        return node - 2**self._depth
+        for point, place, distance in self._pairs(boxes, reach):
+            new = (place < first[point]) | (place >= first[point] + width)
+            improved = _keep_nearest(places, best, point[new], place[new], distance[new])
+            reach[improved] = search_reach(best[improved, -1], reach[improved], enough)
+        return self._order[places], best
+
+    def _place_of(self, boxes: Boxes, which: np.ndarray) -> np.ndarray:
+        """The middle of a leaf close to each box, found by always stepping to the nearer child."""
+        nodes, node = self._nodes, np.zeros(len(which), dtype=np.int64)
+        while len(which := which[nodes.child[node[which]] > 0]):
+            child = nodes.child[node[which]]
+            left, right = (_gaps(boxes, which, self._bounds, child + side) for side in (0, 1))
+            node[which] = child + (right < left)
+        return nodes.start[node] + nodes.size[node] // 2
 
 
 def _keep_nearest(
     best_items: np.ndarray, best: np.ndarray, finders: np.ndarray, items: np.ndarray, distances: np.ndarray
-) -> None:
-    """Merge newly found items into their finders' sorted lists, in place."""
+) -> np.ndarray:
+    """Merge newly found items into their finders' sorted lists, in place, and give those finders."""
     improved, k = np.unique(finders), best.shape[1]
     owners = np.append(improved.repeat(k), finders)
     items, distances = np.append(best_items[improved], items), np.append(best[improved], distances)
     order = np.lexsort((distances, owners))
     kept = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(k)]
     best_items[improved], best[improved] = items[kept], distances[kept]
+    return improved
 
 
 def search_reach(kth_distance: np.ndarray, limit: np.ndarray | float, enough: float) -> np.ndarray:

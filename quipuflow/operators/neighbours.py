@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quipuflow.functions.vectors import from_matrix, to_matrix
 from quipuflow.operators.kdtree import Regions, SearchTree, search_reach
-from quipuflow.operators.splits import DEFAULT_SEED, top_per_group, uniform_draw
+from quipuflow.operators.splits import DEFAULT_SEED, lottery_number, top_per_group, uniform_draw
 from quipuflow.staging import materialize
 
 MIN_REGION_ROWS = 500
@@ -42,11 +42,10 @@ def fit_regions(points: DataFrame) -> Regions:
     # How far the least draws reach tells the number of rows closely enough.
     count = len(drawn) / (drawn["draw"][-1].as_py() if len(drawn) == MIN_SAMPLE_POINTS else 1)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    wanted = max(min(cores, count / MIN_REGION_ROWS), count / MAX_REGION_ROWS, 1)
-    depth = math.ceil(math.log2(min(wanted, MAX_REGIONS)))
-    if SAMPLE_POINTS_PER_REGION << depth > MIN_SAMPLE_POINTS:
-        drawn = tickets.where(F.col("draw") < (SAMPLE_POINTS_PER_REGION << depth) / count).toArrow()
-    return Regions(to_matrix(drawn["point"]), depth)
+    wanted = math.ceil(min(max(min(cores, count / MIN_REGION_ROWS), count / MAX_REGION_ROWS, 1), MAX_REGIONS))
+    if SAMPLE_POINTS_PER_REGION * wanted > MIN_SAMPLE_POINTS:
+        drawn = tickets.where(F.col("draw") < SAMPLE_POINTS_PER_REGION * wanted / count).toArrow()
+    return Regions(to_matrix(drawn["point"]), wanted)
 
 
 def _lists(owners: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
@@ -85,8 +84,8 @@ def in_neighbourhoods(
     """
 
     @F.arrow_udf("array<int>")
-    def itinerary(point: pa.Array, draw: pa.Array, low: pa.Array, high: pa.Array, reach: pa.Array) -> pa.Array:
-        home = regions.home(to_matrix(point), draw.to_numpy())
+    def itinerary(point: pa.Array, lot: pa.Array, low: pa.Array, high: pa.Array, reach: pa.Array) -> pa.Array:
+        home = regions.home(to_matrix(point), lot.to_numpy())
         row, region = regions.in_reach(to_matrix(low), to_matrix(high), reach.to_numpy())
         # Of any two regions only one visits the other. Alternating that gives all a like share of visitors.
         goes = (region != home[row]) & ((region < home[row]) == ((region + home[row]) % 2 == 0))
@@ -94,7 +93,7 @@ def in_neighbourhoods(
         home_first = np.argsort(row, kind="stable")
         return _lists(row[home_first], region[home_first].astype(np.int32), len(home))
 
-    stops = itinerary("point", uniform_draw("id", 2), *(extent or ("point", "point")), reach.cast("double"))
+    stops = itinerary("point", lottery_number("id", 2), *(extent or ("point", "point")), reach.cast("double"))
     routed = rows.select("*", F.posexplode_outer(stops).alias("_stop", "region"))
     routed = routed.withColumn("is_visitor", F.col("_stop") > 0).drop("_stop")
     return _per_region(routed, regions, task, StructType.fromDDL(schema), by)
@@ -133,12 +132,12 @@ def nearest_neighbours(points: DataFrame, k: int, limit: float = math.inf, enoug
     regions = fit_regions(points)
 
     @F.arrow_udf("int")
-    def home_region(point: pa.Array, draw: pa.Array) -> pa.Array:
-        return pa.array(regions.home(to_matrix(point), draw.to_numpy()), pa.int32())
+    def home_region(point: pa.Array, lot: pa.Array) -> pa.Array:
+        return pa.array(regions.home(to_matrix(point), lot.to_numpy()), pa.int32())
 
     def search_home(group: pa.Table, _: int) -> Iterator[pa.Table]:
         located = to_matrix(group["point"])
-        items, distances = SearchTree(located, bucket_size=2 * k).nearest(located, k, limit, enough)
+        items, distances = SearchTree(located).nearest(located, k, limit, enough)
         reach = search_reach(distances[:, -1], limit, enough)
         row, region = regions.in_reach(located, located, reach)
         abroad = region != group["region"][0].as_py()
@@ -151,12 +150,12 @@ def nearest_neighbours(points: DataFrame, k: int, limit: float = math.inf, enoug
     def search_abroad(group: pa.Table, residents: int) -> Iterator[pa.Table]:
         visitors, reach = group[residents:], group["reach"][residents:].to_numpy()
         if len(visitors):
-            tree = SearchTree(to_matrix(group["point"][:residents]), bucket_size=2 * k)
+            tree = SearchTree(to_matrix(group["point"][:residents]))
             items, distances = tree.nearest(to_matrix(visitors["point"]), k, reach, enough)
             found = pa.table({"id": visitors["id"], "near": _near_lists(group["id"], items, distances)})
             yield found.filter(distances[:, 0] <= reach)
 
-    placed = points.withColumns({"region": home_region("point", uniform_draw("id", 2)), "is_visitor": F.lit(False)})
+    placed = points.withColumns({"region": home_region("point", lottery_number("id", 2)), "is_visitor": F.lit(False)})
     added = StructType.fromDDL(f"region int, {_NEAR}, reach double, visits array<int>")
     at_home = materialize(_per_region(placed, regions, search_home, StructType([*points.schema.toNullable(), *added])))
 
@@ -182,7 +181,7 @@ def probe_k_distances(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.full((len(drawn), k), np.inf)
         for block in batched((batch for batch in batches if batch.num_rows), _BATCHES_PER_TREE):
-            tree = SearchTree(to_matrix(pa.Table.from_batches(block)["point"]), bucket_size=2 * k)
+            tree = SearchTree(to_matrix(pa.Table.from_batches(block)["point"]))
             best = np.sort(np.hstack([best, tree.nearest(drawn, k, best[:, -1])[1]]), axis=1)[:, :k]
         probe, rank = np.nonzero(np.isfinite(best))
         yield pa.record_batch({"probe": probe, "distance": best[probe, rank]})

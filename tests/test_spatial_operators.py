@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from quipuflow import staging
-from quipuflow.operators import neighbours
+from quipuflow.operators import kdtree, neighbours
 from quipuflow.operators.components import connected_components
 from quipuflow.operators.dbscan import dbscan
 from quipuflow.operators.kdtree import Regions, SearchTree
@@ -39,10 +39,24 @@ def test_search_tree_is_exact_under_ties(points, k):
     assert sorted(pairs) == list(zip(*np.nonzero(exact <= 2.0)))
 
 
+def test_search_effort_stays_small_on_layered_points(monkeypatch):
+    random, measured, gaps = np.random.default_rng(1), [], kdtree._gaps
+    points = np.c_[random.normal(size=(50_000, 2)), random.integers(0, [2, 3, 7], (50_000, 3))]
+
+    def counted_gaps(*arguments) -> np.ndarray:
+        distances = gaps(*arguments)
+        measured.append(distances.size)
+        return distances
+
+    monkeypatch.setattr(kdtree, "_gaps", counted_gaps)
+    SearchTree(points).nearest(points, 5)
+    assert sum(measured) < 300 * len(points)
+
+
 def test_regions_spread_identical_points():
     random = np.random.default_rng(0)
     points = random.permutation(np.vstack([random.normal(size=(20_000, 3)), np.zeros((10_000, 3))]))
-    sizes = np.bincount(Regions(points[:4096], 5).home(points, random.random(len(points))))
+    sizes = np.bincount(Regions(points[:4096], 32).home(points, random.integers(2**63, size=len(points))))
     assert len(sizes) == 32 and sizes.max() < 1.5 * sizes.mean()
 
 
