@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quipuflow.operators.joins import lookup_join
-from quipuflow.staging import fits_broadcast, pin
+from quipuflow.staging import fits_broadcast, materialize, pin
 
 BLOCK_ROWS = 16_384
+MAX_TASKS = 100_000
 
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -26,20 +27,20 @@ def compare_in_blocks(probes: DataFrame, targets: DataFrame, compare: Compare, s
 
     Both tables have a whole-number column `scope`, never null, and are read more than once. Probes
     within the broadcast bounds go to the targets, which then need no shuffle. Otherwise large scopes are
-    cut into tiles and small ones are bundled, so that no task gets more than about a block of each side.
+    cut into tiles and small ones are bundled, so that no call gets more than about a block of each side.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compare_scopes(probe_parts: dict[int, pa.Table], block: pa.Table) -> Iterator[pa.RecordBatch]:
-        for scope, part in _by_scope(block).items():
-            if scope in probe_parts:
-                yield from compare(probe_parts[scope], part).cast(arrow_schema).to_batches()
+    def compare_scopes(probe_parts: dict[int, pa.Table], block: pa.Table) -> pa.Table:
+        parts = _by_scope(block).items()
+        results = [compare(probe_parts[scope], part) for scope, part in parts if scope in probe_parts]
+        return pa.concat_tables(results).combine_chunks().cast(arrow_schema) if results else arrow_schema.empty_table()
 
     if not fits_broadcast(probes):
 
         def compare_tile(probe_block: pa.Table, target_block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(compare_scopes(_by_scope(probe_block), target_block), arrow_schema)
+            return compare_scopes(_by_scope(probe_block), target_block)
 
         probe_tiles, target_tiles = _tiles(probes, targets)
         return probe_tiles.cogroup(target_tiles).applyInArrow(compare_tile, fields)
@@ -49,7 +50,7 @@ def compare_in_blocks(probes: DataFrame, targets: DataFrame, compare: Compare, s
     def compare_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe_parts = _by_scope(shared.value)
         for batch in batches:
-            yield from compare_scopes(probe_parts, pa.table(batch))
+            yield from compare_scopes(probe_parts, pa.table(batch)).to_batches()
 
     return targets.mapInArrow(compare_partition, fields)
 
@@ -63,27 +64,39 @@ def _by_scope(block: pa.Table) -> dict[int, pa.Table]:
 def _tiles(probes: DataFrame, targets: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile. A row is repeated once per block of the other side of its scope."""
     sides = probes.selectExpr("scope", "true AS is_probe").union(targets.selectExpr("scope", "false"))
-    large_scopes = pin(
-        sides.groupBy("scope")
-        .agg(
+    scopes = materialize(
+        sides.groupBy("scope").agg(
+            F.count("*").alias("members"),
             F.expr(f"greatest(ceil(count_if(is_probe) / {BLOCK_ROWS}), 1) AS _probe_blocks"),
             F.expr(f"greatest(ceil(count_if(NOT is_probe) / {BLOCK_ROWS}), 1) AS _target_blocks"),
         )
-        .where("_probe_blocks * _target_blocks > 1")
     )
-    bundles = max(sides.count() // BLOCK_ROWS, probes.sparkSession.sparkContext.defaultParallelism)
-    tasks = bundles + (large_scopes.agg(F.expr("sum(_probe_blocks + _target_blocks)")).first()[0] or 0)
-    bundle = F.expr(f"if(_probe_blocks IS NULL, pmod(xxhash64(bigint(scope)), {bundles}), scope)")
+    tile_count = F.expr("_probe_blocks * _target_blocks")
+    large_scopes = pin(scopes.where(tile_count > 1).drop("members"))
+    large_tiles, other_rows = scopes.agg(
+        F.sum(F.when(tile_count > 1, tile_count).otherwise(0)),
+        F.sum(F.when(tile_count == 1, F.col("members")).otherwise(0)),
+    ).first()
+    bundles = max(other_rows // BLOCK_ROWS, probes.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(bundles + large_tiles, MAX_TASKS)
+
+    # A scope's tiles go to consecutive tasks. They are few and slow, so hashing would balance them badly.
+    tile_no = f"pmod(xxhash64(bigint(scope)), {tasks}) + _probe_block * _target_blocks + _target_block"
+    placement = {
+        "_task": F.expr(f"int(coalesce({tile_no}, pmod(xxhash64(bigint(scope)), {bundles})) % {tasks})"),
+        "_bundle": F.expr(f"if(_probe_block IS NULL, pmod(xxhash64(bigint(scope)), {bundles}), scope)"),
+    }
 
     def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
-        own_block = F.coalesce(F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")), F.lit(-1))
-        other_blocks = F.expr(f"explode(coalesce(sequence(0, {other}s - 1), array(-1)))")
         # Fresh column ids let both sides stem from one table.
-        tiled = lookup_join(side.toDF(*side.columns), large_scopes, ["scope"], "left").select(
-            *side.columns, bundle.alias("_bundle"), own_block.alias(own), other_blocks.alias(other)
+        return (
+            lookup_join(side.toDF(*side.columns), large_scopes, ["scope"], "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(other, F.expr(f"explode_outer(sequence(0, {other}s - 1))"))
+            .withColumns(placement)
+            .drop("_probe_blocks", "_target_blocks")
+            .repartitionById(tasks, "_task")
+            .groupBy("_task", "_bundle", "_probe_block", "_target_block")
         )
-        tile = "_bundle", "_probe_block", "_target_block"
-        # Tiles are small but slow, so their partitions must not be merged by size.
-        return tiled.repartition(tasks, *tile).groupBy(*tile)
 
     return grouped(probes, "_probe_block", "_target_block"), grouped(targets, "_target_block", "_probe_block")

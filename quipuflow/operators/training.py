@@ -7,7 +7,7 @@ averaged (local SGD; McMahan et al., 2017). Only weights are ever collected.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from quipuflow.staging import local_table, materialize
 
 MIN_SHARD_ROWS = 4_000
 MAX_SHARD_VALUES = 16_000_000
+# Shards with rows for more steps than this take larger batches instead, which cost far less per row.
+ENOUGH_STEPS_PER_EPOCH = 250
+MAX_GROWN_BATCH = 512
 # The results of more shards than this are added up by Spark before they are collected.
 MAX_COLLECTED_SHARDS = 64
 # Inputs are held within this bound, and gradients to unit length, so that one absurd row does no harm.
@@ -92,6 +95,8 @@ def train(
     shards = materialize(
         examples.repartition(shard_count, key).sortWithinPartitions(key).select("inputs", "label")
     )
+    grown_batch = min(count // shard_count // ENOUGH_STEPS_PER_EPOCH, MAX_GROWN_BATCH)
+    schedule = replace(schedule, batch_size=max(schedule.batch_size, grown_batch))
     steps_per_epoch = math.ceil(count / shard_count / schedule.batch_size)
     epochs_per_job = math.ceil(schedule.steps_per_job / steps_per_epoch)
 

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
@@ -60,9 +59,11 @@ def read_or_empty(
     spark: SparkSession, path: str, schema: StructType | str, reader: DataFrameReader | None = None
 ) -> DataFrame:
     """The table at `path`, Parquet unless `reader` says otherwise; no rows if nothing is there yet."""
-    try:
-        return (reader or spark.read.format("parquet")).schema(schema).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not _exists(spark, path):
         return local_table(spark, schema, [])
+    return (reader or spark.read.format("parquet")).schema(schema).load(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
