@@ -93,14 +93,15 @@ def _embed_all(texts: pa.Array, embedder: Embedder) -> pa.StructArray:
 
 
 def with_embeddings(rows: DataFrame, text: str, embedder: Embedder = TOKEN_COUNTS) -> DataFrame:
-    """Add the text's `embedding`, or an `embedding_error`. A null text gets neither."""
+    """Add the name of the `embedder`, and the text's `embedding` or `embedding_error`; null text gets neither."""
 
     @F.arrow_udf("embedding array<double>, embedding_error string")
     def embed(texts: pa.Array) -> pa.Array:
         return _embed_all(texts, embedder)
 
     # Spark feels free to call a deterministic function more than once per row.
-    return rows.withColumn("_embedded", embed.asNondeterministic()(text)).select(*rows.columns, "_embedded.*")
+    embedded = rows.withColumn("_embedded", embed.asNondeterministic()(text))
+    return embedded.select(*rows.columns, "_embedded.*", F.lit(embedder.name).alias("embedder"))
 
 
 def generate(prompt: Column, generator: Generator) -> Column:

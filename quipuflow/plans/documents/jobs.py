@@ -81,9 +81,11 @@ def refresh_vector_store(
     embedder: Embedder = TOKEN_COUNTS,
     from_folder: bool = False,
 ) -> dict[str, DataFrame]:
-    """Add to `vectors` the chunks of these reports that have never been embedded."""
+    """Add to `vectors` the texts of these reports that it lacks, and list the `failed_chunks`."""
     chunks = reports.report_chunks(read_reports(spark, reports_path, from_folder))
-    return {"vectors": reports.extend_vector_store(chunks, f"{output_dir}/vectors", load_no, embedder)}
+    store = reports.extend_vector_store(chunks, f"{output_dir}/vectors", load_no, embedder)
+    failed = write_table(reports.chunks_missing_from(store, chunks), output_dir, "failed_chunks")
+    return {"vectors": store, "failed_chunks": failed}
 
 
 def answer_from_index(
@@ -97,6 +99,8 @@ def answer_from_index(
 ) -> DataFrame:
     """Answers to the questions that name a file of `corpus`, from the index stored in `index_dir`."""
     index = spark.read.parquet(f"{index_dir}/index")
+    if (sample := index.select("embedder").first()) and sample.embedder != embedder.name:
+        raise ValueError(f"The index in {index_dir} was built with {sample.embedder}, not {embedder.name}.")
     asked = QUESTIONS.read(spark, questions_path).select("question_id", "question", corpus.scope)
     embedded = embed_questions(QUESTIONS.once(asked.dropna(subset=corpus.scope)), embedder)
     return answer_questions(embedded, retrieve(embedded, index, corpus, hits), index, corpus, generator)

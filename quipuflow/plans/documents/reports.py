@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.operators.answering import Corpus
 from quipuflow.operators.chunking import WORDS_PER_CHUNK, aligned_table, word_chunks
+from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.language_models import TOKEN_COUNTS, Embedder, with_embeddings
 from quipuflow.sources.pages import numbered_pages, pages_of
 from quipuflow.sources.sinks import read_or_empty
-from quipuflow.staging import spread
+from quipuflow.staging import pin, spread
 
 HITS_PER_QUESTION = 4
 REPORTS = Corpus(
@@ -55,6 +56,17 @@ def report_tables(
     return aligned_table(pages, ["report_id", "page_no"], "page_text", start_marker, end_marker, columns)
 
 
+def _text_hash() -> Column:
+    return F.sha2("chunk_text", 256).alias("text_hash")
+
+
+def chunks_missing_from(store: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The keys of the chunks whose text has no vector in the store."""
+    hashed = chunks.select(*REPORTS.key, _text_hash())
+    missing = hashed.select("text_hash").distinct().join(store, "text_hash", "left_anti")
+    return lookup_join(hashed, pin(missing), ["text_hash"])
+
+
 def extend_vector_store(
     chunks: DataFrame, store_path: str, load_no: int, embedder: Embedder = TOKEN_COUNTS
 ) -> DataFrame:
@@ -67,9 +79,8 @@ def extend_vector_store(
     def stored() -> DataFrame:
         return read_or_empty(chunks.sparkSession, store_path, STORE_SCHEMA).where(F.col("embedder") == embedder.name)
 
-    offered = chunks.select(F.sha2("chunk_text", 256).alias("text_hash"), "chunk_text").dropDuplicates(["text_hash"])
+    offered = chunks.select(_text_hash(), "chunk_text").dropDuplicates(["text_hash"])
     missing = offered.join(stored().select("text_hash"), "text_hash", "left_anti")
     embedded = with_embeddings(missing, "chunk_text", embedder).where("embedding IS NOT NULL").drop("embedding_error")
-    added = embedded.withColumns({"first_load": F.lit(load_no), "embedder": F.lit(embedder.name)})
-    added.write.mode("append").parquet(store_path)
+    embedded.withColumn("first_load", F.lit(load_no)).write.mode("append").parquet(store_path)
     return stored()

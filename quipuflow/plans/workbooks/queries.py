@@ -34,7 +34,7 @@ def plan_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, searchable index of all operations plans."""
     stored = jobs.build_sheet_index(spark, SHEET_FILES.location(data_dir), fresh_location(spark, "sheet-index"))
-    return stored["index"].drop("embedding_error")
+    return stored["index"].drop("embedding_error", "embedder")
 
 
 def sheet_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:

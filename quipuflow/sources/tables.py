@@ -1,7 +1,10 @@
 """The standard input tables, their declared schemas, and batch and streaming readers for them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,7 +39,19 @@ class Table:
 
     def once(self, rows: DataFrame) -> DataFrame:
         """One row per key, however often it was delivered."""
-        return rows.dropDuplicates(list(self.key))
+        key = list(self.key)
+        return (_thin_out_copies(rows, key) if rows.isStreaming else rows).dropDuplicates(key)
+
+
+def _thin_out_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream would shuffle them all to their key's one task."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(key).append_column("row", [np.arange(len(batch))])
+            yield batch.take(numbered.group_by(key).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return rows.mapInArrow(first_copies, rows.schema)
 
 
 QUOTE_REQUESTS = Table(

@@ -53,7 +53,8 @@ def monitor_quotes(
     """Keep one current row per day in `activity`; a late request updates its own day."""
 
     def store(days: DataFrame, _batch_id: int) -> None:
-        write_table(days.hint("rebalance"), output_dir, "activity")
+        # The calendar bounds this table, so one file holds it.
+        write_table(days.repartition(1), output_dir, "activity")
 
     activity = daily_activity(_assessed(spark, requests_path, factors_path, pace))
     return start(activity.writeStream.outputMode("complete").foreachBatch(store), output_dir, pace)

@@ -2,9 +2,9 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -80,6 +80,23 @@ def test_no_text_is_embedded_twice(spark, tmp_path):
     assert tuples(stored, "first_load", "chunk_text") == expected
 
 
+def test_a_failed_text_is_listed_and_tried_again_by_the_next_load(spark, tmp_path):
+    path, store = write_rows(tmp_path, REPORT_FILES, report_rows("1\fx", "x")), str(tmp_path / "out")
+    numbers_only = Embedder("m", lambda texts: [[float(text)] for text in texts], 1)
+    first = jobs.refresh_vector_store(spark, path, store, 1, numbers_only)
+    assert tuples(first["failed_chunks"].select("report_id", "chunk_no")) == [(0, 2), (1, 1)]
+    second = jobs.refresh_vector_store(spark, path, store, 2, Embedder("m", lambda texts: [[0.0]] * len(texts), 1))
+    assert tuples(second["vectors"].select("chunk_text", "first_load")) == [("1", 1), ("x", 2)]
+    assert second["failed_chunks"].isEmpty()
+
+
+def test_an_index_refuses_questions_from_another_embedder(spark, small_dir, tmp_path):
+    folder, other = str(tmp_path), Embedder("other", count_hashed_tokens, 256)
+    jobs.build_report_index(spark, REPORT_FILES.location(small_dir), folder)
+    with pytest.raises(ValueError, match="not other"):
+        jobs.answer_report_questions(spark, QUESTIONS.location(small_dir), folder, folder, embedder=other)
+
+
 def test_report_answers_are_made_of_the_best_hits(spark, rough_dir):
     found, chunks = (run_sql(plain_sql(name), rough_dir) for name in ("report_retrieval_hits", "report_word_chunks"))
     hits = {}
@@ -116,7 +133,7 @@ def test_document_answers_agree_with_brute_force(spark, tmp_path):
         assert context in prompt and prompt.endswith(questions[item_id])
 
 
-def test_failed_model_calls_are_recorded_and_stop_nothing(spark, scale, tmp_path: Path):
+def test_failed_model_calls_are_recorded_and_stop_nothing(spark, scale, tmp_path):
     def embed(texts: list[str]) -> list[list[float]]:
         if any("veneno" in text for text in texts):
             raise TimeoutError("no reply")

@@ -36,6 +36,14 @@ def test_kmeans_finds_a_distinct_point_that_the_coreset_misses(spark, monkeypatc
     assert sorted(np.bincount(cluster_labels(spark, points, 3))) == [1, 1000, 1000]
 
 
+def test_a_single_cluster_is_centred_on_the_mean_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "CORESET_POINTS", 50)
+    points = np.random.default_rng(5).normal(size=(1000, 2))
+    model = kmeans.fit_kmeans(plane_frame(spark, points.tolist()), "id", ["x", "y"], 1)
+    assert np.allclose(model.centres, points.mean(axis=0))
+    assert np.isclose(model.inertia, 1000 * points.var(axis=0).sum())
+
+
 def test_curves_stop_at_the_number_of_distinct_points(spark):
     rows = plane_frame(spark, [(0.1, 0.7), (0.3, 0.7), (5.1, 0.3)] * 7)
     models = candidate_models(rows, "id", ["x", "y"])

@@ -22,7 +22,7 @@ def deliveries(rows: list[tuple], count: int) -> list[list[tuple]]:
         due = index * count // len(rows)
         files[chance.randrange(due, count) if chance.random() < 0.03 else due].append(row)
         if chance.random() < 0.03 or index == 0:
-            files[-1].append(row)
+            files[-1] += [row, row]
     return files
 
 
