@@ -1,4 +1,4 @@
-"""Trimming, cleaning and joining text."""
+"""Trimming, cleaning and cutting text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,8 +35,3 @@ def header_name(header: Column, position: Column) -> Column:
     """A header trimmed and upper-cased; a blank one is named `V` and its position."""
     name = F.upper(strip(header))
     return F.when(name != "", name).otherwise(F.concat(F.lit("V"), position))
-
-
-def collect_in_order(value: Column, order: Column | str) -> Column:
-    """Aggregate: the group's values as an array sorted by `order`. Meant for groups of bounded size."""
-    return F.sort_array(F.collect_list(F.struct(order, value.alias("item"))))["item"]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipuflow.functions.text import collect_in_order
+from quipuflow.functions.aggregates import collect_in_order
 from quipuflow.operators.joins import lookup_join, salted_join
 from quipuflow.operators.language_models import TOKEN_COUNTS, Embedder, Generator, generate, with_embeddings
 from quipuflow.operators.similarity import top_matches

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import collect_in_order
 from quipuflow.functions.display import MISSING_TEXT, plain_text
-from quipuflow.functions.text import clean_text, collect_in_order, word_count, word_runs
+from quipuflow.functions.text import clean_text, word_count, word_runs
 
 WORDS_PER_CHUNK = 500
 ROWS_PER_CHUNK = 40

@@ -54,11 +54,11 @@ def dbscan(
 
     # A row that is not core has fewer neighbours than `near` has entries, so all of them are listed.
     kept = [*rows.columns, "radius", "is_core"]
-    neighbour = F.expr("explode(filter(near, entry -> entry.distance <= radius).id) AS id")
+    neighbour = F.expr("explode(filter(near, entry -> entry.distance <= radius).id) AS neighbour")
     others = (
         trials.where("NOT is_core")
         .select(*kept, neighbour)
-        .join(clustered.select("radius", "id", "cluster_no"), ["radius", "id"], "left")
+        .join(clustered.selectExpr("radius", "id AS neighbour", "cluster_no"), ["radius", "neighbour"], "left")
         .groupBy(kept)
         .agg(F.coalesce(F.min("cluster_no"), F.lit(NOISE)).alias("cluster_no"))
     )

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipuflow.operators.statistics import record
+from quipuflow.functions.aggregates import record
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 

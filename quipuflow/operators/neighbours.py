@@ -37,14 +37,10 @@ RegionTask = Callable[[pa.Table, int], Iterator[pa.Table]]
 
 def fit_regions(points: DataFrame) -> Regions:
     """Enough regions to keep every core busy and every region small, cut from a sample of bounded size."""
-    tickets = points.select("point", uniform_draw("id", 1).alias("draw"))
-    drawn = tickets.orderBy("draw").limit(MIN_SAMPLE_POINTS).toArrow()
-    # How far the least draws reach tells the number of rows closely enough.
-    count = len(drawn) / (drawn["draw"][-1].as_py() if len(drawn) == MIN_SAMPLE_POINTS else 1)
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
     wanted = math.ceil(min(max(min(cores, count / MIN_REGION_ROWS), count / MAX_REGION_ROWS, 1), MAX_REGIONS))
-    if SAMPLE_POINTS_PER_REGION * wanted > MIN_SAMPLE_POINTS:
-        drawn = tickets.where(F.col("draw") < SAMPLE_POINTS_PER_REGION * wanted / count).toArrow()
+    share = max(MIN_SAMPLE_POINTS, SAMPLE_POINTS_PER_REGION * wanted) / max(count, 1)
+    drawn = points.where(uniform_draw("id", 1) < share).select("point").toArrow()
     return Regions(to_matrix(drawn["point"]), wanted)
 
 
@@ -169,9 +165,7 @@ def nearest_neighbours(points: DataFrame, k: int, limit: float = math.inf, enoug
     return at_home.where(F.size("visits") == 0).select(columns).union(travelled.select(columns))
 
 
-def probe_k_distances(
-    points: DataFrame, count: int, k: int, probes: int, seed: int = DEFAULT_SEED
-) -> np.ndarray:
+def probe_k_distances(points: DataFrame, count: int, k: int, probes: int, seed: int = DEFAULT_SEED) -> np.ndarray:
     """For about `probes` of the `count` rows, drawn at random, the exact distance to the k-th nearest row.
 
     The probes are broadcast and every row is scanned once where it lies; no row is shuffled.

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipuflow.functions.text import collect_in_order
+from quipuflow.functions.aggregates import collect_in_order
 from quipuflow.operators.joins import lookup_join
 from quipuflow.staging import pin
 

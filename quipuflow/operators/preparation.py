@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import population_std
 from quipuflow.operators.quantiles import stack_columns
-from quipuflow.operators.statistics import population_std
 from quipuflow.staging import collect_if_small
 
 

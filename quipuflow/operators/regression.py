@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import record
 from quipuflow.functions.distributions import f_p_value, t_critical_value, t_p_value
 from quipuflow.functions.numbers import rounded
 from quipuflow.functions.vectors import from_matrix, to_matrix
-from quipuflow.operators.statistics import moments, record
+from quipuflow.operators.statistics import moments
 
 # Each model's name and its explanatory columns.
 Models = Mapping[str, Sequence[str]]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quipuflow.functions.aggregates import is_constant, record
 from quipuflow.functions.numbers import finite, is_finite, rounded
 from quipuflow.operators.joins import lookup_join, null_safe_join
 from quipuflow.operators.quantiles import MEDIAN, QUARTILES, quantiles, stack_columns
@@ -16,27 +17,12 @@ from quipuflow.staging import pin
 FENCE_WIDTH = 1.5
 
 
-def is_constant(value: Column | str) -> Column:
-    """Aggregate: whether all values are equal. A computed variance may miss 0 by rounding; this cannot."""
-    return F.min(value) == F.max(value)
-
-
-def population_std(value: Column | str) -> Column:
-    """Aggregate: the population standard deviation, exactly 0 for equal values."""
-    return F.when(is_constant(value), 0.0).otherwise(F.stddev_pop(value))
-
-
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
     """The lower and upper bound beyond which a value counts as an outlier."""
     reach = (q3 - q1) * FENCE_WIDTH
     return q1 - reach, q3 + reach
 
 
-def record(**fields: Column | str | int | float) -> Column:
-    """A struct of named columns and literals."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-
 def aggregate_to_rows(rows: DataFrame, by: Sequence[str], records: Sequence[Column]) -> DataFrame:
     """Aggregate once, and give each group one row per struct of aggregates in `records`."""
     return rows.groupBy(*by).agg(F.array(*records).alias("_records")).select(*by, F.inline("_records"))

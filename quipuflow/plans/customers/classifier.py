@@ -1,18 +1,19 @@
 """A neural network that predicts a customer's commercial segment from purchases, type and zone."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.operators.metrics import SCORES, classification_report
 from quipuflow.operators.networks import Perceptron
-from quipuflow.operators.preparation import fill_nulls, fit_categories, fit_scales, one_hot
-from quipuflow.operators.quantiles import medians
+from quipuflow.operators.preparation import Scale, fill_nulls, fit_categories, fit_scales, one_hot
+from quipuflow.operators.quantiles import column_quantiles
 from quipuflow.operators.splits import DEFAULT_SEED, with_holdout
 from quipuflow.operators.training import Classifier, Schedule, train
 from quipuflow.plans.customers.commercial import SEGMENTS
-from quipuflow.staging import materialize
+from quipuflow.staging import concurrently, materialize
 
 # Each model input and the column that it is made from.
 NUMERIC_INPUTS = {
@@ -23,6 +24,7 @@ NUMERIC_INPUTS = {
 }
 CATEGORY_INPUTS = {"type_flags": "customer_type", "zone_flags": "zone_name"}
 PROBABILITIES = [f"prob_{segment.lower()}" for segment in SEGMENTS]
+_LANDMARKS = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
 
 HOLDOUT_SHARE = Fraction(1, 4)
 HIDDEN_UNITS = 8
@@ -34,29 +36,66 @@ def split_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     return with_holdout(materialize(segmented), "row_id", HOLDOUT_SHARE, "segment", seed)
 
 
-def encode_customers(split: DataFrame) -> tuple[DataFrame, int]:
-    """Add the model inputs, learning fills, scales and categories from training rows only.
-
-    Also gives the number of inputs per row.
-    """
-    training, numbers = split.where("NOT is_test"), list(NUMERIC_INPUTS.values())
-    typical = medians(training, numbers)
-    scales = fit_scales(fill_nulls(training, typical), numbers)
-    categories = fit_categories(training, list(CATEGORY_INPUTS.values()))
-    scaled = {
-        z: scales[name].standardize(F.coalesce(name, F.lit(typical[name]))) for z, name in NUMERIC_INPUTS.items()
-    }
-    flags = {flags: one_hot(F.col(name), categories[name]) for flags, name in CATEGORY_INPUTS.items()}
-    return split.withColumns(scaled | flags), len(numbers) + sum(map(len, categories.values()))
+@dataclass(frozen=True)
+class Encoding:
+    """What the training rows teach about turning a customer into model inputs, by source column."""
+
+    # The first decile, the median and the last decile.
+    landmarks: dict[str, list[float | None]]
+    scales: dict[str, Scale]
+    categories: dict[str, list[str]]
+
+    @classmethod
+    def learn(cls, training: DataFrame) -> "Encoding":
+        """Take fills, scales and categories from these rows alone."""
+        numbers = list(NUMERIC_INPUTS.values())
+        landmarks, categories = concurrently(
+            training.sparkSession,
+            lambda: column_quantiles(training, numbers, _LANDMARKS),
+            lambda: fit_categories(training, list(CATEGORY_INPUTS.values())),
+        )
+        filled = fill_nulls(training, {name: median for name, (_, median, _) in landmarks.items()})
+        return cls(landmarks, fit_scales(filled, numbers), categories)
+
+    @property
+    def width(self) -> int:
+        """The number of inputs per customer."""
+        return len(NUMERIC_INPUTS) + sum(map(len, self.categories.values()))
+
+    def apply(self, customers: DataFrame) -> DataFrame:
+        """Add the z-scores of the median-filled numbers, and the indicators of the categories."""
+        inputs = {flags: one_hot(F.col(name), self.categories[name]) for flags, name in CATEGORY_INPUTS.items()}
+        for z, name in NUMERIC_INPUTS.items():
+            _, median, _ = self.landmarks[name]
+            inputs[z] = self.scales[name].standardize(F.coalesce(name, F.lit(median)))
+        return customers.withColumns(inputs)
+
+    def vector(self) -> Column:
+        """The columns of `apply` as one array, each z-score stretched so that its deciles lie 2.5 apart.
+
+        One absurd cell inflates the deviation and squeezes all other z-scores together. The first layer
+        could undo that itself, but only after very many steps.
+        """
+        stretched = []
+        for z, name in NUMERIC_INPUTS.items():
+            low, median, high = (self.scales[name].standardize(F.lit(value)) for value in self.landmarks[name])
+            stretched.append((F.col(z) - median) * F.coalesce(F.try_divide(F.lit(2.5), high - low), F.lit(1)))
+        return F.concat(F.array(*stretched), F.concat(*CATEGORY_INPUTS).cast("array<double>"))
+
+
+def encode_customers(split: DataFrame) -> tuple[DataFrame, Encoding]:
+    """All rows with their model inputs, and the encoding, which is learned from the training rows only."""
+    encoding = Encoding.learn(split.where("NOT is_test"))
+    return encoding.apply(split), encoding
 
 
 def classify_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, Classifier]:
     """Train on three quarters of the rows; give all rows their `predicted_segment` and probabilities."""
-    encoded, width = encode_customers(split_customers(segmented, seed))
-    inputs = F.concat(F.array(*NUMERIC_INPUTS), F.concat(*CATEGORY_INPUTS).cast("array<double>"))
+    encoded, encoding = encode_customers(split_customers(segmented, seed))
+    inputs = encoding.vector()
     label = F.array_position(F.lit(SEGMENTS), F.col("segment")) - 1
     examples = encoded.where("NOT is_test").select("row_id", inputs.alias("inputs"), label.alias("label"))
-    model = train(examples, "row_id", Perceptron(width, HIDDEN_UNITS, len(SEGMENTS)), SCHEDULE, seed)
+    model = train(examples, "row_id", Perceptron(encoding.width, HIDDEN_UNITS, len(SEGMENTS)), SCHEDULE, seed)
 
     chances = F.col("chances")
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")

@@ -48,12 +48,12 @@ def score_customers(purchases: DataFrame) -> DataFrame:
     seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', last_purchase)")
     cleaned = materialize(clean_purchases(spread(purchases)).withColumn("seconds", seconds))
     latest = F.lit(cleaned.agg(F.max("seconds")).first()[0])
-    measured = cleaned.withColumns(
-        {
-            "spending": finite_amount(F.col("total_amount")),
-            "recency_days": ((latest - F.col("seconds")) / SECONDS_PER_DAY + 1).cast("int"),
-        }
-    ).drop("seconds").withColumn("average_ticket", F.try_divide("spending", "purchase_count"))
+    measured = (
+        cleaned.withColumn("spending", finite_amount(F.col("total_amount")))
+        .withColumn("recency_days", ((latest - F.col("seconds")) / SECONDS_PER_DAY + 1).cast("int"))
+        .withColumn("average_ticket", F.try_divide("spending", "purchase_count"))
+        .drop("seconds")
+    )
     typical = medians(measured, ["spending", "purchase_count", "recency_days", "average_ticket"])
     spending, purchase_count, recency_days = (
         F.coalesce(name, F.lit(typical[name] or 0.0)) for name in ("spending", "purchase_count", "recency_days")

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import record
 from quipuflow.functions.numbers import is_finite, rounded
 from quipuflow.operators.joins import lookup_join
-from quipuflow.operators.statistics import aggregate_to_rows, record
+from quipuflow.operators.statistics import aggregate_to_rows
 from quipuflow.operators.timeline import Timeline, latest_before, total_before
 from quipuflow.plans.decisions.runs import in_step_order, opening
 from quipuflow.staging import pin

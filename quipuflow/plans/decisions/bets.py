@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import population_std
 from quipuflow.operators.metrics import classification_report, confusion_matrix
-from quipuflow.operators.statistics import population_std
 from quipuflow.plans.decisions.trading import settlements
 
 MOVES = (-1, 0, 1)

@@ -10,7 +10,8 @@ from quipuflow.operators.language_models import MODEL_ERROR, Embedder, Generator
 from quipuflow.plans.documents.jobs import answer_report_questions, build_report_index
 from quipuflow.plans.documents.reports import HITS_PER_QUESTION
 from quipuflow.plans.workbooks.jobs import answer_sheet_questions, build_sheet_index
-from quipuflow.sources.sinks import concurrently, write_tables
+from quipuflow.sources.sinks import write_tables
+from quipuflow.staging import concurrently
 
 
 def answer_with_hosted_models(

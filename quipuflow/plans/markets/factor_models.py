@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import record
 from quipuflow.functions.numbers import all_finite
 from quipuflow.operators import regression
 from quipuflow.operators.joins import lookup_join
-from quipuflow.operators.statistics import record
 from quipuflow.operators.timeline import Timeline, latest_before, series_total, total_before
 from quipuflow.staging import materialize, pin
 

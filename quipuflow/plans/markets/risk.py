@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import population_std, record
 from quipuflow.functions.numbers import all_finite
 from quipuflow.operators import statistics
 from quipuflow.operators.joins import lookup_join
@@ -24,9 +25,7 @@ def sharpe_ratios(returns: DataFrame) -> DataFrame:
     There is no risk-free rate and no annualising. A series without any movement has no ratio.
     """
     measures = [
-        statistics.record(
-            series_name=name, days=F.count("*"), mean_return=F.avg(name), std_return=statistics.population_std(name)
-        )
+        record(series_name=name, days=F.count("*"), mean_return=F.avg(name), std_return=population_std(name))
         for name in OWN_AND_MARKET
     ]
     days = _days(returns.where(all_finite(OWN_AND_MARKET)), *OWN_AND_MARKET)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quipuflow.plans.pricing import quotes
 from quipuflow.plans.pricing.documents import render_documents
 from quipuflow.plans.pricing.monitoring import log_outcomes
-from quipuflow.sources.sinks import concurrently, write_tables
+from quipuflow.sources.sinks import write_tables
 from quipuflow.sources.tables import QUOTE_REQUESTS, RATE_FACTORS
-from quipuflow.staging import materialize
+from quipuflow.staging import concurrently, materialize
 
 _REJECTED_COLUMNS = (
     "quote_id requested_at client start_date typed.* usd_weight_pct axles zone_name operation_type error"

@@ -14,9 +14,9 @@ from quipuflow.plans.workbooks.operations import PLAN_SHEET, WORKSHOP_SCHEMA, at
 from quipuflow.plans.workbooks.passages import SHEETS, sheet_passages
 from quipuflow.sources.csv_files import csv_records, empty_uploads, malformed_records, typed_records
 from quipuflow.sources.files import read_uploads
-from quipuflow.sources.sinks import concurrently, write_table, write_tables
+from quipuflow.sources.sinks import write_table, write_tables
 from quipuflow.sources.workbooks import rejected_workbooks, sheet_blocks, sheet_cells, sheet_rows
-from quipuflow.staging import materialize
+from quipuflow.staging import concurrently, materialize
 
 
 def _unpacked(spark: SparkSession, path: str, sheet: str | int, from_folder: bool) -> DataFrame:

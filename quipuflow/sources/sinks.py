@@ -1,15 +1,12 @@
 """Writing results. A job writes named tables inside its output folder and touches nothing else there."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
 
-from quipuflow.staging import local_table
+from quipuflow.staging import concurrently, local_table
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,13 +45,6 @@ def write_text(spark: SparkSession, text: str, folder: str, name: str) -> DataFr
     return spark.read.text(path)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def read_or_empty(
     spark: SparkSession, path: str, schema: StructType | str, reader: DataFrameReader | None = None
 ) -> DataFrame:

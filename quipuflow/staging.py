@@ -1,16 +1,19 @@
-"""Where intermediate results live, so that a job outlives the loss of any executor."""
+"""Between the steps of a job: storing results safely, bounding broadcasts, and keeping all cores busy."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.util import inheritable_thread_target
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +47,7 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and cut its lineage."""
+    """Compute `frame` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -67,11 +70,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return len(sizes) <= BROADCAST_ROWS and sizes.to_numpy().sum() <= BROADCAST_BYTES
 
 
-def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
+def collect_if_small(frame: DataFrame) -> pa.Table | None:
     """All of a table of narrow rows if it is within the broadcast bounds, else None. Takes one job."""
-    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
+    head = frame.limit(BROADCAST_ROWS + 1).toArrow()
+    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
 
 
 def pin(summary: DataFrame, costly: bool = False) -> DataFrame:
@@ -100,3 +102,10 @@ def spread(frame: DataFrame) -> DataFrame:
     if not frame.isStreaming and 0 < len(frame.inputFiles()) < cores:
         return frame.repartition(cores)
     return frame
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quipuflow.operators.statistics import record
+from quipuflow.functions.aggregates import record
 from quipuflow.operators.timeline import Timeline, least_before
 from quipuflow.plans.decisions import bandits, trading
 from quipuflow.plans.decisions.runs import opening

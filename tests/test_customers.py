@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quipuflow.plain_sql import plain_sql
-from quipuflow.plans.customers import commercial, jobs, queries, value_segments
+from quipuflow.plans.customers import classifier, commercial, jobs, queries, value_segments
 from quipuflow.sources.tables import CUSTOMER_PURCHASES, CUSTOMER_REVENUE
 from tests import brute_force
 from tests.support import approx, frame, pandas_of, run_sql, tuples
@@ -123,6 +123,14 @@ def test_classifier_is_accurate_on_held_out_rows(classifier_job):
     assert len(loss) <= 2000 and loss.iloc[-1] < loss[0] / 5
 
 
+def test_absurd_cells_do_not_spoil_the_classifier(spark, rough_dir):
+    # Made-up typing errors, several of each so that some land among the training rows.
+    absurd = [(-no, "c", "Pyme", "Sur", "1e9", "1e18", "9999-12-31" if no % 2 else "0001-01-01") for no in range(8)]
+    purchases = CUSTOMER_PURCHASES.load(spark, rough_dir).union(frame(spark, CUSTOMER_PURCHASES.schema, absurd))
+    predicted, _ = classifier.classify_customers(commercial.segment_customers(purchases))
+    assert classifier.holdout_report(predicted).first().accuracy >= 0.95
+
+
 def test_approximate_tertiles_keep_their_rank_error(spark, rough_dir):
     rows = pandas_of(queries.commercial_segments_approx(spark, rough_dir))
     assert abs((rows.score <= rows.low_edge).mean() - 1 / 3) < 0.002

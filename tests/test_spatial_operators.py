@@ -90,10 +90,10 @@ def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
 
 def run_dbscan(spark, points: np.ndarray, radii: list[float], min_neighbours: int) -> list[tuple]:
     features = [f"x{axis}" for axis in range(points.shape[1])]
-    schema = ", ".join(["key bigint", *(f"{name} double" for name in features)])
+    schema = ", ".join(["id bigint", *(f"{name} double" for name in features)])
     rows = frame(spark, schema, [(key, *point) for key, point in enumerate(points.tolist())])
-    clustered = dbscan(rows, "key", features, radii, min_neighbours).select("radius", "key", "is_core", "cluster_no")
-    return [row[2:] for row in tuples(clustered, "radius", "key")]
+    clustered = dbscan(rows, "id", features, radii, min_neighbours).select("radius", "id", "is_core", "cluster_no")
+    return [row[2:] for row in tuples(clustered, "radius", "id")]
 
 
 def test_dbscan_equals_brute_force_at_several_radii(spark, scale, monkeypatch):
