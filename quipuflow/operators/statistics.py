@@ -145,7 +145,7 @@ def histograms(rows: DataFrame, by: Sequence[str], columns: Sequence[str], bins:
     )
     position = rounded(F.expr(f"coalesce(try_divide({bins} * (value - low), high - low), {bins} / 2)"), 9)
     counts = (
-        lookup_join(values, pin(ranges), keys)
+        lookup_join(values, pin(ranges, costly=True), keys)
         .withColumn("bin", F.least(F.floor(position), F.lit(bins - 1)))
         .groupBy(*keys, "low", "high")
         .agg(F.array(*(F.expr(f"count_if(bin = {index})") for index in range(bins))).alias("counts"))

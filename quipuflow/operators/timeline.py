@@ -15,7 +15,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quipuflow.operators.joins import lookup_join
 from quipuflow.staging import pin
 
 LONG_SERIES_ROWS = 100_000
@@ -109,12 +108,6 @@ def values_before(value: Column, count: int) -> Scan:
     )
 
 
-def _fit_cutter(positions: DataFrame, blocks: int) -> Bucketizer:
-    """Maps `_position` to a `_block`, each with about the same number of the positions that are not null."""
-    cuts = positions.approxQuantile("_position", [index / blocks for index in range(1, blocks)], 0.25 / blocks)
-    return Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_position", outputCol="_block")
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in series by `key`, ordered by the number `order`, which is unique within a series."""
@@ -122,34 +115,55 @@ class Timeline:
     rows: DataFrame
     key: str
     order: Column
+    # The keys of the series that are cut, and the number of values of their column `_block`.
     long_series: tuple = ()
+    blocks: int = 1
 
     @classmethod
     def of(cls, deliveries: DataFrame, key: str, order: Column) -> "Timeline":
-        """Merge repeated rows, find the long series by one aggregation, and cut those into blocks."""
+        """Find the long series by one aggregation, cut those into blocks, and merge repeated rows.
+
+        Merging shares the one shuffle that the windows need, unless copies of a row would overfill a block.
+        """
         lengths = deliveries.groupBy(key).count().where(F.col("count") > LONG_SERIES_ROWS)
         long_series = dict(lengths.orderBy(F.desc("count"), key).take(MAX_LONG_SERIES))
-        rows = deliveries.distinct()
-        if long_series:
-            cores = deliveries.sparkSession.sparkContext.defaultParallelism
-            blocks = min(max(4 * cores, sum(long_series.values()) // BLOCK_ROWS), MAX_BLOCKS)
-            position = F.when(F.col(key).isin(*long_series), order.cast("double"))
-            cutter = _fit_cutter(deliveries.select(position.alias("_position")), blocks)
-            placed = cutter.transform(rows.withColumn("_position", F.coalesce(position, F.lit(0.0))))
-            rows = placed.select(*rows.columns, F.col("_block").cast("int"))
-        return cls(rows, key, order, tuple(long_series))
+        if not long_series:
+            return cls(deliveries.repartition(key).distinct(), key, order)
+
+        cores = deliveries.sparkSession.sparkContext.defaultParallelism
+        parts = min(max(4 * cores, sum(long_series.values()) // BLOCK_ROWS), MAX_BLOCKS)
+        is_long, rows = F.col(key).isin(*long_series), deliveries.withColumn("_position", order.cast("double"))
+        cuts = rows.where(is_long).approxQuantile("_position", [n / parts for n in range(1, parts)], 0.25 / parts)
+        if len(set(cuts)) < len(cuts):
+            rows = rows.distinct()
+        edges = [-math.inf, *sorted(set(cuts)), math.inf]
+        cut = Bucketizer(splits=edges, inputCol="_position", outputCol="_block").transform(rows)
+        block = F.when(is_long, F.col("_block").cast("int")).otherwise(0).alias("_block")
+        placed = cut.select(*deliveries.columns, block).repartition(key, "_block").distinct()
+        return cls(placed, key, order, tuple(long_series), len(edges) - 1)
+
+    @property
+    def _partition(self) -> list[str]:
+        return [self.key, "_block"] if self.long_series else [self.key]
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace ordinary columns."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Apply any step that repeats no row, such as a filter or a lookup."""
-        return replace(self, rows=change(self.rows))
+    def where(self, condition: Column | str) -> "Timeline":
+        """Keep only some rows."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def join(self, per_series: DataFrame) -> "Timeline":
+        """Attach one row per series, which goes to each of its blocks. Series without one are dropped."""
+        if self.long_series:
+            last_block = F.when(F.col(self.key).isin(*self.long_series), self.blocks - 1).otherwise(0)
+            per_series = per_series.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
+        return replace(self, rows=self.rows.join(per_series, self._partition))
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add a column for each running calculation. Successive scans share one shuffle of the rows."""
-        block = [self.key, "_block"] if self.long_series else [self.key]
+        block = self._partition
         window = Window.partitionBy(*block).orderBy(self.order)
         scanned = self.with_columns(**{name: scan.within(scan.value, window) for name, scan in scans.items()})
         if not self.long_series:
@@ -162,7 +176,8 @@ class Timeline:
         )
         along = Window.partitionBy(self.key).orderBy("_block")
         carried = F.struct(*(scan.across(F.col(name), along).alias(name) for name, scan in scans.items()))
-        looked_up = lookup_join(scanned.rows, pin(summaries.select(*block, carried.alias("_carried"))), block, "left")
+        carries = pin(summaries.select(*block, carried.alias("_carried")), costly=True)
+        looked_up = scanned.rows.join(F.broadcast(carries) if carries.isLocal() else carries, block, "left")
         merged = {
             name: F.when(F.isnull("_carried"), F.col(name)).otherwise(scan.merge(F.col(name), F.col("_carried")[name]))
             for name, scan in scans.items()

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from quipuflow.functions.aggregates import record
 from quipuflow.functions.numbers import is_finite, rounded
-from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.statistics import aggregate_to_rows
 from quipuflow.operators.timeline import Timeline, latest_before, total_before
 from quipuflow.plans.decisions.runs import in_step_order, opening
-from quipuflow.staging import pin
 
 ARMS = (1, 2, 3, 4)
 PULLS = [f"pulls_{arm}" for arm in ARMS]
@@ -124,15 +122,11 @@ def arm_standings(log: DataFrame) -> DataFrame:
 def learning_curve(log: DataFrame) -> DataFrame:
     """Across runs, by `round_no`: the mean reward, and how often each arm and the final leader are chosen."""
     runs = in_step_order(pulls(log))
-    numbered = runs.scan(earlier=total_before(F.lit(1))).rows
-    leaders = pin(_final_values(runs.rows).select("run_id", "leader"))
-    return (
-        lookup_join(numbered, leaders, ["run_id"])
-        .groupBy(F.expr("earlier + 1 AS round_no"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.avg("reward").alias("mean_reward"),
-            *(F.expr(f"avg(int(choice = {arm})) AS share_{arm}") for arm in ARMS),
-            F.expr("avg(int(choice = leader)) AS leader_share"),
-        )
+    leaders = _final_values(runs.rows).select("run_id", "leader")
+    numbered = runs.scan(earlier=total_before(F.lit(1))).join(leaders).rows
+    return numbered.groupBy(F.expr("earlier + 1 AS round_no")).agg(
+        F.count("*").alias("runs"),
+        F.avg("reward").alias("mean_reward"),
+        *(F.expr(f"avg(int(choice = {arm})) AS share_{arm}") for arm in ARMS),
+        F.expr("avg(int(choice = leader)) AS leader_share"),
     )

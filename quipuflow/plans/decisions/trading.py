@@ -74,7 +74,7 @@ def _entries(log: DataFrame, account: Account) -> Timeline:
     cash = F.expr("earlier_cash + cash_flow")
     return (
         with_cash(in_step_order(ticks(log)), account)
-        .transform(lambda rows: rows.where("next_price IS NOT NULL"))
+        .where("next_price IS NOT NULL")
         .with_columns(
             cash=money(cash),
             wealth=money(cash + F.expr("shares * next_price")),

@@ -62,10 +62,9 @@ def residual_diagnostics(returns: DataFrame) -> DataFrame:
     histories = _histories(returns)
     fits = regression.fit_models(histories.rows, _FIRM, RETURN, MODELS, MIN_DAYS)
     estimates = (F.when(regression.leaves_error(F.col(name)), F.col(name)["estimates"]).alias(name) for name in MODELS)
-    lookup = pin(fits.select("firm_id", *estimates))
     residuals = {name: F.col(RETURN) - regression.predict(F.col(name), factors) for name, factors in MODELS.items()}
     paired = (
-        histories.transform(lambda days: lookup_join(days, lookup, _FIRM))
+        histories.join(fits.select("firm_id", *estimates))
         .with_columns(**residuals)
         .scan(**{f"previous_{name}": latest_before(F.col(name)) for name in MODELS})
     )
@@ -88,7 +87,8 @@ def split_in_time(returns: DataFrame) -> DataFrame:
 def training_estimates(split: DataFrame) -> DataFrame:
     """Per firm whose training days determine both models, each model's array of coefficients."""
     fits = regression.fit_models(split.where("NOT is_test"), _FIRM, RETURN, MODELS)
-    return pin(fits.select("firm_id", *(F.col(name)["estimates"].alias(name) for name in MODELS)).dropna())
+    estimates = fits.select("firm_id", *(F.col(name)["estimates"].alias(name) for name in MODELS))
+    return pin(estimates.dropna(), costly=True)
 
 
 def estimate_table(estimates: DataFrame) -> DataFrame:

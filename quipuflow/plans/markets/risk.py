@@ -15,8 +15,8 @@ HISTOGRAM_BINS = 15
 UNKNOWN_SECTOR = "DESCONOCIDO"
 
 
-def _days(returns: DataFrame, *series: str) -> DataFrame:
-    return returns.select("firm_id", "trade_date", *series).distinct().drop("trade_date")
+def _days(returns: DataFrame, *columns: str) -> DataFrame:
+    return returns.select("firm_id", "trade_date", *columns).distinct().drop("trade_date")
 
 
 def sharpe_ratios(returns: DataFrame) -> DataFrame:
@@ -58,9 +58,11 @@ def sector_returns(returns: DataFrame, firms: DataFrame) -> DataFrame:
         returns.select("firm_id")
         .distinct()
         .join(firms.select("firm_id", "sector", F.lit(True).alias("is_listed")), "firm_id", "left")
-        .fillna({"is_listed": False, "sector": UNKNOWN_SECTOR})
+        .fillna({"is_listed": False, "sector": UNKNOWN_SECTOR}),
+        costly=True,
     )
-    days = materialize(lookup_join(_days(returns, "ri"), traded, ["firm_id"]).drop("firm_id"))
+    with_sector = lookup_join(returns.select("firm_id", "trade_date", "ri"), traded, ["firm_id"])
+    days = materialize(with_sector.distinct().select(*groups, "ri"))
     firm_counts = traded.groupBy(groups).agg(F.count("*").alias("firm_count"))
     return firm_counts.join(statistics.group_summary(days, groups, "ri"), groups).toDF(
         *firm_counts.columns, "day_count", "return_count", "mean_return", "median_return"

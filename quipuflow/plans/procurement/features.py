@@ -51,7 +51,7 @@ def award_features(tenders: DataFrame) -> DataFrame:
             }
         )
     )
-    measured = lookup_join(usable, pin(suppliers), ["supplier_code"]).select(
+    measured = lookup_join(usable, pin(suppliers, costly=True), ["supplier_code"]).select(
         "tender_id", "supplier_code", "amount", "bidders", "process_days", *MEASURES
     )
     return standardize(materialize(spread(measured)), FEATURES)

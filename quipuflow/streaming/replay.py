@@ -58,8 +58,8 @@ class RunTracker:
             touched = _with_starting_points(touched, states, batch.columns)
             steps = self._steps_to_replay(touched, states, steps, batch_id)
 
-        replayed = self.advance(in_step_order(steps)).rows
-        worth_saving = lookup_join(replayed, touched, ["run_id"]).where(F.expr("step = latest") | _is_waypoint())
+        replayed = self.advance(in_step_order(steps)).join(touched).rows
+        worth_saving = replayed.where(F.expr("step = latest") | _is_waypoint())
         self._save(worth_saving.select(*batch.columns, "cohort", "saved", "current"), touched, batch_id)
 
     def _steps_to_replay(self, touched: DataFrame, states: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:

@@ -33,3 +33,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
 def test_samples_are_cut_down_before_the_shuffle(spark, small_dir, capsys):
     QUERIES["tender_audit_sample"](spark, small_dir).explain()
     assert "row_number(), 4, Partial" in capsys.readouterr().out
+
+
+def test_merging_copies_and_all_running_calculations_share_one_shuffle(spark, small_dir, capsys):
+    QUERIES["arm_streak_stop"](spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

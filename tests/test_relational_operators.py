@@ -130,12 +130,14 @@ def test_holdout_is_exact_even_and_independent_of_row_order(spark):
     assert abs(sum(is_test for *_, is_test in first[:461]) - 231 / 2) < math.sqrt(923)
 
 
-def test_running_calculations_equal_plain_loops(spark, scale):
+@pytest.mark.parametrize("copies_of_one_row", [0, 300])
+def test_running_calculations_equal_plain_loops(spark, scale, copies_of_one_row):
     chance = Random(5)
     steps = {1: sorted(chance.sample(range(-300, 900), 400)), 2: [7], 3: [-(2**62), *(3**power for power in range(39))]}
     series = {key: [(step, chance.choice([None] * 9 + [step % 13])) for step in own] for key, own in steps.items()}
     rows = [(key, *entry) for key, entries in series.items() for entry in entries]
-    runs = timeline.Timeline.of(frame(spark, "key int, step bigint, x int", rows + rows[:50]), "key", F.col("step"))
+    delivered = frame(spark, "key int, step bigint, x int", rows + rows[:50] + rows[99:100] * copies_of_one_row)
+    runs = timeline.Timeline.of(delivered, "key", F.col("step"))
     assert runs.long_series == ((1, 3) if scale == "beyond_broadcast" else ())
     x, step = F.col("x"), F.col("step")
     scans = {
