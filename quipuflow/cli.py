@@ -101,7 +101,7 @@ ENTRY_POINTS = (
 
 _PYTHON_OBJECT = {"type": pkgutil.resolve_name, "help": "a Python object, as module:name"}
 _OPTIONS_BY_NAME = {
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the analyses below"},
     "sheet": {"type": lambda text: int(text) if text.isdigit() else text},
     "embedder": _PYTHON_OBJECT,
     "generator": _PYTHON_OBJECT,
@@ -114,6 +114,14 @@ _OPTIONS_BY_TYPE = {
 }
 
 
+def _headline(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+def _query_list() -> str:
+    return "\n".join(["analyses:", *(f"  {name:29}{_headline(function)}" for name, function in QUERIES.items())])
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
         command.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
@@ -135,9 +143,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for entry_point in ENTRY_POINTS:
-        description = inspect.getdoc(entry_point)
         name = entry_point.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=_headline(entry_point),
+            description=inspect.getdoc(entry_point),
+            epilog=_query_list() if entry_point is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(entry_point=entry_point)
         for parameter in list(inspect.signature(entry_point).parameters.values())[1:]:
             _add_parameter(command, parameter)

@@ -62,8 +62,9 @@ def answer_questions(
     error = F.coalesce(
         F.when(F.isnull("question"), "no_question"), "embedding_error", F.when(F.size("hits") == 0, "no_context")
     )
+    # Broadcasting the passages would leave all model calls to the few tasks that hold the short questions.
     prompted = (
-        embedded.join(gathered, "question_id", "left")
+        embedded.join(gathered.hint("merge"), "question_id", "left")
         .withColumn("hits", F.coalesce("hits", F.array()))
         .withColumns({"context_text": context, "error": error})
         .withColumn("prompt", F.format_string(_PROMPT, F.lit(corpus.instruction), "context_text", "question"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import record
 from quipuflow.functions.display import local_date, local_number, percentage, pesos
 from quipuflow.plans.pricing.quotes import month_terms
 
@@ -53,10 +54,14 @@ def _parameters() -> dict[str, Column]:
     }
 
 
-def _month_line(month_no: Column) -> Column:
+def _instalment(month_no: Column) -> Column:
     terms = month_terms(month_no)
-    cells = local_date(terms["due_date"]), local_number(terms["month_rate"]), "monthly_km"
-    return F.concat_ws(" | ", month_no, *cells, pesos(terms["payment"]))
+    return record(month_no=month_no, **{name: terms[name] for name in ("due_date", "month_rate", "payment")})
+
+
+def _month_line(instalment: Column) -> Column:
+    due, rate = local_date(instalment["due_date"]), local_number(instalment["month_rate"])
+    return F.concat_ws(" | ", instalment["month_no"], due, rate, "monthly_km", pesos(instalment["payment"]))
 
 
 def _labelled_lines(labels: list[str], values: str) -> Column:
@@ -82,7 +87,7 @@ def render_documents(contracts: DataFrame, issued_at: datetime) -> DataFrame:
     parts = {
         "headline": F.array(*headline.values()),
         "parameter_values": F.array(*parameters.values()),
-        "month_lines": F.transform(months, _month_line),
+        "month_lines": F.transform(F.transform(months, _instalment), _month_line),
     }
     text = F.format_string(
         _LAYOUT,

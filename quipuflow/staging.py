@@ -21,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 
+FEW_FILES = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -97,9 +99,9 @@ def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Se
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give heavy per-row work a task per core when it comes from fewer files than there are cores."""
+    """Give heavy per-row work a task per core when it comes from just a few files, which may not split."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not frame.isStreaming and 0 < len(frame.inputFiles()) < cores:
+    if not frame.isStreaming and 0 < len(frame.inputFiles()) < min(cores, FEW_FILES):
         return frame.repartition(cores)
     return frame
 

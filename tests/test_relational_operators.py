@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import zip_longest
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -32,6 +33,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in staging.fresh_location(spark, "probe")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_keeps_every_match_of_heavy_and_null_keys(spark, scale, how):
     rows = list(enumerate([1] * 150 + [None] * 60 + [2, 3]))
