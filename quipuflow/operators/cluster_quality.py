@@ -12,7 +12,7 @@ from quipuflow.operators.kmeans import KMeansModel, clusters_under, fit_kmeans,
 from quipuflow.operators.metrics import confusion_matrix
 from quipuflow.operators.silhouette import silhouettes
 from quipuflow.operators.splits import DEFAULT_SEED, with_holdout
-from quipuflow.staging import local_table
+from quipuflow.staging import local_table, spread
 
 MAX_CLUSTERS = 10
 # The curves need the cost of each k, which settles long before the last rows stop changing cluster.
@@ -43,7 +43,7 @@ def silhouette_curve(rows: DataFrame, models: Sequence[KMeansModel]) -> DataFram
     curve = []
     if scored:
         features, labels = models[0].features, clusters_under(list(scored.values()))
-        labelled = rows.select(*features, F.posexplode_outer(labels).alias("index", "cluster"))
+        labelled = spread(rows.select(*features)).select("*", F.posexplode_outer(labels).alias("index", "cluster"))
         groupings = labelled.withColumn("k", F.lit(list(scored))[F.col("index")])
         clusters = silhouettes(groupings, "cluster", features, per="k")
         means = sorted(clusters.groupBy("k").agg(F.expr("sum(silhouette * members) / sum(members)")).collect())

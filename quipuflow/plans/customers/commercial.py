@@ -27,7 +27,7 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
     def filled(name: str, default: str) -> Column:
         return F.coalesce(strip(F.col(name)), F.lit(default))
 
-    return purchases.withColumns(
+    return spread(purchases).withColumns(
         {
             "customer_id": filled("customer_id", ""),
             "customer_type": filled("customer_type", UNKNOWN_CATEGORY),
@@ -46,7 +46,7 @@ def score_customers(purchases: DataFrame) -> DataFrame:
     the table's latest purchase. In the score, a missing input takes its column's median.
     """
     seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', last_purchase)")
-    cleaned = materialize(clean_purchases(spread(purchases)).withColumn("seconds", seconds))
+    cleaned = materialize(clean_purchases(purchases).withColumn("seconds", seconds))
     latest = F.lit(cleaned.agg(F.max("seconds")).first()[0])
     measured = (
         cleaned.withColumn("spending", finite_amount(F.col("total_amount")))
