@@ -54,6 +54,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: compact, of a size that the planner knows, and readable by column."""
+    spark = frame.sparkSession
+    path = path or fresh_location(spark, "staged")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _byte_size(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum(_byte_size(value[field.name], field.dataType) for field in kind)
