@@ -69,27 +69,31 @@ def _class_counts(text: Column, rarer: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD`. Splitting at one plain character takes half the time of matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _is_short(word: Column) -> Column:
     return F.length(word) <= COMMON_WORD_CHARS
 
 
+def _median_class_shares(texts: DataFrame) -> DataFrame:
+    """Per `lang`, the median document's share of each class, in thousandths. Junk would distort a mean."""
+    text = F.col("text")
+    counts = let(_rarer_characters(text), lambda rarer: _class_counts(text, rarer))
+    by_class = texts.withColumn("chars", F.length(text)).select("lang", "chars", F.posexplode(counts))
+    levels = by_class.groupBy("lang", "pos", F.ceil(1000.0 * F.col("col") / F.col("chars")).alias("level")).count()
+    of_class = Window.partitionBy("lang", "pos")
+    upper_half = 2 * F.sum("count").over(of_class.orderBy("level")) >= F.sum("count").over(of_class)
+    medians = levels.withColumn("level", F.when(upper_half, F.col("level"))).groupBy("lang", "pos").min("level")
+    listed = F.sort_array(F.collect_list(F.struct("pos", F.col("min(level)").alias("level"))))
+    return medians.groupBy("lang").agg(listed["level"].alias("class_levels"))
+
+
 def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageReference]:
     """A reference for each `lang` with at least `min_words` words, counted over every whole `text`."""
-    texts = docs.select("lang", "text").dropna()
-    text = F.col("text")
-    by_class = texts.select(
-        "lang", F.posexplode(let(_rarer_characters(text), lambda rarer: _class_counts(text, rarer)))
-    )
-    classes = (
-        by_class.groupBy("lang", "pos")
-        .agg(F.sum("col").alias("count"))
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "count")))["count"].alias("class_counts"))
-    )
-    by_word = texts.select("lang", F.explode(_words(text)).alias("word"))
+    texts = docs.select("lang", "text").where("lang IS NOT NULL AND text != ''")
+    by_word = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     with workspace(docs.sparkSession) as store:
         counts = store(by_word.groupBy("lang", F.when(_is_short(F.col("word")), F.lower("word")).alias("word")).count())
         corpus_words = counts.agg(F.sum("count")).first()[0] or 0
@@ -102,15 +106,15 @@ def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageRefe
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
         )
         large = sizes.where(F.col("n_words") >= max(min_words, MIN_LANGUAGE_SHARE * corpus_words))
-        languages = sorted(large.join(classes, "lang").join(commonest, "lang", "left").collect())
+        languages = sorted(large.join(_median_class_shares(texts), "lang").join(commonest, "lang", "left").collect())
     return [_reference(lang, n_words, by_kind, common or []) for lang, n_words, by_kind, common in languages]
 
 
-def _reference(lang: str, n_words: int, class_counts: list[int], common: list[tuple]) -> LanguageReference:
+def _reference(lang: str, n_words: int, class_levels: list[int], common: list[tuple]) -> LanguageReference:
     word_counts = [count for _, _, count in common]
     return LanguageReference(
         lang,
-        [count / sum(class_counts) for count in class_counts],
+        [level / max(sum(class_levels), 1) for level in class_levels],
         [word for _, word, _ in common],
         [count / n_words for count in [*word_counts, n_words - sum(word_counts)]],
     )

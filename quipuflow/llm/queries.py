@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.llm import quality_rules, token_counts
+from quipuflow.llm import quality_classifier, quality_rules, token_counts, toxicity
 from quipuflow.llm.byte_pairs import BytePairCodec, encode_documents
-from quipuflow.llm.tables import CORPUS
+from quipuflow.llm.decontamination import find_contamination
+from quipuflow.llm.labelled import in_fold
+from quipuflow.llm.near_duplicates import find_near_duplicates
+from quipuflow.llm.repeated_passages import find_repeated_passages
+from quipuflow.llm.tables import BENCHMARK, CORPUS, LABELS
+from quipuflow.staging import spread
+
+# The number of folds, and the one whose labels are kept from the classifier so that its accuracy can be measured.
+TOXICITY_HOLDOUT = 4, 2
+QUALITY_HOLDOUT = 5, 0
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(CORPUS.load(spark, data_dir))
 
 
 def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by length, repetition and its distance from its language's usual histograms."""
-    docs = CORPUS.load(spark, data_dir)
+    docs = _documents(spark, data_dir)
     return quality_rules.judge_documents(docs, quality_rules.fit_references(docs))
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests by which both steps can be audited."""
     codec = BytePairCodec.load(spark)
-    return encode_documents(CORPUS.load(spark, data_dir), codec).select(
+    return encode_documents(_documents(spark, data_dir), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -27,5 +40,40 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count documents by encoded length, with totals, quantiles and the tokens left under each length as a limit."""
-    histogram = token_counts.length_histogram(CORPUS.load(spark, data_dir), BytePairCodec.load(spark))
+    histogram = token_counts.length_histogram(_documents(spark, data_dir), BytePairCodec.load(spark))
     return histogram.withColumn("quantiles", token_counts.quantiles_reached())
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier, learned from the labelled documents outside its holdout."""
+    labels = LABELS.load(spark, data_dir).where(~in_fold(*TOXICITY_HOLDOUT))
+    return toxicity.fit_toxicity(CORPUS.load(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    scores = toxicity.score_documents(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality."""
+    labels = LABELS.load(spark, data_dir).where(~in_fold(*QUALITY_HOLDOUT))
+    model = quality_classifier.fit_quality(CORPUS.load(spark, data_dir), labels)
+    scores = quality_classifier.score_documents(_documents(spark, data_dir), model)
+    return scores.select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are copies or near copies of each other, and mark the one of each group to keep."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that each document holds, word for word or reworded."""
+    return find_contamination(_documents(spark, data_dir), BENCHMARK.load(spark, data_dir))
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out of every document the long passages that an earlier document holds."""
+    return find_repeated_passages(_documents(spark, data_dir))

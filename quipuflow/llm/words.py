@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.llm.ragged import Ragged
@@ -48,6 +48,10 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def _readable(text: Column | str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that calls `function` on slices of a text column, and of any further columns.
 
@@ -60,7 +64,20 @@ def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..
 
     by_slice.__name__ = function.__name__
     in_tasks = F.arrow_udf(by_slice, return_type)
-    return lambda text, *others: in_tasks(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
+    return lambda text, *others: in_tasks(_readable(text), *others)
+
+
+def map_text_slices(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` over slices of the rows, whose `text` arrives as in `text_udf`."""
+    limit_batches(rows.sparkSession)
+
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[part] for batch in batches if len(batch) for part in slices(batch["text"]))
+
+    by_slice.__name__ = function.__name__
+    return rows.withColumn("text", _readable("text")).mapInArrow(by_slice, schema)
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -79,6 +96,7 @@ class Words:
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    text_starts: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -90,7 +108,12 @@ class Words:
         in_word = data != ord(" ")
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         text_starts = np.cumsum([1, *(len(text) + 1 for text in raw)])
-        return cls(data, starts, ends, np.searchsorted(starts, text_starts))
+        return cls(data, starts, ends, text_starts, np.searchsorted(starts, text_starts))
+
+    def spans_in(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of one text start and end, in bytes from its beginning."""
+        own = slice(self.offsets[text], self.offsets[text + 1])
+        return self.starts[own] - self.text_starts[text], self.ends[own] - self.text_starts[text]
 
     def fingerprints(self) -> Ragged:
         """A 64-bit hash of each word of each text."""
