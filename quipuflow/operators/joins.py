@@ -30,32 +30,41 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that deals the rows of each heavy key in `rows` out to many tasks.
+    """An inner or left join that deals out to many tasks the rows of each key that is heavy on either side.
 
-    One counting pass finds the heavy keys. Their partners in `other` are repeated once per salt, and
-    all other keys join as usual. A row's salt is a hash of its content, so a retried task agrees with
-    the first attempt.
+    One counting pass finds the heavy keys, and all others join as usual. A heavy key's tasks form a grid: a row
+    takes one salt of its own side and every salt of the other. The salt comes from the row's content and its
+    partition, so equal rows spread at least as widely as they came, and a retried task agrees with the first attempt.
     """
-    key_hash = F.xxhash64(*on)
+    # Equal numbers of different types hash differently.
+    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
+    key_hash = F.xxhash64(*on).alias("_key_hash")
     heavy = pin(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key_hash")
+        rows.select(key_hash, F.lit(True).alias("ours"))
+        .union(other.select(key_hash, F.lit(False)))
+        .groupBy("_key_hash")
+        .agg(
+            F.expr(f"least(greatest(ceil(count_if(ours) / {ROWS_PER_SALT}), 1), {MAX_SALTS}) AS _our_salts"),
+            F.expr(f"least(greatest(ceil(count_if(NOT ours) / {ROWS_PER_SALT}), 1), {MAX_SALTS}) AS _their_salts"),
+        )
+        .where("_our_salts * _their_salts > 1")
+        .orderBy(F.expr("_our_salts * _their_salts").desc(), "_key_hash")
         .limit(MAX_HEAVY_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
     )
     if heavy.isEmpty():
         return null_safe_join(rows, other, on, how)
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
+    def salted(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        lot = F.hash(*side.columns).cast("bigint") + F.spark_partition_id()
+        counted = side.select("*", key_hash, lot.alias("_lot")).join(F.broadcast(heavy), "_key_hash", "left")
+        return counted.select(
+            *side.columns,
+            F.expr(f"pmod(_lot, coalesce({own}s, 1)) AS {own}"),
+            F.expr(f"explode(sequence(0, coalesce({opposite}s, 1) - 1)) AS {opposite}"),
+            F.expr(f"coalesce({opposite}s, 1) AS {opposite}s"),
+        )
 
-    # Equal numbers of different types hash differently.
-    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    dealt = with_salt_count(rows).select(*rows.columns, one_salt)
-    repeated = with_salt_count(other).select(*other.columns, every_salt)
-    return null_safe_join(dealt, repeated, [*on, "_salt"], how).drop("_salt")
+    salts = ["_our_salt", "_their_salt"]
+    joined = null_safe_join(salted(rows, *salts), salted(other, *reversed(salts)), [*on, *salts], how)
+    # A row that went to several salts has partners, even if one of those salts holds none of them.
+    return joined.where("_their_salts = 1 OR _our_salts IS NOT NULL").drop(*salts, "_our_salts", "_their_salts")

@@ -4,15 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 from pyspark.util import inheritable_thread_target
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +25,7 @@ BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 
 FEW_FILES = 32
+SMALL_INPUT_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +71,8 @@ def _byte_size(value: Column, kind: DataType) -> Column:
         return sum(_byte_size(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(F.array_size(value).cast("bigint") * 8, F.lit(0))
     if isinstance(kind, ArrayType):
         zero = F.lit(0).cast("bigint")
         items = F.aggregate(value, zero, lambda total, item: total + _byte_size(item, kind.elementType))
@@ -74,16 +80,28 @@ def _byte_size(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """Roughly the size of a row of `frame` in memory."""
+    return _byte_size(F.struct("*"), frame.schema)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is within the broadcast bounds, measured without collecting any of it."""
-    sizes = frame.select(_byte_size(F.struct("*"), frame.schema)).limit(BROADCAST_ROWS + 1).toArrow()[0]
+    sizes = frame.select(row_bytes(frame)).limit(BROADCAST_ROWS + 1).toArrow()[0]
     return len(sizes) <= BROADCAST_ROWS and sizes.to_numpy().sum() <= BROADCAST_BYTES
 
 
 def collect_if_small(frame: DataFrame) -> pa.Table | None:
-    """All of a table of narrow rows if it is within the broadcast bounds, else None. Takes one job."""
-    head = frame.limit(BROADCAST_ROWS + 1).toArrow()
-    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
+    """All of a table if it is within the broadcast bounds, else None. No more than those is ever fetched.
+
+    One job serves narrow rows. Of a row wider than its share of the bounds it fetches only the size.
+    """
+    sized = frame.select(F.struct("*").cast(frame.schema.toNullable()).alias("row"), row_bytes(frame).alias("size"))
+    narrow = f"if(size <= {BROADCAST_BYTES // BROADCAST_ROWS}, row, NULL)"
+    rows, sizes = sized.selectExpr(narrow, "size").limit(BROADCAST_ROWS + 1).toArrow().columns
+    if len(sizes) > BROADCAST_ROWS or sizes.to_numpy().sum() > BROADCAST_BYTES:
+        return None
+    return frame.toArrow() if rows.null_count else pa.table(rows.flatten(), frame.columns)
 
 
 def pin(summary: DataFrame, costly: bool = False) -> DataFrame:
@@ -99,6 +117,18 @@ def pin(summary: DataFrame, costly: bool = False) -> DataFrame:
     return summary if costly else materialize(summary)
 
 
+class Shared:
+    """An object of bounded size, such as a model, that each executor fetches once. Its class travels with it."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        """The object, inside a task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A few rows, such as a model's parameters, as a table that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -107,11 +137,29 @@ def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Se
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give heavy per-row work a task per core when it comes from just a few files, which may not split."""
+    """Give heavy per-row work a task per core when it comes from a few small files. Larger ones split by themselves."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not frame.isStreaming and 0 < len(frame.inputFiles()) < min(cores, FEW_FILES):
-        return frame.repartition(cores)
-    return frame
+    if frame.isStreaming or not 0 < len(frame.inputFiles()) < min(cores, FEW_FILES):
+        return frame
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return frame.repartition(cores) if largest <= SMALL_INPUT_BYTES else frame
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions within a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -98,3 +98,8 @@ def read_rows(data_dir: str, table: Table) -> list[dict]:
 def pandas_of(rows: DataFrame, *order: str) -> pd.DataFrame:
     """The rows in pandas, sorted by the given columns or else by the first."""
     return rows.toArrow().to_pandas().sort_values(list(order) or rows.columns[0], ignore_index=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on `rows`, the one that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -50,6 +50,51 @@ def test_lookup_keeps_every_match_of_heavy_and_null_keys(spark, scale, how):
     assert tuples(joined, "no", "tag") == expected + [(211, 3, None)] * (how == "left")
 
 
+@pytest.mark.parametrize("heavy_side", [0, 1])
+def test_equal_rows_of_a_heavy_key_are_dealt_to_many_tasks(spark, monkeypatch, heavy_side):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
+    heavy, light = spark.range(0, 16_000, 1, 16).selectExpr("1 AS key"), frame(
+        spark, "key int, tag int", [(1, 1), (2, 2)]
+    )
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with staging.settings(spark, shuffled):
+        joined = joins.salted_join(*([heavy, light] if heavy_side == 0 else [light, heavy]), ["key"], "left")
+        by_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 16_000 + heavy_side and max(by_task) < 6_000
+
+
+def test_a_key_that_is_heavy_on_both_sides_gives_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    ours = frame(spark, "key int, a int", [(1, no) for no in range(9)] + [(2, 9)])
+    joined = joins.salted_join(ours, frame(spark, "key int, b int", [(1, no) for no in range(30)]), ["key"], "left")
+    assert tuples(joined, "a", "b") == [(1, a, b) for a in range(9) for b in range(30)] + [(2, 9, None)]
+
+
+def test_wide_rows_are_measured_before_any_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 10_000)
+    fetched, fetch = [], type(spark.range(0)).toArrow
+
+    def recording(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", recording)
+    assert staging.collect_if_small(spark.range(50).selectExpr("repeat('x', 5000)")) is None
+    assert sum(table.nbytes for table in fetched) < 10_000
+    assert staging.collect_if_small(
+        spark.range(2).selectExpr("repeat('x', 4000 * id)")
+    )[0].to_pylist() == ["", "x" * 4000]
+
+
+def test_only_inputs_of_few_bytes_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    one_file = staging.stage(spark.range(1_000).coalesce(1))
+    assert staging.spread(one_file).rdd.getNumPartitions() == 4
+    monkeypatch.setattr(staging, "SMALL_INPUT_BYTES", 1_000)
+    assert staging.spread(one_file) is one_file
+
+
 def test_quantiles_are_exact_for_awkward_distributions(spark, scale, monkeypatch):
     monkeypatch.setattr(order_statistics, "BUCKET_PARTS", 16)
     chance = Random(3)
