@@ -5,7 +5,7 @@ score. Vectors and softmax are trained together. A misspelling that training nev
 n-grams, and so most of its vector, with the word that it stands for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +32,8 @@ class Training:
 
     subwords: int = 8_192
     dimensions: int = 16
-    epochs: int = 200
-    learning_rate: float = 0.3
+    epochs: int = 150
+    learning_rate: float = 0.6
     seed: int = 0
     bound: TrainingBound = TrainingBound()
 
@@ -57,8 +57,11 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 in_one_word &= char != ord(" ")
 
 
-def _tally(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.empty(0, np.int64), *keys]), return_counts=True)
+def _tally(portions: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text number and a bucket, in order, and how often each occurs."""
+    keys = [owner.astype(np.int64) << BUCKET_BITS | buckets for owner, buckets in portions]
+    pairs, times = np.unique(np.concatenate([np.empty(0, np.int64), *keys]), return_counts=True)
+    return pairs >> BUCKET_BITS, pairs & (2**BUCKET_BITS - 1), times
 
 
 @dataclass(frozen=True)
@@ -89,43 +92,42 @@ class ToxicityModel:
         return text_udf(score_toxicity, "double")(text)
 
 
-def _document_frequencies(texts: DataFrame) -> pa.Table:
-    """For each n-gram `bucket`, the number of `clean` and of `toxic` texts that hold it."""
+def _evidence(texts: DataFrame) -> pa.Table:
+    """How often each n-gram `bucket` occurs in `clean` and in `toxic` texts. One text counts only a few times."""
 
-    def count_holders(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2 << BUCKET_BITS, np.int64)
+    def count_grams(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 << BUCKET_BITS, np.int64)
         for part in parts:
-            held, _ = _tally([owner.astype(np.int64) << BUCKET_BITS | buckets for owner, buckets in _grams(part["text"])])
-            np.add.at(holders, part["label"].to_numpy()[held >> BUCKET_BITS] + 2 * (held % 2**BUCKET_BITS), 1)
-        clean, toxic = holders.reshape(-1, 2).T
+            owner, buckets, times = _tally(_grams(part["text"]))
+            np.add.at(counts, 2 * buckets + part["label"].to_numpy()[owner], np.minimum(times, _EVIDENCE_PER_TEXT))
+        clean, toxic = counts.reshape(-1, 2).T
         seen = np.flatnonzero(clean + toxic)
         yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
-    counts = map_text_slices(texts, count_holders, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
-    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    return totals.where("toxic > 0").toArrow().sort_by("bucket")
+    by_task = map_text_slices(texts, count_grams, "bucket bigint, clean bigint, toxic bigint")
+    totals = by_task.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return totals.where("toxic > 1").toArrow().sort_by("bucket")
 
 
-def _telling_buckets(frequencies: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_buckets(evidence: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that most surely occur more often in toxic texts, and how strongly, from 0 to 1."""
-    buckets, clean, toxic = (column.to_numpy() for column in frequencies.columns)
-    holders, usual = clean + toxic, toxic.sum() / max((clean + toxic).sum(), 1)
-    # The lower end of Wilson's interval, at three standard errors, for the share of toxic texts among the holders.
-    surely = (toxic + 4.5 - 3 * np.sqrt(toxic * clean / holders + 2.25)) / (holders + 9)
+    buckets, clean, toxic = (column.to_numpy() for column in evidence.columns)
+    counts, usual = clean + toxic, toxic.sum() / max((clean + toxic).sum(), 1)
+    # The lower end of Wilson's interval, at two standard errors, for the share that lies in toxic texts.
+    surely = (toxic + 2 - 2 * np.sqrt(toxic * clean / counts + 1)) / (counts + 4)
     chosen = np.argsort(-surely, kind="stable")[: min(most, np.count_nonzero(surely > usual))]
     lift = surely[chosen] - usual
-    return buckets[chosen], lift / lift.max(initial=0.0)
+    return buckets[chosen], (lift / lift.max(initial=0.0)) ** 2
 
 
 def _bags(texts: pa.Array, slot_of_bucket: np.ndarray) -> pa.Array:
     """Each text's telling n-grams by `slot`, with their `share` of all its n-grams."""
-    keys, counts = [], np.zeros(len(texts))
+    telling, counts = [], np.zeros(len(texts))
     for owner, buckets in _grams(texts):
         slots = slot_of_bucket.take(buckets)
-        keys.append(owner[slots >= 0].astype(np.int64) << BUCKET_BITS | slots[slots >= 0])
+        telling.append((owner[slots >= 0], slots[slots >= 0]))
         counts += np.bincount(owner, minlength=len(texts))
-    held, times = _tally(keys)
-    owner, slots = np.divmod(held, 2**BUCKET_BITS)
+    owner, slots, times = _tally(telling)
     bags = Ragged.of_sizes(slots.astype(np.int32), np.bincount(owner, minlength=len(texts)))
     return bags.to_arrow(slot=bags.values, share=(times / counts[owner]).astype(np.float32))
 
@@ -134,7 +136,8 @@ def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, tra
     """Vectors, weights and biases that lower the cross-entropy, by full-batch Adam steps.
 
     A vector moves in proportion to the strength of its n-gram. Otherwise chance n-grams, which are far more
-    numerous and often far more frequent than the telling ones, would fit the training texts first.
+    numerous and often far more frequent than the telling ones, would fit the training texts first. For the same
+    reason Adam's epsilon is as large as the greatest gradient, so that faint gradients give small steps.
     """
     owners = pc.list_parent_indices(bags).to_numpy()
     slots, shares = (pc.struct_field(pc.list_flatten(bags), name).to_numpy() for name in ("slot", "share"))
@@ -151,12 +154,15 @@ def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, tra
         log_odds = np.bincount(owners, shares * (vectors @ direction)[slots], len(labels)) + biases @ towards_toxic
         errors = sigmoid(log_odds) - labels
         by_slot = np.bincount(slots, shares * errors[owners], len(strengths))
-        gradients = np.outer(by_slot, direction), np.outer(by_slot @ vectors, towards_toxic), errors.sum() * towards_toxic
+        gradients = np.outer(by_slot, direction), np.outer(
+            by_slot @ vectors, towards_toxic
+        ), errors.sum() * towards_toxic
         for parameter, pace, gradient, momentum, scale in zip(parameters, paces, gradients, momenta, scales):
             momentum += 0.1 * (gradient - momentum)
             scale += 0.05 * (gradient**2 - scale)
             rate = training.learning_rate * np.sqrt(1 - 0.95**step) / (1 - 0.9**step)
-            parameter -= rate * pace * momentum / (np.sqrt(scale) + 1e-12)
+            size = np.sqrt(scale)
+            parameter -= rate * pace * momentum / (size + (pace * size).max(initial=1e-12))
     return parameters
 
 
@@ -168,7 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     spark = docs.sparkSession
     with workspace(spark) as store:
         texts = store(labelled_texts(docs, labels, "toxic", training.bound))
-        buckets, strengths = _telling_buckets(_document_frequencies(texts), training.subwords)
+        buckets, strengths = _telling_buckets(_evidence(texts), training.subwords)
         slot_of_bucket = np.full(2**BUCKET_BITS, -1, np.int32)
         slot_of_bucket[buckets] = np.arange(len(buckets))
         shared = spark.sparkContext.broadcast(slot_of_bucket)
