@@ -35,7 +35,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Tree:
-    """Node n sends a row on to node 2n + 2 if its feature exceeds its threshold, else to 2n + 1. Leaves have `values`."""
+    """Node n sends a row to 2n + 2 if its feature exceeds its threshold, else to 2n + 1. Leaves have `values`."""
 
     features: tuple[int, ...] = ()
     thresholds: tuple[int, ...] = ()

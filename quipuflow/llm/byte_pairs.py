@@ -89,7 +89,7 @@ class BytePairCodec:
         return text_udf(count_tokens, "bigint")(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The raw bytes of ids, which need not end on a whole character; null if the list or an id is null or unknown."""
+        """The raw bytes of ids, which may end within a character; null if the list or an id is null or unknown."""
         limit_batches(SparkSession.active())
 
         def raw_bytes(row: pa.ListScalar) -> bytes | None:

@@ -117,7 +117,7 @@ class MinHash:
         return map_text_slices(together.sortWithinPartitions("tile"), link_tiles, f"a {kind}, b {kind}")
 
     def _unite(self, pairs: np.ndarray, components: np.ndarray, sets: Ragged) -> np.ndarray:
-        """Confirm on full sets those `pairs` of rows that are still apart. Gives the least that each component joins."""
+        """Confirm on full sets those `pairs` of rows that are still apart. Gives each component's new name."""
         parents = list(range(components.max() + 1))
 
         def root(component: int) -> int:

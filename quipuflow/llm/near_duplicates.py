@@ -9,7 +9,7 @@ from quipuflow.llm.workspace import join_texts
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each `doc_id` once, with its `n_shingles`, its group's least id `component_id`, and whether it is that one, `kept`.
+    """Each `doc_id` once, with its `n_shingles`, its group's least id `component_id`, and `kept` if it is that one.
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and stays alone.
     Rows with the same id are one document, and rows without an id are not listed.

@@ -206,7 +206,7 @@ def _comparison(classes: Column, words: Column, reference: Column, limits: Limit
 
 
 def _best_fit(lang: Column, classes: Column, words: Column, references: Column, limits: Limits) -> Column:
-    """The comparison with the stated language if it passes, else with the nearest one; null if there is no reference."""
+    """The comparison with the stated language if it passes, else with the nearest; null without a reference."""
 
     def nearest(candidates: Column) -> Column:
         return F.array_min(F.transform(candidates, lambda reference: _comparison(classes, words, reference, limits)))
@@ -243,7 +243,9 @@ def judge_documents(docs: DataFrame, references: list[LanguageReference], limits
 
     parts = F.struct(_words(text).alias("words"), _rarer_characters(text).alias("rarer"))
     measured = docs.select("doc_id", F.inline(F.transform(F.array(parts), from_parts)))
-    base_failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words")
+    base_failed = F.expr(
+        f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    )
     return measured.select(
         *measured.columns[:-1],
         base_failed.alias("base_failed"),

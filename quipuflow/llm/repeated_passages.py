@@ -25,7 +25,11 @@ PARAGRAPH_MINHASH = MinHash(band_rows=4, miss_chance=1e-3)
 _LINES_PER_DOC = 2**31
 _CUT_TEXT = "text string, removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
 _CUT_TEXT_TYPE = pa.struct(
-    {"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(pa.struct({"start": "int64", "end": "int64"}))}
+    {
+        "text": pa.string(),
+        "removed_words": pa.int64(),
+        "removed": pa.list_(pa.struct({"start": "int64", "end": "int64"})),
+    }
 )
 
 
@@ -100,9 +104,13 @@ def verbatim_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .where("settled OR varies")
             .select("doc_id", "first", "windows", "settled")
         )
-        unsettled = summarize(colliding.where("NOT settled"), "doc_id", doubts=F.collect_set(F.struct("first", "windows")))
+        unsettled = summarize(
+            colliding.where("NOT settled"), "doc_id", doubts=F.collect_set(F.struct("first", "windows"))
+        )
         windows = store(
-            join_texts(texts, unsettled, "doc_id").select("doc_id", F.inline(_windows("text", F.col("doubts"), min_words)))
+            join_texts(texts, unsettled, "doc_id").select(
+                "doc_id", F.inline(_windows("text", F.col("doubts"), min_words))
+            )
         )
         holders = summarize(windows, "fingerprint", earliest=F.min("doc_id"), latest=F.max("doc_id"))
         repeated = windows.join(holders.where("earliest < latest"), "fingerprint").where("doc_id > earliest")
@@ -111,7 +119,7 @@ def verbatim_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> dict:
-    """Remove the words that are `gone`. Of the white space around a cut, one side stays: a line break if there is one."""
+    """Remove the words that are `gone`. Of the white space around a cut, one side stays, at best a line break."""
     spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
     pieces, resume = [], 0
     for first, end in spans.tolist():

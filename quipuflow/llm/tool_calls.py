@@ -98,7 +98,9 @@ def _events(turns: DataFrame) -> DataFrame:
     """Each turn's text, calls or result, with a `place` that sorts them. A hash of the turn breaks ties."""
     role, text = F.col("role"), F.col("text")
     prose = F.regexp_replace(text, _CALL, "")
-    spoken = F.slice(F.array(_event(kind=F.lit("text"), content=_quoted(F.trim(prose)))), 1, prose.rlike(r"\S").cast("int"))
+    spoken = F.slice(
+        F.array(_event(kind=F.lit("text"), content=_quoted(F.trim(prose)))), 1, prose.rlike(r"\S").cast("int")
+    )
     calls = let(F.transform(F.regexp_extract_all(text, F.lit(_CALL), 1), _call), _in_dependency_order)
     events = (
         F.when(role == "tool", F.array(_result(text)))
@@ -181,7 +183,9 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         checked = linked.join(store(parse_tools(tools)), "name", "left")
         answers = F.expr("kind = 'result' AND place = answered AND call IS NOT NULL")
         place, name = (F.when(answers, F.col(f"call.{part}")).otherwise(F.col(part)) for part in ("place", "name"))
-        texts = _as_messages(events.where("kind = 'text'"), F.col("place"), F.col("name"), F.array().cast("array<string>"))
+        texts = _as_messages(
+            events.where("kind = 'text'"), F.col("place"), F.col("name"), F.array().cast("array<string>")
+        )
         return stage(texts.union(_as_messages(checked, place, name, _problems())))
 
 

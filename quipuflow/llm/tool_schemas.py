@@ -71,7 +71,9 @@ def argument_problems(arguments: Column, schema: Column) -> Column:
 
     def problems(given: Column) -> Column:
         rules = F.filter(schema["rules"], lambda rule: F.map_contains_key(given, rule["name"]))
-        unknown = F.when(schema["is_open"], F.array()).otherwise(F.array_except(F.map_keys(given), schema["rules"]["name"]))
+        unknown = F.when(schema["is_open"], F.array()).otherwise(
+            F.array_except(F.map_keys(given), schema["rules"]["name"])
+        )
         found = F.concat(
             tagged("missing_argument", F.array_except(schema["required"], F.map_keys(given))),
             tagged("unexpected_argument", unknown),

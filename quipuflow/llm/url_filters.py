@@ -45,7 +45,9 @@ def _feature_bins(suffixes: list[dict], usual_rate: float) -> Column:
     seen = F.get(known, F.array_position(known["suffix"], _suffix()).cast("int") - 1)
     suffix_urls, suffix_blocked = (F.coalesce(seen[name], F.lit(0)) for name in ("urls", "blocked"))
     lengths = [F.length(part) for part in ("url", "host", "path")]
-    pieces = [F.regexp_count(part, F.lit(f"[^{mark}]+")) for part, mark in (("host", "."), ("path", "/"), ("query", "&;"))]
+    pieces = [
+        F.regexp_count(part, F.lit(f"[^{mark}]+")) for part, mark in (("host", "."), ("path", "/"), ("query", "&;"))
+    ]
     counts = [*lengths, *pieces, F.regexp_count(host, F.lit("-")), suffix_urls]
     digit_ratios = [F.try_divide(F.regexp_count(part, F.lit("[0-9]")), F.length(part)) for part in (url, host)]
     features = [
@@ -67,9 +69,11 @@ class UrlModel:
 
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from every row's `url` and whether it is `blocked`. Null labels are ignored; without any, nothing is blocked."""
+    """Learn from every `url` and whether it is `blocked`. Null labels are ignored; without any, all is allowed."""
     urls = labelled.selectExpr("url", "boolean(blocked) AS label").where("label IS NOT NULL").withColumns(_parts("url"))
-    by_suffix = urls.groupBy(_suffix().alias("suffix")).agg(F.count("*").alias("urls"), F.count_if("label").alias("blocked"))
+    by_suffix = urls.groupBy(_suffix().alias("suffix")).agg(
+        F.count("*").alias("urls"), F.count_if("label").alias("blocked")
+    )
     suffixes = [row.asDict() for row in by_suffix.orderBy(F.desc("urls"), "suffix").limit(KNOWN_SUFFIXES).collect()]
     usual_rate = sum(row["blocked"] for row in suffixes) / max(sum(row["urls"] for row in suffixes), 1)
     examples = urls.select(_feature_bins(suffixes, usual_rate).alias("bins"), "label")
@@ -78,7 +82,12 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     listed = [
-        {"rule": rule, "verdict": rules[rule], "domain": f".{rule.partition('/')[0]}", "path": "".join(rule.partition("/")[1:])}
+        {
+            "rule": rule,
+            "verdict": rules[rule],
+            "domain": f".{rule.partition('/')[0]}",
+            "path": "".join(rule.partition("/")[1:]),
+        }
         for rule in sorted(rules, key=lambda rule: (-len(rule), rule))
     ]
 
@@ -90,7 +99,7 @@ def _longest_rule(rules: Mapping[str, str]) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """For every row: `page_id`, `host`, `path`, the deciding `rule` if any, the `verdict` and the model's `block_score`.
+    """For every row: `page_id`, `host`, `path`, the deciding `rule` if any, `verdict` and the model's `block_score`.
 
     `rules` maps a host and path such as `example.org/es/` to `allow` or `block`. A rule fits its host and all its
     subdomains where the path begins with its own. The longest wins, and of equally long ones the first by name.

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.staging import fresh_location, stage
+from quipuflow.staging import fresh_location, settings, stage
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -28,21 +28,14 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     The folder is removed when the block ends, so the block's own result goes through `staging.stage`.
     """
     folder, numbers = fresh_location(spark, "workspace"), count()
-    earlier = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    _configure(spark, _STEP_SETTINGS)
     try:
-        yield lambda rows: stage(rows, f"{folder}/{next(numbers)}")
+        with settings(spark, _STEP_SETTINGS):
+            yield lambda rows: stage(rows, f"{folder}/{next(numbers)}")
     finally:
-        _configure(spark, earlier)
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
-def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-
-
 def summarize(rows: DataFrame, key: str, **measures: Column) -> DataFrame:
     """One row of `measures` per `key`, to be joined back to rows in which one key may be very heavy.
 
