@@ -22,6 +22,7 @@ from quipuflow.llm.workspace import workspace
 THRESHOLD = 0.3
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 BUCKET_BITS = 21
+_EVIDENCE_PER_TEXT = 3
 _CHARS_AT_ONCE = 2**16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
