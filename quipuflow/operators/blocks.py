@@ -4,6 +4,7 @@ Pairs never become rows. A task holds one bounded block of each side and passes
 makes of them, such as each probe's best few matches.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quipuflow.operators.joins import lookup_join
-from quipuflow.staging import fits_broadcast, materialize, pin
+from quipuflow.staging import fits_broadcast, materialize, pin, row_bytes
 
-BLOCK_ROWS = 16_384
+# A row is shuffled once per block of the other side, so blocks are as large as still keeps every core busy.
+MIN_BLOCK_BYTES = 2**20
+MAX_BLOCK_BYTES = 2**27
+TILES_PER_CORE = 2
 MAX_TASKS = 100_000
 
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
@@ -63,21 +67,27 @@ def _by_scope(block: pa.Table) -> dict[int, pa.Table]:
 
 def _tiles(probes: DataFrame, targets: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile. A row is repeated once per block of the other side of its scope."""
-    sides = probes.selectExpr("scope", "true AS is_probe").union(targets.selectExpr("scope", "false"))
-    scopes = materialize(
-        sides.groupBy("scope").agg(
-            F.count("*").alias("members"),
-            F.expr(f"greatest(ceil(count_if(is_probe) / {BLOCK_ROWS}), 1) AS _probe_blocks"),
-            F.expr(f"greatest(ceil(count_if(NOT is_probe) / {BLOCK_ROWS}), 1) AS _target_blocks"),
-        )
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    sides = probes.select("scope", row_bytes(probes), F.lit(0)).union(
+        targets.select("scope", F.lit(0), row_bytes(targets))
+    )
+    sizes = materialize(
+        sides.toDF("scope", "probe", "target").groupBy("scope").sum("probe", "target").toDF("scope", "probe", "target")
+    )
+    work = sizes.agg(F.expr("sum(double(probe) * target)")).first()[0]
+    block_bytes = round(min(max(math.sqrt(work / cores / TILES_PER_CORE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES))
+    scopes = sizes.selectExpr(
+        "scope",
+        "probe + target AS bytes",
+        *(f"greatest(ceil({side} / {block_bytes}), 1) AS _{side}_blocks" for side in ("probe", "target")),
     )
     tile_count = F.expr("_probe_blocks * _target_blocks")
-    large_scopes = pin(scopes.where(tile_count > 1).drop("members"))
-    large_tiles, other_rows = scopes.agg(
+    large_scopes = pin(scopes.where(tile_count > 1).drop("bytes"))
+    large_tiles, other_bytes = scopes.agg(
         F.sum(F.when(tile_count > 1, tile_count).otherwise(0)),
-        F.sum(F.when(tile_count == 1, F.col("members")).otherwise(0)),
+        F.sum(F.when(tile_count == 1, F.col("bytes")).otherwise(0)),
     ).first()
-    bundles = max(other_rows // BLOCK_ROWS, probes.sparkSession.sparkContext.defaultParallelism)
+    bundles = max(other_bytes // block_bytes, cores)
     tasks = min(bundles + large_tiles, MAX_TASKS)
 
     # A scope's tiles go to consecutive tasks. They are few and slow, so hashing would balance them badly.

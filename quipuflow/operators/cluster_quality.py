@@ -22,10 +22,10 @@ MAX_ALIGNED_CLUSTERS = 9
 
 
 def candidate_models(
-    rows: DataFrame, key: str, features: Sequence[str], max_k: int = MAX_CLUSTERS, seed: int = DEFAULT_SEED
+    rows: DataFrame, features: Sequence[str], max_k: int = MAX_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> list[KMeansModel]:
     """One model for each k from 1 to `max_k`, as far as there are distinct points."""
-    return fit_kmeans_range(rows, key, features, range(1, max_k + 1), seed=seed, tolerance=CURVE_TOLERANCE)
+    return fit_kmeans_range(rows, features, range(1, max_k + 1), seed=seed, tolerance=CURVE_TOLERANCE)
 
 
 def elbow_curve(spark: SparkSession, models: Sequence[KMeansModel]) -> DataFrame:
@@ -53,9 +53,9 @@ def silhouette_curve(rows: DataFrame, models: Sequence[KMeansModel]) -> DataFram
     return local_table(rows.sparkSession, schema, curve)
 
 
-def curves(rows: DataFrame, key: str, features: Sequence[str], seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+def curves(rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """The `elbow` and `silhouette` curves, from one shared set of fits."""
-    models = candidate_models(rows, key, features, seed=seed)
+    models = candidate_models(rows, features, seed=seed)
     return {"elbow": elbow_curve(rows.sparkSession, models), "silhouette": silhouette_curve(rows, models)}
 
 
@@ -82,14 +82,15 @@ def holdout_stability(
 ) -> DataFrame:
     """Refit without a holdout, and match the new clusters to `cluster_no` on the held-out rows.
 
-    Gives each row's `is_test`, `refit_cluster` and `aligned_cluster`, and the holdout's `label_mse`.
+    Gives each row's features, `is_test`, `refit_cluster` and `aligned_cluster`, and the holdout's `label_mse`.
     """
     split = with_holdout(clustered, key, share, "cluster_no" if stratified else None, seed)
-    refit = fit_kmeans(split.where("NOT is_test"), key, features, k, seed=seed)
+    refit = fit_kmeans(split.where("NOT is_test"), features, k, seed=seed)
     relabelled = split.withColumn("refit_cluster", refit.cluster())
     renaming, label_mse = align_labels(relabelled.where("is_test"), "cluster_no", "refit_cluster", k)
     return relabelled.select(
         key,
+        *features,
         "cluster_no",
         "is_test",
         "refit_cluster",

@@ -12,22 +12,37 @@ Backward = Callable[[np.ndarray], Layers]
 
 @dataclass(frozen=True)
 class Perceptron:
-    """One hidden layer of ReLU units, then a softmax, or a single sigmoid for two classes."""
+    """One hidden layer of ReLU units, then a softmax, or a single sigmoid for two classes.
+
+    A row's first `inputs` entries are numbers. Any further ones each switch on one of `indicators` more inputs by
+    its position, or none by -1, so that a category costs one entry however many values it has.
+    """
 
     inputs: int
     hidden: int
     classes: int
+    indicators: int = 0
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
         """The shape of each weight matrix and bias."""
         outputs = 1 if self.classes == 2 else self.classes
-        return [(self.inputs, self.hidden), (self.hidden,), (self.hidden, outputs), (outputs,)]
+        return [(self.inputs + self.indicators, self.hidden), (self.hidden,), (self.hidden, outputs), (outputs,)]
+
+    def _expanded(self, rows: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        """The inputs that these rows use, and the rows as one number for each of them."""
+        if rows.shape[1] == self.inputs:
+            return slice(self.inputs), rows
+        switched_on = rows[:, self.inputs :].astype(np.intp)
+        present = np.flatnonzero(np.bincount(switched_on.ravel() + 1)[1:])
+        flags = sum(positions[:, None] == present for positions in switched_on.T)
+        return np.append(np.arange(self.inputs), self.inputs + present), np.hstack([rows[:, : self.inputs], flags])
 
     def run(self, layers: Layers, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
         """Class probabilities for each row of `inputs`, and the way back through the network."""
         into_hidden, hidden_bias, into_output, output_bias = layers
-        active = np.maximum(inputs @ into_hidden + hidden_bias, 0)
+        used, inputs = self._expanded(inputs)
+        active = np.maximum(inputs @ into_hidden[used] + hidden_bias, 0)
         # A sigmoid is a softmax whose first logit stays 0.
         logits = np.zeros((len(inputs), self.classes))
         logits[:, -len(output_bias) :] = active @ into_output + output_bias
@@ -36,8 +51,10 @@ class Perceptron:
         def backward(error: np.ndarray) -> Layers:
             at_output = error[:, -len(output_bias) :]
             at_hidden = at_output @ into_output.T * (active > 0)
-            by_layer = inputs.T @ at_hidden, at_hidden.sum(axis=0), active.T @ at_output, at_output.sum(axis=0)
-            return [at_hidden @ into_hidden.T, *by_layer]
+            by_input = np.zeros_like(into_hidden)
+            by_input[used] = inputs.T @ at_hidden
+            by_layer = by_input, at_hidden.sum(axis=0), active.T @ at_output, at_output.sum(axis=0)
+            return [at_hidden @ into_hidden[: self.inputs].T, *by_layer]
 
         return odds / odds.sum(axis=1, keepdims=True), backward
 

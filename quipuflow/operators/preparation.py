@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.aggregates import population_std
+from quipuflow.operators.joins import lookup_join
+from quipuflow.operators.ordering import with_row_number
 from quipuflow.operators.quantiles import stack_columns
-from quipuflow.staging import collect_if_small
+from quipuflow.staging import pin
 
 
 def fill_nulls(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
@@ -51,17 +53,26 @@ def standardize(rows: DataFrame, sources: Mapping[str, str], learn_from: DataFra
     return rows.withColumns({z: scales[name].standardize(F.col(name)) for z, name in sources.items()})
 
 
-def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each text column's distinct values in code-point order. Every one becomes a model input."""
-    found = collect_if_small(stack_columns(rows, columns).where("value IS NOT NULL").distinct())
-    if found is None:
-        raise ValueError(f"Too many distinct values in {list(columns)} to give each its own indicator.")
-    pairs = sorted(zip(*found.to_pydict().values()))
-    return {column: [value for name, value in pairs if name == column] for column in columns}
-
-
-def one_hot(value: Column, categories: Sequence[str]) -> Column:
-    """One 0 or 1 per category; all zeros for a value that is none of them."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), value).cast("int")
-    zeros = F.array_repeat(F.lit(0), len(categories))
-    return F.when(position > 0, F.slice(F.array_insert(zeros, position, 1), 1, len(categories))).otherwise(zeros)
+@dataclass(frozen=True)
+class Categories:
+    """The `count` distinct values of a text column, as a table of any size that numbers them in code-point order."""
+
+    column: str
+    positions: DataFrame
+    count: int
+
+    @classmethod
+    def learn(cls, rows: DataFrame, column: str) -> "Categories":
+        """Take the values that these rows have, nulls aside."""
+        positions = pin(with_row_number(pin(rows.select(column).dropna().distinct()), [column], "_number"))
+        return cls(column, positions, positions.count())
+
+    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add `name`, the position of each row's value from 0; null for a value that was not learned."""
+        numbered = lookup_join(rows, self.positions, [self.column], "left")
+        return numbered.withColumn(name, F.expr("int(_number - 1)")).drop("_number")
+
+    def one_hot(self, position: Column) -> Column:
+        """One 0 or 1 per category; all zeros without a position."""
+        zeros = F.array_repeat(F.lit(0), self.count)
+        return F.coalesce(F.slice(F.array_insert(zeros, position + 1, 1), 1, self.count), zeros)

@@ -1,28 +1,29 @@
-"""Euclidean silhouettes of a grouping, without measuring every pair of rows.
+"""Euclidean silhouettes of a grouping, within a proven error, without measuring every pair of rows.
 
-Every row is counted into a small cell of its group, and distances are measured between cells. Cells are
-fine near the group's median and widen in proportion to their distance from it, so their number grows
-only with the logarithm of the data's extent, and their width is always small beside the mean distances
-that a silhouette compares. For two or three features the error stays within about 0.003.
+Each group's rows are counted into cells, and every row is measured against the cells. If a cell's mean lies at
+distance d and its rows have the variance v, their mean distance lies between d and sqrt(d² + v). That bounds each
+row's score. While a mean score is known too roughly, the coarsest cells of the groups concerned are split.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipuflow.functions.vectors import squared_distances, to_matrix
+from quipuflow.functions.aggregates import is_constant, population_std
+from quipuflow.functions.vectors import from_matrix, squared_distances, to_matrix
 from quipuflow.operators.blocks import compare_in_blocks
 from quipuflow.operators.joins import lookup_join
 from quipuflow.staging import materialize, pin
 
-# Cells across one interquartile range at a group's median.
-RESOLUTION = 5.0
-# In a group of up to this many rows, every distinct point is its own cell.
-EXACT_GROUP_ROWS = 300
-_CELLS_AT_ONCE = 32
+# The first cells number this many per interquartile range at a group's median, and widen away from it.
+FIRST_RESOLUTION = 4.0
+SPLIT_PARTS = 3
+_DISTANCES_AT_ONCE = 50_000
+_GROUP = ["scope", "label"]
 
 
 def silhouettes(
@@ -30,97 +31,144 @@ def silhouettes(
     label: str,
     features: Sequence[str],
     per: str | None = None,
-    resolution: float | None = RESOLUTION,
+    group_error: float = 0.02,
+    overall_error: float = 0.01,
 ) -> DataFrame:
     """Per value of `label`: its number of `members` and their mean `silhouette`.
 
-    `per` names a whole-number column whose values are separate groupings. A grouping with a single
-    label gives no rows. With `resolution` None the result is exact, at a cost quadratic in the rows.
+    Each is within `group_error` of the exact mean, and the mean over all rows within `overall_error`. `per` names
+    a whole-number column whose values are separate groupings. A grouping with a single label gives no rows.
     """
-    points = rows.select(
-        (F.col(per) if per else F.lit(0)).alias("scope"), F.col(label).alias("label"), *features
+    axes = [F.col("point")[axis] for axis in range(len(features))]
+    scope = (F.col(per) if per else F.lit(0)).cast("int").alias("scope")
+    points = rows.select(scope, F.col(label).alias("label"), F.array(*features).cast("array<double>").alias("point"))
+    placed = materialize(_in_first_cells(points, axes).withColumn("row", F.monotonically_increasing_id()))
+    while True:
+        cells = materialize(_cells(placed, axes))
+        bounds = pin(_score_bounds(placed, cells), costly=True)
+        blamed = pin(_blamed_groups(bounds, group_error, overall_error))
+        if blamed.isEmpty() or (coarse := pin(_coarsest(lookup_join(cells, blamed, _GROUP)))).isEmpty():
+            break
+        placed = materialize(_split(placed, coarse, len(axes)))
+    keys = ([F.col("scope").alias(per)] if per else []) + [F.col("label").alias(label)]
+    return bounds.groupBy(*keys).agg(
+        F.sum("members").alias("members"), F.expr("sum(least + most) / 2 / sum(members) AS silhouette")
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    cells = _cells(points, features, resolution).withColumn("cell", F.monotonically_increasing_id())
-    cells = materialize(cells)
-    label_type = points.schema["label"].dataType.simpleString()
-    distances = compare_in_blocks(
-        cells,
-        cells.repartition(cores, "cell"),
-        _distances_to_groups,
-        f"scope int, label {label_type}, cell bigint, members bigint, other {label_type}, "
-        "other_members bigint, distance double",
+
+
+def _in_first_cells(points: DataFrame, axes: list[Column]) -> DataFrame:
+    quartiles = [F.percentile_approx(axis, [0.25, 0.5, 0.75], 100) for axis in axes]
+    grids = points.groupBy(_GROUP).agg(
+        F.array(*(found[1] for found in quartiles)).alias("median"),
+        F.array_max(F.array(*(found[2] - found[0] for found in quartiles))).alias("unit"),
     )
-    cell = "scope", "label", "cell", "members"
-    scored = (
-        distances.repartition("cell")
-        .groupBy(*cell, "other")
-        .agg(F.sum("other_members").alias("others"), F.sum("distance").alias("distance"))
-        .groupBy(*cell)
-        .agg(
-            F.expr("max(try_divide(distance, others - 1)) FILTER (WHERE other = label) AS inside"),
-            F.expr("min(distance / others) FILTER (WHERE other != label) AS outside"),
-        )
-        .where("outside IS NOT NULL")
-        .withColumn("score", F.expr("coalesce(try_divide(outside - inside, greatest(inside, outside)), 0)"))
+    offsets = (F.try_divide(value - F.col("median")[axis], "unit") for axis, value in enumerate(axes))
+    cell = F.xxhash64(*(F.rint(F.asinh(offset) * FIRST_RESOLUTION) for offset in offsets))
+    return lookup_join(points, pin(grids), _GROUP).select(*points.columns, cell.alias("cell"))
+
+
+def _cells(placed: DataFrame, axes: list[Column]) -> DataFrame:
+    return placed.groupBy(*_GROUP, "cell").agg(
+        F.count("*").alias("members"),
+        F.array(*(F.when(is_constant(axis), F.min(axis)).otherwise(F.avg(axis)) for axis in axes)).alias("mean"),
+        sum(population_std(axis) ** 2 for axis in axes).alias("variance"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
     )
-    keys = ([F.col("scope").alias(per)] if per else []) + [F.col("label").alias(label)]
-    return scored.groupBy(*keys).agg(
-        F.sum("members").alias("members"), F.expr("sum(score * members) / sum(members) AS silhouette")
+
+
+def _score_bounds(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """For the `members` of each group by their `nearest` other one, the `least` and `most` of their total score."""
+    groups = cells.groupBy(_GROUP).agg(F.collect_list(F.struct("members", "mean", "variance")).alias("cells"))
+    kind = placed.schema["label"].dataType.simpleString()
+    distances = compare_in_blocks(
+        groups,
+        placed.drop("cell"),
+        _mean_distances,
+        f"scope int, label {kind}, row bigint, nearest {kind}, inside array<double>, outside array<double>",
+    )
+    by_row = distances.groupBy(*_GROUP, "row").agg(
+        *(F.expr(f"min({name}[{end}]) AS {name}_{end}") for name in ("inside", "outside") for end in (0, 1)),
+        F.expr("min_by(nearest, outside[0]) AS nearest"),
     )
 
+    def total_score(inside: str, outside: str) -> Column:
+        score = F.try_divide(F.col(outside) - F.col(inside), F.greatest(inside, outside))
+        # A row that is alone in its group has no finite distance inside it.
+        return F.sum(F.nanvl(F.coalesce(score, F.lit(0.0)), F.lit(0.0)))
 
-def _cells(points: DataFrame, features: Sequence[str], resolution: float | None) -> DataFrame:
-    """Per cell of each group: its `members`, their mean `point` and their total `variance`."""
-    group = ["scope", "label"]
-    position = [F.col(name) for name in features]
-    if resolution is not None:
-        quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 100) for name in features]
-        widest = F.array_max(F.array(*(found[2] - found[0] for found in quartiles)))
-        grids = points.groupBy(*group).agg(
-            F.array(*(found[1] for found in quartiles)).alias("_median"),
-            F.when(widest > 0, widest).otherwise(F.sqrt(sum(map(F.var_pop, features))) / 16).alias("_unit"),
-            (F.count("*") > EXACT_GROUP_ROWS).alias("_is_large"),
-        )
-        points = lookup_join(points, pin(grids), group)
-        position = [
-            F.when(
-                F.expr("_is_large AND _unit > 0"),
-                F.rint(F.asinh((value - F.col("_median")[axis]) / F.col("_unit")) * resolution),
-            ).otherwise(value)
-            for axis, value in enumerate(position)
-        ]
     return (
-        points.groupBy(*group, *(value.alias(f"_axis_{axis}") for axis, value in enumerate(position)))
+        by_row.where("nearest IS NOT NULL")
+        .groupBy(*_GROUP, "nearest")
         .agg(
             F.count("*").alias("members"),
-            F.array(*map(F.avg, features)).alias("point"),
-            sum(map(F.var_pop, features)).alias("variance"),
+            total_score("inside_1", "outside_0").alias("least"),
+            total_score("inside_0", "outside_1").alias("most"),
         )
-        .select(*group, "members", "point", "variance")
     )
 
 
-def _distances_to_groups(others: pa.Table, cells: pa.Table) -> pa.Table:
-    """For a row of each cell, its summed distance to the rows of each group found among `others`."""
-    groups = others["label"].combine_chunks().dictionary_encode()
-    membership = np.zeros((len(others), len(groups.dictionary)))
-    membership[np.arange(len(others)), groups.indices] = others["members"].to_numpy()
-
-    here, there = to_matrix(cells["point"]), to_matrix(others["point"])
-    # Only the scatter across the line between two cells lengthens the mean distance between their rows.
-    across = max(1 - 1 / here.shape[1], 0.5)
-    scatter_here, scatter_there = (across * side["variance"].to_numpy() for side in (cells, others))
-    sums = []
-    for start in range(0, len(here), _CELLS_AT_ONCE):
-        some = slice(start, start + _CELLS_AT_ONCE)
-        squares = squared_distances(here[some], there) + scatter_here[some, None] + scatter_there
-        sums.append(np.sqrt(squares, out=squares) @ membership)
-
-    cell, group = np.indices((len(here), membership.shape[1])).reshape(2, -1)
-    described = cells.select(["scope", "label", "cell", "members"]).take(cell)
+def _blamed_groups(bounds: DataFrame, group_error: float, overall_error: float) -> DataFrame:
+    """The own and the nearest groups of those rows whose rough scores keep a mean outside its allowed error."""
+
+    def beyond(error: float) -> Column:
+        return F.expr(f"most - least - 2 * {error} * members")
+
+    scopes = bounds.groupBy("scope").agg(F.sum(beyond(overall_error)).alias("overall_excess"))
+    excesses = bounds.withColumn(
+        "excess", F.sum(beyond(group_error)).over(Window.partitionBy(_GROUP))
+    ).join(scopes, "scope")
+    rough = excesses.where("excess > 0 OR overall_excess > 0").where(beyond(min(group_error, overall_error)) > 0)
+    return rough.selectExpr("scope", "explode(array(label, nearest)) AS label").distinct()
+
+
+def _coarsest(cells: DataFrame) -> DataFrame:
+    blurred = cells.where("low != high").withColumn("blur", F.expr("members * sqrt(variance)"))
+    weighed = blurred.withColumn("usual", F.avg("blur").over(Window.partitionBy(_GROUP)))
+    return weighed.where("blur >= usual / 2").select(*_GROUP, "cell", "low", "high")
+
+
+def _split(placed: DataFrame, coarse: DataFrame, width: int) -> DataFrame:
+    parts = (
+        f"if(point[{axis}] = high[{axis}], {SPLIT_PARTS - 1}, "
+        f"floor({SPLIT_PARTS} * try_divide(point[{axis}] - low[{axis}], high[{axis}] - low[{axis}])))"
+        for axis in range(width)
+    )
+    finer = F.expr(f"if(low IS NULL, cell, xxhash64(cell, {', '.join(parts)}))")
+    return lookup_join(placed, coarse, [*_GROUP, "cell"], "left").withColumn("cell", finer).drop("low", "high")
+
+
+def _distance_bounds(points: np.ndarray, members: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The least and the most that each point's distances to all rows of some cells add up to."""
+    sums, step = np.empty((len(points), 2)), max(_DISTANCES_AT_ONCE // len(means), 1)
+    for some in (slice(start, start + step) for start in range(0, len(points), step)):
+        squares = squared_distances(points[some], means)
+        sums[some, 0], sums[some, 1] = np.sqrt(squares) @ members, np.sqrt(squares + variances) @ members
+    return sums
+
+
+def _mean_distances(groups: pa.Table, rows: pa.Table) -> pa.Table:
+    """Bounds on each row's mean distance `inside` its group and to the `nearest` other; infinite where there is none.
+
+    No mean distance is below that to the group's mean, so a group too far to be the nearest is not measured.
+    """
+    points, own = to_matrix(rows["point"]), pc.index_in(rows["label"], groups["label"]).fill_null(-1).to_numpy()
+    inside, outside = np.full((2, len(rows), 2), np.inf)
+    nearest = np.full(len(rows), -1)
+    for group, listed in enumerate(groups["cells"]):
+        members, means, variances = listed.values.flatten()
+        cells = members, means, _ = members.to_numpy().astype(np.float64), to_matrix(means), variances.to_numpy()
+        size = members.sum()
+        if size > 1:
+            inside[own == group] = _distance_bounds(points[own == group], *cells) / (size - 1)
+        to_mean = np.sqrt(squared_distances((members @ means / size)[None], points)[0])
+        near = np.flatnonzero((own != group) & ~(to_mean > outside[:, 1]))
+        found = _distance_bounds(points[near], *cells) / size
+        nearest[near[~(found[:, 0] > outside[near, 0])]] = group
+        outside[near] = np.fmin(outside[near], found)
     return (
-        described.append_column("other", groups.dictionary.take(group))
-        .append_column("other_members", [membership.sum(axis=0)[group]])
-        .append_column("distance", [np.concatenate(sums).ravel()])
+        rows.select([*_GROUP, "row"])
+        .append_column("nearest", groups["label"].take(pa.array(nearest, mask=nearest < 0)))
+        .append_column("inside", from_matrix(inside))
+        .append_column("outside", from_matrix(outside))
     )

@@ -1,13 +1,15 @@
 """Data-parallel training and scoring of small classifiers.
 
 MLlib's perceptron has neither ReLU units nor convolutions. Here the examples are dealt into shards of
-bounded size. In each Spark job, every shard takes Adam steps from the same weights, and the results are
-averaged (local SGD; McMahan et al., 2017). Only weights are ever collected.
+a stated size by a hash of their key. In each Spark job, every shard takes Adam steps from the same weights,
+and the results are averaged (local SGD; McMahan et al., 2017). Only weights are ever collected, and nothing
+depends on the number of cores or on how the input is partitioned.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,11 @@ from pyspark.sql import functions as F
 from quipuflow.functions.vectors import from_matrix, to_matrix
 from quipuflow.operators.networks import Network, as_layers, initial_weights
 from quipuflow.operators.splits import DEFAULT_SEED
+from quipuflow.operators.sums import PARTIAL_SUMS, add_up, partial_sums
 from quipuflow.staging import local_table, materialize
 
-MIN_SHARD_ROWS = 4_000
-MAX_SHARD_VALUES = 16_000_000
-# Shards with rows for more steps than this take larger batches instead, which cost far less per row.
-ENOUGH_STEPS_PER_EPOCH = 250
-MAX_GROWN_BATCH = 512
-# The results of more shards than this are added up by Spark before they are collected.
-MAX_COLLECTED_SHARDS = 64
-# Inputs are held within this bound, and gradients to unit length, so that one absurd row does no harm.
-INPUT_BOUND = 1e6
+# Beyond this many shards, a task trains several, one after the other.
+MAX_TASKS = 8_192
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
@@ -42,24 +38,29 @@ class Schedule:
     steps_per_job: int = 1
     # Training ends early once a job lowers the mean loss by less than this.
     least_gain: float = -math.inf
+    # A shard gets up to about this many examples.
+    shard_rows: int = 4_000
+    # Inputs are held within this bound, in training and in scoring. Without one, absurd values can overflow.
+    input_bound: float = math.inf
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A network with its weights, and the mean cross-entropy and accuracy of each training epoch."""
+    """A network with its weights and input bound, and the mean cross-entropy and accuracy of each training epoch."""
 
     network: Network
     weights: np.ndarray
+    input_bound: float
     epochs: tuple[tuple[float, float], ...] = ()
 
     def probabilities(self, inputs: Column) -> Column:
         """The array of class probabilities for an array of inputs."""
-        network, layers = self.network, as_layers(self.network, self.weights)
+        network, layers, bound = self.network, as_layers(self.network, self.weights), self.input_bound
 
         @F.arrow_udf("array<double>")
         def class_probabilities(rows: pa.Array) -> pa.Array:
             # The last bits of a matrix product depend on the row's place in its batch.
-            return from_matrix(network.run(layers, _bounded(rows))[0].round(10))
+            return from_matrix(network.run(layers, _bounded(rows, network, bound))[0].round(10))
 
         return class_probabilities(inputs)
 
@@ -69,17 +70,21 @@ class Classifier:
         return local_table(spark, "epoch int, loss double, accuracy double", rows)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
-        """The weights as one row, to be stored."""
-        return local_table(spark, "weights array<double>", [(self.weights.tolist(),)])
+        """The weights and the input bound as one row, to be stored."""
+        return local_table(
+            spark, "weights array<double>, input_bound double", [(self.weights.tolist(), self.input_bound)]
+        )
 
     @classmethod
     def from_weight_table(cls, network: Network, stored: DataFrame) -> "Classifier":
         """The classifier whose `weight_table` was stored."""
-        return cls(network, np.array(stored.first().weights))
+        weights, input_bound = stored.select("weights", "input_bound").first()
+        return cls(network, np.array(weights), input_bound)
 
 
-def _bounded(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.nan_to_num(to_matrix(inputs)).clip(-INPUT_BOUND, INPUT_BOUND)
+def _bounded(inputs: pa.Array | pa.ChunkedArray, network: Network, bound: float) -> np.ndarray:
+    numbers, categories = np.hsplit(to_matrix(inputs), [network.inputs])
+    return np.hstack([np.nan_to_num(numbers).clip(-bound, bound), categories])
 
 
 def train(
@@ -89,14 +94,15 @@ def train(
     weights = initial_weights(network, seed)
     count = examples.count()
     if not count:
-        return Classifier(network, weights)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(min(cores, count // MIN_SHARD_ROWS), math.ceil(count * network.inputs / MAX_SHARD_VALUES))
+        return Classifier(network, weights, schedule.input_bound)
+    shard_count = math.ceil(count / schedule.shard_rows)
+    tasks = min(shard_count, MAX_TASKS)
     shards = materialize(
-        examples.repartition(shard_count, key).sortWithinPartitions(key).select("inputs", "label")
+        examples.withColumn("shard", F.pmod(F.xxhash64(key), shard_count))
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        .sortWithinPartitions("shard", key)
+        .select("shard", "inputs", "label")
     )
-    grown_batch = min(count // shard_count // ENOUGH_STEPS_PER_EPOCH, MAX_GROWN_BATCH)
-    schedule = replace(schedule, batch_size=max(schedule.batch_size, grown_batch))
     steps_per_epoch = math.ceil(count / shard_count / schedule.batch_size)
     epochs_per_job = math.ceil(schedule.steps_per_job / steps_per_epoch)
 
@@ -106,18 +112,22 @@ def train(
     while len(history) < schedule.max_epochs and gain >= schedule.least_gain:
         epochs = range(len(history), min(len(history) + epochs_per_job, schedule.max_epochs))
         lesson = _Lesson(network, schedule, state, epochs, len(history) * steps_per_epoch, seed)
-        mean = _add_up(shards.mapInArrow(lesson.teach, "sums array<double>"), shard_count) / count
+        mean = add_up(shards.mapInArrow(lesson.teach, PARTIAL_SUMS), tasks, state.size) / count
         state, scores = mean[: state.size].reshape(state.shape), mean[state.size :].reshape(-1, 2)
         gain = (history[-1][0] if history else math.inf) - scores[-1, 0]
         history += map(tuple, scores.tolist())
-    return Classifier(network, state[0], tuple(history))
+    return Classifier(network, state[0], schedule.input_bound, tuple(history))
 
 
-def _add_up(results: DataFrame, shard_count: int) -> np.ndarray:
-    if shard_count <= MAX_COLLECTED_SHARDS:
-        return to_matrix(results.toArrow()["sums"]).sum(axis=0)
-    totals = results.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
-    return totals.toArrow().sort_by("pos")["total"].to_numpy()
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by `shard`, one shard at a time."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1)).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    return (pa.Table.from_batches(shard) for _, shard in groupby(pieces(), lambda piece: piece["shard"][0]))
 
 
 @dataclass(frozen=True)
@@ -132,27 +142,29 @@ class _Lesson:
     seed: int
 
     def teach(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train on one shard. Gives its state times its size, then its summed loss and hits per epoch."""
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        shard = pa.Table.from_batches(batches)
-        inputs, labels = _bounded(shard["inputs"]), shard["label"].to_numpy()
+        """Train on each shard of a task, and add up the outcomes."""
+        nothing = np.zeros(self.state.size + 2 * len(self.epochs))
+        yield partial_sums(sum(map(self._teach_shard, _by_shard(batches)), nothing))
+
+    def _teach_shard(self, shard: pa.Table) -> np.ndarray:
+        """The shard's new state times its size, then its summed loss and hits per epoch."""
+        inputs, labels = _bounded(shard["inputs"], self.network, self.schedule.input_bound), shard["label"].to_numpy()
         state, step, scores = self.state.copy(), self.steps_taken, np.zeros((len(self.epochs), 2))
         layers = as_layers(self.network, state[0])
         for epoch, score in zip(self.epochs, scores):
             order = np.random.default_rng([self.seed, epoch]).permutation(len(labels))
-            for rows in np.array_split(order, math.ceil(len(order) / self.schedule.batch_size)):
+            for rows in np.split(order, range(self.schedule.batch_size, len(order), self.schedule.batch_size)):
                 error, backward = self.network.run(layers, inputs[rows])
                 truth = np.arange(len(rows)), labels[rows]
                 score += -np.log(error[truth] + 1e-12).sum(), (error.argmax(axis=1) == labels[rows]).sum()
                 error[truth] -= 1
                 step += 1
-                self._adam_step(state, np.concatenate(backward(error / len(rows))[1:], axis=None), step)
-        yield pa.record_batch({"sums": from_matrix(np.append(state * len(labels), scores)[None])})
+                self._adam_step(state, np.concatenate(backward(error / self.schedule.batch_size)[1:], axis=None), step)
+        return np.append(state * len(labels), scores)
 
     def _adam_step(self, state: np.ndarray, gradient: np.ndarray, step: int) -> None:
         weights, momentum, scale = state
+        # Held to unit length, the gradient of one absurd row does no harm.
         gradient /= max(math.sqrt(gradient @ gradient), 1.0)
         momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient * gradient - scale)

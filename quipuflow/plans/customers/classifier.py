@@ -2,18 +2,20 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.operators.metrics import SCORES, classification_report
 from quipuflow.operators.networks import Perceptron
-from quipuflow.operators.preparation import Scale, fill_nulls, fit_categories, fit_scales, one_hot
+from quipuflow.operators.preparation import Categories, Scale, fill_nulls, fit_scales
 from quipuflow.operators.quantiles import column_quantiles
 from quipuflow.operators.splits import DEFAULT_SEED, with_holdout
 from quipuflow.operators.training import Classifier, Schedule, train
 from quipuflow.plans.customers.commercial import SEGMENTS
-from quipuflow.staging import concurrently, materialize
+from quipuflow.staging import concurrently
 
 # Each model input and the column that it is made from.
 NUMERIC_INPUTS = {
@@ -23,17 +25,22 @@ NUMERIC_INPUTS = {
     "z_ticket": "average_ticket",
 }
 CATEGORY_INPUTS = {"type_flags": "customer_type", "zone_flags": "zone_name"}
+# The inputs as the sheet's users know them.
+INPUT_VARIABLES = ["purchase_count", "total_amount", "recency_days", "average_ticket", "customer_type", "zone_name"]
 PROBABILITIES = [f"prob_{segment.lower()}" for segment in SEGMENTS]
 _LANDMARKS = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
 
 HOLDOUT_SHARE = Fraction(1, 4)
 HIDDEN_UNITS = 8
-SCHEDULE = Schedule(max_epochs=2000, batch_size=200, learning_rate=0.01, steps_per_job=500, least_gain=0.005)
+# A stretched z-score beyond a million is read as a million.
+SCHEDULE = Schedule(
+    max_epochs=2000, batch_size=200, learning_rate=0.01, steps_per_job=500, least_gain=0.005, input_bound=1e6
+)
 
 
 def split_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `is_test` for a quarter of the rows, keeping each segment's share."""
-    return with_holdout(materialize(segmented), "row_id", HOLDOUT_SHARE, "segment", seed)
+    return with_holdout(segmented, "row_id", HOLDOUT_SHARE, "segment", seed)
 
 
 @dataclass(frozen=True)
@@ -43,33 +50,43 @@ class Encoding:
     # The first decile, the median and the last decile.
     landmarks: dict[str, list[float | None]]
     scales: dict[str, Scale]
-    categories: dict[str, list[str]]
+    categories: list[Categories]
 
     @classmethod
     def learn(cls, training: DataFrame) -> "Encoding":
         """Take fills, scales and categories from these rows alone."""
         numbers = list(NUMERIC_INPUTS.values())
-        landmarks, categories = concurrently(
+        landmarks, *categories = concurrently(
             training.sparkSession,
             lambda: column_quantiles(training, numbers, _LANDMARKS),
-            lambda: fit_categories(training, list(CATEGORY_INPUTS.values())),
+            *(partial(Categories.learn, training, name) for name in CATEGORY_INPUTS.values()),
         )
         filled = fill_nulls(training, {name: median for name, (_, median, _) in landmarks.items()})
         return cls(landmarks, fit_scales(filled, numbers), categories)
 
     @property
-    def width(self) -> int:
-        """The number of inputs per customer."""
-        return len(NUMERIC_INPUTS) + sum(map(len, self.categories.values()))
+    def network(self) -> Perceptron:
+        """A network with an input for each number and for each value of each category."""
+        return Perceptron(
+            len(NUMERIC_INPUTS), HIDDEN_UNITS, len(SEGMENTS), sum(known.count for known in self.categories)
+        )
 
     def apply(self, customers: DataFrame) -> DataFrame:
-        """Add the z-scores of the median-filled numbers, and the indicators of the categories."""
-        inputs = {flags: one_hot(F.col(name), self.categories[name]) for flags, name in CATEGORY_INPUTS.items()}
+        """Add the z-scores of the median-filled numbers, and the position of each category's value."""
+        inputs = {}
+        for known in self.categories:
+            customers = known.with_position(customers, f"{known.column}_no")
         for z, name in NUMERIC_INPUTS.items():
             _, median, _ = self.landmarks[name]
             inputs[z] = self.scales[name].standardize(F.coalesce(name, F.lit(median)))
         return customers.withColumns(inputs)
 
+    def flags(self) -> dict[str, Column]:
+        """The positions of `apply` spelt out as indicators."""
+        return {
+            name: known.one_hot(F.col(f"{known.column}_no")) for name, known in zip(CATEGORY_INPUTS, self.categories)
+        }
+
     def vector(self) -> Column:
         """The columns of `apply` as one array, each z-score stretched so that its deciles lie 2.5 apart.
 
@@ -80,13 +97,17 @@ class Encoding:
         for z, name in NUMERIC_INPUTS.items():
             low, median, high = (self.scales[name].standardize(F.lit(value)) for value in self.landmarks[name])
             stretched.append((F.col(z) - median) * F.coalesce(F.try_divide(F.lit(2.5), high - low), F.lit(1)))
-        return F.concat(F.array(*stretched), F.concat(*CATEGORY_INPUTS).cast("array<double>"))
+        firsts = accumulate((known.count for known in self.categories), initial=0)
+        switches = (
+            F.expr(f"coalesce({first} + {known.column}_no, -1)") for first, known in zip(firsts, self.categories)
+        )
+        return F.array(*stretched, *switches)
 
 
 def encode_customers(split: DataFrame) -> tuple[DataFrame, Encoding]:
     """All rows with their model inputs, and the encoding, which is learned from the training rows only."""
     encoding = Encoding.learn(split.where("NOT is_test"))
-    return encoding.apply(split), encoding
+    return encoding.apply(split).withColumns(encoding.flags()), encoding
 
 
 def classify_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, Classifier]:
@@ -95,7 +116,7 @@ def classify_customers(segmented: DataFrame, seed: int = DEFAULT_SEED) -> tuple[
     inputs = encoding.vector()
     label = F.array_position(F.lit(SEGMENTS), F.col("segment")) - 1
     examples = encoded.where("NOT is_test").select("row_id", inputs.alias("inputs"), label.alias("label"))
-    model = train(examples, "row_id", Perceptron(encoding.width, HIDDEN_UNITS, len(SEGMENTS)), SCHEDULE, seed)
+    model = train(examples, "row_id", encoding.network, SCHEDULE, seed)
 
     chances = F.col("chances")
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
@@ -115,8 +136,29 @@ def holdout_report(predicted: DataFrame) -> DataFrame:
     return report.select("line_name", "support", *counts, *SCORES, "accuracy")
 
 
-def summary_text(report: DataFrame) -> str:
-    """The five lines of `holdout_report` as a page of text."""
+def run_summary(predicted: DataFrame) -> DataFrame:
+    """One row about a run, none without customers: the rows used, the inputs, the labels and the test's outcome."""
+
+    def counts(condition: Column, column: str) -> Column:
+        return F.array(*(F.count_if(condition & (F.col(column) == segment)) for segment in SEGMENTS))
+
+    is_test = F.col("is_test")
+    figures = predicted.agg(
+        F.count("*").alias("rows_used"),
+        F.count_if(is_test).alias("test_rows"),
+        F.lit(INPUT_VARIABLES).alias("input_variables"),
+        F.lit(SEGMENTS).alias("label_names"),
+        counts(F.lit(True), "segment").alias("segment_counts"),
+        F.array(
+            *(counts(is_test & (F.col("segment") == name), "predicted_segment") for name in SEGMENTS)
+        ).alias("confusion"),
+        F.expr("avg(int(segment = predicted_segment)) FILTER (WHERE is_test) AS accuracy"),
+    )
+    return figures.where("rows_used > 0")
+
+
+def summary_text(report: DataFrame, rows_used: int) -> str:
+    """What a run was given, and the five lines of its `holdout_report`, as a page of text."""
     lines = {line.line_name: line for line in report.collect()}
 
     def tabulated(*cells) -> str:
@@ -124,13 +166,16 @@ def summary_text(report: DataFrame) -> str:
 
     return "\n".join(
         [
-            f"Test accuracy: {lines['macro'].accuracy:.4f} on {lines['macro'].support} rows",
+            f"Rows used: {rows_used}",
+            f"Input variables: {', '.join(INPUT_VARIABLES)}",
+            f"Labels: {', '.join(SEGMENTS)}",
+            f"Test accuracy: {lines['macro'].accuracy:.4f}",
             "",
             "Confusion matrix (rows are true, columns predicted)",
             tabulated("", *SEGMENTS),
             *(tabulated(name, *(lines[name][f"as_{guess.lower()}"] for guess in SEGMENTS)) for name in SEGMENTS),
             "",
-            tabulated("", "precision", "recall", "F1", "support"),
+            tabulated("", "precision", "recall", "F-score", "support"),
             *(
                 tabulated(name, *(lines[name][score] for score in SCORES), lines[name].support)
                 for name in [*SEGMENTS, "macro", "weighted"]

@@ -9,7 +9,7 @@ from quipuflow.functions.text import strip
 from quipuflow.operators.ordering import with_row_number
 from quipuflow.operators.quantiles import TERTILES, column_quantiles, label_by_edges, medians
 from quipuflow.operators.statistics import box_stats, label_counts
-from quipuflow.staging import materialize, spread
+from quipuflow.staging import spread, stage
 
 # Segment names by ascending score, and the score's weights.
 SEGMENTS = ["BAJO", "MEDIO", "ALTO"]
@@ -46,7 +46,7 @@ def score_customers(purchases: DataFrame) -> DataFrame:
     the table's latest purchase. In the score, a missing input takes its column's median.
     """
     seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', last_purchase)")
-    cleaned = materialize(clean_purchases(purchases).withColumn("seconds", seconds))
+    cleaned = stage(clean_purchases(purchases).withColumn("seconds", seconds))
     latest = F.lit(cleaned.agg(F.max("seconds")).first()[0])
     measured = (
         cleaned.withColumn("spending", finite_amount(F.col("total_amount")))

@@ -9,8 +9,9 @@ from quipuflow.operators.statistics import box_stats, describe, label_counts, pr
 from quipuflow.plans.customers import classifier, commercial, value_segments
 from quipuflow.plans.customers.value_segments import FEATURES, REVENUES
 from quipuflow.sources.sheets import read_sheet
-from quipuflow.sources.sinks import write_table, write_tables, write_text
+from quipuflow.sources.sinks import write_csv, write_table, write_tables, write_text
 from quipuflow.sources.tables import CUSTOMER_PURCHASES, CUSTOMER_REVENUE
+from quipuflow.staging import concurrently
 
 # Headers that the Spanish-language sheets use for our columns.
 SHEET_HEADERS = {
@@ -52,7 +53,7 @@ def segment_by_value(
         statistics=lambda: describe(raw, REVENUES),
     )
     if curves:
-        stored |= write_tables(spark, output_dir, **cluster_quality.curves(prepared, "row_id", FEATURES, seed))
+        stored |= write_tables(spark, output_dir, **cluster_quality.curves(prepared, FEATURES, seed))
     if holdout:
         stored |= check_value_segments(segmented, output_dir, seed)
     return stored
@@ -60,18 +61,35 @@ def segment_by_value(
 
 def check_value_segments(segmented: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """Store the holdout check of value segments as `stability`, with its `confusion` matrix."""
-    stability = value_segments.segment_stability(segmented, seed)
+    stability = value_segments.segment_stability(segmented, seed).drop(*FEATURES)
     confusion = cluster_quality.holdout_confusion(stability, len(value_segments.SEGMENTS))
     return write_tables(segmented.sparkSession, output_dir, stability=stability, confusion=confusion)
 
 
+def deliver_value_segments(
+    spark: SparkSession, revenue_path: str, output_dir: str, seed: int = DEFAULT_SEED
+) -> dict[str, DataFrame]:
+    """Label customers by value and store the ordered `customer_list` and the `holdout_list` as CSV files."""
+    raw = read_sheet(spark, revenue_path, CUSTOMER_REVENUE, SHEET_HEADERS)
+    segmented = value_segments.assign_segments(value_segments.prepare_revenues(raw), seed)
+    customers, held_out = concurrently(
+        spark,
+        lambda: write_csv(value_segments.customer_list(segmented), output_dir, "customer_list"),
+        lambda: write_csv(value_segments.holdout_list(segmented, seed), output_dir, "holdout_list"),
+    )
+    return {"customer_list": customers, "holdout_list": held_out}
+
+
 def train_segment_classifier(
-    spark: SparkSession, purchases_path: str, output_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, purchases_path: str, output_dir: str, seed: int = DEFAULT_SEED, as_csv: bool = False
 ) -> dict[str, DataFrame]:
-    """Train the classifier; store `predictions`, `segment_counts`, `loss`, `report` and a text `summary`."""
+    """Train the classifier; store `predictions`, `segment_counts`, `loss`, `report` and a text `summary`.
+
+    With `as_csv`, the predictions are files that open in a spreadsheet.
+    """
     segmented = commercial.segment_customers(read_sheet(spark, purchases_path, CUSTOMER_PURCHASES, SHEET_HEADERS))
     predicted, model = classifier.classify_customers(segmented, seed)
-    predictions = write_table(predicted, output_dir, "predictions")
+    predictions = (write_csv if as_csv else write_table)(predicted, output_dir, "predictions")
     stored = write_tables(
         spark,
         output_dir,
@@ -79,7 +97,8 @@ def train_segment_classifier(
         loss=model.history(spark),
         report=classifier.holdout_report(predictions),
     )
-    summary = write_text(spark, classifier.summary_text(stored["report"]), output_dir, "summary")
+    rows_used = sum(row.row_count for row in stored["segment_counts"].collect())
+    summary = write_text(spark, classifier.summary_text(stored["report"], rows_used), output_dir, "summary")
     return {"predictions": predictions, **stored, "summary": summary}
 
 

@@ -42,13 +42,13 @@ def value_segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compact one to ten customer clusters are."""
-    return elbow_curve(spark, candidate_models(_prepared(spark, data_dir), "row_id", FEATURES))
+    return elbow_curve(spark, candidate_models(_prepared(spark, data_dir), FEATURES))
 
 
 def customer_silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well two to ten customer clusters are separated, and which number is best."""
     prepared = _prepared(spark, data_dir)
-    return silhouette_curve(prepared, candidate_models(prepared, "row_id", FEATURES))
+    return silhouette_curve(prepared, candidate_models(prepared, FEATURES))
 
 
 def value_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,13 @@ def value_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_value_segments(segmented, fresh_location(spark, "value-stability"))["stability"]
 
 
+def value_segment_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV list of customers by value, beside the holdout list, both as read back."""
+    output_dir = fresh_location(spark, "value-delivery")
+    stored = jobs.deliver_value_segments(spark, CUSTOMER_REVENUE.location(data_dir), output_dir)
+    return stored["customer_list"].join(stored["holdout_list"], "row_id", "left")
+
+
 def customer_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, type and missing values of every column of the two customer sheets."""
     revenue, purchases = (
@@ -85,6 +92,14 @@ def customer_segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def classifier_result_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of a classifier run, counted from its delivered CSV files, with its written summary."""
+    output_dir = fresh_location(spark, "classifier-delivery")
+    stored = jobs.train_segment_classifier(spark, CUSTOMER_PURCHASES.location(data_dir), output_dir, as_csv=True)
+    summary = F.lit(stored["summary"].first().value)
+    return classifier.run_summary(stored["predictions"]).withColumn("summary_text", summary)
+
+
 def purchases_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases sheet with trimmed text and typed numbers and dates."""
     return commercial.clean_purchases(CUSTOMER_PURCHASES.load(spark, data_dir))

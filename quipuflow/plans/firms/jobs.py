@@ -24,7 +24,7 @@ def segment_by_risk(
     stored = write_tables(spark, output_dir, firms=risk_segments(FIRMS.read(spark, firms_path), seed))
     segmented = stored["firms"]
     if curves:
-        stored |= write_tables(spark, output_dir, **cluster_quality.curves(segmented, "firm_id", RISK_RATIOS, seed))
+        stored |= write_tables(spark, output_dir, **cluster_quality.curves(segmented, RISK_RATIOS, seed))
     if holdout:
         stored |= check_risk_segments(segmented, output_dir, seed)
     return stored

@@ -30,25 +30,26 @@ def _complete(firms: DataFrame, ratios: Collection[str]) -> DataFrame:
 def risk_segments(firms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Firms with all three risk ratios, in clusters 0 (low risk) to 2 (high) by ascending mean beta."""
     rated = _complete(firms, RISK_RATIOS)
-    model = fit_kmeans(rated, "firm_id", RISK_RATIOS, RISK_LEVELS, seed=seed)
+    model = fit_kmeans(rated, RISK_RATIOS, RISK_LEVELS, seed=seed)
     return rated.withColumn("cluster_no", model.ordered_by(model.means[:, 0]).cluster())
 
 
 def risk_curves(firms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each number of risk clusters: its centres, inertia and silhouette, and whether it `is_best`."""
-    found = curves(_complete(firms, RISK_RATIOS), "firm_id", RISK_RATIOS, seed)
+    found = curves(_complete(firms, RISK_RATIOS), RISK_RATIOS, seed)
     return found["elbow"].join(found["silhouette"].drop("centres"), "k", "left").fillna({"is_best": False})
 
 
 def risk_stability(segmented: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """How well risk clusters refitted on nine tenths of the firms recover those of the rest."""
-    return holdout_stability(segmented, "firm_id", RISK_RATIOS, RISK_LEVELS, HOLDOUT_SHARE, False, seed)
+    checked = holdout_stability(segmented, "firm_id", RISK_RATIOS, RISK_LEVELS, HOLDOUT_SHARE, False, seed)
+    return checked.drop(*RISK_RATIOS)
 
 
 def health_clusters(firms: DataFrame, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Firms with all three health ratios, each with its `cluster_no` and that cluster's mean as `centre`."""
     rated = _complete(firms, HEALTH_RATIOS)
-    model = fit_kmeans(rated, "firm_id", list(HEALTH_RATIOS), k, seed=seed)
+    model = fit_kmeans(rated, list(HEALTH_RATIOS), k, seed=seed)
     centres = F.lit(model.means.tolist()).cast("array<array<double>>")
     return rated.withColumn("cluster_no", model.cluster()).withColumn("centre", F.get(centres, "cluster_no"))
 

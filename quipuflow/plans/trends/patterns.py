@@ -15,7 +15,8 @@ PATTERN_DAYS = 10
 # Training patterns run from 0 to about this price.
 PRICE_RANGE = 10.0
 NETWORK = ConvolutionalNetwork(inputs=PATTERN_DAYS, filters=32, width=3, hidden=10)
-SCHEDULE = Schedule(max_epochs=10, batch_size=32, learning_rate=0.001)
+# A price beyond a million is read as a million.
+SCHEDULE = Schedule(max_epochs=10, batch_size=32, learning_rate=0.001, input_bound=1e6)
 
 
 def complete_patterns(windows: DataFrame) -> DataFrame:

@@ -1,22 +1,10 @@
 """An append-only, headed CSV log that gives back every value exactly as it was written."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quipuflow.sources.sinks import read_or_empty
-
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-# A file whose fields may hold line breaks is read by one task, so files are kept small.
-RECORDS_PER_FILE = 1_000_000
+from quipuflow.sources.sinks import csv_reader, csv_writer, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -29,13 +17,11 @@ class CsvLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records; none if the log does not exist yet."""
-        # With a null marker that no field can equal, a bare empty field is null and `""` stays text.
-        reader = spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-        return read_or_empty(spark, self.path, self.schema, reader)
+        return read_or_empty(spark, self.path, self.schema, csv_reader(spark))
 
     def append(self, records: DataFrame) -> DataFrame:
         """Add the records whose key is not logged yet, leave the rest alone, and return the whole log."""
         logged = self.read(records.sparkSession)
         new = records.join(logged.select(self.key), self.key, "left_anti").select(*logged.columns)
-        new.write.mode("append").options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(self.path)
+        csv_writer(new).mode("append").save(self.path)
         return self.read(records.sparkSession)

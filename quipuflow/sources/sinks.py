@@ -1,13 +1,26 @@
 """Writing results. A job writes named tables inside its output folder and touches nothing else there."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quipuflow.staging import concurrently, local_table
 
+# CSV that gives back every value exactly as it was written.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+# A spreadsheet opens such a file whole, and one task can read it, as it must where fields may hold line breaks.
+CSV_RECORDS_PER_FILE = 1_000_000
+
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the Parquet table `name`, in place of an earlier run's, and read it back."""
@@ -17,10 +30,10 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> None:
+def write_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
     """Replace just those partitions of the Parquet table `name` that `rows` has rows for."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(f"{folder}/{name}")
+    writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
 
 
 def write_tables(
@@ -38,11 +51,28 @@ def write_tables(
     return dict(zip(tables, concurrently(spark, *(partial(write, name) for name in tables))))
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of UTF-8 CSV files, each with a header and at most `CSV_RECORDS_PER_FILE` records."""
+    return rows.write.format("csv").options(**_CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """The reader that matches `csv_writer`."""
+    # With a null marker that no field can equal, a bare empty field is null and `""` stays text.
+    return spark.read.format("csv").options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like `write_table`, but as files that open in a spreadsheet. Sorted rows keep their order across the files."""
+    csv_writer(rows).mode("overwrite").save(f"{folder}/{name}")
+    return csv_reader(rows.sparkSession).schema(rows.schema).load(f"{folder}/{name}")
+
+
 def write_text(spark: SparkSession, text: str, folder: str, name: str) -> DataFrame:
-    """Store a short text as the one file of the folder `name`, and read its lines back."""
+    """Store a short text as the one file of the folder `name`, and read it back as one row."""
     path = f"{folder}/{name}"
     local_table(spark, "value string", [(text,)]).write.mode("overwrite").text(path)
-    return spark.read.text(path)
+    return spark.read.text(path, wholetext=True)
 
 
 def read_or_empty(

@@ -11,6 +11,12 @@ from quipuflow.session import build_session
 from tests.rough_tables import write_rough_tables
 
 
+def _tables(scale_name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale_name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -28,14 +34,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     """The mid-sized tables with odd values, repeated rows and a shuffled order."""
     folder = tmp_path_factory.mktemp("rough")
-    write_rough_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_rough_tables(_tables("sf0.01"), folder)
     return str(folder)
 
 
@@ -45,7 +51,7 @@ def scale(request, monkeypatch) -> str:
     if request.param == "beyond_broadcast":
         monkeypatch.setattr(staging, "BROADCAST_ROWS", 2)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-        monkeypatch.setattr(blocks, "BLOCK_ROWS", 64)
+        monkeypatch.setattr(blocks, "MAX_BLOCK_BYTES", 3_000)
         monkeypatch.setattr(neighbours, "MAX_REGION_ROWS", 40)
         monkeypatch.setattr(timeline, "LONG_SERIES_ROWS", 16)
     return request.param

@@ -1,13 +1,18 @@
+import csv
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from quipuflow import staging
 from quipuflow.plain_sql import plain_sql
 from quipuflow.plans.customers import classifier, commercial, jobs, queries, value_segments
+from quipuflow.sources import sinks
 from quipuflow.sources.tables import CUSTOMER_PURCHASES, CUSTOMER_REVENUE
 from tests import brute_force
-from tests.support import approx, frame, pandas_of, run_sql, tuples
+from tests.support import approx, frame, pandas_of, run_sql, tuples, write_rows
 
 
 def by_sql(name: str, data_dir: str):
@@ -118,7 +123,12 @@ def test_classifier_is_accurate_on_held_out_rows(classifier_job):
     accuracy = (held_out.segment == held_out.predicted_segment).mean()
     assert accuracy >= 0.95
     assert np.allclose(pandas_of(classifier_job["report"]).accuracy, accuracy)
-    assert classifier_job["summary"].first().value.startswith(f"Test accuracy: {accuracy:.4f}")
+    assert classifier_job["summary"].first().value.splitlines()[:4] == [
+        f"Rows used: {len(rows)}",
+        "Input variables: purchase_count, total_amount, recency_days, average_ticket, customer_type, zone_name",
+        "Labels: BAJO, MEDIO, ALTO",
+        f"Test accuracy: {accuracy:.4f}",
+    ]
     loss = pandas_of(classifier_job["loss"]).loss
     assert len(loss) <= 2000 and loss.iloc[-1] < loss[0] / 5
 
@@ -136,3 +146,69 @@ def test_approximate_tertiles_keep_their_rank_error(spark, rough_dir):
     assert abs((rows.score <= rows.low_edge).mean() - 1 / 3) < 0.002
     assert abs((rows.score <= rows.high_edge).mean() - 2 / 3) < 0.002
     assert rows.sort_values("score").segment.map(commercial.SEGMENTS.index).is_monotonic_increasing
+
+
+def test_the_classifier_takes_more_categories_than_fit_a_broadcast(spark, rough_dir, classifier_job, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 2)
+    predicted, _ = classifier.classify_customers(
+        commercial.segment_customers(CUSTOMER_PURCHASES.load(spark, rough_dir))
+    )
+    assert np.allclose(pandas_of(predicted).prob_alto, pandas_of(classifier_job["predictions"]).prob_alto, atol=1e-6)
+
+
+def test_a_delivered_classifier_run_counts_its_own_csv_files(spark, rough_dir, classifier_job):
+    rows, (run,) = pandas_of(classifier_job["predictions"]), queries.classifier_result_delivery(
+        spark, rough_dir
+    ).collect()
+    pairs, names = rows[rows.is_test].value_counts(["segment", "predicted_segment"]), commercial.SEGMENTS
+    assert (run.rows_used, run.test_rows) == (len(rows), pairs.sum())
+    assert run.segment_counts == rows.segment.value_counts()[names].tolist()
+    assert run.confusion == [[pairs.get((truth, guess), 0) for guess in names] for truth in names]
+    assert run.accuracy == approx(float(np.trace(run.confusion) / run.test_rows))
+    assert run.summary_text == classifier_job["summary"].first().value
+
+
+def csv_records(folder: Path) -> list[list[dict]]:
+    def records(path: Path) -> list[dict]:
+        with path.open(encoding="utf-8", newline="") as lines:
+            return list(csv.DictReader(lines))
+
+    return [records(path) for path in sorted(folder.glob("*.csv"))]
+
+
+def test_delivered_value_segments_are_ordered_bounded_and_exact(
+    spark, rough_dir, value_job, features, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "CSV_RECORDS_PER_FILE", 300)
+    sinks.write_csv(spark.range(5), str(tmp_path), "customer_list")
+    stored = jobs.deliver_value_segments(spark, CUSTOMER_REVENUE.location(rough_dir), str(tmp_path))
+    files, customers = csv_records(tmp_path / "customer_list"), pandas_of(value_job["customers"])
+    ordered = customers.sort_values(["cluster_no", "total_revenue", "row_id"], ascending=[True, False, True])
+    assert max(map(len, files)) <= 300
+    assert [
+        (int(row["list_no"]), int(row["row_id"])) for rows in files for row in rows
+    ] == list(enumerate(ordered.row_id, 1))
+    assert pandas_of(stored["customer_list"].drop("list_no")).equals(customers)
+
+    held_out, checked = pandas_of(stored["holdout_list"]), pandas_of(value_job["stability"]).query("is_test")
+    assert np.allclose(held_out[["z_vehicle", "z_workshop"]], features.loc[checked.index, ["z_vehicle", "z_workshop"]])
+    assert held_out.true_segment.tolist() == [value_segments.SEGMENTS[no] for no in checked.cluster_no]
+    assert held_out.predicted_segment.tolist() == [value_segments.SEGMENTS[no] for no in checked.aligned_cluster]
+
+
+def test_the_ranked_export_is_in_list_order_and_a_rerun_replaces_it(spark, tmp_path):
+    def export(*counts_and_amounts: tuple) -> dict[str, list[tuple]]:
+        rows = [(no, "c", None, None, count, amount, None) for no, (count, amount) in enumerate(counts_and_amounts)]
+        jobs.export_ranked_customers(spark, write_rows(tmp_path, CUSTOMER_PURCHASES, rows), str(tmp_path))
+        listed = {}
+        for path in sorted((tmp_path / "ranked_customers").glob("*/*.parquet")):
+            stored = pq.ParquetFile(path).read().to_pydict()
+            listed.setdefault(path.parent.name, []).extend(zip(stored["list_no"], stored["row_id"]))
+        return listed
+
+    assert export(("100", "5"), ("0", None), ("200", "7"), ("0", "-3"), ("100", "9"), ("200", "7")) == {
+        "segment=BAJO": [(1, 3), (2, 1)],
+        "segment=MEDIO": [(3, 4), (4, 0)],
+        "segment=ALTO": [(5, 2), (6, 5)],
+    }
+    assert export(("1", "1")) == {"segment=BAJO": [(1, 0)]}

@@ -47,7 +47,9 @@ def test_risk_curves_describe_their_centres(spark, small_dir):
         distances = brute_force.distances(points, np.array(centres))
         assert inertia == approx(float((distances.min(axis=1) ** 2).sum()))
         assert inertia <= 1.05 * brute_force.best_inertia(points, k, restarts=50)
-        assert silhouette == approx(float(brute_force.silhouette_scores(points, distances.argmin(axis=1)).mean()))
+        assert silhouette == approx(
+            float(brute_force.silhouette_scores(points, distances.argmin(axis=1)).mean()), 0.003
+        )
 
 
 def test_sector_silhouettes(spark, rough_dir):
