@@ -50,19 +50,16 @@ def dbscan(
     )
     cell = F.array(*(F.floor(F.col("point")[axis] / _cell_side(width)) for axis in range(width)))
     core = trials.where("is_core").withColumn("cell", cell)
-    clustered = lookup_join(core, _cluster_cells(core, width), ["radius", "cell"])
+    numbers = _cluster_cells(core, width)
 
     # A row that is not core has fewer neighbours than `near` has entries, so all of them are listed.
-    kept = [*rows.columns, "radius", "is_core"]
-    neighbour = F.expr("explode(filter(near, entry -> entry.distance <= radius).id) AS neighbour")
-    others = (
-        trials.where("NOT is_core")
-        .select(*kept, neighbour)
-        .join(clustered.selectExpr("radius", "id AS neighbour", "cluster_no"), ["radius", "neighbour"], "left")
-        .groupBy(kept)
-        .agg(F.coalesce(F.min("cluster_no"), F.lit(NOISE)).alias("cluster_no"))
-    )
-    return clustered.select(*kept, "cluster_no").union(others)
+    others, kept = trials.where("NOT is_core"), [*rows.columns, "radius", "is_core"]
+    neighbour = "explode(filter(near, entry -> entry.distance <= radius AND entry.id != id).id) AS neighbour"
+    asked = pin(others.selectExpr("radius", "id", neighbour))
+    reached = lookup_join(core.selectExpr("radius", "id AS neighbour", "cell"), asked, ["radius", "neighbour"])
+    borders = lookup_join(reached, numbers, ["radius", "cell"]).groupBy("radius", "id").min("cluster_no")
+    labelled = others.join(borders, ["radius", "id"], "left").select(*kept, F.coalesce("min(cluster_no)", F.lit(NOISE)))
+    return lookup_join(core, numbers, ["radius", "cell"]).select(*kept, "cluster_no").union(labelled)
 
 
 def _cell_side(width: int) -> Column:
@@ -129,13 +126,18 @@ def _doubtful_pairs(cells: pa.Table, residents: int) -> Iterator[pa.Table]:
 def _confirm_links(core: DataFrame, doubtful: DataFrame, width: int) -> DataFrame:
     """Links between the components of those doubtful cells that do hold a pair of neighbours."""
     gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0), 2)" for i in range(width))
+    # Equal points count once, before the join, so that the copies of one row cannot crowd a task.
+    cells = pin(doubtful.selectExpr("radius", "explode(array(a.cell, b.cell)) AS cell").distinct())
+    points = materialize(
+        lookup_join(core.select("radius", "cell", "point", "id"), cells, ["radius", "cell"]).drop("id").distinct()
+    )
 
     def members_facing(own: str, other: str) -> DataFrame:
         wanted = f"{own}.cell", f"{own}.component", f"{other}.low", f"{other}.high"
         sides = pin(doubtful.select("scope", "radius", *wanted))
-        members = lookup_join(core.select("radius", "cell", "point"), sides, ["radius", "cell"])
+        members = lookup_join(points, sides, ["radius", "cell"])
         facing = members.where(f"sqrt({gap}) <= radius * (1 + {_SLACK})")
-        return facing.select("scope", "radius", "component", "point").distinct()
+        return facing.select("scope", "radius", "component", "point")
 
     return compare_in_blocks(members_facing("a", "b"), members_facing("b", "a"), _link_if_near, _LINK)
 

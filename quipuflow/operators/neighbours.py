@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from quipuflow.functions.vectors import from_matrix, to_matrix
 from quipuflow.operators.kdtree import Regions, SearchTree, search_reach
 from quipuflow.operators.splits import DEFAULT_SEED, lottery_number, top_per_group, uniform_draw
-from quipuflow.staging import materialize
+from quipuflow.staging import Shared, materialize
 
 MIN_REGION_ROWS = 500
 MAX_REGION_ROWS = 200_000
@@ -78,11 +78,12 @@ def in_neighbourhoods(
     They meet either as two residents or as a resident and a visitor. With `extent`, reach is measured
     from a box around the row instead of from its point. Rows meet only if they agree in `by`.
     """
+    shared = Shared(rows.sparkSession, regions)
 
     @F.arrow_udf("array<int>")
     def itinerary(point: pa.Array, lot: pa.Array, low: pa.Array, high: pa.Array, reach: pa.Array) -> pa.Array:
-        home = regions.home(to_matrix(point), lot.to_numpy())
-        row, region = regions.in_reach(to_matrix(low), to_matrix(high), reach.to_numpy())
+        home = shared.value.home(to_matrix(point), lot.to_numpy())
+        row, region = shared.value.in_reach(to_matrix(low), to_matrix(high), reach.to_numpy())
         # Of any two regions only one visits the other. Alternating that gives all a like share of visitors.
         goes = (region != home[row]) & ((region < home[row]) == ((region + home[row]) % 2 == 0))
         row, region = np.append(np.arange(len(home)), row[goes]), np.append(home, region[goes])
@@ -126,16 +127,17 @@ def nearest_neighbours(points: DataFrame, k: int, limit: float = math.inf, enoug
     `limit` need not be the nearest, nor need those of a row that has `k` rows within `enough`.
     """
     regions = fit_regions(points)
+    shared = Shared(points.sparkSession, regions)
 
     @F.arrow_udf("int")
     def home_region(point: pa.Array, lot: pa.Array) -> pa.Array:
-        return pa.array(regions.home(to_matrix(point), lot.to_numpy()), pa.int32())
+        return pa.array(shared.value.home(to_matrix(point), lot.to_numpy()), pa.int32())
 
     def search_home(group: pa.Table, _: int) -> Iterator[pa.Table]:
         located = to_matrix(group["point"])
         items, distances = SearchTree(located).nearest(located, k, limit, enough)
         reach = search_reach(distances[:, -1], limit, enough)
-        row, region = regions.in_reach(located, located, reach)
+        row, region = shared.value.in_reach(located, located, reach)
         abroad = region != group["region"][0].as_py()
         yield (
             group.append_column("near", _near_lists(group["id"], items, distances))
