@@ -9,12 +9,16 @@ ANSWER_PATH = "$.choices[0].message.content"
 ERROR_PATH = "$.error"
 ERROR_MESSAGE_PATH = "$.error.message"
 
+# Lets a member name occur twice in an object, as JSON's grammar does; the last one counts.
+ALLOW_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def parse_json_object(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array that
     ends with the text's own digest, which text that closes the array early cannot supply.
+    Compute it under the settings `ALLOW_REPEATED_NAMES`.
     """
     seal = F.md5(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

@@ -35,9 +35,25 @@ def embed_questions(questions: DataFrame, embedder: Embedder = TOKEN_COUNTS) ->
 
 
 def retrieve(embedded: DataFrame, index: DataFrame, corpus: Corpus, k: int, *details: str) -> DataFrame:
-    """Each question's `k` best passages, by their key and any `details` from the index."""
-    scope = F.col(corpus.scope) if corpus.scope else None
-    return top_matches(embedded, index, "question_id", [*corpus.key, *details], k, scope)
+    """Each question's `k` best passages, by their key and any `details` from the index.
+
+    A search of the whole corpus is costly, so questions with the same text share one.
+    """
+    columns = [*corpus.key, *details]
+    if corpus.scope:
+        return top_matches(embedded, index, "question_id", columns, k, F.col(corpus.scope))
+    worded = embedded.select("question_id", F.sha2("question", 256).alias("wording"), "embedding").dropna()
+    distinct = materialize(worded.drop("question_id").dropDuplicates(["wording"]))
+    hits = pin(top_matches(distinct, index, "wording", columns, k), costly=True)
+    return lookup_join(worded.drop("embedding"), hits, ["wording"]).drop("wording")
+
+
+def with_unsearched_passages(embedded: DataFrame, index: DataFrame, corpus: Corpus) -> DataFrame:
+    """Add `unsearched_passages`: how many of the passages open to a question have no vector, as their call failed."""
+    scope = (F.col(corpus.scope) if corpus.scope else F.lit(0)).alias("_scope")
+    failed = index.where("embedding_error IS NOT NULL").select(scope)
+    gaps = pin(failed.groupBy("_scope").agg(F.count("*").alias("unsearched_passages")))
+    return lookup_join(embedded.select("*", scope), gaps, ["_scope"], "left").fillna(0, "unsearched_passages")
 
 
 def answer_questions(
@@ -45,8 +61,9 @@ def answer_questions(
 ) -> DataFrame:
     """One row per question: its `hits`, the `context_text` and `prompt` made of them, `answer` and `error`.
 
-    `passages` has the corpus's key, what it cites and `chunk_text`. Without a generator, the answer
-    quotes the best passage.
+    `embedded` comes from `with_unsearched_passages`, whose count is passed on, so that an answer from an incomplete
+    index shows as one. `passages` has the corpus's key, what it cites and `chunk_text`. Without a generator, the
+    answer quotes the best passage.
     """
     texts = passages.select(*corpus.key, F.expr(corpus.citation).alias("citation"), "chunk_text")
     hits = pin(hits, costly=True)
@@ -81,6 +98,7 @@ def answer_questions(
         "prompt",
         "reply.answer",
         F.coalesce("error", "reply.error").alias("error"),
+        "unsearched_passages",
     )
 
 

@@ -5,77 +5,103 @@ nearest lists. How many lists that takes depends on the data, so it is measured
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quipuflow.functions.vectors import from_matrix, to_matrix
 from quipuflow.operators.similarity import top_matches, unit_rows
 from quipuflow.operators.splits import DEFAULT_SEED, lottery_number
-from quipuflow.staging import materialize, pin
+from quipuflow.operators.sums import PARTIAL_SUMS, add_up, partial_sums
+from quipuflow.staging import BROADCAST_BYTES, materialize, pin
 
-MAX_LISTS = 2_048
 TRAINING_ITEMS_PER_LIST = 16
-TRAINING_STEPS = 5
+TRAINING_ITEMS_PER_TASK = 4_096
+TRAINING_STEPS = 4
 TRIAL_QUERIES = 64
 _QUERIES_AT_ONCE = 500
 
 
-def approximate_matches(
-    queries: DataFrame,
-    items: DataFrame,
-    query_key: str,
-    item_key: Sequence[str],
-    k: int,
-    recall: float = 0.95,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Like `top_matches`, but aiming to find only the share `recall` of the best items.
-
-    Every query still gets `k` different items, each with its true score.
-    """
-    queries = queries.select(query_key, "embedding").dropna()
-    items = items.select(*item_key, "embedding").dropna()
-    count = items.count()
-    if count <= k:
-        return top_matches(queries, items, query_key, item_key, k)
-
-    centres = _train_centres(items, item_key, count, seed)
-    filed = materialize(items.withColumn("list_no", _own_list(centres)))
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for list_no, size in filed.groupBy("list_no").count().collect():
-        sizes[list_no] = size
-
-    trials = pin(queries.orderBy(lottery_number(query_key, seed)).limit(TRIAL_QUERIES))
-    best = top_matches(trials, filed, query_key, [*item_key, "list_no"], k).where("score != 0")
-    wanted = best.join(trials, query_key).select("embedding", "list_no").toArrow()
-    lists = _nearest_lists(centres, _lists_needed(wanted, centres, recall), sizes, k)
-    visits = materialize(queries.withColumn("list_no", F.explode_outer(lists)))
-    return top_matches(visits, filed, query_key, item_key, k, F.col("list_no"))
-
-
-def _train_centres(items: DataFrame, item_key: Sequence[str], count: int, seed: int) -> np.ndarray:
-    """Spherical k-means on a sample of bounded size."""
-    lists = min(4 * math.isqrt(count), count, MAX_LISTS)
-    ticket = F.pmod(F.xxhash64(F.lit(seed), *item_key), count)
-    drawn = items.withColumn("ticket", ticket).where(ticket < lists * TRAINING_ITEMS_PER_LIST).toArrow()
-    sample = unit_rows(drawn.sort_by([(name, "ascending") for name in ("ticket", *item_key)])["embedding"])
-    centres = sample[:lists]
-    for _ in range(TRAINING_STEPS):
+@dataclass(frozen=True)
+class InvertedFile:
+    """Each `list_no` with its `centre` and `size`, and the items, sorted by `list_no`. Both tables can be stored."""
+
+    centres: DataFrame
+    lists: DataFrame
+
+    @classmethod
+    def build(cls, items: DataFrame, item_key: Sequence[str], seed: int = DEFAULT_SEED) -> "InvertedFile":
+        """File every item that has an `embedding`.
+
+        Lists grow in number with the square root of the items, as far as their centres fit a broadcast.
+        """
+        items = items.select(*item_key, "embedding").dropna()
+        centres = _train_centres(items, item_key, seed)
+        filed = materialize(items.withColumn("list_no", _own_list(centres)))
+        sizes = np.zeros(len(centres), dtype=np.int64)
+        for list_no, size in filed.groupBy("list_no").count().collect():
+            sizes[list_no] = size
+        described = pa.table({"list_no": np.arange(len(centres)), "centre": from_matrix(centres), "size": sizes})
+        return cls(items.sparkSession.createDataFrame(described), filed.orderBy("list_no", *item_key))
+
+    def search(
+        self, queries: DataFrame, query_key: str, k: int, recall: float = 0.95, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
+        """Like `top_matches`, but aiming to find only the share `recall` of the best items.
+
+        Every query still gets `k` different items, each with its true score.
+        """
+        queries, item_key = queries.select(query_key, "embedding").dropna(), self.lists.columns[:-2]
+        described = self.centres.toArrow().sort_by("list_no")
+        centres, sizes = to_matrix(described["centre"]), described["size"].to_numpy()
+        if sizes.sum() <= k:
+            return top_matches(queries, self.lists, query_key, item_key, k)
+
+        trials = pin(queries.orderBy(lottery_number(query_key, seed)).limit(TRIAL_QUERIES))
+        best = top_matches(trials, self.lists, query_key, [*item_key, "list_no"], k).where("score != 0")
+        wanted = best.join(trials, query_key).select("embedding", "list_no").toArrow()
+        nearest = _nearest_lists(centres, _lists_needed(wanted, centres, recall), sizes, k)
+        visits = materialize(queries.withColumn("list_no", F.explode_outer(nearest)))
+        return top_matches(visits, self.lists, query_key, item_key, k, F.col("list_no"))
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = np.split(vectors, range(_QUERIES_AT_ONCE, len(vectors), _QUERIES_AT_ONCE))
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+
+
+def _train_centres(items: DataFrame, item_key: Sequence[str], seed: int) -> np.ndarray:
+    """Spherical k-means, in tasks, on `TRAINING_ITEMS_PER_LIST` items for each list."""
+    count, width = items.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not count:
+        return np.empty((0, 0))
+    lists = min(4 * math.isqrt(count), count, BROADCAST_BYTES // (8 * width))
+    drawn = lists * TRAINING_ITEMS_PER_LIST
+    ticket, tasks = F.pmod(F.xxhash64(F.lit(seed), *item_key), count), math.ceil(drawn / TRAINING_ITEMS_PER_TASK)
+    sample = materialize(items.where(ticket < drawn).repartition(tasks, *item_key).sortWithinPartitions(*item_key))
+    centres = unit_rows(sample.orderBy(ticket, *item_key).limit(lists).toArrow()["embedding"])
+
+    def add_to_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(centres)
-        for part in np.array_split(sample, TRAINING_ITEMS_PER_LIST):
-            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        for vectors in (unit_rows(batch["embedding"]) for batch in batches if len(batch)):
+            np.add.at(sums, _nearest_centre(vectors, centres), vectors)
+        yield partial_sums(sums)
+
+    for _ in range(TRAINING_STEPS):
+        totals = add_up(sample.mapInArrow(add_to_lists, PARTIAL_SUMS), tasks, centres.size).reshape(centres.shape)
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
     return np.unique(centres, axis=0)
 
 
 def _own_list(centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def own_list(vectors: pa.Array) -> pa.Array:
-        return pa.array((unit_rows(vectors) @ centres.T).argmax(axis=1), pa.int32())
+        return pa.array(_nearest_centre(unit_rows(vectors), centres), pa.int32())
 
     return own_list("embedding")
 

@@ -43,7 +43,7 @@ def answer_with_hosted_models(
         tag = F.lit(subject).alias("subject")
         citations = F.array_distinct("hits.citation").cast("array<string>").alias("citations")
         return (
-            answers.select("question_id", tag, citations, "answer", "error"),
+            answers.select("question_id", tag, citations, "answer", "error", "unsearched_passages"),
             on_chunks.unionByName(on_questions, allowMissingColumns=True).select(tag, "*"),
         )
 

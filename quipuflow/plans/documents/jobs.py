@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.operators.answering import Corpus, answer_questions, embed_questions, retrieve
+from quipuflow.operators.answering import Corpus, answer_questions, embed_questions, retrieve, with_unsearched_passages
+from quipuflow.operators.approximate_search import InvertedFile
 from quipuflow.operators.chunking import WORDS_PER_CHUNK
 from quipuflow.operators.language_models import TOKEN_COUNTS, Embedder, Generator, with_embeddings
+from quipuflow.operators.splits import DEFAULT_SEED
 from quipuflow.plans.documents import reports
 from quipuflow.sources.files import read_folder
 from quipuflow.sources.pages import Extractor, extract_reports, numbered_pages, read_reports
@@ -88,6 +90,36 @@ def refresh_vector_store(
     return {"vectors": store, "failed_chunks": failed}
 
 
+def _read_index(spark: SparkSession, index_dir: str, embedder: Embedder) -> DataFrame:
+    index = spark.read.parquet(f"{index_dir}/index")
+    if (sample := index.select("embedder").first()) and sample.embedder != embedder.name:
+        raise ValueError(f"The index in {index_dir} was built with {sample.embedder}, not {embedder.name}.")
+    return index
+
+
+def build_search_lists(spark: SparkSession, output_dir: str, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """Add to the report index in the folder the `list_centres` and `lists` that approximate searches use."""
+    built = InvertedFile.build(spark.read.parquet(f"{output_dir}/index"), reports.REPORTS.key, seed)
+    return write_tables(spark, output_dir, list_centres=built.centres, lists=built.lists)
+
+
+def search_library(
+    spark: SparkSession,
+    questions_path: str,
+    index_dir: str,
+    output_dir: str,
+    hits: int = reports.HITS_PER_QUESTION,
+    embedder: Embedder = TOKEN_COUNTS,
+    recall: float = 0.95,
+) -> dict[str, DataFrame]:
+    """Store approximate `hits` in all reports for the questions that name no file, using the stored search lists."""
+    _read_index(spark, index_dir, embedder)
+    stored = InvertedFile(*(spark.read.parquet(f"{index_dir}/{name}") for name in ("list_centres", "lists")))
+    asked = QUESTIONS.read(spark, questions_path).where(reports.NAMES_NO_FILE).select("question_id", "question")
+    found = stored.search(embed_questions(QUESTIONS.once(asked), embedder), "question_id", hits, recall)
+    return write_tables(spark, output_dir, hits=found)
+
+
 def answer_from_index(
     spark: SparkSession,
     questions_path: str,
@@ -98,12 +130,11 @@ def answer_from_index(
     generator: Generator | None,
 ) -> DataFrame:
     """Answers to the questions that name a file of `corpus`, from the index stored in `index_dir`."""
-    index = spark.read.parquet(f"{index_dir}/index")
-    if (sample := index.select("embedder").first()) and sample.embedder != embedder.name:
-        raise ValueError(f"The index in {index_dir} was built with {sample.embedder}, not {embedder.name}.")
+    index = _read_index(spark, index_dir, embedder)
     asked = QUESTIONS.read(spark, questions_path).select("question_id", "question", corpus.scope)
     embedded = embed_questions(QUESTIONS.once(asked.dropna(subset=corpus.scope)), embedder)
-    return answer_questions(embedded, retrieve(embedded, index, corpus, hits), index, corpus, generator)
+    found = retrieve(embedded, index, corpus, hits)
+    return answer_questions(with_unsearched_passages(embedded, index, corpus), found, index, corpus, generator)
 
 
 def answer_report_questions(
@@ -135,5 +166,6 @@ def answer_from_documents(
     vectors = write_table(index.drop("chunk_text"), output_dir, "vectors")
     embedded = embed_questions(QUESTION_LIST.read(spark, question_list_path).toDF("question_id", "question"), embedder)
     found = retrieve(embedded, vectors, WHOLE_DOCUMENTS, hits)
-    answers = answer_questions(embedded, found, texts, WHOLE_DOCUMENTS, generator)
+    asked = with_unsearched_passages(embedded, vectors, WHOLE_DOCUMENTS)
+    answers = answer_questions(asked, found, texts, WHOLE_DOCUMENTS, generator)
     return {"vectors": vectors, "answers": write_table(answers, output_dir, "answers")}

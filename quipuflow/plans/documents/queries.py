@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.operators.answering import cited_answers, embed_questions, retrieve
-from quipuflow.operators.approximate_search import approximate_matches
 from quipuflow.plans.documents import jobs, reports, vectors
-from quipuflow.plans.documents.reports import HITS_PER_QUESTION, LIBRARY, REPORTS
+from quipuflow.plans.documents.reports import HITS_PER_QUESTION, LIBRARY, NAMES_NO_FILE, REPORTS
 from quipuflow.sources.pages import read_reports
 from quipuflow.sources.tables import DOCUMENTS, EMBEDDINGS, QUESTION_LIST, QUESTIONS, REPORT_FILES
 from quipuflow.staging import fresh_location, materialize
 
-_NAMES_NO_FILE = "report_id IS NULL AND file_id IS NULL"
-
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, REPORT_FILES.location(data_dir))
@@ -65,14 +62,16 @@ def report_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question that names no file, exactly the four most similar chunks of all reports."""
-    embedded = _embedded_questions(spark, data_dir, _NAMES_NO_FILE)
+    embedded = _embedded_questions(spark, data_dir, NAMES_NO_FILE)
     return retrieve(embedded, _chunk_vectors(spark, data_dir), LIBRARY, HITS_PER_QUESTION, "page_no")
 
 
 def library_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """`library_search` over a small part of the library per question, at the price of a few missed chunks."""
-    embedded = _embedded_questions(spark, data_dir, _NAMES_NO_FILE)
-    return approximate_matches(embedded, _chunk_vectors(spark, data_dir), "question_id", REPORTS.key, HITS_PER_QUESTION)
+    folder = fresh_location(spark, "library-search")
+    jobs.build_report_index(spark, REPORT_FILES.location(data_dir), folder)
+    jobs.build_search_lists(spark, folder)
+    return jobs.search_library(spark, QUESTIONS.location(data_dir), folder, folder)["hits"]
 
 
 def vector_store_refresh(spark: SparkSession, data_dir: str, second_load_from: str = "2026-01-01") -> DataFrame:
@@ -80,7 +79,9 @@ def vector_store_refresh(spark: SparkSession, data_dir: str, second_load_from: s
     received, store_path = REPORT_FILES.load(spark, data_dir), fresh_location(spark, "vector-store")
     earlier = received.where(F.col("received_at") < F.lit(second_load_from).cast("timestamp_ntz"))
     for load_no, offered in enumerate([earlier, received], start=1):
-        store = reports.extend_vector_store(reports.report_chunks(REPORT_FILES.once(offered)), store_path, load_no)
+        store = reports.extend_vector_store(
+            reports.report_chunks(REPORT_FILES.once_in_place(offered)), store_path, load_no
+        )
     return store.drop("embedder")
 
 

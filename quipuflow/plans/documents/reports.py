@@ -27,6 +27,7 @@ REPORTS = Corpus(
     ),
 )
 LIBRARY = replace(REPORTS, scope=None)
+NAMES_NO_FILE = "report_id IS NULL AND file_id IS NULL"
 
 # The first and last line of the sector table in a report, and its columns.
 TABLE_START, TABLE_END = "Puerto Zulén", "Total general"
@@ -52,7 +53,8 @@ def report_tables(
     columns: Sequence[str] = TABLE_COLUMNS,
 ) -> DataFrame:
     """The lines of the space-aligned table on every page that has one, as text columns."""
-    pages = numbered_pages(reports)
+    text = F.col("report_text")
+    pages = numbered_pages(reports.where(text.contains(start_marker) & text.contains(end_marker)))
     return aligned_table(pages, ["report_id", "page_no"], "page_text", start_marker, end_marker, columns)
 
 

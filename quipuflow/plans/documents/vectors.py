@@ -7,7 +7,7 @@ from quipuflow.functions import replies
 from quipuflow.functions.vectors import cosine, is_usable
 from quipuflow.operators.similarity import top_matches
 from quipuflow.sources.tables import QUESTIONS
-from quipuflow.staging import spread
+from quipuflow.staging import settings, spread, stage
 
 FIRST_ERROR_STATUS = 400
 
@@ -35,6 +35,11 @@ def nearest_vectors(store: DataFrame, k: int = 4) -> DataFrame:
 
 def read_replies(questions: DataFrame) -> DataFrame:
     """Each recorded model call's `status`, with its vector or text if it worked and any error message."""
+    with settings(questions.sparkSession, replies.ALLOW_REPEATED_NAMES):
+        return stage(_classified_replies(questions))
+
+
+def _classified_replies(questions: DataFrame) -> DataFrame:
     body = F.col("body")
     calls = QUESTIONS.once(questions.where(F.col("reply_kind").isin("embedding", "chat")))
     contents = calls.withColumn("body", replies.parse_json_object(F.col("reply_body"))).withColumns(

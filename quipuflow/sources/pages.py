@@ -18,7 +18,7 @@ Extractor = Callable[[bytes], Sequence[str]]
 def read_reports(spark: SparkSession, path: str, from_folder: bool = False) -> DataFrame:
     """Each report once, from the Parquet feed or from a folder of UTF-8 text files."""
     if not from_folder:
-        return REPORT_FILES.once(REPORT_FILES.read(spark, path))
+        return REPORT_FILES.once_in_place(REPORT_FILES.read(spark, path))
     return read_folder(spark, path).select(
         F.col("file_id").alias("report_id"), "file_path", "received_at", utf8_text("file_bytes").alias("report_text")
     )

@@ -6,6 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quipuflow.staging import materialize
+
+# Repeated keys are marked in a bitmap of at most this many bits (32 MB), in pieces of 4 kB.
+_KEY_BITS = 2**28
+_PIECE_BITS = 2**15
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,23 @@ class Table:
         key = list(self.key)
         return (_thin_out_copies(rows, key) if rows.isStreaming else rows).dropDuplicates(key)
 
+    def once_in_place(self, rows: DataFrame) -> DataFrame:
+        """`once` for large rows of which few are repeated: all others stay where they are, unshuffled.
+
+        The key columns alone show what is repeated. A key that shares a repeated one's bit is merged needlessly.
+        """
+        bit = F.pmod(F.xxhash64(*self.key), _KEY_BITS)
+        place = {"_piece": F.floor(bit / _PIECE_BITS), "_bit": bit % _PIECE_BITS}
+        repeated = rows.groupBy(*self.key).count().where("count > 1").withColumns(place)
+        bitmap = materialize(repeated.groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+        marked = rows.withColumns(place).join(F.broadcast(bitmap), "_piece", "left")
+        is_marked = F.expr(
+            "bit_get(int(conv(hex(substring(_marks, int(_bit div 8) + 1, 1)), 16, 10)), int(_bit % 8)) <=> 1"
+        )
+        return marked.where(~is_marked).select(rows.columns).union(
+            marked.where(is_marked).select(rows.columns).distinct()
+        )
+
 
 def _thin_out_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """Drop the copies within each Arrow batch. A stream would shuffle them all to their key's one task."""

@@ -1,19 +1,23 @@
 """Reports, retrieval and answers. Texts, files and model replies here are made up for the tests."""
 
 import json
+import re
 from datetime import datetime
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quipuflow.operators.language_models import Embedder, count_hashed_tokens
 from quipuflow.plain_sql import plain_sql
 from quipuflow.plans.documents import hosted, jobs, queries, reports, vectors
+from quipuflow.sources.pages import read_reports
 from quipuflow.sources.tables import DOCUMENTS, QUESTION_LIST, QUESTIONS, REPORT_FILES, SHEET_FILES
+from quipuflow.staging import settings
 from tests import brute_force
-from tests.support import approx, frame, read_rows, run_sql, tuples, write_rows
+from tests.support import approx, frame, plan_of, read_rows, run_sql, tuples, write_rows
 from tests.workbook_builder import plain_rows, workbook
 
 MOMENT = datetime(2026, 1, 1)
@@ -177,6 +181,7 @@ def test_model_replies_are_classified_strictly(spark):
     errors = [f'{{"error": {value}}}' for value in ("false", '"null"', '{"message": 5}')]
     cases = [
         ("chat", 200, chat(' "ñ"\n'), ("ok", None, ' "ñ"\n', None)),
+        ("chat", 200, chat("hi")[:-1] + ', "usage": {"a": 1, "a": 2}}', ("ok", None, "hi", None)),
         ("chat", 399, chat(""), ("ok", None, "", None)),
         ("embedding", 200, embedding("[1, -0.25, 1e-3]"), ("ok", [1.0, -0.25, 0.001], None, None)),
         ("chat", None, chat("a"), ("http_error", None, None, None)),
@@ -227,3 +232,31 @@ def test_approximate_library_search_finds_nearly_all_exact_hits(spark, rough_dir
     found = queries.library_search_approx(spark, rough_dir).toArrow().to_pandas()
     least_exact = exact.groupby("question_id").score.min()[found.question_id].to_numpy()
     assert len(found) == len(exact) and (found.score >= least_exact - 1e-9).mean() >= 0.9
+
+
+def test_only_repeated_reports_are_shuffled(spark, tmp_path):
+    rows = report_rows(*(f"texto {no}" for no in range(200)))
+    once = read_reports(spark, write_rows(tmp_path, REPORT_FILES, rows + rows[190:] * 2))
+    assert tuples(once) == rows
+    # A row that still lies in the scan's one partition, in the file's order, has met no shuffle.
+    placed = once.select("report_id", F.spark_partition_id()).collect()
+    assert [report_id for report_id, partition in placed if partition == 0] == list(range(190))
+
+
+def test_the_table_markers_are_looked_for_at_the_scan(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = plan_of(reports.report_tables(read_reports(spark, REPORT_FILES.location(small_dir))))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert pushed and all(f"StringContains(report_text,{reports.TABLE_END})" in filters for filters in pushed)
+
+
+def test_an_answer_from_an_incomplete_index_says_so(spark, tmp_path):
+    def embed(texts: list[str]) -> list[list[float]]:
+        return [[1 / (len(text) < 10)] for text in texts]
+
+    embedder, folder = Embedder("short texts only", embed, 1), str(tmp_path)
+    pages = report_rows("uno\fdemasiado largo\fy este también", "dos")
+    jobs.build_report_index(spark, write_rows(tmp_path, REPORT_FILES, pages), folder, embedder=embedder)
+    questions = write_rows(tmp_path, QUESTIONS, [(no, MOMENT, no, None, "¿qué?", None, None, None) for no in (0, 1)])
+    answers = jobs.answer_report_questions(spark, questions, folder, folder, embedder=embedder)["answers"]
+    assert tuples(answers.select("unsearched_passages", "answer")) == [(0, "dos (Page 1)"), (2, "uno (Page 1)")]

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quipuflow.operators import approximate_search, kmeans, metrics, training
+from quipuflow.operators import kmeans, metrics, sums, training
+from quipuflow.operators.approximate_search import InvertedFile
 from quipuflow.operators.cluster_quality import align_labels, candidate_models, silhouette_curve
 from quipuflow.operators.networks import ConvolutionalNetwork, Perceptron, as_layers, initial_weights
 from quipuflow.operators.silhouette import silhouettes
@@ -19,37 +20,61 @@ def plane_frame(spark, points):
 
 def cluster_labels(spark, points: np.ndarray, k: int) -> np.ndarray:
     rows = plane_frame(spark, points.tolist())
-    model = kmeans.fit_kmeans(rows, "id", ["x", "y"], k)
+    model = kmeans.fit_kmeans(rows, ["x", "y"], k)
     return np.array([label for _, label in tuples(rows.select("id", model.cluster().alias("label")))])
 
 
-def test_kmeans_from_a_small_coreset_keeps_outliers_and_settles_on_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_POINTS", 300)
+def test_kmeans_keeps_outliers_and_settles_on_all_rows(spark):
     random = np.random.default_rng(4)
     points = np.vstack([random.lognormal(size=(3000, 2)), np.ones((1500, 2)), [[400, 400], [410, 390]]])
     brute_force.assert_good_clustering(points, cluster_labels(spark, points, 4), 4)
 
 
-def test_kmeans_finds_a_distinct_point_that_the_coreset_misses(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_POINTS", 20)
+def test_a_lesser_outlier_is_not_lost_behind_a_greater_one(spark):
+    crowd = spark.range(0, 100_000, 1, 4).selectExpr("randn(1) / 2 AS x", "randn(2) / 2 AS y")
+    rows = crowd.union(frame(spark, "x double, y double", [(1e6, 1.0), (1.0, 2000.0)]))
+    models = kmeans.fit_kmeans_range(rows, ["x", "y"], range(1, 8), restarts=10, tolerance=0.02)
+    assert sorted(models[2].sizes) == [1, 1, 100_000]
+    assert models[2].inertia == approx(crowd.selectExpr("count(*) * (var_pop(x) + var_pop(y))").first()[0])
+    assert (np.diff([model.inertia for model in models]) < 0).all()
+
+
+def test_inertia_falls_with_k_even_from_the_worst_starts(spark, monkeypatch):
+    def starts(cells, k, *_):
+        return np.array(
+            [{2: [[0.0, 0.5], [9.0, 0.5]], 3: [[4.5, 0.0], [4.5, 1.0], [4.5, 2.0]], 4: [[0.0, 0.0]] * 4}[k]]
+        )
+
+    monkeypatch.setattr(kmeans, "_starts", starts)
+    rows = plane_frame(spark, [(x, y) for x in (0.0, 9.0) for y in (0.0, 1.0, 2.0)])
+    models = kmeans.fit_kmeans_range(rows, ["x", "y"], [2, 3, 4])
+    assert [model.inertia for model in models[:2]] == [4.0, 2.5] and models[2].inertia < 2.5 and models[2].sizes.all()
+
+
+def test_kmeans_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        kmeans.fit_kmeans(spark.range(20_000).selectExpr("rand(1) AS x", "rand(2) AS y"), ["x", "y"], 5, restarts=1)
+
+
+def test_kmeans_finds_a_single_distinct_point_among_copies(spark):
     points = np.array([[-0.1, 0.0]] * 1000 + [[0.1, 0.0]] * 1000 + [[0.0, 0.0]])
     assert sorted(np.bincount(cluster_labels(spark, points, 3))) == [1, 1000, 1000]
 
 
-def test_a_single_cluster_is_centred_on_the_mean_of_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_POINTS", 50)
+def test_a_single_cluster_is_centred_on_the_mean_of_all_rows(spark):
     points = np.random.default_rng(5).normal(size=(1000, 2))
-    model = kmeans.fit_kmeans(plane_frame(spark, points.tolist()), "id", ["x", "y"], 1)
+    model = kmeans.fit_kmeans(plane_frame(spark, points.tolist()), ["x", "y"], 1)
     assert np.allclose(model.centres, points.mean(axis=0))
     assert np.isclose(model.inertia, 1000 * points.var(axis=0).sum())
 
 
 def test_curves_stop_at_the_number_of_distinct_points(spark):
     rows = plane_frame(spark, [(0.1, 0.7), (0.3, 0.7), (5.1, 0.3)] * 7)
-    models = candidate_models(rows, "id", ["x", "y"])
+    models = candidate_models(rows, ["x", "y"])
     assert [model.k for model in models] == [1, 2, 3]
     assert tuples(silhouette_curve(rows, models).select("k", "is_best")) == [(2, True)]
-    assert candidate_models(rows.limit(0), "id", ["x", "y"]) == []
+    assert candidate_models(rows.limit(0), ["x", "y"]) == []
 
 
 def grouped_points() -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +91,31 @@ def grouped_points() -> tuple[np.ndarray, np.ndarray]:
     return np.vstack(groups), np.repeat(np.arange(len(groups)), list(map(len, groups)))
 
 
-@pytest.mark.parametrize("options, every, tolerance", [({}, 1, 0.005), ({"resolution": None}, 12, 1e-9)])
-def test_silhouettes_agree_with_all_pairs(spark, scale, options, every, tolerance):
-    points, labels = (values[::-every] for values in grouped_points())
+def assert_silhouettes(spark, points: np.ndarray, labels: np.ndarray, tolerance: float, **options) -> None:
     rows = frame(spark, "label int, x double, y double", zip(labels.tolist(), *points.T.tolist()))
     scores = brute_force.silhouette_scores(points, labels)
     expected = [(label, (labels == label).sum(), float(scores[labels == label].mean())) for label in np.unique(labels)]
-    assert tuples(silhouettes(rows, "label", ["x", "y"], **options)) == approx(expected, tolerance)
+    found = tuples(silhouettes(rows, "label", ["x", "y"], **options))
+    assert found == approx(expected, tolerance)
+    assert abs(sum(members * mean for _, members, mean in found) / len(labels) - scores.mean()) <= min(tolerance, 0.01)
+
+
+@pytest.mark.parametrize("options, every, tolerance", [({}, 1, 0.005), ({"group_error": 0.0}, 12, 1e-9)])
+def test_silhouettes_agree_with_all_pairs(spark, scale, options, every, tolerance):
+    assert_silhouettes(spark, *(values[::-every] for values in grouped_points()), tolerance, **options)
+
+
+@pytest.mark.parametrize("at_the_median", [180, 181])
+def test_silhouettes_of_clumps_far_from_their_groups_median(spark, at_the_median):
+    clumps = [(0, 0.5)] * at_the_median + [(0, 1.4)] * 40 + [(0, 1.6)] * 80 + [(1, 1.4)] * 20 + [(2, 1.6)] * 20
+    labels, betas = map(np.array, zip(*clumps))
+    assert_silhouettes(spark, np.c_[betas, np.ones(len(betas))], labels, 0.02)
+
+
+def test_silhouettes_of_many_small_groups(spark):
+    random = np.random.default_rng(7)
+    labels = random.integers(400, size=1500)
+    assert_silhouettes(spark, random.normal(size=(400, 2))[labels] * 30 + random.normal(size=(1500, 2)), labels, 0.02)
 
 
 def test_alignment_is_one_to_one_even_where_greed_would_fail(spark):
@@ -113,18 +156,37 @@ def test_gradients_match_finite_differences(network):
 
 
 def test_training_on_many_shards_learns_a_curved_boundary(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_VALUES", 600)
-    monkeypatch.setattr(training, "MAX_COLLECTED_SHARDS", 4)
+    monkeypatch.setattr(training, "MAX_TASKS", 4)
+    monkeypatch.setattr(sums, "MAX_COLLECTED_NUMBERS", 4)
     points = np.random.default_rng(8).normal(size=(4000, 2))
     points[0] = 1e300
     rows = plane_frame(spark, points.tolist()).selectExpr("id", "array(x, y) AS inputs", "int(x * y > 0) AS label")
-    schedule = training.Schedule(max_epochs=100, batch_size=50, learning_rate=0.01, steps_per_job=150)
+    schedule = training.Schedule(100, 50, learning_rate=0.01, steps_per_job=150, shard_rows=300, input_bound=1e6)
     model = training.train(rows.where("id < 3000"), "id", Perceptron(2, 8, 2), schedule)
     is_right = (model.probabilities(F.col("inputs"))[1] > 0.5) == (F.col("label") == 1)
     assert rows.where("id >= 3000").where(is_right).count() > 950
     assert len(model.epochs) == 100 and model.epochs[-1][0] < model.epochs[0][0] / 3
 
 
+def test_training_gives_the_same_weights_on_any_number_of_cores(spark, monkeypatch):
+    examples = spark.range(3000).selectExpr("id", "array(sin(id), cos(3 * id)) AS inputs", "int(sin(id) > 0) AS label")
+    schedule = training.Schedule(max_epochs=2, batch_size=32, learning_rate=0.01, shard_rows=1000)
+
+    def weights(cores: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return training.train(examples.repartition(cores), "id", Perceptron(2, 8, 2), schedule).weights.tolist()
+
+    assert weights(1) == weights(4)
+
+
+def test_category_positions_act_like_indicators():
+    sparse, dense = Perceptron(1, 4, 3, indicators=5), Perceptron(6, 4, 3)
+    layers, error = as_layers(dense, initial_weights(dense, 0)), np.array([[1.0, -1.0, 0.0]] * 2)
+    chances, backward = sparse.run(layers, np.array([[0.5, 0, 3], [-2.0, -1, 4]]))
+    expected, dense_backward = dense.run(layers, np.array([[0.5, 1, 0, 0, 1, 0], [-2.0, 0, 0, 0, 0, 1]]))
+    assert np.allclose(chances, expected) and np.allclose(backward(error)[1], dense_backward(error)[1])
+
+
 def test_top_matches_are_exact_with_a_heavy_scope_ties_and_zero_vectors(spark, scale):
     random = np.random.default_rng(9)
 
@@ -152,13 +214,10 @@ def test_top_matches_are_exact_with_a_heavy_scope_ties_and_zero_vectors(spark, s
 def test_approximate_search_keeps_its_recall_on_vectors_without_structure(spark):
     random = np.random.default_rng(10)
     items, queries = random.normal(size=(1500, 12)), np.vstack([random.normal(size=(299, 12)), np.zeros(12)])
-    found = approximate_search.approximate_matches(
-        frame(spark, "query bigint, embedding array<double>", enumerate(queries.tolist())),
-        frame(spark, "item bigint, embedding array<double>", enumerate(items.tolist())),
-        "query",
-        ["item"],
-        4,
+    lists = InvertedFile.build(
+        frame(spark, "item bigint, embedding array<double>", enumerate(items.tolist())), ["item"]
     )
+    found = lists.search(frame(spark, "query bigint, embedding array<double>", enumerate(queries.tolist())), "query", 4)
     hits = tuples(found, "query", "hit_rank")
     assert [hit[:2] for hit in hits] == [(query, rank) for query in range(300) for rank in (1, 2, 3, 4)]
     assert len({(query, item) for query, _, item, _ in hits}) == len(hits)
