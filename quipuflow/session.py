@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streams remember every id, since a row may be repeated after any delay. RocksDB keeps those on disk, and with
+# a changelog a batch uploads only what it changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DEFAULT_SETTINGS = {
+    **STATE_STORE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quipuflow.session import STATE_STORE_SETTINGS
 from quipuflow.sources.sinks import write_table
+from quipuflow.staging import settings
 
 
 @dataclass(frozen=True)
@@ -20,9 +22,15 @@ class Pace:
 
 
 def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
-    """Start a stream that keeps its progress in `output_dir` and resumes from there after a stop."""
+    """Start a stream that keeps its progress in `output_dir` and resumes from there after a stop.
+
+    Its state is kept on disk, unless the session has chosen a state store.
+    """
+    spark = SparkSession.active()
+    unchosen = {name: value for name, value in STATE_STORE_SETTINGS.items() if spark.conf.get(name, None) is None}
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+    with settings(spark, unchosen):
+        return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
 def start_batches(

@@ -11,7 +11,7 @@ from quipuflow.plans.decisions.runs import opening
 from quipuflow.sources.tables import DECISION_LOG
 from quipuflow.staging import fresh_location
 from quipuflow.streaming.control import Pace, start_batches
-from quipuflow.streaming.replay import RunTracker, read_current
+from quipuflow.streaming.replay import RUN_BUCKETS, RunTracker, read_current
 
 ARM_STATE_SCHEMA = ", ".join(
     [
@@ -60,16 +60,20 @@ def _advance_positions(runs: Timeline) -> Timeline:
     )
 
 
-def track_arms(spark: SparkSession, log_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each bandit run's arm values, leader and stopping streak in the table `current`."""
+def track_arms(
+    spark: SparkSession, log_path: str, output_dir: str, pace: Pace = Pace(), buckets: int = RUN_BUCKETS
+) -> StreamingQuery:
+    """Keep each bandit run's arm values, leader and stopping streak in the table `current`, in so many `buckets`."""
     pulls = bandits.pulls(DECISION_LOG.stream(spark, log_path, pace.files_per_batch))
-    return start_batches(pulls, RunTracker(output_dir, _advance_arms).update, output_dir, pace)
+    return start_batches(pulls, RunTracker(output_dir, _advance_arms, buckets).update, output_dir, pace)
 
 
-def track_positions(spark: SparkSession, log_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each trading run's shares, cash and wealth in the table `current`."""
+def track_positions(
+    spark: SparkSession, log_path: str, output_dir: str, pace: Pace = Pace(), buckets: int = RUN_BUCKETS
+) -> StreamingQuery:
+    """Keep each trading run's shares, cash and wealth in the table `current`, in so many `buckets`."""
     ticks = trading.ticks(DECISION_LOG.stream(spark, log_path, pace.files_per_batch))
-    return start_batches(ticks, RunTracker(output_dir, _advance_positions).update, output_dir, pace)
+    return start_batches(ticks, RunTracker(output_dir, _advance_positions, buckets).update, output_dir, pace)
 
 
 def arm_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Pricing requests as they arrive.
 
-A request may be delivered again after any delay, so the ids seen are kept without a watermark. For
-large feeds, run with Spark's RocksDB state store, which keeps them on disk.
+A request may be delivered again after any delay, so the ids seen are kept without a watermark, on disk.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quipuflow.plans.pricing.monitoring import daily_activity
 from quipuflow.plans.pricing.quotes import assess_requests
-from quipuflow.sources.sinks import read_or_empty, write_table
+from quipuflow.sources.sinks import read_or_empty, write_partitions
 from quipuflow.sources.tables import QUOTE_REQUESTS, RATE_FACTORS
 from quipuflow.staging import fresh_location
 from quipuflow.streaming.control import Pace, start
@@ -33,7 +33,8 @@ def read_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """The daily figures that `monitor_quotes` has stored."""
-    return read_or_empty(spark, f"{output_dir}/activity", ACTIVITY_SCHEMA)
+    days = read_or_empty(spark, f"{output_dir}/activity", ACTIVITY_SCHEMA)
+    return days.select(StructType.fromDDL(ACTIVITY_SCHEMA).names)
 
 
 def stream_quotes(
@@ -50,14 +51,13 @@ def stream_quotes(
 def monitor_quotes(
     spark: SparkSession, requests_path: str, factors_path: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep one current row per day in `activity`; a late request updates its own day."""
+    """Keep one current row per day in `activity`. A batch replaces only the days of its own requests."""
 
     def store(days: DataFrame, _batch_id: int) -> None:
-        # The calendar bounds this table, so one file holds it.
-        write_table(days.repartition(1), output_dir, "activity")
+        write_partitions(days, output_dir, "activity", "request_day")
 
     activity = daily_activity(_assessed(spark, requests_path, factors_path, pace))
-    return start(activity.writeStream.outputMode("complete").foreachBatch(store), output_dir, pace)
+    return start(activity.writeStream.outputMode("update").foreachBatch(store), output_dir, pace)
 
 
 def quote_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 A step may come after any delay and changes everything that follows it, so a run's past cannot be thrown
 away, and one run may be too long for a state store entry. The steps are therefore kept in a table, and
 the state is saved at each run's last step and at scattered waypoints. A batch replays only the runs
-that it touches, from the last saved state before its earliest step; steps that are on time need none of
-the stored ones. A batch writes only partitions that a repeat of the batch replaces.
+that it touches, from the last saved state before its earliest step.
+
+Each run's newest state, its head, is also kept in a compact table that is bucketed by a hash of the run. Steps
+that are on time need nothing else, so such a batch reads none of the history and writes only its own buckets.
+A batch writes only partitions that a repeat of the batch replaces.
 """
 
 from collections.abc import Callable
@@ -12,15 +15,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quipuflow.operators.joins import lookup_join
 from quipuflow.operators.timeline import Timeline
 from quipuflow.plans.decisions.runs import in_step_order
 from quipuflow.sources.sinks import read_or_empty, write_partitions
-from quipuflow.staging import pin
+from quipuflow.staging import materialize, pin
 from quipuflow.streaming.control import read_batches, write_batch
 
 STEPS_PER_WAYPOINT = 4_096
+RUN_BUCKETS = 32
+_AFTER_START = "start IS NULL OR step > start.step"
 
 
 def _is_waypoint() -> Column:
@@ -29,80 +35,99 @@ def _is_waypoint() -> Column:
 
 def read_current(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """The one row per run that a `RunTracker` keeps."""
-    return read_or_empty(spark, f"{output_dir}/current", schema).drop("cohort")
+    return read_or_empty(spark, f"{output_dir}/current", schema).drop("bucket")
 
 
 @dataclass(frozen=True)
 class RunTracker:
-    """Keeps the table `current` in `output_dir`.
+    """Keeps the table `current` in `output_dir`, partitioned into `buckets`, whose number must never change.
 
-    It is partitioned by `cohort`, the batch in which a run first appeared, so runs that ended long ago
-    are not written again. `advance` adds two structs to every step: `saved`, the state before the step,
-    which comes back as `opening` when a replay starts there; and `current`, the run's row if that step
-    is its last.
+    `advance` adds two structs to every step: `saved`, the state before the step, which comes back as `opening`
+    when a replay starts there; and `current`, the run's row if that step is its last.
     """
 
     output_dir: str
     advance: Callable[[Timeline], Timeline]
+    buckets: int = RUN_BUCKETS
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of steps."""
         steps = write_batch(batch, self.output_dir, "steps", batch_id)
+        spans = steps.groupBy("run_id").agg(F.min("step").alias("earliest"), F.max("step").alias("latest"))
+        arrived = pin(spans.withColumn("bucket", F.expr(f"int(pmod(xxhash64(run_id), {self.buckets}))")))
+        if not (buckets := [row.bucket for row in arrived.select("bucket").distinct().collect()]):
+            return
+        columns = [*batch.columns, "saved", "current"]
+        state_schema = self.advance(Timeline(steps, "run_id", F.col("step"))).rows.select(columns).schema
+        heads, slots = self._heads(batch.sparkSession, state_schema, buckets, batch_id)
         touched = pin(
-            steps.groupBy("run_id").agg(
-                F.min("step").alias("earliest"), F.max("step").alias("latest"), F.lit(batch_id).alias("cohort")
+            arrived.join(heads.drop("bucket"), "run_id", "left").selectExpr(
+                "run_id",
+                "bucket",
+                "earliest",
+                "greatest(latest, head.step) AS latest",
+                f"coalesce(first_batch, {batch_id}L) AS first_batch",
+                "coalesce(head.step > earliest, false) AS is_late",
+                "head AS start",
             )
         )
-        if batch_id > 0:
-            states = read_batches(batch.sparkSession, self.output_dir, "states", 0, batch_id - 1)
-            touched = _with_starting_points(touched, states, batch.columns)
-            steps = self._steps_to_replay(touched, states, steps, batch_id)
-
-        replayed = self.advance(in_step_order(steps)).join(touched).rows
+        if not touched.where("is_late").isEmpty():
+            touched, steps = self._rewind(touched, steps, state_schema, batch_id)
+        if slots:
+            later = lookup_join(steps, touched, ["run_id"]).where(_AFTER_START).select(*batch.columns, "start.saved")
+            starts = touched.where("start IS NOT NULL").select("start.*").drop("current")
+            steps = starts.union(later).withColumnRenamed("saved", "opening")
+
+        replayed = self.advance(in_step_order(steps)).join(touched.drop("start")).rows
         worth_saving = replayed.where(F.expr("step = latest") | _is_waypoint())
-        self._save(worth_saving.select(*batch.columns, "cohort", "saved", "current"), touched, batch_id)
-
-    def _steps_to_replay(self, touched: DataFrame, states: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The steps of each touched run from its `start` on, with the state there as `opening`."""
-        after_start = "start IS NULL OR step > start.step"
-        # A batch that brought steps beyond a starting point also saved a state beyond it.
-        overtaken = lookup_join(states.select("run_id", "step", "batch_id"), touched, ["run_id"]).where(after_start)
-        oldest = overtaken.agg(F.coalesce(F.min("batch_id"), F.lit(batch_id))).first()[0]
-        stored = read_batches(arrived.sparkSession, self.output_dir, "steps", oldest, batch_id, arrived.schema)
-        later = lookup_join(stored, touched, ["run_id"]).where(after_start).select(*arrived.columns, "start.saved")
-        return touched.where("start IS NOT NULL").select("start.*").union(later).withColumnRenamed("saved", "opening")
-
-    def _save(self, states: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Store the batch's states, and rebuild the touched cohorts of `current` from all that are stored."""
-        write_batch(states, self.output_dir, "states", batch_id)
-        if cohorts := [row.cohort for row in touched.select("cohort").distinct().collect()]:
-            stored = read_batches(states.sparkSession, self.output_dir, "states", min(cohorts), batch_id, states.schema)
-            newest = F.expr("max_by(current, struct(batch_id, step)) AS current")
-            current = stored.where(F.col("cohort").isin(cohorts)).groupBy("cohort", "run_id").agg(newest)
-            write_partitions(current.select("cohort", "run_id", "current.*"), self.output_dir, "current", "cohort")
-
-
-def _with_starting_points(touched: DataFrame, states: DataFrame, step_columns: list[str]) -> DataFrame:
-    """Each touched run's `start`, the last valid state before its new steps, with its last step and cohort.
-
-    Every replay rewrites the waypoints that it passes. Of the states saved at a run's last step, only the
-    newest is still valid.
-    """
-    state, in_time = F.struct(*step_columns, "saved"), F.col("step") <= F.col("earliest")
-    known = (
-        lookup_join(states.drop("cohort"), touched, ["run_id"])
-        .groupBy("run_id")
-        .agg(
-            F.min("batch_id").alias("first_batch"),
-            F.max_by(state, F.struct("batch_id", "step")).alias("newest"),
-            F.max_by(state, F.when(_is_waypoint() & in_time, F.struct("step", "batch_id"))).alias("waypoint"),
+        states = write_batch(
+            worth_saving.select(*columns, "bucket", "first_batch", "latest"), self.output_dir, "states", batch_id
+        )
+        new_heads = states.where("step = latest").select(
+            "bucket", "run_id", "first_batch", F.struct(columns).alias("head")
         )
-    )
-    return pin(
-        touched.join(known, "run_id", "left").selectExpr(
-            "run_id",
-            "if(newest.step <= earliest, newest, waypoint) AS start",
-            "greatest(latest, newest.step) AS latest",
-            "least(cohort, first_batch) AS cohort",
+        self._save(new_heads.unionByName(heads.join(arrived, "run_id", "left_anti")), slots, batch_id)
+
+    def _heads(
+        self, spark: SparkSession, state_schema: StructType, buckets: list[int], batch_id: int
+    ) -> tuple[DataFrame, dict[int, int]]:
+        """The heads of all runs in some buckets as they were before this batch, and the slot that holds each bucket's.
+
+        A bucket has two slots, which are written in turn, so a batch that is repeated still finds what it started from.
+        """
+        head = state_schema.simpleString()
+        schema = f"run_id bigint, first_batch bigint, head {head}, batch_id bigint, bucket int, slot int"
+        stored = read_or_empty(spark, f"{self.output_dir}/heads", schema).where(F.col("bucket").isin(buckets))
+        slots = dict(
+            stored.where(f"batch_id < {batch_id}").groupBy("bucket").agg(F.max_by("slot", "batch_id")).collect()
         )
-    )
+        newest = stored.where(F.expr("2 * bucket + slot").isin([2 * bucket + slot for bucket, slot in slots.items()]))
+        return newest.select("bucket", "run_id", "first_batch", "head"), slots
+
+    def _rewind(
+        self, touched: DataFrame, arrived: DataFrame, state_schema: StructType, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Move the `start` of each late run back to its last waypoint in time, and give the steps stored since then.
+
+        Every replay rewrites the waypoints that it passes, so the newest copy of one is valid.
+        """
+        spark, late = arrived.sparkSession, pin(touched.where("is_late").select("run_id", "earliest", "first_batch"))
+        first_batch = late.agg(F.min("first_batch")).first()[0]
+        saved = read_batches(spark, self.output_dir, "states", first_batch, batch_id - 1, state_schema)
+        states = materialize(lookup_join(saved, late, ["run_id"]))
+        in_time = F.when(_is_waypoint() & F.expr("step <= earliest"), F.struct("step", "batch_id"))
+        waypoints = states.groupBy("run_id").agg(F.max_by(F.struct(state_schema.names), in_time).alias("waypoint"))
+        moved = touched.join(waypoints, "run_id", "left").withColumn("start", F.expr("if(is_late, waypoint, start)"))
+        touched = pin(moved.drop("waypoint"))
+        # A batch that brought steps beyond a starting point also saved a state beyond it.
+        overtaken = lookup_join(states.select("run_id", "step", "batch_id"), touched, ["run_id"]).where(_AFTER_START)
+        oldest = overtaken.agg(F.min("batch_id")).first()[0]
+        return touched, read_batches(spark, self.output_dir, "steps", oldest, batch_id, arrived.schema)
+
+    def _save(self, heads: DataFrame, slots: dict[int, int], batch_id: int) -> None:
+        """Replace the touched buckets of `current`, and their spare slots of `heads`."""
+        spare_slot = F.col("bucket").isin([bucket for bucket, slot in slots.items() if slot == 0]).cast("int")
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": spare_slot}
+        heads = materialize(heads.withColumns(stamps).hint("rebalance", "bucket"))
+        write_partitions(heads, self.output_dir, "heads", "bucket", "slot")
+        write_partitions(heads.select("bucket", "run_id", "head.current.*"), self.output_dir, "current", "bucket")

@@ -89,5 +89,45 @@ def test_decision_streams(spark, tmp_path, monkeypatch, name, job, kind, choices
     only_another_kind = [(99, 1, "bet", 1, None, None, 1, datetime(2026, 1, 1))]
     files.insert(2, only_another_kind)
     output = run_with_restart(lambda *paths: job(spark, *paths, FILE_BY_FILE), DECISION_LOG, files, tmp_path)
-    current = spark.read.parquet(f"{output}/current").drop("cohort")
+    current = spark.read.parquet(f"{output}/current").drop("bucket")
     assert_same_rows(current, run_sql(plain_sql(name), str(tmp_path)))
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+def test_a_batch_of_requests_replaces_only_its_own_day(spark, small_dir, tmp_path):
+    source, output = tmp_path / "requests", tmp_path / "out"
+    rows = [tuple(row.values()) for row in read_rows(small_dir, QUOTE_REQUESTS)][::40]
+
+    def deliver(name: str, requests: list[tuple]) -> set[Path]:
+        write_rows(source, QUOTE_REQUESTS, requests, name)
+        stream = quotes.monitor_quotes(spark, str(source), RATE_FACTORS.location(small_dir), str(output))
+        stream.awaitTermination()
+        assert "rocksdbGetCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+        return data_files(output / "activity")
+
+    before, after = deliver("backlog.parquet", rows), deliver("late.parquet", [(-1, *rows[0][1:])])
+    assert len(before) == len(after) > 5 and len(after - before) == 1
+
+
+def test_steps_on_time_read_no_history_and_rewrite_one_bucket(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("The history was read.")
+
+    monkeypatch.setattr(replay, "read_batches", refuse)
+    source, output = Path(DECISION_LOG.location(tmp_path)), tmp_path / "out"
+
+    def deliver(step: int, runs: range) -> set[Path]:
+        ticks = [(run, step, "trade", 2 * (step % 2), None, 9.0 + step, None, datetime(2026, 1, 1)) for run in runs]
+        write_rows(source, DECISION_LOG, ticks, f"part-{step}.parquet")
+        decisions.track_positions(spark, str(source), str(output), buckets=8).awaitTermination()
+        return data_files(output / "current")
+
+    backlog = deliver(0, range(100))
+    for step in range(1, 4):
+        assert len(deliver(step, range(1)) - backlog) == 1
+    assert len(backlog) == 8 and len(data_files(output / "heads")) == 9
+    expected = run_sql(plain_sql("trading_position_stream"), str(tmp_path))
+    assert_same_rows(replay.read_current(spark, str(output), decisions.POSITION_SCHEMA), expected)
