@@ -72,6 +72,7 @@ ENTRY_POINTS = (
     quote_streams.stream_quotes,
     quote_streams.monitor_quotes,
     customer_jobs.segment_by_value,
+    customer_jobs.deliver_value_segments,
     customer_jobs.train_segment_classifier,
     customer_jobs.export_ranked_customers,
     procurement_jobs.find_anomalies,
@@ -81,12 +82,15 @@ ENTRY_POINTS = (
     trend_jobs.score_asset_trends,
     decision_jobs.export_bandit_history,
     decision_jobs.book_trades,
+    decision_jobs.backtest_bets,
     decision_streams.track_arms,
     decision_streams.track_positions,
     document_jobs.ingest_pages,
     document_jobs.ingest_pdfs,
     document_jobs.extract_report_tables,
     document_jobs.build_report_index,
+    document_jobs.build_search_lists,
+    document_jobs.search_library,
     document_jobs.refresh_vector_store,
     document_jobs.answer_report_questions,
     document_jobs.answer_from_documents,

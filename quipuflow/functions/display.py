@@ -14,7 +14,7 @@ CURRENCY_PREFIX = "CLP "
 DATE_PATTERN = "dd-MM-yyyy"
 
 
-def local_number(value: Column, places: int = 2, prefix: str = "") -> Column:
+def local_number(value: Column, places: int = 2) -> Column:
     """`1.234,50`: dots group thousands and halves round to even. Anything not finite is `NA`.
 
     Rounding to six places first keeps floating-point noise from deciding a half. From 2^33
@@ -24,13 +24,12 @@ def local_number(value: Column, places: int = 2, prefix: str = "") -> Column:
     digits = F.format_number(F.when(F.abs(value) < 2.0**33, shown).otherwise(value), places)
     for mark, replacement in ((",", "_"), (".", ","), ("_", ".")) if places else ((",", "."),):
         digits = F.replace(digits, F.lit(mark), F.lit(replacement))
-    text = F.concat(F.lit(prefix), digits)
-    return F.when(is_finite(value), text).otherwise(MISSING_TEXT)
+    return F.when(is_finite(value), digits).otherwise(MISSING_TEXT)
 
 
 def pesos(value: Column) -> Column:
-    """`CLP 313.493`."""
-    return local_number(value, 0, CURRENCY_PREFIX)
+    """`CLP 313.493`, or `CLP NA`."""
+    return F.concat(F.lit(CURRENCY_PREFIX), local_number(value, 0))
 
 
 def local_date(day: Column) -> Column:

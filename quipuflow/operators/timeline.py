@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quipuflow.functions.aggregates import collect_in_order
 from quipuflow.staging import pin
 
 LONG_SERIES_ROWS = 100_000
@@ -161,6 +162,12 @@ class Timeline:
             per_series = per_series.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
         return replace(self, rows=self.rows.join(per_series, self._partition))
 
+    def in_blocks(self, value: Column) -> DataFrame:
+        """For calculations that no window can express: each series' `block`s, with their `values` in order."""
+        block = (F.col("_block") if self.long_series else F.lit(0)).alias("block")
+        gathered = self.rows.groupBy(self._partition).agg(collect_in_order(value, self.order).alias("values"))
+        return gathered.select(self.key, block, "values")
+
     def scan(self, **scans: Scan) -> "Timeline":
         """Add a column for each running calculation. Successive scans share one shuffle of the rows."""
         block = self._partition

@@ -12,10 +12,15 @@ from quipuflow.plans.decisions.trading import settlements
 MOVES = (-1, 0, 1)
 
 
-def bets(log: DataFrame) -> DataFrame:
-    """Each of the log's bets once, if both the predicted and the true move are valid."""
+def delivered_bets(log: DataFrame) -> DataFrame:
+    """The log's bets whose predicted and true move are both valid, as often as they were delivered."""
     valid = (F.col("kind") == "bet") & F.col("choice").isin(*MOVES) & F.col("outcome").isin(*MOVES)
-    return log.where(valid).select("run_id", "step", "choice", "outcome").distinct()
+    return log.where(valid).select("run_id", "step", "choice", "outcome")
+
+
+def bets(log: DataFrame) -> DataFrame:
+    """Each of `delivered_bets` once."""
+    return delivered_bets(log).distinct()
 
 
 def bet_confusion(log: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quipuflow.plans.decisions import bandits, trading
+from quipuflow.plans.decisions import bandits, matching, trading
 from quipuflow.plans.decisions.bets import score_spread
 from quipuflow.sources.sinks import write_table, write_tables
 from quipuflow.sources.tables import DECISION_LOG
@@ -26,3 +26,9 @@ def book_trades(
     final = trading.final_wealth(ledger)
     reports = write_tables(spark, output_dir, final_wealth=final, wealth_spread=score_spread(final, "final_wealth"))
     return {"ledger": ledger, **reports}
+
+
+def backtest_bets(spark: SparkSession, log_path: str, output_dir: str) -> dict[str, DataFrame]:
+    """Set the recorded bets against random betting and probability matching; store `runs` and `mean_hits`."""
+    runs = write_table(matching.matching_backtest(DECISION_LOG.read(spark, log_path)), output_dir, "runs")
+    return {"runs": runs, "mean_hits": write_table(matching.mean_hits(runs), output_dir, "mean_hits")}

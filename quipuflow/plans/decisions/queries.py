@@ -61,3 +61,8 @@ def bet_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bet_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each betting run's predictions were."""
     return bets.bet_report(DECISION_LOG.load(spark, data_dir))
+
+
+def bet_matching_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hits probability matching could expect in each betting run, beside random and recorded bets."""
+    return jobs.backtest_bets(spark, DECISION_LOG.location(data_dir), fresh_location(spark, "bet-backtest"))["runs"]

@@ -11,7 +11,7 @@ WITH figures AS (
 ), texts AS (
     SELECT *, coalesce(CASE
         WHEN is_rate THEN replace(format('{:,}', units // 100), ',', '.') || ',' || lpad((units % 100)::VARCHAR, 2, '0')
-        ELSE 'CLP ' || replace(format('{:,}', units), ',', '.') END, 'NA') AS shown
+        ELSE 'CLP ' || replace(format('{:,}', units), ',', '.') END, if(is_rate, 'NA', 'CLP NA')) AS shown
     FROM half_even
 )
 SELECT quote_id, client, strftime(start_date, '%d-%m-%Y') AS start_text,

@@ -49,7 +49,7 @@ def test_month_steps_overflow_unless_clamped(spark):
 def test_display_rounds_half_to_even_after_removing_noise(spark):
     rates = [(45.625, "45,62"), (45.635, "45,64"), (2.6749999999, "2,68"), (0.5, "0,50"), (1234.5, "1.234,50")]
     check(spark, "double", display.local_number, rates + [(math.nan, "NA"), (None, "NA")])
-    sums = [(1234.5, "CLP 1.234"), (1e21, "CLP 1.000.000.000.000.000.000.000"), (math.inf, "NA")]
+    sums = [(1234.5, "CLP 1.234"), (1e21, "CLP 1.000.000.000.000.000.000.000"), (math.inf, "CLP NA")]
     check(spark, "double", display.pesos, sums)
     check(spark, "double", display.percentage, [(100.0, "100"), (0.0, "0"), (62.5, "62.5"), (1 / 3, "0.333333")])
 
