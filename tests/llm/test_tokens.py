@@ -9,7 +9,8 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quipuflow.llm import queries, token_counts
+from quipuflow.llm import token_counts
+from quipuflow.llm.__main__ import main
 from quipuflow.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, encode_documents, segments
 from quipuflow.llm.tables import CORPUS
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -52,13 +53,14 @@ def test_decoding_gives_raw_bytes_and_null_for_bad_ids(spark, codec):
     assert [row[1] for row in tuples(rows.select("no", codec.decode("ids")))] == ["🙂".encode()[:2], *[None] * 4]
 
 
-def test_round_trip_digests(spark, small_dir, codec):
+def test_round_trip_digests_from_the_command_line(spark, small_dir, codec, tmp_path):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = [(row["doc_id"], row["text"], plain_ids(codec, row["text"])) for row in read_rows(small_dir, CORPUS)]
     expected = [(key, len(ids), digest(" ".join(map(str, ids))), digest(text)) for key, text, ids in encoded]
-    assert tuples(queries.byte_pair_round_trip(spark, small_dir)) == sorted(expected)
+    main(["byte_pair_round_trip", small_dir, str(tmp_path)], spark)
+    assert tuples(spark.read.parquet(f"{tmp_path}/byte_pair_round_trip")) == sorted(expected)
 
 
 def test_histogram_answers_totals_quantiles_and_limits(spark, codec, monkeypatch):
