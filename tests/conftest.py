@@ -37,6 +37,11 @@ def small_dir() -> str:
     return str(_tables("sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(_tables("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     """The mid-sized tables with odd values, repeated rows and a shuffled order."""

@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from quipuflow.operators.cluster_quality import candidate_models
 from quipuflow.plans.firms import jobs, queries, ratios
 from quipuflow.sources.tables import FIRMS
 from tests import brute_force
@@ -39,6 +41,16 @@ def test_risk_job(spark, rough_dir, tmp_path):
     assert [stored[name].count() for name in ("elbow", "silhouette", "confusion")] == [10, 9, 9]
 
 
+def test_two_outliers_among_many_firms_each_get_their_own_level(spark, large_dir):
+    copies = FIRMS.load(spark, large_dir).withColumn("firm_id", F.expr("explode(sequence(firm_id, firm_id + 9))"))
+    outliers = [(-1, None, 1e6, 1.0, 0.2, None, None), (-2, None, 1.0, 2000.0, 0.2, None, None)]
+    segmented = ratios.risk_segments(copies.union(frame(spark, FIRMS.schema, outliers)))
+    levels = pandas_of(segmented).groupby("cluster_no")[list(ratios.RISK_RATIOS)]
+    assert sorted(levels.size()) == [1, 1, 97_620]
+    assert levels.var(ddof=0).sum(axis=1) @ levels.size() == approx(45_721.0, 1e-4)
+    assert (np.diff([model.inertia for model in candidate_models(segmented, ratios.RISK_RATIOS)]) < 0).all()
+
+
 def test_risk_curves_describe_their_centres(spark, small_dir):
     points = pandas_of(FIRMS.load(spark, small_dir))[list(ratios.RISK_RATIOS)].dropna().to_numpy()
     curve = tuples(queries.stock_cluster_curves(spark, small_dir))
