@@ -1,7 +1,6 @@
 """Toxicity and quality, judged on rows that the classifiers did not learn from."""
 
 import zlib
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -20,12 +19,11 @@ from tests.support import approx, frame, pandas_of, tuples
 @pytest.mark.parametrize(
     "query, label, holdout", [(queries.toxicity_scores, "toxic", (4, 2)), (queries.quality_scores, "quality", (5, 0))]
 )
-def test_held_out_accuracy(spark, small_dir, query, label, holdout):
-    data_dir = str(Path(small_dir).with_name("sf0.1"))
-    scored = pandas_of(query(spark, data_dir))
+def test_held_out_accuracy(spark, large_dir, query, label, holdout):
+    scored = pandas_of(query(spark, large_dir))
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % key) % holdout[0] == holdout[1] for key in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
-    unseen = scored[scored.held_out].merge(pandas_of(LABELS.load(spark, data_dir)))
+    unseen = scored[scored.held_out].merge(pandas_of(LABELS.load(spark, large_dir)))
     assert (unseen.predicted == unseen[label]).mean() >= 0.97
     assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= 0.88
 
