@@ -39,15 +39,18 @@ def _entropy(text: Column) -> Column:
 
 
 def _feature_bins(suffixes: list[dict], usual_rate: float) -> Column:
-    """The lexical features of a row of `_parts`. Counts are binned by their logarithm."""
+    """The lexical features of a row of `_parts`, in bins. Counts are binned by their logarithm.
+
+    They are lengths, the depth of host and path, the parameters, hyphens, digit ratios, entropies, and how often
+    the host's suffix was seen and blocked in training.
+    """
     url, host = F.col("url"), F.col("host")
     known = constant(suffixes, "array<struct<suffix: string, urls: bigint, blocked: bigint>>")
     seen = F.get(known, F.array_position(known["suffix"], _suffix()).cast("int") - 1)
     suffix_urls, suffix_blocked = (F.coalesce(seen[name], F.lit(0)) for name in ("urls", "blocked"))
     lengths = [F.length(part) for part in ("url", "host", "path")]
-    pieces = [
-        F.regexp_count(part, F.lit(f"[^{mark}]+")) for part, mark in (("host", "."), ("path", "/"), ("query", "&;"))
-    ]
+    separators = {"host": ".", "path": "/", "query": "&;"}
+    pieces = [F.regexp_count(part, F.lit(f"[^{marks}]+")) for part, marks in separators.items()]
     counts = [*lengths, *pieces, F.regexp_count(host, F.lit("-")), suffix_urls]
     digit_ratios = [F.try_divide(F.regexp_count(part, F.lit("[0-9]")), F.length(part)) for part in (url, host)]
     features = [
@@ -71,9 +74,8 @@ class UrlModel:
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from every `url` and whether it is `blocked`. Null labels are ignored; without any, all is allowed."""
     urls = labelled.selectExpr("url", "boolean(blocked) AS label").where("label IS NOT NULL").withColumns(_parts("url"))
-    by_suffix = urls.groupBy(_suffix().alias("suffix")).agg(
-        F.count("*").alias("urls"), F.count_if("label").alias("blocked")
-    )
+    counts = F.count("*").alias("urls"), F.count_if("label").alias("blocked")
+    by_suffix = urls.groupBy(_suffix().alias("suffix")).agg(*counts)
     suffixes = [row.asDict() for row in by_suffix.orderBy(F.desc("urls"), "suffix").limit(KNOWN_SUFFIXES).collect()]
     usual_rate = sum(row["blocked"] for row in suffixes) / max(sum(row["urls"] for row in suffixes), 1)
     examples = urls.select(_feature_bins(suffixes, usual_rate).alias("bins"), "label")
