@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from quipuflow.llm.ragged import Ragged
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
 # Small enough that the arrays made from a slice stay in a core's cache.
