@@ -68,12 +68,9 @@ def _by_scope(block: pa.Table) -> dict[int, pa.Table]:
 def _tiles(probes: DataFrame, targets: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile. A row is repeated once per block of the other side of its scope."""
     cores = probes.sparkSession.sparkContext.defaultParallelism
-    sides = probes.select("scope", row_bytes(probes), F.lit(0)).union(
-        targets.select("scope", F.lit(0), row_bytes(targets))
-    )
-    sizes = materialize(
-        sides.toDF("scope", "probe", "target").groupBy("scope").sum("probe", "target").toDF("scope", "probe", "target")
-    )
+    asking = probes.select("scope", row_bytes(probes).alias("probe"), F.lit(0).alias("target"))
+    sides = asking.union(targets.select("scope", F.lit(0), row_bytes(targets)))
+    sizes = materialize(sides.groupBy("scope").agg(F.sum("probe").alias("probe"), F.sum("target").alias("target")))
     work = sizes.agg(F.expr("sum(double(probe) * target)")).first()[0]
     block_bytes = round(min(max(math.sqrt(work / cores / TILES_PER_CORE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES))
     scopes = sizes.selectExpr(

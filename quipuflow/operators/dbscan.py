@@ -126,11 +126,10 @@ def _doubtful_pairs(cells: pa.Table, residents: int) -> Iterator[pa.Table]:
 def _confirm_links(core: DataFrame, doubtful: DataFrame, width: int) -> DataFrame:
     """Links between the components of those doubtful cells that do hold a pair of neighbours."""
     gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0), 2)" for i in range(width))
-    # Equal points count once, before the join, so that the copies of one row cannot crowd a task.
     cells = pin(doubtful.selectExpr("radius", "explode(array(a.cell, b.cell)) AS cell").distinct())
-    points = materialize(
-        lookup_join(core.select("radius", "cell", "point", "id"), cells, ["radius", "cell"]).drop("id").distinct()
-    )
+    in_doubt = lookup_join(core.select("radius", "cell", "point", "id"), cells, ["radius", "cell"])
+    # Equal points count once before they meet their cell's pairs, so that the copies of one row cannot crowd a task.
+    points = materialize(in_doubt.drop("id").distinct())
 
     def members_facing(own: str, other: str) -> DataFrame:
         wanted = f"{own}.cell", f"{own}.component", f"{other}.low", f"{other}.high"

@@ -29,20 +29,12 @@ class Perceptron:
         outputs = 1 if self.classes == 2 else self.classes
         return [(self.inputs + self.indicators, self.hidden), (self.hidden,), (self.hidden, outputs), (outputs,)]
 
-    def _expanded(self, rows: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
-        """The inputs that these rows use, and the rows as one number for each of them."""
-        if rows.shape[1] == self.inputs:
-            return slice(self.inputs), rows
-        switched_on = rows[:, self.inputs :].astype(np.intp)
-        present = np.flatnonzero(np.bincount(switched_on.ravel() + 1)[1:])
-        flags = sum(positions[:, None] == present for positions in switched_on.T)
-        return np.append(np.arange(self.inputs), self.inputs + present), np.hstack([rows[:, : self.inputs], flags])
-
     def run(self, layers: Layers, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
         """Class probabilities for each row of `inputs`, and the way back through the network."""
         into_hidden, hidden_bias, into_output, output_bias = layers
-        used, inputs = self._expanded(inputs)
-        active = np.maximum(inputs @ into_hidden[used] + hidden_bias, 0)
+        numbers, switches = inputs[:, : self.inputs], inputs[:, self.inputs :].T.astype(np.intp)
+        switched_on = sum(into_hidden[self.inputs + positions] * (positions >= 0)[:, None] for positions in switches)
+        active = np.maximum(numbers @ into_hidden[: self.inputs] + hidden_bias + switched_on, 0)
         # A sigmoid is a softmax whose first logit stays 0.
         logits = np.zeros((len(inputs), self.classes))
         logits[:, -len(output_bias) :] = active @ into_output + output_bias
@@ -52,7 +44,10 @@ class Perceptron:
             at_output = error[:, -len(output_bias) :]
             at_hidden = at_output @ into_output.T * (active > 0)
             by_input = np.zeros_like(into_hidden)
-            by_input[used] = inputs.T @ at_hidden
+            by_input[: self.inputs] = numbers.T @ at_hidden
+            for positions in switches:
+                cells = (self.inputs + positions)[:, None] * self.hidden + np.arange(self.hidden)
+                np.add.at(by_input.ravel(), cells.ravel(), (at_hidden * (positions >= 0)[:, None]).ravel())
             by_layer = by_input, at_hidden.sum(axis=0), active.T @ at_output, at_output.sum(axis=0)
             return [at_hidden @ into_hidden[: self.inputs].T, *by_layer]
 

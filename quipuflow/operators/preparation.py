@@ -64,15 +64,19 @@ class Categories:
     @classmethod
     def learn(cls, rows: DataFrame, column: str) -> "Categories":
         """Take the values that these rows have, nulls aside."""
-        positions = pin(with_row_number(pin(rows.select(column).dropna().distinct()), [column], "_number"))
+        positions = pin(with_row_number(pin(rows.select(column).dropna().distinct()), [column], f"{column}_no"))
         return cls(column, positions, positions.count())
 
-    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add `name`, the position of each row's value from 0; null for a value that was not learned."""
-        numbered = lookup_join(rows, self.positions, [self.column], "left")
-        return numbered.withColumn(name, F.expr("int(_number - 1)")).drop("_number")
+    @property
+    def position(self) -> Column:
+        """After `with_position`: the place of a row's value, from 0; null for a value that was not learned."""
+        return F.col(f"{self.column}_no").cast("int") - 1
 
-    def one_hot(self, position: Column) -> Column:
-        """One 0 or 1 per category; all zeros without a position."""
+    def with_position(self, rows: DataFrame) -> DataFrame:
+        """Look up each row's value."""
+        return lookup_join(rows, self.positions, [self.column], "left")
+
+    def one_hot(self) -> Column:
+        """One 0 or 1 per category; all zeros without a `position`."""
         zeros = F.array_repeat(F.lit(0), self.count)
-        return F.coalesce(F.slice(F.array_insert(zeros, position + 1, 1), 1, self.count), zeros)
+        return F.coalesce(F.slice(F.array_insert(zeros, self.position + 1, 1), 1, self.count), zeros)

@@ -67,15 +67,14 @@ class Encoding:
     @property
     def network(self) -> Perceptron:
         """A network with an input for each number and for each value of each category."""
-        return Perceptron(
-            len(NUMERIC_INPUTS), HIDDEN_UNITS, len(SEGMENTS), sum(known.count for known in self.categories)
-        )
+        indicators = sum(known.count for known in self.categories)
+        return Perceptron(len(NUMERIC_INPUTS), HIDDEN_UNITS, len(SEGMENTS), indicators)
 
     def apply(self, customers: DataFrame) -> DataFrame:
         """Add the z-scores of the median-filled numbers, and the position of each category's value."""
         inputs = {}
         for known in self.categories:
-            customers = known.with_position(customers, f"{known.column}_no")
+            customers = known.with_position(customers)
         for z, name in NUMERIC_INPUTS.items():
             _, median, _ = self.landmarks[name]
             inputs[z] = self.scales[name].standardize(F.coalesce(name, F.lit(median)))
@@ -83,9 +82,7 @@ class Encoding:
 
     def flags(self) -> dict[str, Column]:
         """The positions of `apply` spelt out as indicators."""
-        return {
-            name: known.one_hot(F.col(f"{known.column}_no")) for name, known in zip(CATEGORY_INPUTS, self.categories)
-        }
+        return {name: known.one_hot() for name, known in zip(CATEGORY_INPUTS, self.categories)}
 
     def vector(self) -> Column:
         """The columns of `apply` as one array, each z-score stretched so that its deciles lie 2.5 apart.
@@ -98,9 +95,7 @@ class Encoding:
             low, median, high = (self.scales[name].standardize(F.lit(value)) for value in self.landmarks[name])
             stretched.append((F.col(z) - median) * F.coalesce(F.try_divide(F.lit(2.5), high - low), F.lit(1)))
         firsts = accumulate((known.count for known in self.categories), initial=0)
-        switches = (
-            F.expr(f"coalesce({first} + {known.column}_no, -1)") for first, known in zip(firsts, self.categories)
-        )
+        switches = (F.coalesce(first + known.position, F.lit(-1)) for first, known in zip(firsts, self.categories))
         return F.array(*stretched, *switches)
 
 

@@ -59,12 +59,10 @@ class Table:
         repeated = rows.groupBy(*self.key).count().where("count > 1").withColumns(place)
         bitmap = materialize(repeated.groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
         marked = rows.withColumns(place).join(F.broadcast(bitmap), "_piece", "left")
-        is_marked = F.expr(
-            "bit_get(int(conv(hex(substring(_marks, int(_bit div 8) + 1, 1)), 16, 10)), int(_bit % 8)) <=> 1"
-        )
-        return marked.where(~is_marked).select(rows.columns).union(
-            marked.where(is_marked).select(rows.columns).distinct()
-        )
+        byte = "int(conv(hex(substring(_marks, int(_bit div 8) + 1, 1)), 16, 10))"
+        is_marked = F.expr(f"bit_get({byte}, int(_bit % 8)) <=> 1")
+        merged = marked.where(is_marked).select(rows.columns).distinct()
+        return marked.where(~is_marked).select(rows.columns).union(merged)
 
 
 def _thin_out_copies(rows: DataFrame, key: list[str]) -> DataFrame:

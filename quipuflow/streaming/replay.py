@@ -79,13 +79,9 @@ class RunTracker:
             steps = starts.union(later).withColumnRenamed("saved", "opening")
 
         replayed = self.advance(in_step_order(steps)).join(touched.drop("start")).rows
-        worth_saving = replayed.where(F.expr("step = latest") | _is_waypoint())
-        states = write_batch(
-            worth_saving.select(*columns, "bucket", "first_batch", "latest"), self.output_dir, "states", batch_id
-        )
-        new_heads = states.where("step = latest").select(
-            "bucket", "run_id", "first_batch", F.struct(columns).alias("head")
-        )
+        described = replayed.select(*columns, "bucket", "first_batch", F.expr("step = latest AS is_head"))
+        states = write_batch(described.where(F.col("is_head") | _is_waypoint()), self.output_dir, "states", batch_id)
+        new_heads = states.where("is_head").select("bucket", "run_id", "first_batch", F.struct(columns).alias("head"))
         self._save(new_heads.unionByName(heads.join(arrived, "run_id", "left_anti")), slots, batch_id)
 
     def _heads(
@@ -98,9 +94,8 @@ class RunTracker:
         head = state_schema.simpleString()
         schema = f"run_id bigint, first_batch bigint, head {head}, batch_id bigint, bucket int, slot int"
         stored = read_or_empty(spark, f"{self.output_dir}/heads", schema).where(F.col("bucket").isin(buckets))
-        slots = dict(
-            stored.where(f"batch_id < {batch_id}").groupBy("bucket").agg(F.max_by("slot", "batch_id")).collect()
-        )
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        slots = dict(earlier.groupBy("bucket").agg(F.max_by("slot", "batch_id")).collect())
         newest = stored.where(F.expr("2 * bucket + slot").isin([2 * bucket + slot for bucket, slot in slots.items()]))
         return newest.select("bucket", "run_id", "first_batch", "head"), slots
 
