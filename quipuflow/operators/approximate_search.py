@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.vectors import from_matrix, to_matrix
-from quipuflow.operators.similarity import top_matches, unit_rows
+from quipuflow.operators.blocks import Compare, compare_in_blocks
+from quipuflow.operators.similarity import SCORE_SCALE, candidate_schema, ranked_hits, top_matches, unit_rows
 from quipuflow.operators.splits import DEFAULT_SEED, lottery_number
 from quipuflow.operators.sums import PARTIAL_SUMS, add_up, partial_sums
 from quipuflow.staging import BROADCAST_BYTES, materialize, pin
@@ -23,7 +25,10 @@ TRAINING_ITEMS_PER_LIST = 16
 TRAINING_ITEMS_PER_TASK = 4_096
 TRAINING_STEPS = 4
 TRIAL_QUERIES = 64
+SHELF_ITEMS = 2**18
 _QUERIES_AT_ONCE = 500
+_SCORES_AT_ONCE = 500_000
+_NO_MATCH = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -65,8 +70,43 @@ class InvertedFile:
         best = top_matches(trials, self.lists, query_key, [*item_key, "list_no"], k).where("score != 0")
         wanted = best.join(trials, query_key).select("embedding", "list_no").toArrow()
         nearest = _nearest_lists(centres, _lists_needed(wanted, centres, recall), sizes, k)
-        visits = materialize(queries.withColumn("list_no", F.explode_outer(nearest)))
-        return top_matches(visits, self.lists, query_key, item_key, k, F.col("list_no"))
+        # A query travels once per shelf of neighbouring list numbers, and finds its own lists inside the task.
+        per_shelf = math.ceil(SHELF_ITEMS / sizes.mean())
+        routed = queries.select(F.col(query_key).alias("query_id"), "embedding", nearest.alias("lists"))
+        shelves = f"explode_outer(array_distinct(transform(lists, list_no -> list_no div {per_shelf}))) AS scope"
+        probes = materialize(routed.selectExpr("*", shelves))
+        targets = self.lists.withColumn("scope", F.expr(f"list_no div {per_shelf}"))
+        schema = candidate_schema(probes, targets, item_key)
+        candidates = compare_in_blocks(probes, targets, _best_in_own_lists(item_key, k), schema)
+        return ranked_hits(candidates, query_key, item_key, k)
+
+
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _best_in_own_lists(item_key: list[str], k: int) -> Compare:
+    def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by([(name, "ascending") for name in item_key])
+        asked, offered = unit_rows(queries["embedding"]), unit_rows(items["embedding"])
+        filed = _positions_by_value(items["list_no"].to_numpy())
+        visited = pc.list_flatten(queries["lists"]).to_numpy()
+        is_here = np.isin(visited, list(filed))
+        visitors = pc.list_parent_indices(queries["lists"]).to_numpy()[is_here]
+        # One whole number holds a match's score and its item's position, and is least for the best.
+        best = np.full((len(queries), k), _NO_MATCH)
+        for list_no, visits in _positions_by_value(visited[is_here]).items():
+            members = filed[list_no]
+            for some in np.array_split(visitors[visits], math.ceil(len(visits) * len(members) / _SCORES_AT_ONCE)):
+                scores = np.rint(asked[some] @ offered[members].T * SCORE_SCALE).astype(np.int64)
+                best[some] = np.partition(np.hstack([best[some], members - scores * len(items)]), k - 1)[:, :k]
+        query, item = np.nonzero(best != _NO_MATCH)[0], best[best != _NO_MATCH] % len(items)
+        found = items.select(item_key).take(item).add_column(0, "query_id", queries["query_id"].take(query))
+        return found.append_column("score", [np.einsum("ij,ij->i", asked[query], offered[item])])
+
+    return compare
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

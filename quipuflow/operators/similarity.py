@@ -76,11 +76,21 @@ def top_matches(
     scope = (F.lit(0) if scope is None else scope).cast("bigint").alias("scope")
     probes = queries.select(F.col(query_key).alias("query_id"), "embedding", scope).dropna()
     targets = items.select(*item_columns, "embedding", scope).dropna(subset=["embedding", "scope"])
-    schema = f"{probes.select('query_id').schema.toDDL()}, {items.select(*item_columns).schema.toDDL()}, score double"
     # The query itself may take up one of the places.
-    candidates = compare_in_blocks(probes, targets, _best_in_block(list(item_columns), k + skip_self), schema)
+    compare = _best_in_block(list(item_columns), k + skip_self)
+    candidates = compare_in_blocks(probes, targets, compare, candidate_schema(probes, items, item_columns))
     if skip_self:
         candidates = candidates.where(F.col("query_id") != F.col(item_columns[0]))
+    return ranked_hits(candidates, query_key, item_columns, k)
+
+
+def candidate_schema(probes: DataFrame, items: DataFrame, item_columns: Sequence[str]) -> str:
+    """The columns in which a task passes on a block's best matches: `query_id`, the item's and `score`."""
+    return f"{probes.select('query_id').schema.toDDL()}, {items.select(*item_columns).schema.toDDL()}, score double"
+
+
+def ranked_hits(candidates: DataFrame, query_key: str, item_columns: Sequence[str], k: int) -> DataFrame:
+    """Each query's `k` best of the candidates from all blocks."""
     order = [F.rint(F.col("score") * SCORE_SCALE).desc(), *item_columns]
     return top_per_group(candidates, ["query_id"], order, k, "hit_rank").select(
         F.col("query_id").alias(query_key), "hit_rank", *item_columns, "score"
