@@ -133,6 +133,8 @@ class MinHash:
         return np.array([root(component) for component in range(len(parents))])
 
     def _are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        if not len(other):
+            return False
         shared = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
         return shared * self.threshold.denominator >= (len(one) + len(other) - shared) * self.threshold.numerator
 

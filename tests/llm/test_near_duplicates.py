@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quipuflow.llm import similar_texts, words
 from quipuflow.llm.minhash import MinHash
@@ -62,6 +63,14 @@ def test_a_tile_of_copies_gives_fewer_links_than_rows(spark):
     assert tuples(links) == [(no, 0) for no in range(1, 50)]
 
 
+def test_agreeing_signatures_alone_link_nothing(spark):
+    minhash = MinHash()
+    rows = frame(
+        spark, "tile int, component bigint, text string", [(0, 1, "a b"), (0, 2, None), (0, 3, "c d"), (0, 4, "")]
+    )
+    assert minhash.links(rows.withColumn("signature", F.lit(bytes(2 * minhash.hashes)))).isEmpty()
+
+
 def test_stars_find_the_components_of_a_path_and_of_a_hub(spark):
     path = Random(4).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (100, 999), (7, 7), (500, 500)]
