@@ -104,14 +104,9 @@ def verbatim_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .where("settled OR varies")
             .select("doc_id", "first", "windows", "settled")
         )
-        unsettled = summarize(
-            colliding.where("NOT settled"), "doc_id", doubts=F.collect_set(F.struct("first", "windows"))
-        )
-        windows = store(
-            join_texts(texts, unsettled, "doc_id").select(
-                "doc_id", F.inline(_windows("text", F.col("doubts"), min_words))
-            )
-        )
+        doubts = F.collect_set(F.struct("first", "windows"))
+        doubtful = join_texts(texts, summarize(colliding.where("NOT settled"), "doc_id", doubts=doubts), "doc_id")
+        windows = store(doubtful.select("doc_id", F.inline(_windows("text", F.col("doubts"), min_words))))
         holders = summarize(windows, "fingerprint", earliest=F.min("doc_id"), latest=F.max("doc_id"))
         repeated = windows.join(holders.where("earliest < latest"), "fingerprint").where("doc_id > earliest")
         found = colliding.where("settled").drop("settled").union(repeated.select("doc_id", "first", F.lit(1)))

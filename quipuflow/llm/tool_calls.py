@@ -37,6 +37,10 @@ def _quoted(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
+def _text(raw: Column) -> Column:
+    return _event(kind=F.lit("text"), content=_quoted(raw))
+
+
 def _call(raw: Column) -> Column:
     def fields(call: Column) -> Column:
         # Arguments may be an object, or a string that holds one.
@@ -98,14 +102,12 @@ def _events(turns: DataFrame) -> DataFrame:
     """Each turn's text, calls or result, with a `place` that sorts them. A hash of the turn breaks ties."""
     role, text = F.col("role"), F.col("text")
     prose = F.regexp_replace(text, _CALL, "")
-    spoken = F.slice(
-        F.array(_event(kind=F.lit("text"), content=_quoted(F.trim(prose)))), 1, prose.rlike(r"\S").cast("int")
-    )
+    spoken = F.array_compact(F.array(F.when(prose.rlike(r"\S"), _text(F.trim(prose)))))
     calls = let(F.transform(F.regexp_extract_all(text, F.lit(_CALL), 1), _call), _in_dependency_order)
     events = (
         F.when(role == "tool", F.array(_result(text)))
         .when((role == "assistant") & text.contains("<tool_call>"), F.concat(spoken, calls))
-        .otherwise(F.array(_event(kind=F.lit("text"), content=_quoted(text))))
+        .otherwise(F.array(_text(text)))
     )
     hashed = turns.selectExpr("conv_id", "turn", "role", "text", "shiftrightunsigned(xxhash64(role, text), 1) AS tie")
     listed = hashed.select("conv_id", "turn", "role", "tie", F.posexplode(events).alias("step", "event"))

@@ -155,9 +155,8 @@ def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, tra
         log_odds = np.bincount(owners, shares * (vectors @ direction)[slots], len(labels)) + biases @ towards_toxic
         errors = sigmoid(log_odds) - labels
         by_slot = np.bincount(slots, shares * errors[owners], len(strengths))
-        gradients = np.outer(by_slot, direction), np.outer(
-            by_slot @ vectors, towards_toxic
-        ), errors.sum() * towards_toxic
+        by_weight = np.outer(by_slot @ vectors, towards_toxic)
+        gradients = np.outer(by_slot, direction), by_weight, errors.sum() * towards_toxic
         for parameter, pace, gradient, momentum, scale in zip(parameters, paces, gradients, momenta, scales):
             momentum += 0.1 * (gradient - momentum)
             scale += 0.05 * (gradient**2 - scale)
