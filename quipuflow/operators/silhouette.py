@@ -114,10 +114,9 @@ def _blamed_groups(bounds: DataFrame, group_error: float, overall_error: float)
     def beyond(error: float) -> Column:
         return F.expr(f"most - least - 2 * {error} * members")
 
+    of_group = Window.partitionBy(_GROUP)
     scopes = bounds.groupBy("scope").agg(F.sum(beyond(overall_error)).alias("overall_excess"))
-    excesses = bounds.withColumn(
-        "excess", F.sum(beyond(group_error)).over(Window.partitionBy(_GROUP))
-    ).join(scopes, "scope")
+    excesses = bounds.withColumn("excess", F.sum(beyond(group_error)).over(of_group)).join(scopes, "scope")
     rough = excesses.where("excess > 0 OR overall_excess > 0").where(beyond(min(group_error, overall_error)) > 0)
     return rough.selectExpr("scope", "explode(array(label, nearest)) AS label").distinct()
 

@@ -138,15 +138,14 @@ def run_summary(predicted: DataFrame) -> DataFrame:
         return F.array(*(F.count_if(condition & (F.col(column) == segment)) for segment in SEGMENTS))
 
     is_test = F.col("is_test")
+    confusion = (counts(is_test & (F.col("segment") == name), "predicted_segment") for name in SEGMENTS)
     figures = predicted.agg(
         F.count("*").alias("rows_used"),
         F.count_if(is_test).alias("test_rows"),
         F.lit(INPUT_VARIABLES).alias("input_variables"),
         F.lit(SEGMENTS).alias("label_names"),
         counts(F.lit(True), "segment").alias("segment_counts"),
-        F.array(
-            *(counts(is_test & (F.col("segment") == name), "predicted_segment") for name in SEGMENTS)
-        ).alias("confusion"),
+        F.array(*confusion).alias("confusion"),
         F.expr("avg(int(segment = predicted_segment)) FILTER (WHERE is_test) AS accuracy"),
     )
     return figures.where("rows_used > 0")
