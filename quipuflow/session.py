@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. Every job also runs in a session of the caller's own."""
 
+import socket
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,9 +28,12 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Python tasks start much sooner over Unix sockets. A cluster's temporary folders may be too deep for their paths.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("quipuflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("quipuflow").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

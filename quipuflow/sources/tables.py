@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuflow.staging import materialize
-
 # Repeated keys are marked in a bitmap of at most this many bits (32 MB), in pieces of 4 kB.
 _KEY_BITS = 2**28
 _PIECE_BITS = 2**15
@@ -57,7 +55,7 @@ class Table:
         bit = F.pmod(F.xxhash64(*self.key), _KEY_BITS)
         place = {"_piece": F.floor(bit / _PIECE_BITS), "_bit": bit % _PIECE_BITS}
         repeated = rows.groupBy(*self.key).count().where("count > 1").withColumns(place)
-        bitmap = materialize(repeated.groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+        bitmap = repeated.groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
         marked = rows.withColumns(place).join(F.broadcast(bitmap), "_piece", "left")
         byte = "int(conv(hex(substring(_marks, int(_bit div 8) + 1, 1)), 16, 10))"
         is_marked = F.expr(f"bit_get({byte}, int(_bit % 8)) <=> 1")

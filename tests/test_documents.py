@@ -246,7 +246,7 @@ def test_only_repeated_reports_are_shuffled(spark, tmp_path):
 def test_the_table_markers_are_looked_for_at_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = plan_of(reports.report_tables(read_reports(spark, REPORT_FILES.location(small_dir))))
-    pushed = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema: \S*report_text", plan)
     assert pushed and all(f"StringContains(report_text,{reports.TABLE_END})" in filters for filters in pushed)
 
 
