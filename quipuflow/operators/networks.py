@@ -33,8 +33,11 @@ class Perceptron:
         """Class probabilities for each row of `inputs`, and the way back through the network."""
         into_hidden, hidden_bias, into_output, output_bias = layers
         numbers, switches = inputs[:, : self.inputs], inputs[:, self.inputs :].T.astype(np.intp)
-        switched_on = sum(into_hidden[self.inputs + positions] * (positions >= 0)[:, None] for positions in switches)
-        active = np.maximum(numbers @ into_hidden[: self.inputs] + hidden_bias + switched_on, 0)
+        summed = numbers @ into_hidden[: self.inputs] + hidden_bias
+        if self.indicators:
+            is_on = (switches >= 0)[..., None].repeat(self.hidden, axis=2)
+            summed += (into_hidden.take(self.inputs + switches, axis=0) * is_on).sum(axis=0)
+        active = np.maximum(summed, 0)
         # A sigmoid is a softmax whose first logit stays 0.
         logits = np.zeros((len(inputs), self.classes))
         logits[:, -len(output_bias) :] = active @ into_output + output_bias
@@ -43,11 +46,11 @@ class Perceptron:
         def backward(error: np.ndarray) -> Layers:
             at_output = error[:, -len(output_bias) :]
             at_hidden = at_output @ into_output.T * (active > 0)
-            by_input = np.zeros_like(into_hidden)
-            by_input[: self.inputs] = numbers.T @ at_hidden
-            for positions in switches:
-                cells = (self.inputs + positions)[:, None] * self.hidden + np.arange(self.hidden)
-                np.add.at(by_input.ravel(), cells.ravel(), (at_hidden * (positions >= 0)[:, None]).ravel())
+            by_input = numbers.T @ at_hidden
+            if self.indicators:
+                cells = switches.clip(0)[..., None] * self.hidden + np.arange(self.hidden)
+                by_indicator = np.bincount(cells.ravel(), (at_hidden * is_on).ravel(), self.indicators * self.hidden)
+                by_input = np.vstack([by_input, by_indicator.reshape(-1, self.hidden)])
             by_layer = by_input, at_hidden.sum(axis=0), active.T @ at_output, at_output.sum(axis=0)
             return [at_hidden @ into_hidden[: self.inputs].T, *by_layer]
 
