@@ -1,7 +1,8 @@
 """Checking the arguments of tool calls against the tools' JSON schemas, with Spark's own functions.
 
-Of JSON Schema, this covers `required`, `additionalProperties`, and for each property `type`, `enum`, `minimum`,
-`maximum` and the `type` of its `items`. Other keywords are ignored.
+Arguments and schema are walked side by side, one level of nesting at a time and to any depth. Of JSON Schema, this
+covers `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `items`, `minItems`, `maxItems`, `properties`,
+`required` and `additionalProperties`. Other keywords are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,74 +12,123 @@ from quipuflow.llm.expressions import let
 
 # The JSON type of a value, by the first character of its text. All others are numbers.
 _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_INNER_SCHEMA = r'"(properties|additionalProperties|items)":\{'
+_MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
 
 
-def _type_names(schema: Column, path: str) -> Column:
-    single = F.array_compact(F.array(F.try_variant_get(schema, path, "string")))
-    return F.coalesce(F.try_variant_get(schema, path, "array<string>"), single)
+def parse_tools(tools: DataFrame) -> DataFrame:
+    """Each tool's `name` once, with the `schema` read from its `parameters`. An unreadable one accepts any object."""
+    root = F.coalesce(F.try_parse_json(F.min("parameters")), F.parse_json(F.lit("{}")))
+    most_levels = F.regexp_count(F.to_json(root), F.lit(_INNER_SCHEMA)) + 1
+    schema = F.struct(root.alias("root"), most_levels.alias("most_levels"))
+    return tools.where("name IS NOT NULL").groupBy("name").agg(schema.alias("schema"))
 
 
-def _rule(entry: Column) -> Column:
-    schema = entry["value"]
-    return F.struct(
-        entry["key"].alias("name"),
-        _type_names(schema, "$.type").alias("types"),
-        _type_names(schema, "$.items.type").alias("item_types"),
-        F.transform(F.try_variant_get(schema, "$.enum", "array<variant>"), lambda one: F.to_json(one)).alias("choices"),
-        F.try_variant_get(schema, "$.minimum", "double").alias("minimum"),
-        F.try_variant_get(schema, "$.maximum", "double").alias("maximum"),
-    )
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value within the arguments, with its JSON `text`, its `type` and the part of the schema that governs it."""
 
+    def fields(text: Column) -> Column:
+        named = (F.when(text.startswith(opening), name) for opening, name in _TYPE_BY_OPENING.items())
+        return F.struct(
+            path.alias("path"),
+            value.alias("value"),
+            text.alias("text"),
+            F.coalesce(*named, F.lit("number")).alias("type"),
+            schema.alias("schema"),
+        )
+
+    return let(F.coalesce(F.to_json(value), F.lit("null")), fields)
+
+
+def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
+    return F.try_variant_get(node["schema"], f"$.{name}", data_type)
+
+
+def _value(node: Column, data_type: str) -> Column:
+    return F.try_variant_get(node["value"], "$", data_type)
 
-def parse_tools(tools: DataFrame) -> DataFrame:
-    """Each tool's `name` once, with the `schema` read from its `parameters`. An unreadable one accepts any object."""
-    parsed = F.try_parse_json(F.min("parameters"))
-    properties = F.map_entries(F.try_variant_get(parsed, "$.properties", "map<string, variant>"))
-    schema = F.struct(
-        F.coalesce(F.transform(properties, _rule), F.array()).alias("rules"),
-        F.coalesce(F.try_variant_get(parsed, "$.required", "array<string>"), F.array()).alias("required"),
-        F.coalesce(F.try_variant_get(parsed, "$.additionalProperties", "boolean"), F.lit(True)).alias("is_open"),
-    )
-    return tools.where("name IS NOT NULL").groupBy("name").agg(schema.alias("schema"))
 
+def _has_wrong_type(node: Column) -> Column:
+    def fits(name: Column) -> Column:
+        return (name == node["type"]) | ((name == "integer") & node["text"].rlike(r"\A-?\d+(\.0)?\z"))
 
-def _has_type(value: Column, types: Column) -> Column:
-    def fits(text: Column) -> Column:
-        named = F.coalesce(*(F.when(text.startswith(opening), name) for opening, name in _TYPE_BY_OPENING.items()))
-        is_whole = text.rlike(r"\A-?\d+(\.0)?\z") & F.array_contains(types, "integer")
-        return (F.size(types) == 0) | F.array_contains(types, F.coalesce(named, F.lit("number"))) | is_whole
+    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    return ~F.exists(allowed, fits)
 
-    return let(F.coalesce(F.to_json(value), F.lit("null")), fits)
 
+def _value_problem(node: Column) -> Column:
+    """The first rule that a value breaks, leaving aside what it holds; null if there is none."""
 
-def _broken(rule: Column, value: Column) -> Column:
-    items = F.try_variant_get(value, "$", "array<variant>")
-    number = F.to_json(value).try_cast("double")
-    wrong_type = ~_has_type(value, rule["types"]) | F.exists(items, lambda item: ~_has_type(item, rule["item_types"]))
+    def outside(json_type: str, measure: Column, least: str, most: str) -> Column:
+        beyond = (measure < _keyword(node, least, "double")) | (measure > _keyword(node, most, "double"))
+        return (node["type"] == json_type) & beyond
+
+    is_listed = F.exists(_keyword(node, "enum", _ITEMS), lambda choice: F.to_json(choice) == node["text"])
     problem = (
-        F.when(wrong_type, "wrong_type:")
-        .when(~F.array_contains(rule["choices"], F.to_json(value)), "not_allowed:")
-        .when((number < rule["minimum"]) | (number > rule["maximum"]), "out_of_range:")
+        F.when(_has_wrong_type(node), "wrong_type:")
+        .when(~is_listed, "not_allowed:")
+        .when(outside("number", _value(node, "double"), "minimum", "maximum"), "out_of_range:")
+        .when(outside("string", F.length(_value(node, "string")), "minLength", "maxLength"), "wrong_length:")
+        .when(outside("array", F.size(_value(node, _ITEMS)), "minItems", "maxItems"), "wrong_length:")
     )
-    return F.concat(problem, rule["name"])
-
+    return F.concat(problem, F.coalesce(node["path"], F.lit("")))
 
-def argument_problems(arguments: Column, schema: Column) -> Column:
-    """What is wrong with JSON `arguments` under a `schema` of `parse_tools`, such as `missing_argument:query`."""
 
+def _problems(node: Column) -> Column:
     def tagged(problem: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.concat(F.lit(f"{problem}:"), name))
+        paths = F.transform(names, lambda name: F.concat(F.lit(f"{problem}:"), F.concat_ws(".", node["path"], name)))
+        return F.coalesce(F.when(node["type"] == "object", paths), F.array())
+
+    given = F.map_keys(_value(node, _MEMBERS))
+    known = F.coalesce(F.map_keys(_keyword(node, "properties", _MEMBERS)), F.array())
+    is_closed = ~_keyword(node, "additionalProperties", "boolean")
+    return F.concat(
+        F.array_compact(F.array(_value_problem(node))),
+        tagged("missing_argument", F.array_except(_keyword(node, "required", "array<string>"), given)),
+        tagged("unexpected_argument", F.when(is_closed, F.array_except(given, known))),
+    )
 
-    def problems(given: Column) -> Column:
-        rules = F.filter(schema["rules"], lambda rule: F.map_contains_key(given, rule["name"]))
-        unknown = F.when(schema["is_open"], F.array()).otherwise(
-            F.array_except(F.map_keys(given), schema["rules"]["name"])
-        )
-        found = F.concat(
-            tagged("missing_argument", F.array_except(schema["required"], F.map_keys(given))),
-            tagged("unexpected_argument", unknown),
-            F.array_compact(F.transform(rules, lambda rule: _broken(rule, given[rule["name"]]))),
+
+def _children(node: Column) -> Column:
+    """The members or items of a value that the schema says something about. Items go by their array's path."""
+
+    def members(properties: Column) -> Column:
+        def member(name: Column, value: Column) -> Column:
+            schema = F.coalesce(F.try_element_at(properties, name), _keyword(node, "additionalProperties"))
+            return _node(F.concat_ws(".", node["path"], name), value, schema)
+
+        return F.map_values(F.transform_values(_value(node, _MEMBERS), member))
+
+    items = F.transform(_value(node, _ITEMS), lambda item: _node(node["path"], item, _keyword(node, "items")))
+    inner = (
+        F.when(node["type"] == "object", let(_keyword(node, "properties", _MEMBERS), members))
+        .when(node["type"] == "array", items)
+        .otherwise(F.array())
+    )
+    return F.filter(inner, lambda child: child["schema"].isNotNull())
+
+
+def argument_problems(arguments: Column, schema: Column) -> Column:
+    """What is wrong with JSON `arguments` under a `schema` of `parse_tools`, such as `missing_argument:filter.year`.
+
+    Outer problems come first, and each is named once. A null schema gives `unknown_tool`, and arguments that are
+    null or no JSON object give `bad_arguments`.
+    """
+
+    def walk(level: Column, found: Column) -> Column:
+        return F.struct(level.alias("level"), found.alias("found"))
+
+    def descend(state: Column, _: Column) -> Column:
+        found = F.concat(state["found"], F.flatten(F.transform(state["level"], _problems)))
+        return walk(F.flatten(F.transform(state["level"], _children)), found)
+
+    def check(root: Column) -> Column:
+        start = walk(F.array(root), F.array().cast("array<string>"))
+        found = F.aggregate(F.sequence(F.lit(1), schema["most_levels"]), start, descend)["found"]
+        return (
+            F.when(schema.isNull(), F.lit(["unknown_tool"]))
+            .when(root["type"] != "object", F.lit(["bad_arguments"]))
+            .otherwise(F.array_distinct(found))
         )
-        return F.coalesce(found, F.array(F.when(schema.isNull(), "unknown_tool").otherwise("bad_arguments")))
 
-    return let(F.try_variant_get(F.try_parse_json(arguments), "$", "map<string, variant>"), problems)
+    return let(_node(F.lit(None).cast("string"), F.try_parse_json(arguments), schema["root"]), check)

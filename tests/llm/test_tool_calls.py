@@ -104,7 +104,14 @@ def test_no_turns_give_no_transcripts(spark, tools):
     assert formatted(spark, tools, []) == []
 
 
-def test_arguments_are_checked_against_the_schema(spark, tools):
+def problems_under(spark, schema: dict, arguments) -> list[list[str]]:
+    tool = parse_tools(frame(spark, "name string, parameters string", [("tool", json.dumps(schema))]))
+    rows = [(no, "tool", text) for no, text in enumerate(arguments)]
+    calls = frame(spark, "no int, name string, arguments string", rows).join(tool, "name")
+    return [row[1] for row in tuples(calls.select("no", argument_problems(calls["arguments"], calls["schema"])))]
+
+
+def test_arguments_are_checked_against_the_schema(spark):
     cases = {
         '{"query": "", "limit": 2.0, "mode": 2, "tags": ["a"]}': [],
         '{"query": "q", "limit": null}': [],
@@ -113,9 +120,38 @@ def test_arguments_are_checked_against_the_schema(spark, tools):
         '{"query": "q", "tags": ["a", 1]}': ["wrong_type:tags"],
         "[1]": ["bad_arguments"],
     }
-    calls = frame(
-        spark, "no int, name string, arguments string", [(no, "search", text) for no, text in enumerate(cases)]
-    )
-    checked = calls.join(parse_tools(tools), "name")
-    problems = checked.select("no", argument_problems(checked["arguments"], checked["schema"]))
-    assert [row[1] for row in tuples(problems)] == list(cases.values())
+    assert problems_under(spark, SEARCH, cases) == list(cases.values())
+
+
+def test_nested_arguments_are_checked_and_named_by_their_path(spark):
+    stop = {
+        "type": "object",
+        "properties": {"city": {"type": "string", "minLength": 2, "maxLength": 4}, "seat": {"enum": [None, "aisle"]}},
+        "required": ["city"],
+        "additionalProperties": False,
+    }
+    trip = {
+        "properties": {
+            "stops": {"type": "array", "items": stop, "minItems": 1, "maxItems": 2},
+            "grid": {"items": {"items": {"maximum": 5}}},
+            "prices": {"additionalProperties": {"type": "number"}},
+        }
+    }
+    cases = {
+        '{"stops": [{"city": "éééé", "seat": null}], "grid": [[5, "9"], 9], "prices": {"a.b": 1}, "more": [{}]}': [],
+        '{"stops": []}': ["wrong_length:stops"],
+        '{"stops": [{}, {}, null]}': ["wrong_length:stops", "missing_argument:stops.city", "wrong_type:stops"],
+        '{"stops": [{"city": "x", "pet": 1}]}': ["unexpected_argument:stops.pet", "wrong_length:stops.city"],
+        '{"stops": [{"city": "Lima", "seat": "roof"}]}': ["not_allowed:stops.seat"],
+        '{"grid": [[1], [2, 6.5]], "prices": {"tea": "1"}}': ["wrong_type:prices.tea", "out_of_range:grid"],
+        "": ["bad_arguments"],
+        None: ["bad_arguments"],
+    }
+    assert problems_under(spark, trip, cases) == list(cases.values())
+
+
+def test_no_depth_escapes_the_check(spark):
+    schema, arguments = {"type": "string"}, 1
+    for _ in range(60):
+        schema, arguments = {"properties": {"a": {"items": schema}}}, {"a": [arguments]}
+    assert problems_under(spark, schema, [json.dumps(arguments)]) == [["wrong_type:" + ".".join("a" * 60)]]
