@@ -4,6 +4,9 @@ Two searches feed the cuts. Paragraphs, that is lines, are grouped by MinHash ba
 exact Jaccard index and clustered into components; this finds edited copies. A passage pasted into the middle
 of a paragraph, or spanning several short ones, resembles no paragraph, so every run of `min_words` words is
 also treated as one. Its single MinHash value is its band, and colliding runs must be equal word for word.
+
+A paragraph that adds a whole new passage to the one it resembles may hold that passage's only or first copy.
+It therefore loses only what it repeats word for word.
 """
 
 import numpy as np
@@ -13,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quipuflow.llm.minhash import MinHash
 from quipuflow.llm.ragged import Ragged
-from quipuflow.llm.similar_texts import group_similar
-from quipuflow.llm.words import LOWER_CASE, Words, sliding, text_udf, window_fingerprints
+from quipuflow.llm.similar_texts import Exemption, group_similar
+from quipuflow.llm.words import LOWER_CASE, Words, shingles, sliding, text_udf, window_fingerprints
 from quipuflow.llm.workspace import join_texts, summarize, workspace
 from quipuflow.staging import stage
 
@@ -33,13 +36,29 @@ _CUT_TEXT_TYPE = pa.struct(
 )
 
 
+def _adds_passage(min_words: int, shingle_words: int) -> Exemption:
+    """Whether a text has a run of `min_words` words that shares no shingle with another text."""
+    run_shingles = max(min_words - shingle_words + 1, 1)
+
+    def has_new_run(own: np.ndarray, known: np.ndarray) -> bool:
+        known_places = np.flatnonzero(np.isin(own, known))
+        return bool(np.diff(known_places, prepend=-1, append=len(own)).max() > run_shingles)
+
+    def find_new_runs(texts: pa.Array, others: pa.Array) -> pa.Array:
+        own, known = (shingles(Words.of(side, LOWER_CASE).fingerprints(), shingle_words) for side in (texts, others))
+        return pa.array([has_new_run(own[row], known[row]) for row in range(len(texts))], pa.bool_())
+
+    return lambda text, other: text_udf(find_new_runs, "boolean")(text, F.make_valid_utf8(other))
+
+
 def similar_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, minhash: MinHash = PARAGRAPH_MINHASH) -> DataFrame:
     """The `doc_id` and `line`, from 0, of each paragraph whose component begins in an earlier document."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     paragraphs = lines.where(F.col("text").rlike(rf"\A\s*+(?:\S++\s++){{{min_words - 1}}}\S"))
     numbered = paragraphs.selectExpr(f"CAST(doc_id AS decimal(19)) * {_LINES_PER_DOC} + line AS id", "text")
-    groups = group_similar(numbered, minhash).withColumn("line", F.expr(f"int(pmod(id, {_LINES_PER_DOC}))"))
-    return groups.where("component < id - line").selectExpr(f"(id - line) div {_LINES_PER_DOC} AS doc_id", "line")
+    groups = group_similar(numbered, minhash, _adds_passage(min_words, minhash.shingle_words))
+    placed = groups.withColumn("line", F.expr(f"int(pmod(id, {_LINES_PER_DOC}))"))
+    return placed.where("component < id - line").selectExpr(f"(id - line) div {_LINES_PER_DOC} AS doc_id", "line")
 
 
 def _stretches(text: str, width: int) -> Column:

@@ -9,7 +9,9 @@
    bound does not rule out are compared block against block, so no collision goes unexamined.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quipuflow.llm.minhash import MinHash
@@ -21,12 +23,16 @@ from quipuflow.staging import stage
 BLOCK_LOAD = 256
 LOAD_SHINGLES = 4_096
 
+# Takes the columns of a text and of the first text of its component, and tells whether to keep the two apart.
+Exemption = Callable[[str, str], Column]
+
 
-def group_similar(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def group_similar(texts: DataFrame, minhash: MinHash, is_exempt: Exemption | None = None) -> DataFrame:
     """For rows of a numeric `id` and a `text`: each `id` once, its `n_shingles` and its `component`.
 
     The component is the least id that a chain of similar texts leads to. A text without words is similar to
-    nothing. Rows with one id are taken to be copies, and rows without an id are left out.
+    nothing. Rows with one id are taken to be copies, and rows without an id are left out. A text that `is_exempt`
+    leaves its component and forms one with its own copies; the chains that lead through it still hold.
     """
     texts = texts.select("id", "text").where("id IS NOT NULL")
     with workspace(texts.sparkSession) as store:
@@ -43,6 +49,8 @@ def group_similar(texts: DataFrame, minhash: MinHash) -> DataFrame:
             merged = star_components(minhash.links(tiles.join(candidates, "id")), store)
             renamed = _with_component(components.toDF("member", "old"), "old", merged).select("member", "component")
             components = merged.union(renamed)
+        if is_exempt:
+            components = store(_without_exempt(components, candidates, is_exempt))
 
         by_set = _with_component(sets, "id", components).select("digest", "component")
         return stage(
@@ -57,6 +65,12 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
     return listed.withColumn("component", F.coalesce("component", node))
 
 
+def _without_exempt(components: DataFrame, candidates: DataFrame, is_exempt: Exemption) -> DataFrame:
+    members = join_texts(candidates.select("id", "text"), components.toDF("id", "component"), "id")
+    firsts = candidates.selectExpr("id AS component", "text AS first_text")
+    return members.join(firsts, "component").where(~is_exempt("text", "first_text")).select("id", "component")
+
+
 def _neighbourhoods(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """Each colliding `id` under the `hub` of each of its buckets, with its `load` and the hub's number of `blocks`."""
     entries = minhash.buckets(sets.selectExpr("id", "signature", f"1 + n_shingles div {LOAD_SHINGLES} AS load"))

@@ -1,13 +1,22 @@
 from random import Random
 
 from quipuflow.llm.repeated_passages import drop_repeated_passages, find_repeated_passages
-from tests.llm.texts import ODD_TEXTS, documents, edited, prose, runs_of, similar_components, words_of
+from tests.llm.texts import ODD_TEXTS, documents, edited, prose, runs_of, shingle_set, similar_components, words_of
 from tests.support import tuples
 
 
+def first_paragraphs(paragraphs: dict) -> dict:
+    sets = {place: shingle_set(text) for place, text in paragraphs.items()}
+    first = similar_components(paragraphs)
+    for place, text in paragraphs.items():
+        if any(sets[first[place]].isdisjoint(shingle_set(" ".join(run))) for run in runs_of(text, 50)):
+            first[place] = min(other for other in sets if sets[other] == sets[place])
+    return first
+
+
 def surviving_words(texts: dict[int, str | None]) -> dict[int, list[str]]:
     lines = {(key, no): line for key, text in texts.items() for no, line in enumerate((text or "").split("\n"))}
-    first = similar_components({place: line for place, line in lines.items() if len(words_of(line)) >= 50})
+    first = first_paragraphs({place: line for place, line in lines.items() if len(words_of(line)) >= 50})
     seen, kept = set(), {}
     for key in sorted(texts):
         runs = runs_of(texts[key], 50)
@@ -42,6 +51,15 @@ def test_cuts_equal_those_of_a_plain_search(spark):
         assert has_repeats == (removed_words > 0) == (text != texts[key])
 
 
+def test_a_passage_first_seen_in_a_near_copy_survives_once(spark):
+    chance = Random(7)
+    paragraph, passage = prose(chance, 400), prose(chance, 50)
+    extended = f"{paragraph} {passage}"
+    texts = [paragraph, extended, f"before {passage} after", extended, f"{paragraph} {prose(chance, 20)}"]
+    kept = drop_repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "text")
+    assert tuples(kept) == [(0, paragraph), (1, passage), (2, "before after")]
+
+
 def test_rows_keep_their_columns_and_line_breaks(spark):
     chance = Random(6)
     passage, twice = prose(chance, 60), "\n".join([prose(chance, 60)] * 2)
