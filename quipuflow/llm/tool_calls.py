@@ -18,6 +18,7 @@ PART_TURNS = 1_024
 PART_BYTES = 2**24
 
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _EVENT = {
     "kind": "string",
     "content": "string",
@@ -37,10 +38,6 @@ def _quoted(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
-def _text(raw: Column) -> Column:
-    return _event(kind=F.lit("text"), content=_quoted(raw))
-
-
 def _call(raw: Column) -> Column:
     def fields(call: Column) -> Column:
         # Arguments may be an object, or a string that holds one.
@@ -98,24 +95,47 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, progress(F.slice(calls, 1, 0), calls, F.lit(False)), next_wave, finish)
 
 
-def _events(turns: DataFrame) -> DataFrame:
-    """Each turn's text, calls or result, with a `place` that sorts them. A hash of the turn breaks ties."""
-    role, text = F.col("role"), F.col("text")
-    prose = F.regexp_replace(text, _CALL, "")
-    spoken = F.array_compact(F.array(F.when(prose.rlike(r"\S"), _text(F.trim(prose)))))
-    calls = let(F.transform(F.regexp_extract_all(text, F.lit(_CALL), 1), _call), _in_dependency_order)
-    events = (
-        F.when(role == "tool", F.array(_result(text)))
-        .when((role == "assistant") & text.contains("<tool_call>"), F.concat(spoken, calls))
-        .otherwise(F.array(_text(text)))
+def _marked(turns: DataFrame) -> DataFrame:
+    """Each turn with whether it `has_calls`, and a hash that breaks a `tie` between equal turn numbers."""
+    return turns.selectExpr(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        "shiftrightunsigned(xxhash64(role, text), 1) AS tie",
+        "(role = 'assistant' AND contains(text, '<tool_call>')) IS TRUE AS has_calls",
+    )
+
+
+def _text_messages(marked: DataFrame) -> DataFrame:
+    """What is said outside calls and results."""
+    has_calls, prose = F.col("has_calls"), F.trim(F.regexp_replace("text", _CALL, ""))
+    members = F.struct(F.when(has_calls, prose).otherwise(F.col("text")).alias("content"), "role")
+    spoken = marked.where(~F.col("role").eqNullSafe("tool") & (~has_calls | prose.rlike(r"\S")))
+    return spoken.select(
+        "conv_id",
+        "turn",
+        "tie",
+        F.lit(0).alias("step"),
+        F.lit("text").alias("kind"),
+        F.lit(None).cast("string").alias("call_id"),
+        F.array().cast("array<string>").alias("problems"),
+        F.to_json(members, _WITHOUT_NULLS).alias("message"),
     )
-    hashed = turns.selectExpr("conv_id", "turn", "role", "text", "shiftrightunsigned(xxhash64(role, text), 1) AS tie")
-    listed = hashed.select("conv_id", "turn", "role", "tie", F.posexplode(events).alias("step", "event"))
+
+
+def _tool_uses(marked: DataFrame) -> DataFrame:
+    """Every call and result, with a `place` that sorts them."""
+    text = F.col("text")
+    calls = let(F.transform(F.regexp_extract_all(text, F.lit(_CALL), 1), _call), _in_dependency_order)
+    events = F.posexplode(F.when(F.col("has_calls"), calls).otherwise(F.array(_result(text)))).alias("step", "event")
+    listed = marked.where("has_calls OR role = 'tool'").select("conv_id", "turn", "role", "tie", events)
     return listed.select("conv_id", F.struct("turn", "tie", "step").alias("place"), "role", "event.*")
 
 
-def _links(uses: DataFrame, store: Store) -> DataFrame:
-    """Per `link`: its first `call`, the place where it is first `answered`, and whether it `needs_unknown` calls."""
+def _linked(uses: DataFrame, store: Store) -> DataFrame:
+    """Each use with its link's first `call`, where that is first `answered`, and whether it `needs_unknown` calls."""
+    uses = uses.withColumn("link", F.struct("conv_id", "call_id"))
     named = uses.where("call_id IS NOT NULL")
     firsts = summarize(
         named,
@@ -123,11 +143,12 @@ def _links(uses: DataFrame, store: Store) -> DataFrame:
         call=F.expr("min(struct(place, name)) FILTER (WHERE kind = 'call')"),
         answered=F.expr("min(place) FILTER (WHERE kind = 'result')"),
     )
-    firsts = store(firsts)
+    firsts = store(firsts).hint("shuffle_hash")
     needs = named.selectExpr("link AS needed_by", "conv_id", "place", "explode(depends_on) AS call_id")
-    needs = needs.withColumn("link", F.struct("conv_id", "call_id")).join(firsts.hint("shuffle_hash"), "link", "left")
+    needs = needs.withColumn("link", F.struct("conv_id", "call_id")).join(firsts, "link", "left")
     unmet = needs.where("call IS NULL OR struct(call.place.turn, call.place.tie) > struct(place.turn, place.tie)")
-    return store(firsts.join(unmet.selectExpr("needed_by AS link", "true AS needs_unknown").distinct(), "link", "left"))
+    wanting = store(unmet.selectExpr("needed_by AS link", "true AS needs_unknown").distinct())
+    return uses.join(firsts, "link", "left").join(wanting, "link", "left")
 
 
 def _problems() -> Column:
@@ -148,7 +169,10 @@ def _problems() -> Column:
     )
 
 
-def _as_messages(events: DataFrame, place: Column, name: Column, problems: Column) -> DataFrame:
+def _tool_messages(checked: DataFrame) -> DataFrame:
+    """Calls and results in the columns of `_text_messages`. A call's first result takes its place and its name."""
+    answers = F.expr("kind = 'result' AND place = answered AND call IS NOT NULL")
+    place, name = (F.when(answers, F.col(f"call.{part}")).otherwise(F.col(part)) for part in ("place", "name"))
     members = F.struct(
         F.parse_json("arguments").alias("arguments"),
         "call_id",
@@ -157,15 +181,15 @@ def _as_messages(events: DataFrame, place: Column, name: Column, problems: Colum
         name.alias("name"),
         "role",
     )
-    return events.select(
+    return checked.select(
         "conv_id",
         place["turn"].alias("turn"),
         place["tie"].alias("tie"),
-        (2 * place["step"] + (F.col("kind") == "result").cast("int")).alias("step"),
+        (2 * place["step"] + F.expr("if(kind = 'call', 1, 2)")).alias("step"),
         "kind",
         "call_id",
-        problems.alias("problems"),
-        F.to_json(members, {"ignoreNullFields": "true"}).alias("message"),
+        _problems().alias("problems"),
+        F.to_json(members, _WITHOUT_NULLS).alias("message"),
     )
 
 
@@ -177,18 +201,13 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     the place after its call. What cannot be read or linked stays where it was and names its problem. A null role or
     text is left out of the message, a null turn comes first, and null ids are one conversation. A repeated row gives
     repeated messages, but is no duplicate call or result.
+
+    Only calls and results are shuffled and stored. All other text is read from `turns` when the result is.
     """
+    marked = _marked(turns)
     with workspace(turns.sparkSession) as store:
-        events = store(_events(turns))
-        uses = events.where("kind != 'text'").withColumn("link", F.struct("conv_id", "call_id"))
-        linked = uses.join(_links(uses, store).hint("shuffle_hash"), "link", "left")
-        checked = linked.join(store(parse_tools(tools)), "name", "left")
-        answers = F.expr("kind = 'result' AND place = answered AND call IS NOT NULL")
-        place, name = (F.when(answers, F.col(f"call.{part}")).otherwise(F.col(part)) for part in ("place", "name"))
-        texts = _as_messages(
-            events.where("kind = 'text'"), F.col("place"), F.col("name"), F.array().cast("array<string>")
-        )
-        return stage(texts.union(_as_messages(checked, place, name, _problems())))
+        checked = _linked(store(_tool_uses(marked)), store).join(store(parse_tools(tools)), "name", "left")
+        return _text_messages(marked).unionByName(stage(_tool_messages(checked)))
 
 
 def transcripts(messages: DataFrame) -> DataFrame:
