@@ -66,9 +66,15 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
 
 
 def _without_exempt(components: DataFrame, candidates: DataFrame, is_exempt: Exemption) -> DataFrame:
-    members = join_texts(candidates.select("id", "text"), components.toDF("id", "component"), "id")
-    firsts = candidates.selectExpr("id AS component", "text AS first_text")
-    return members.join(firsts, "component").where(~is_exempt("text", "first_text")).select("id", "component")
+    """The members that stay in their components. Each block of a component gets its own copy of the first text."""
+    texts = candidates.select("id", "text")
+    sizes = summarize(components, "component", blocks=F.ceil(F.count("*") / BLOCK_LOAD))
+    dealt = components.toDF("id", "component").join(sizes, "component")
+    members = join_texts(texts, dealt.selectExpr("id", "component", "pmod(xxhash64(id), blocks) AS block"), "id")
+    firsts = join_texts(texts.toDF("component", "first_text"), sizes, "component")
+    copies = firsts.selectExpr("component", "first_text", "explode(sequence(0, blocks - 1)) AS block")
+    met = members.join(copies, ["component", "block"])
+    return met.where(~is_exempt("text", "first_text")).select("id", "component")
 
 
 def _neighbourhoods(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:

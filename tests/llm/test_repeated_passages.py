@@ -1,6 +1,7 @@
 from random import Random
 
-from quipuflow.llm.repeated_passages import drop_repeated_passages, find_repeated_passages
+from quipuflow.llm import similar_texts
+from quipuflow.llm.repeated_passages import drop_repeated_passages, find_repeated_passages, similar_paragraphs
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, runs_of, shingle_set, similar_components, words_of
 from tests.support import tuples
 
@@ -60,6 +61,15 @@ def test_a_passage_first_seen_in_a_near_copy_survives_once(spark):
     assert tuples(kept) == [(0, paragraph), (1, passage), (2, "before after")]
 
 
+def test_every_block_of_a_large_group_is_held_against_its_first_paragraph(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK_LOAD", 8)
+    chance = Random(8)
+    paragraph = prose(chance, 400)
+    # With the last four old words, 46 new ones make a run of 50 that shares no shingle.
+    texts = [paragraph, *(f"{paragraph} {prose(chance, 45 if no % 2 else 46)}" for no in range(1, 60))]
+    assert tuples(similar_paragraphs(documents(spark, enumerate(texts)))) == [(no, 0) for no in range(1, 60, 2)]
+
+
 def test_rows_keep_their_columns_and_line_breaks(spark):
     chance = Random(6)
     passage, twice = prose(chance, 60), "\n".join([prose(chance, 60)] * 2)
