@@ -214,9 +214,9 @@ def transcripts(messages: DataFrame) -> DataFrame:
     """The messages of `link_tool_calls` as one JSON array per conversation, repeated ones once, with their `problems`.
 
     So that no task gathers an unbounded conversation, a very long one comes in several parts, ordered by
-    `first_turn` and `piece`. A call and its result are never parted.
+    `first_turn` and `piece`. A call and its result are never parted. Turns without a number go with turn 0.
     """
-    blocked = messages.withColumn("block", F.struct("conv_id", F.expr(f"turn div {PART_TURNS} AS turns")))
+    blocked = messages.withColumn("block", F.expr(f"struct(conv_id, coalesce(turn, 0) div {PART_TURNS} AS turns)"))
     sizes = summarize(blocked, "block", pieces=F.ceil(F.sum(F.octet_length("message")) / PART_BYTES))
     parts = blocked.join(stage(sizes.where("pieces > 1")), "block", "left").groupBy(
         "block",
@@ -226,7 +226,7 @@ def transcripts(messages: DataFrame) -> DataFrame:
     entry = F.struct("turn", "tie", "step", "kind", "problems", "message")
     return parts.agg(F.sort_array(F.collect_set(entry)).alias("entries")).selectExpr(
         "block.conv_id",
-        "entries[0].turn AS first_turn",
+        "array_min(entries.turn) AS first_turn",
         "piece",
         "size(entries) AS n_messages",
         "size(filter(entries, entry -> entry.kind = 'call')) AS n_calls",

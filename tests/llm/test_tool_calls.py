@@ -100,6 +100,11 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, tools, monkeypatch):
     assert max(part[3] for part in parts) < 60
 
 
+def test_a_turn_without_a_number_opens_the_same_transcript(spark, tools):
+    transcript = '[{"content":"a"},{"content":"b"}]'
+    assert formatted(spark, tools, [(1, 3, None, "b"), (1, None, None, "a")]) == [(1, 3, 0, 2, 0, True, [], transcript)]
+
+
 def test_no_turns_give_no_transcripts(spark, tools):
     assert formatted(spark, tools, []) == []
 
