@@ -5,6 +5,7 @@ compared with it by Jensen-Shannon distance. Everything here is built from Spark
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from quipuflow.llm.expressions import constant, let, total, without_first
 from quipuflow.llm.workspace import workspace
+from quipuflow.operators.joins import lookup_join
+from quipuflow.staging import pin, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 COMMON_WORDS = 24
 COMMON_WORD_CHARS = 5
-# A language needs this share of the corpus to get a reference, so there are at most 10,000 of them.
-MIN_LANGUAGE_SHARE = 1e-4
+# Up to this many references are written into the plan. More stay in a table, and are read in blocks of about this many.
+REFERENCES_AT_ONCE = 256
 
 # Character classes besides spaces, small letters and all the rest: line breaks and tabs, capitals, letters
 # without case, digits, and the punctuation of prose.
@@ -90,13 +93,15 @@ def _median_class_shares(texts: DataFrame) -> DataFrame:
     return medians.groupBy("lang").agg(listed["level"].alias("class_levels"))
 
 
-def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageReference]:
-    """A reference for each `lang` with at least `min_words` words, counted over every whole `text`."""
+def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageReference] | DataFrame:
+    """A reference for each `lang` with at least `min_words` words, counted over every whole `text`.
+
+    More than `REFERENCES_AT_ONCE` come as a stored table with the fields of `LanguageReference`.
+    """
     texts = docs.select("lang", "text").where("lang IS NOT NULL AND text != ''")
     by_word = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     with workspace(docs.sparkSession) as store:
         counts = store(by_word.groupBy("lang", F.when(_is_short(F.col("word")), F.lower("word")).alias("word")).count())
-        corpus_words = counts.agg(F.sum("count")).first()[0] or 0
         sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
         commonest = (
             counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -105,18 +110,21 @@ def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageRefe
             .groupBy("lang")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
         )
-        large = sizes.where(F.col("n_words") >= max(min_words, MIN_LANGUAGE_SHARE * corpus_words))
-        languages = sorted(large.join(_median_class_shares(texts), "lang").join(commonest, "lang", "left").collect())
-    return [_reference(lang, n_words, by_kind, common or []) for lang, n_words, by_kind, common in languages]
-
-
-def _reference(lang: str, n_words: int, class_levels: list[int], common: list[tuple]) -> LanguageReference:
-    word_counts = [count for _, _, count in common]
-    return LanguageReference(
-        lang,
-        [level / max(sum(class_levels), 1) for level in class_levels],
-        [word for _, word, _ in common],
-        [count / n_words for count in [*word_counts, n_words - sum(word_counts)]],
+        large = sizes.where(F.col("n_words") >= min_words)
+        references = stage(_references(large.join(_median_class_shares(texts), "lang").join(commonest, "lang", "left")))
+    if references.count() > REFERENCES_AT_ONCE:
+        return references
+    return [LanguageReference(*row) for row in sorted(references.collect())]
+
+
+def _references(languages: DataFrame) -> DataFrame:
+    levels, n_words, common = F.col("class_levels"), F.col("n_words"), F.coalesce("common", F.array())
+    word_counts = F.array_append(common["count"], n_words - total(common["count"], "bigint"))
+    return languages.select(
+        "lang",
+        F.transform(levels, lambda level: level / F.greatest(total(levels), F.lit(1))).alias("class_shares"),
+        common["word"].alias("words"),
+        F.transform(word_counts, lambda count: count / n_words).alias("word_shares"),
     )
 
 
@@ -205,26 +213,19 @@ def _comparison(classes: Column, words: Column, reference: Column, limits: Limit
     return let(F.array(by_class, by_word), judged)
 
 
-def _best_fit(lang: Column, classes: Column, words: Column, references: Column, limits: Limits) -> Column:
-    """The comparison with the stated language if it passes, else with the nearest; null without a reference."""
+def _nearest(classes: Column, words: Column, references: Column, limits: Limits) -> Column:
+    """The best comparison with any of `references`; null if there are none."""
+    return F.array_min(F.transform(references, lambda reference: _comparison(classes, words, reference, limits)))
 
-    def nearest(candidates: Column) -> Column:
-        return F.array_min(F.transform(candidates, lambda reference: _comparison(classes, words, reference, limits)))
 
-    stated = nearest(F.filter(references, lambda reference: reference["lang"] == lang))
-    return let(stated, lambda own: F.when(lang.isNull() | (own["excess"] > 1), nearest(references)).otherwise(own))
+def _in_doubt(own_fit: Column) -> Column:
+    """Whether a document must be tried against every language, because it states none or fails against its own."""
+    return F.col("lang").isNull() | F.coalesce(own_fit["excess"] > 1, F.lit(False))
 
 
-def judge_documents(docs: DataFrame, references: list[LanguageReference], limits: Limits = Limits()) -> DataFrame:
-    """Measure every row's whole `text` and decide whether it is `kept`. Nothing is shuffled.
-
-    `base_failed` marks texts that are too short or too repetitive; a null text is an empty one. The others are kept
-    if both histograms lie within the limits of some reference, whose language is `reference_lang`, so that a wrong
-    or null `lang` does no harm. A stated language without a reference has null distances and only the base rules
-    apply. Repeated rows and null ids are judged like any others, and ties go to the first language by name.
-    """
+def _measures(fit_of: Callable[[Column, Column], Column]) -> Column:
+    """The base counts of `text` as columns, followed by the `fit` of its class counts and words."""
     text = F.coalesce("text", F.lit(""))
-    known = constant([asdict(reference) for reference in references], f"array<{_REFERENCE}>")
 
     def measures(words: Column, rarer: Column, classes: Column) -> Column:
         counts = {
@@ -234,7 +235,7 @@ def judge_documents(docs: DataFrame, references: list[LanguageReference], limits
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeat_words(words),
         }
-        fit = _best_fit(F.col("lang"), classes, words, known, limits)
+        fit = fit_of(classes, words)
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()), fit.alias("fit"))
 
     def from_parts(parts: Column) -> Column:
@@ -242,7 +243,53 @@ def judge_documents(docs: DataFrame, references: list[LanguageReference], limits
         return let(_class_counts(text, rarer), lambda classes: measures(words, rarer, classes))
 
     parts = F.struct(_words(text).alias("words"), _rarer_characters(text).alias("rarer"))
-    measured = docs.select("doc_id", F.inline(F.transform(F.array(parts), from_parts)))
+    return F.inline(F.transform(F.array(parts), from_parts))
+
+
+def _measure_by_list(docs: DataFrame, references: list[LanguageReference], limits: Limits) -> DataFrame:
+    """`doc_id` and `_measures`, fitted to the stated language if that passes, else to the nearest."""
+    known = constant([asdict(reference) for reference in references], f"array<{_REFERENCE}>")
+    stated = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
+
+    def best_fit(classes: Column, words: Column) -> Column:
+        nearest = _nearest(classes, words, known, limits)
+        return let(_nearest(classes, words, stated, limits), lambda own: F.when(_in_doubt(own), nearest).otherwise(own))
+
+    return docs.select("doc_id", _measures(best_fit))
+
+
+def _measure_by_table(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    """Like `_measure_by_list`. The stated language is joined, and only texts in doubt meet all blocks of the others."""
+    reference = F.struct(*references.columns)
+    by_lang = pin(references.select("lang", F.array(reference).alias("candidates")))
+    measures = _measures(lambda classes, words: _nearest(classes, words, F.col("candidates"), limits))
+    joined = lookup_join(docs.select("doc_id", "lang", "text"), by_lang, ["lang"], "left")
+    own = joined.select("lang", "text", "doc_id", measures)
+    carried, in_doubt = own.columns[2:-1], _in_doubt(F.col("fit"))
+    own = stage(own.withColumns({"text": F.when(in_doubt, F.col("text")), "row": F.monotonically_increasing_id()}))
+
+    block = F.pmod(F.xxhash64("lang"), references.count() // REFERENCES_AT_ONCE + 1)
+    blocks = stage(references.groupBy(block).agg(F.collect_list(reference).alias("candidates")).select("candidates"))
+    text = F.coalesce("text", F.lit(""))
+    parts = F.struct(_class_counts(text, _rarer_characters(text)).alias("classes"), _words(text).alias("words"))
+    fit = let(parts, lambda part: _nearest(part["classes"], part["words"], F.col("candidates"), limits))
+    tried = own.where(in_doubt).crossJoin(blocks).select("row", *carried, fit.alias("fit"))
+    nearest = tried.groupBy("row", *carried).agg(F.min("fit").alias("fit"))
+    return own.where(~in_doubt).select(*carried, "fit").unionByName(nearest.drop("row"))
+
+
+def judge_documents(
+    docs: DataFrame, references: list[LanguageReference] | DataFrame, limits: Limits = Limits()
+) -> DataFrame:
+    """Measure every row's whole `text` and decide whether it is `kept`. With listed references nothing is shuffled.
+
+    `base_failed` marks texts that are too short or too repetitive; a null text is an empty one. The others are kept
+    if both histograms lie within the limits of some reference, whose language is `reference_lang`, so that a wrong
+    or null `lang` does no harm. A stated language without a reference has null distances and only the base rules
+    apply. Repeated rows and null ids are judged like any others, and ties go to the first language by name.
+    """
+    measure = _measure_by_table if isinstance(references, DataFrame) else _measure_by_list
+    measured = measure(docs, references, limits)
     base_failed = F.expr(
         f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     )

@@ -67,3 +67,32 @@ def test_junk_goes_and_prose_stays_whatever_its_stated_language(spark):
 def test_an_empty_table_has_no_references_and_no_verdicts(spark):
     docs = frame(spark, DOCS, [])
     assert quality_rules.fit_references(docs) == [] and quality_rules.judge_documents(docs, []).isEmpty()
+
+
+def test_a_rare_language_is_judged_however_large_the_corpus(spark):
+    chance = Random(3)
+    # The junk is made up for the test.
+    junk = [prose(chance, 90).upper(), prose(chance, 90).replace(" ", "$$$ ")]
+    texts = [*(prose(chance, 200) for _ in range(5)), *junk]
+    rare = frame(spark, DOCS, [(no, text, "rare") for no, text in enumerate(texts)])
+    vast = spark.range(1_300).selectExpr("id", "repeat('a ', 10000)", "'vast'")
+    judged = quality_rules.judge_documents(rare, quality_rules.fit_references(rare.union(vast)))
+    assert [kept for _, kept in tuples(judged.select("doc_id", "kept"))] == [True] * 5 + [False] * 2
+
+
+def test_a_table_of_references_judges_like_a_list(spark, scale, monkeypatch):
+    chance = Random(4)
+
+    def language(no: int, count: int) -> str:
+        return prose(chance, count).translate(str.maketrans("aeiou", "aeiou"[no:] + "aeiou"[:no]))
+
+    corpus = frame(spark, DOCS, [*((0, language(no, 2000), f"l{no}") for no in range(5)), (0, "1 " * 1000, "digits")])
+    rows = [(language(no, 400), lang) for no in range(5) for lang in ("l0", None, "unknown")]
+    # The junk is made up for the test.
+    rows += [(language(1, 90).upper(), "l1"), (None, None), (None, "l2"), (language(2, 400), "digits")]
+    docs = frame(spark, DOCS, [*((no, *row) for no, row in enumerate(rows)), *[(None, *rows[3])] * 2])
+    by_list = tuples(quality_rules.judge_documents(docs, quality_rules.fit_references(corpus)))
+    monkeypatch.setattr(quality_rules, "REFERENCES_AT_ONCE", 2)
+    table = quality_rules.fit_references(corpus)
+    assert table.count() == 6 and {row[8] for row in by_list} >= {f"l{no}" for no in range(5)}
+    assert tuples(quality_rules.judge_documents(with_clashing_columns(docs), table)) == by_list
