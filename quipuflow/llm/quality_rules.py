@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quipuflow.llm.expressions import constant, let, total, without_first
-from quipuflow.llm.workspace import workspace
+from quipuflow.llm.workspace import Store, workspace
 from quipuflow.operators.joins import lookup_join
 from quipuflow.staging import pin, stage
 
@@ -20,7 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 COMMON_WORDS = 24
-COMMON_WORD_CHARS = 5
+# Longer words are many and mostly rare, so they are counted by hash bucket first.
+SHORT_WORD_CHARS = 5
+LONG_WORD_BUCKETS = 4_096
 # Up to this many references are written into the plan. More stay in a table, and are read in blocks of about this many.
 REFERENCES_AT_ONCE = 256
 
@@ -76,10 +78,6 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _is_short(word: Column) -> Column:
-    return F.length(word) <= COMMON_WORD_CHARS
-
-
 def _median_class_shares(texts: DataFrame) -> DataFrame:
     """Per `lang`, the median document's share of each class, in thousandths. Junk would distort a mean."""
     text = F.col("text")
@@ -93,25 +91,49 @@ def _median_class_shares(texts: DataFrame) -> DataFrame:
     return medians.groupBy("lang").agg(listed["level"].alias("class_levels"))
 
 
+def _commonest(counts: DataFrame) -> DataFrame:
+    """Per `lang`, its `COMMON_WORDS` commonest words of letters, in order and with their counts."""
+    return (
+        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+        .where(F.col("rank") <= COMMON_WORDS)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+    )
+
+
+def _word_histograms(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """For each `lang` of at least `min_words` words, its `n_words` and its exact `common` words of any length.
+
+    No word is commoner than its bucket. Long words are therefore counted singly, in a second scan, only where their
+    bucket reaches the last of the commonest short words.
+    """
+    word = F.col("word")
+    bucket = F.when(F.length(word) > SHORT_WORD_CHARS, F.pmod(F.hash(word), LONG_WORD_BUCKETS))
+    as_written = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    by_word = as_written.withColumn("word", F.lower(word)).withColumn("bucket", bucket)
+    counts = store(by_word.groupBy("lang", "bucket", F.when(F.isnull("bucket"), word).alias("word")).count())
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words")).where(F.col("n_words") >= min_words)
+    by_short_words = store(sizes.join(_commonest(counts), "lang", "left"))
+
+    to_reach = F.coalesce(F.get("common", COMMON_WORDS - 1)["count"], F.lit(0))
+    reaching = counts.where("bucket IS NOT NULL").join(by_short_words, "lang").where(F.col("count") >= to_reach)
+    buckets = reaching.agg(F.collect_set("bucket")).first()[0]
+    if not buckets:
+        return by_short_words
+    long_counts = by_word.where(F.col("bucket").isin(buckets)).groupBy("lang", "word").count()
+    return sizes.join(_commonest(counts.drop("bucket").unionByName(long_counts)), "lang", "left")
+
+
 def fit_references(docs: DataFrame, min_words: int = 1_000) -> list[LanguageReference] | DataFrame:
     """A reference for each `lang` with at least `min_words` words, counted over every whole `text`.
 
     More than `REFERENCES_AT_ONCE` come as a stored table with the fields of `LanguageReference`.
     """
     texts = docs.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-    by_word = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     with workspace(docs.sparkSession) as store:
-        counts = store(by_word.groupBy("lang", F.when(_is_short(F.col("word")), F.lower("word")).alias("word")).count())
-        sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
-        commonest = (
-            counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-            .where(F.col("rank") <= COMMON_WORDS)
-            .groupBy("lang")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-        )
-        large = sizes.where(F.col("n_words") >= min_words)
-        references = stage(_references(large.join(_median_class_shares(texts), "lang").join(commonest, "lang", "left")))
+        languages = _word_histograms(texts, min_words, store).join(_median_class_shares(texts), "lang")
+        references = stage(_references(languages))
     if references.count() > REFERENCES_AT_ONCE:
         return references
     return [LanguageReference(*row) for row in sorted(references.collect())]
@@ -181,8 +203,10 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         spaced = F.concat(F.lit(" "), word, F.lit(" "))
         return (F.octet_length(line) - F.octet_length(F.replace(line, spaced))) / F.octet_length(spaced)
 
-    short_words = F.lower(F.concat(F.lit(" "), F.array_join(F.filter(words, _is_short), "  "), F.lit(" ")))
-    found = let(short_words, lambda line: F.transform(common, lambda word: occurrences(line, word)))
+    longest = F.array_max(F.transform(common, lambda word: F.length(word)))
+    fitting = let(longest, lambda chars: F.filter(words, lambda word: F.length(word) <= chars))
+    spaced_words = F.lower(F.concat(F.lit(" "), F.array_join(fitting, "  "), F.lit(" ")))
+    found = let(spaced_words, lambda line: F.transform(common, lambda word: occurrences(line, word)))
     return let(found, lambda counts: F.array_append(counts, F.size(words) - total(counts)))
 
 

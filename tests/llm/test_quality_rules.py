@@ -96,3 +96,20 @@ def test_a_table_of_references_judges_like_a_list(spark, scale, monkeypatch):
     table = quality_rules.fit_references(corpus)
     assert table.count() == 6 and {row[8] for row in by_list} >= {f"l{no}" for no in range(5)}
     assert tuples(quality_rules.judge_documents(with_clashing_columns(docs), table)) == by_list
+
+
+def test_common_words_may_be_of_any_length(spark):
+    chance = Random(5)
+    frequent = ["kuitenkin", "Kuitenkin", "myöskään", "esimerkiksikin"]
+
+    def with_long_words(count: int) -> str:
+        return " ".join(f"{word} {chance.choice(frequent)}" for word in prose(chance, count // 2).split())
+
+    corpus = {"aa": with_long_words(4000), "bb": " ".join(chance.choices(frequent, k=1000))}
+    references = quality_rules.fit_references(frame(spark, DOCS, [(0, text, lang) for lang, text in corpus.items()]))
+    for reference, text in zip(references, corpus.values(), strict=True):
+        counts = Counter(text.lower().split())
+        assert reference.words == sorted(counts, key=lambda word: (-counts[word], word))[:24]
+        assert reference.word_shares[:-1] == approx([counts[word] / counts.total() for word in reference.words])
+    docs = frame(spark, DOCS, [(0, with_long_words(600), "aa"), (1, prose(chance, 600), "aa")])
+    assert tuples(quality_rules.judge_documents(docs, references).select("doc_id", "kept")) == [(0, True), (1, False)]
