@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by the longest rule that fits, else by boosted trees on how the URL is spelt.
 
-Everything here is built from Spark's own functions, and judging shuffles nothing.
+Everything here is built from Spark's own functions, and judging shuffles only if the suffixes outgrow a broadcast.
 """
 
 import string
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from quipuflow.llm.boosted_trees import MAX_BIN, BoostedTrees, Boosting, fit_boosted_trees
 from quipuflow.llm.expressions import constant, let, total
+from quipuflow.operators.joins import lookup_join
+from quipuflow.staging import pin
 
-# The commonest suffixes get statistics of their own, and the others those of an unseen one.
-KNOWN_SUFFIXES = 2_000
+# The counts of up to this many suffixes are written into the plan. More stay in a table and are joined.
+LISTED_SUFFIXES = 2_000
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -38,16 +40,23 @@ def _entropy(text: Column) -> Column:
     return total(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0)), bits))
 
 
-def _feature_bins(suffixes: list[dict], usual_rate: float) -> Column:
-    """The lexical features of a row of `_parts`, in bins. Counts are binned by their logarithm.
+def _with_suffix_counts(urls: DataFrame, suffixes: list[dict] | DataFrame) -> DataFrame:
+    """Rows of `_parts` with the `urls` and `blocked` counts of their suffix, which are null for an unseen one."""
+    if isinstance(suffixes, DataFrame):
+        return lookup_join(urls.withColumn("suffix", _suffix()), suffixes, ["suffix"], "left")
+    known = constant(suffixes, "array<struct<suffix: string, urls: bigint, blocked: bigint>>")
+    seen = F.get(known, F.array_position(known["suffix"], _suffix()).cast("int") - 1)
+    return urls.withColumns({name: seen[name] for name in ("urls", "blocked")})
+
+
+def _feature_bins(usual_rate: float) -> Column:
+    """The lexical features of a row of `_with_suffix_counts`, in bins. Counts are binned by their logarithm.
 
     They are lengths, the depth of host and path, the parameters, hyphens, digit ratios, entropies, and how often
     the host's suffix was seen and blocked in training.
     """
     url, host = F.col("url"), F.col("host")
-    known = constant(suffixes, "array<struct<suffix: string, urls: bigint, blocked: bigint>>")
-    seen = F.get(known, F.array_position(known["suffix"], _suffix()).cast("int") - 1)
-    suffix_urls, suffix_blocked = (F.coalesce(seen[name], F.lit(0)) for name in ("urls", "blocked"))
+    suffix_urls, suffix_blocked = (F.coalesce(name, F.lit(0)) for name in ("urls", "blocked"))
     lengths = [F.length(part) for part in ("url", "host", "path")]
     separators = {"host": ".", "path": "/", "query": "&;"}
     pieces = [F.regexp_count(part, F.lit(f"[^{marks}]+")) for part, marks in separators.items()]
@@ -66,7 +75,7 @@ def _feature_bins(suffixes: list[dict], usual_rate: float) -> Column:
 class UrlModel:
     """The labelled and blocked URLs per suffix, the share of all that were blocked, and the trees."""
 
-    suffixes: list[dict]
+    suffixes: list[dict] | DataFrame
     usual_rate: float
     trees: BoostedTrees
 
@@ -75,10 +84,12 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     """Learn from every `url` and whether it is `blocked`. Null labels are ignored; without any, all is allowed."""
     urls = labelled.selectExpr("url", "boolean(blocked) AS label").where("label IS NOT NULL").withColumns(_parts("url"))
     counts = F.count("*").alias("urls"), F.count_if("label").alias("blocked")
-    by_suffix = urls.groupBy(_suffix().alias("suffix")).agg(*counts)
-    suffixes = [row.asDict() for row in by_suffix.orderBy(F.desc("urls"), "suffix").limit(KNOWN_SUFFIXES).collect()]
-    usual_rate = sum(row["blocked"] for row in suffixes) / max(sum(row["urls"] for row in suffixes), 1)
-    examples = urls.select(_feature_bins(suffixes, usual_rate).alias("bins"), "label")
+    suffixes = pin(urls.groupBy(_suffix().alias("suffix")).agg(*counts))
+    n_suffixes, n_urls, n_blocked = suffixes.agg(F.count("*"), F.sum("urls"), F.sum("blocked")).fillna(0).first()
+    if n_suffixes <= LISTED_SUFFIXES:
+        suffixes = [row.asDict() for row in sorted(suffixes.collect(), key=lambda row: (-row.urls, row.suffix))]
+    usual_rate = n_blocked / max(n_urls, 1)
+    examples = _with_suffix_counts(urls, suffixes).select(_feature_bins(usual_rate).alias("bins"), "label")
     return UrlModel(suffixes, usual_rate, fit_boosted_trees(examples, boosting))
 
 
@@ -108,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, thre
     Without a rule, a score above `threshold` blocks. A null URL, or one without `://`, has an empty host and path.
     Repeated rows and null ids are judged like any others.
     """
-    urls = pages.select("page_id", "url").withColumns(_parts("url"))
-    score = let(_feature_bins(model.suffixes, model.usual_rate), model.trees.probability)
+    urls = _with_suffix_counts(pages.select("page_id", "url").withColumns(_parts("url")), model.suffixes)
+    score = let(_feature_bins(model.usual_rate), model.trees.probability)
     by_model = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     return urls.withColumns({"ruling": _longest_rule(rules), "block_score": score}).select(
         "page_id", "host", "path", "ruling.rule", F.coalesce("ruling.verdict", by_model).alias("verdict"), "block_score"

@@ -1,6 +1,7 @@
 """All URLs here are made up for the tests."""
 
 import re
+from itertools import permutations
 from random import Random
 
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ def test_trees_judge_unseen_urls_by_their_spelling_and_suffix(spark):
     assert judge_urls(frame(spark, PAGES, []), {}, model).isEmpty()
 
 
+def test_a_rare_suffix_counts_among_thousands_of_commoner_ones(spark, scale):
+    suffixes = ["".join(letters) for letters in permutations("bcdefgjk", 5)][:2_100]
+    allowed = [(f"http://a.{suffix}/", False) for suffix in suffixes[:2_000]]
+    blocked = [(f"http://a.{suffix}/", True) for suffix in suffixes[2_000:]]
+    labelled = frame(spark, LABELLED, allowed * 3 + blocked * 2 + [("http://a.vwxyz/", False)])
+    model = fit_url_model(labelled, Boosting(trees=2))
+    urls = [allowed[0][0], blocked[0][0], "http://a.vwxyz/", "http://a.zyxwv/", None]
+    judged = judge_urls(frame(spark, PAGES, enumerate(urls)), {}, model)
+    usual, always_blocked, never_blocked, unseen, missing = (row[5] for row in tuples(judged))
+    assert always_blocked > max(usual, never_blocked, unseen, missing)
+    assert model.usual_rate == approx(200 / 6_201)
+
+
 def test_a_stump_takes_the_newton_step_at_the_best_threshold(spark):
     examples = frame(spark, "bins array<int>, label boolean", [([7, 2], False), ([7, 10], True)] * 4)
     model = fit_boosted_trees(examples, Boosting(trees=1, depth=1, learning_rate=1))
