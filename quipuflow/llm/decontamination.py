@@ -7,12 +7,12 @@ longest common subsequence of their words, which may be shorter if the item's an
 Short items are also compared with shorter passages, in which the words around a leak weigh less. Word-for-word
 copies are looked up exactly as well, so finding them does not depend on the latent space.
 
-The corpus is read where it lies: once for the frequencies, once for the SVD's sample and once for the search.
-A benchmark too large to broadcast is indexed in blocks, and only the search is repeated, for several at a time.
+The whole corpus is read where it lies: for the frequencies, for the SVD and for the search. A benchmark too large
+to broadcast is indexed in blocks. Each has its own SVD, and the search is repeated for several at a time.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.llm.ragged import Ragged
-from quipuflow.llm.randomized_svd import right_singular_vectors
+from quipuflow.llm.randomized_svd import Batches, Scan, right_singular_vectors
 from quipuflow.llm.words import UNPUNCTUATED, Words, map_text_slices, text_udf, window_fingerprints
-from quipuflow.llm.workspace import join_texts, summarize, workspace
+from quipuflow.llm.workspace import join_texts, summarize
 from quipuflow.staging import stage
 
 # About this much of the benchmark's text shares a latent space, and this many such blocks share a scan of the corpus.
@@ -35,7 +35,6 @@ FREQUENCY_BUCKETS = 2**22
 # Items that come without an answer usually end with it, so these last words stand in.
 CLOSING_WORDS = 3
 _OPENING_WORDS = 8
-_SVD_TASKS = 4
 _ROWS_AT_ONCE = 256
 
 _LEAKS = "array<struct<item_id: bigint, overlap: double, cosine: double, has_answer: boolean>>"
@@ -47,7 +46,7 @@ class Search:
     """How to search. A passage begins every `stride` words and is twice as long.
 
     The corpus is also cut at a half and a quarter of that stride, for the items that fit in such passages.
-    The SVD is fitted on the benchmark and, with equal weight, about `background_passages` of the corpus. A candidate
+    The SVD is fitted on the benchmark and, with equal weight in all, every passage of the corpus. A candidate
     needs `min_cosine`, and must reach the share `min_reach` of the item passage's length along its direction,
     because a single rare word can point the same way. It is confirmed if the share `min_overlap` of that passage's
     words follow each other closely and in order, or `min_overlap_with_answer` along with the answer.
@@ -57,7 +56,6 @@ class Search:
 
     stride: int = 24
     rank: int = 256
-    background_passages: int = 4_000
     min_cosine: float = 0.4
     min_reach: float = 0.25
     min_overlap: float = 0.6
@@ -241,11 +239,11 @@ def _count_buckets(texts: DataFrame, buckets: np.ndarray, stride: int) -> tuple[
 
 @dataclass(frozen=True)
 class _Background:
-    """What all blocks need of the corpus: the `idf` of the benchmark's word `buckets`, and a weighted `sample`."""
+    """What all blocks need of the corpus: the `idf` of the benchmark's word `buckets`, and its weighted `texts`."""
 
     buckets: np.ndarray
     idf: np.ndarray
-    sample: DataFrame
+    texts: DataFrame
 
     @classmethod
     def of(cls, texts: DataFrame, item_texts: DataFrame, search: Search) -> "_Background":
@@ -256,9 +254,7 @@ class _Background:
         buckets = np.sort(map_text_slices(item_texts, list_buckets, "bucket int").distinct().toArrow()[0].to_numpy())
         # Counting the benchmark too keeps the weights sound where the corpus is tiny or consists of one item.
         counts, passages = _count_buckets(texts.union(item_texts), buckets, search.stride)
-        drawn = min(search.background_passages, passages)
-        sample = texts.where(F.pmod(F.xxhash64("text"), max(passages, 1)) < drawn).distinct()
-        weighted = stage(sample.withColumn("weight", F.lit(max(drawn, 1) ** -0.5)))
+        weighted = texts.withColumn("weight", F.lit(max(passages, 1) ** -0.5))
         return cls(buckets, np.log((passages + 2) / (counts + 1)), weighted)
 
     def term_weights(self, vocabulary: np.ndarray) -> np.ndarray:
@@ -266,8 +262,8 @@ class _Background:
         return np.append(self.idf[np.searchsorted(self.buckets, _bucket(vocabulary))], 0).astype(np.float32)
 
 
-def _tf_idf_rows(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, stride: int) -> DataFrame:
-    """Every passage of the texts as a sparse row, about as long as its text's `weight`."""
+def _tf_idf_rows(vocabulary: np.ndarray, idf: np.ndarray, stride: int) -> Scan:
+    """Reads every passage of a table of texts as a sparse row, about as long as its text's `weight`."""
 
     def list_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -278,7 +274,10 @@ def _tf_idf_rows(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, stri
             values = Ragged(idf[columns.values] * scales[columns.rows], columns.offsets)
             yield pa.record_batch({"columns": columns.to_arrow(), "values": values.to_arrow()})
 
-    return map_text_slices(texts, list_rows, "columns array<int>, values array<double>")
+    def scan(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        return map_text_slices(texts, lambda parts: function(list_rows(parts)), schema)
+
+    return scan
 
 
 def _build_index(block: DataFrame, background: _Background, search: Search) -> _Index | None:
@@ -293,10 +292,9 @@ def _build_index(block: DataFrame, background: _Background, search: Search) -> _
     passages = _Passages.of(words, vocabulary, search.stride)
     idf = background.term_weights(vocabulary)
 
-    weighted = block.select("text", F.lit(len(passages.firsts.values) ** -0.5).alias("weight")).union(background.sample)
-    with workspace(block.sparkSession) as store:
-        rows = store(_tf_idf_rows(weighted.repartition(_SVD_TASKS), vocabulary, idf, search.stride))
-        basis = right_singular_vectors(rows, len(vocabulary), search.rank)
+    weighted = block.select("text", F.lit(len(passages.firsts.values) ** -0.5).alias("weight")).union(background.texts)
+    as_rows = _tf_idf_rows(vocabulary, idf, search.stride)
+    basis = right_singular_vectors(weighted, len(vocabulary), search.rank, scan=as_rows)
 
     term_vectors = np.pad(basis, ((0, 1), (0, 0))) * idf[:, None]
     vectors = passages.project(term_vectors)

@@ -1,51 +1,144 @@
-"""The leading right singular vectors of a sparse matrix whose rows are a DataFrame (Halko et al., 2011).
+"""The leading right singular vectors of a sparse matrix A whose rows are a DataFrame (Halko et al., 2011).
 
-Rows stay in their tasks. Only matrices of the size of the result are broadcast and collected.
+Every row counts, and rows stay in their tasks. Only matrices of the size of the result are broadcast and collected.
+The method multiplies by A'A a few times. Where A'A fits a task, one scan of the rows sums it up and it is stored in
+strips. Otherwise each product is a scan of its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quipuflow.llm.ragged import Ragged
+from quipuflow.llm.workspace import workspace
 
 OVERSAMPLING = 16
 POWER_ITERATIONS = 1
-_ROWS_AT_ONCE = 256
-_STRIP_COLUMNS = 512
-
-
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """A'A times `basis`. Each task multiplies its own rows, and the results are added up strip by strip."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
-        for part in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
-            columns, values = Ragged.from_arrow(part["columns"]), Ragged.from_arrow(part["values"])
-            used, place = np.unique(columns.values, return_inverse=True)
-            dense = np.zeros((len(part), len(used)), np.float32)
-            np.add.at(dense, (columns.rows, place), values.values)
-            product[used] += dense.T @ (dense @ shared.value[used])
-        for start in range(0, len(product), _STRIP_COLUMNS):
-            yield pa.record_batch({"strip": [start], "cells": [product[start : start + _STRIP_COLUMNS].tobytes()]})
-
-    def add(strips: pa.Table) -> pa.Table:
-        cells = sum(np.frombuffer(cells, np.float32) for cells in sorted(strips["cells"].to_pylist()))
-        return pa.table({"strip": strips["strip"][:1], "cells": [cells.tobytes()]})
-
-    schema = "strip bigint, cells binary"
-    sums = rows.mapInArrow(multiply, schema).groupBy("strip").applyInArrow(add, schema).toArrow().sort_by("strip")
+# The most memory that a task gives to the upper half of A'A.
+GRAM_BYTES = 2**27
+_ROWS_AT_ONCE = 64
+_PAIRS_AT_ONCE = 2**16
+_STRIP_ROWS = 32
+
+# The cells other than zero of `_STRIP_ROWS` rows of a matrix, from row `strip` on.
+_STRIPS = "strip bigint, places binary, cells binary"
+
+Batches = Iterator[pa.RecordBatch]
+# Like `mapInArrow`: runs a function over each task's rows of the matrix, and gives its output in the schema named.
+Scan = Callable[[DataFrame, Callable[[Batches], Batches], str], DataFrame]
+
+
+def _as_stored(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    return rows.mapInArrow(function, schema)
+
+
+def _pack(strip: int, cells: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(cells != 0).astype(np.int32)
+    values = cells.take(places).astype(np.float32)
+    return pa.record_batch({"strip": [strip], "places": [places.tobytes()], "cells": [values.tobytes()]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        yield row["strip"], np.frombuffer(row["places"], np.int32), np.frombuffer(row["cells"], np.float32)
+
+
+def _add_strips(strips: DataFrame, width: int) -> DataFrame:
+    """The total of each strip over all tasks, whose parts are taken in one after the other."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_STRIP_ROWS * width)
+        for _, places, cells in _unpack(batches):
+            total[places] += cells
+        yield _pack(key[0].as_py(), total)
+
+    return strips.groupBy("strip").applyInArrow(add, _STRIPS)
+
+
+def _pairs(batch: pa.RecordBatch, row_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The product of every two entries of a row, and half the square of each, with their places above the diagonal."""
+    columns, values = Ragged.from_arrow(batch["columns"]), Ragged.from_arrow(batch["values"]).values
+    yield row_starts[columns.values] + columns.values, values**2 / 2
+    sizes = columns.sizes
+    for size in np.unique(sizes[sizes > 1]):
+        starts, (earlier, later) = columns.offsets[:-1][sizes == size], np.triu_indices(size, 1)
+        step = max(_PAIRS_AT_ONCE // len(later), 1)
+        for some in np.split(starts, range(step, len(starts), step)):
+            entries = some + np.argsort(columns.values[some + np.arange(size)[:, None]], axis=0)
+            used, factors = columns.values[entries], values[entries]
+            yield (row_starts[used][earlier] + used[later]).ravel(), (factors[earlier] * factors[later]).ravel()
+
+
+def _upper_half(batches: Batches, width: int) -> Batches:
+    """The strips of the triangle U for which U + U' is A'A. A strip leaves out the columns before its first row."""
+    first_columns = np.arange(width) // _STRIP_ROWS * _STRIP_ROWS
+    bounds = np.append(0, np.cumsum(width - first_columns))
+    cells = np.zeros(bounds[-1])
+    for batch in batches:
+        for places, products in _pairs(batch, bounds[:-1] - first_columns):
+            np.add.at(cells, places, products)
+    for strip in range(0, width, _STRIP_ROWS):
+        yield _pack(strip, cells[bounds[strip] : bounds[min(strip + _STRIP_ROWS, width)]])
+
+
+def _multiply_upper_half(batches: Batches, basis: np.ndarray) -> np.ndarray:
+    product = np.zeros(basis.shape)
+    for strip, places, cells in _unpack(batches):
+        own = slice(strip, strip + _STRIP_ROWS)
+        dense = np.zeros((len(basis[own]), len(basis) - strip), np.float32)
+        dense.put(places, cells)
+        product[own] += dense @ basis[strip:]
+        product[strip:] += dense.T @ basis[own]
+    return product
+
+
+def _multiply_rows(batches: Batches, basis: np.ndarray) -> np.ndarray:
+    product = np.zeros(basis.shape)
+    for part in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+        columns, values = Ragged.from_arrow(part["columns"]), Ragged.from_arrow(part["values"])
+        used, place = np.unique(columns.values, return_inverse=True)
+        dense = np.zeros((len(part), len(used)), np.float32)
+        np.add.at(dense, (columns.rows, place), values.values.astype(np.float32))
+        product[used] += dense.T @ (dense @ basis[used])
+    return product
+
+
+def _gram_product(
+    table: DataFrame, scan: Scan, multiply: Callable[[Batches, np.ndarray], np.ndarray], basis: np.ndarray
+) -> np.ndarray:
+    """A'A times `basis`. Each task multiplies its own part of the table, and the results are added up by strip."""
+    shared = table.sparkSession.sparkContext.broadcast(basis)
+
+    def multiply_part(batches: Batches) -> Batches:
+        own = multiply(batches, shared.value)
+        return (_pack(strip, own[strip : strip + _STRIP_ROWS]) for strip in range(0, len(own), _STRIP_ROWS))
+
+    sums = _add_strips(scan(table, multiply_part, _STRIPS), basis.shape[1]).toArrow()
     shared.destroy()
-    return np.frombuffer(b"".join(sums["cells"].to_pylist()), np.float32).reshape(basis.shape)
+    product = np.zeros(basis.shape, np.float32)
+    for strip, places, cells in _unpack(sums.to_batches()):
+        product[strip:].put(places, cells)
+    return product
+
 
+def right_singular_vectors(
+    rows: DataFrame, width: int, rank: int, seed: int = 0, scan: Scan = _as_stored
+) -> np.ndarray:
+    """Up to `rank` vectors, as columns, of the matrix whose rows hold `values` in their `columns` below `width`.
 
-def right_singular_vectors(rows: DataFrame, width: int, rank: int, seed: int = 0) -> np.ndarray:
-    """Up to `rank` vectors, as columns, of the matrix whose rows hold `values` in their `columns` below `width`."""
+    With a `scan` that derives such rows from the table inside its tasks, the matrix is never written out.
+    """
     basis = np.random.default_rng(seed).standard_normal((width, min(rank + OVERSAMPLING, width)), np.float32)
-    for _ in range(1 + POWER_ITERATIONS):
-        basis, _ = np.linalg.qr(_gram_product(rows, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
+    with workspace(rows.sparkSession) as store:
+        if 8 * width * (width + _STRIP_ROWS) // 2 <= GRAM_BYTES:
+            upper_half = store(_add_strips(scan(rows, partial(_upper_half, width=width), _STRIPS), width))
+            times_gram = partial(_gram_product, upper_half, _as_stored, _multiply_upper_half)
+        else:
+            times_gram = partial(_gram_product, rows, scan, _multiply_rows)
+        for _ in range(1 + POWER_ITERATIONS):
+            basis, _ = np.linalg.qr(times_gram(basis))
+        _, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
     return basis @ rotation[:, ::-1][:, :rank]

@@ -1,11 +1,12 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quipuflow.llm import decontamination
+from quipuflow.llm import decontamination, randomized_svd
 from quipuflow.llm.decontamination import Search, common_subsequence, drop_contaminated, find_contamination
 from quipuflow.llm.randomized_svd import right_singular_vectors
 from quipuflow.llm.tables import BENCHMARK, CORPUS
@@ -46,6 +47,37 @@ def test_randomized_svd_finds_the_leading_directions(spark):
     assert np.allclose(np.abs(agreement), np.eye(4), atol=1e-3)
 
 
+@pytest.mark.parametrize("gram_bytes", [2**27, 0])
+def test_randomized_svd_takes_uneven_rows_at_any_width(spark, monkeypatch, gram_bytes):
+    monkeypatch.setattr(randomized_svd, "GRAM_BYTES", gram_bytes)
+    random, matrix, rows = np.random.default_rng(1), np.zeros((400, 70)), []
+    for dense, size in zip(matrix, random.integers(0, 12, len(matrix))):
+        columns, values = random.integers(0, 70, size), random.normal(size=size)
+        np.add.at(dense, columns, values)
+        rows.append((columns.tolist(), values.tolist()))
+    found = right_singular_vectors(frame(spark, "columns array<int>, values array<double>", rows), 70, 60)
+    assert np.allclose(np.linalg.norm(matrix @ found, axis=0), np.linalg.svdvals(matrix)[:60], rtol=1e-5)
+
+
+def test_every_document_shapes_the_latent_space(spark, monkeypatch):
+    spaces = []
+
+    def record(*given, **named):
+        spaces.append(right_singular_vectors(*given, **named))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", record)
+    # Eight documents among many hold two of the item's words each. With the item, they span nine dimensions.
+    words = [f"asked{no}" for no in range(40)]
+    telling = [" ".join(words[at : at + 2]) for at in range(0, 16, 2)]
+    docs = documents(spark, enumerate([*telling, *(f"filler{no}" for no in range(20_000))]))
+    find_contamination(docs, frame(spark, ITEMS, [(1, " ".join(words), None)]), Search(rank=9))
+    fingerprints = decontamination._words(pa.array(words)).values
+    for pair in fingerprints[:16].reshape(-1, 2):
+        direction = np.isin(np.sort(fingerprints), pair) / np.sqrt(2)
+        assert np.linalg.norm(direction @ spaces[0]) == pytest.approx(1, abs=1e-3)
+
+
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 5_000])
 def test_copies_and_rewordings_are_found_and_nothing_else(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
