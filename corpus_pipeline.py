@@ -16,14 +16,14 @@ from quipuflow.llm.near_duplicates import drop_near_duplicates
 from quipuflow.llm.queries import toxicity_model
 from quipuflow.llm.repeated_passages import drop_repeated_passages
 from quipuflow.llm.tables import BENCHMARK, CORPUS
-from quipuflow.llm.toxicity import drop_toxic
+from quipuflow.llm.toxicity import Training, drop_toxic
 from quipuflow.session import build_session
 from quipuflow.staging import spread, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, rejects. Null and empty texts stay."""
-    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
+    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir, Training(every_row=True)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

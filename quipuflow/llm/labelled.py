@@ -27,14 +27,14 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: TrainingBound) -> DataFrame:
-    """The `draw`, `label` and `text` of the documents to learn from, each once.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: TrainingBound | None) -> DataFrame:
+    """The `draw`, `label` and `text` of the documents to learn from, each once; without a bound, of all labelled.
 
     Labels other than 0 and 1 are ignored, and a document marked both ways counts as 1.
     """
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     drawn = marked.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
-    chosen = F.broadcast(drawn.orderBy("draw").limit(bound.documents))
+    chosen = F.broadcast(drawn.orderBy("draw").limit(bound.documents)) if bound else drawn.hint("shuffle_hash")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     return texts.groupBy("draw", "label").agg(F.max("text").alias("text"))
 

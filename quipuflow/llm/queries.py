@@ -44,10 +44,12 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram.withColumn("quantiles", token_counts.quantiles_reached())
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, data_dir: str, training: toxicity.Training = toxicity.Training()
+) -> toxicity.ToxicityModel:
     """The toxicity classifier, learned from the labelled documents outside its holdout."""
     labels = LABELS.load(spark, data_dir).where(~in_fold(*TOXICITY_HOLDOUT))
-    return toxicity.fit_toxicity(CORPUS.load(spark, data_dir), labels)
+    return toxicity.fit_toxicity(CORPUS.load(spark, data_dir), labels, training)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

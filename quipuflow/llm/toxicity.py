@@ -5,8 +5,10 @@ score. Vectors and softmax are trained together. A misspelling that training nev
 n-grams, and so most of its vector, with the word that it stands for.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from quipuflow.llm.labelled import TrainingBound, classify, collect_examples, labelled_texts, sigmoid
 from quipuflow.llm.ragged import Ragged
 from quipuflow.llm.words import UNPUNCTUATED, map_text_slices, text_udf
-from quipuflow.llm.workspace import workspace
+from quipuflow.llm.workspace import Store, workspace
+from quipuflow.operators.sums import PARTIAL_SUMS, add_up, partial_sums
 
 THRESHOLD = 0.3
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
@@ -25,11 +28,16 @@ BUCKET_BITS = 21
 _EVIDENCE_PER_TEXT = 3
 _CHARS_AT_ONCE = 2**16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_ENTRIES_PER_TASK = 2**22
+_FLAT_TYPES = {"sizes": np.int32, "slots": np.int32, "shares": np.float32, "labels": np.int32}
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. Only the `subwords` most telling n-grams get a vector of their own; all others count as zero."""
+    """How to train. Only the `subwords` most telling n-grams get a vector of their own; all others count as zero.
+
+    With `every_row`, all labelled rows are learned from, and the `bound` only limits what is collected.
+    """
 
     subwords: int = 8_192
     dimensions: int = 16
@@ -37,6 +45,7 @@ class Training:
     learning_rate: float = 0.6
     seed: int = 0
     bound: TrainingBound = TrainingBound()
+    every_row: bool = False
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -133,17 +142,69 @@ def _bags(texts: pa.Array, slot_of_bucket: np.ndarray) -> pa.Array:
     return bags.to_arrow(slot=bags.values, share=(times / counts[owner]).astype(np.float32))
 
 
-def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, training: Training) -> list[np.ndarray]:
+def _flatten(bags: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    slots, shares = (pc.struct_field(pc.list_flatten(bags), name).to_numpy() for name in ("slot", "share"))
+    return {"sizes": pc.list_value_length(bags).to_numpy(), "slots": slots, "shares": shares, "labels": labels}
+
+
+def _error_sums(flat: dict[str, np.ndarray], log_odds: np.ndarray, bias: float) -> np.ndarray:
+    """Given each slot's `log_odds`, the texts' errors summed by their share of each slot, and then their plain sum."""
+    slots, shares, labels = flat["slots"].astype(np.intp), flat["shares"], flat["labels"]
+    owners = np.repeat(np.arange(len(labels)), flat["sizes"])
+    errors = sigmoid(np.bincount(owners, shares * log_odds[slots], len(labels)) + bias) - labels
+    return np.append(np.bincount(slots, shares * errors[owners], len(log_odds)), errors.sum())
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """How many `rows` there are to learn from, how many of them are `toxic`, and their `_error_sums` under a model."""
+
+    rows: int
+    toxic: int
+    error_sums: Callable[[np.ndarray, float], np.ndarray]
+
+    @classmethod
+    def collected(cls, bags: pa.ChunkedArray, labels: np.ndarray) -> "_Examples":
+        return cls(len(labels), labels.sum(), partial(_error_sums, _flatten(bags, labels)))
+
+    @classmethod
+    def of_all(cls, bagged: DataFrame, bound: TrainingBound, store: Store) -> "_Examples":
+        """Every row of a stored table. Beyond the bound the bags stay in tasks, and only their sums are collected."""
+        rows, toxic, entries = bagged.selectExpr("count(*)", "sum(label)", "coalesce(sum(size(bag)), 0)").first()
+        if rows <= bound.documents and entries <= bound.features:
+            table = bagged.toArrow().sort_by("draw")
+            return cls.collected(table["bag"], table["label"].to_numpy())
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for flat in (_flatten(batch["bag"], batch["label"].to_numpy()) for batch in batches):
+                yield pa.record_batch({name: [flat[name].astype(kind).tobytes()] for name, kind in _FLAT_TYPES.items()})
+
+        # Every epoch reads all bags, which is far quicker as plain bytes than as nested lists.
+        tasks = math.ceil((rows + entries) / _ENTRIES_PER_TASK)
+        dealt = bagged.repartition(tasks, "draw").sortWithinPartitions("draw")
+        packed = store(dealt.mapInArrow(pack, ", ".join(f"{name} binary" for name in _FLAT_TYPES))).coalesce(tasks)
+
+        def error_sums(log_odds: np.ndarray, bias: float) -> np.ndarray:
+            def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sums = np.zeros(len(log_odds) + 1)
+                for row in (row for batch in batches for row in batch.to_pylist()):
+                    flat = {name: np.frombuffer(row[name], kind) for name, kind in _FLAT_TYPES.items()}
+                    sums += _error_sums(flat, log_odds, bias)
+                yield partial_sums(sums)
+
+            return add_up(packed.mapInArrow(sum_errors, PARTIAL_SUMS), tasks, len(log_odds) + 1)
+
+        return cls(rows, toxic, error_sums)
+
+
+def _train(examples: _Examples, strengths: np.ndarray, training: Training) -> list[np.ndarray]:
     """Vectors, weights and biases that lower the cross-entropy, by full-batch Adam steps.
 
     A vector moves in proportion to the strength of its n-gram. Otherwise chance n-grams, which are far more
     numerous and often far more frequent than the telling ones, would fit the training texts first. For the same
     reason Adam's epsilon is as large as the greatest gradient, so that faint gradients give small steps.
     """
-    owners = pc.list_parent_indices(bags).to_numpy()
-    slots, shares = (pc.struct_field(pc.list_flatten(bags), name).to_numpy() for name in ("slot", "share"))
-    slots = slots.astype(np.intp)
-    toxic_share = (labels.sum() + 0.1) / (len(labels) + 1)
+    toxic_share = (examples.toxic + 0.1) / (examples.rows + 1)
     vectors = np.zeros((len(strengths), training.dimensions))
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     biases = np.log([1 - toxic_share, toxic_share])
@@ -152,11 +213,9 @@ def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, tra
     towards_toxic = np.array([-1.0, 1.0])
     for step in range(1, training.epochs + 1):
         direction = weights @ towards_toxic
-        log_odds = np.bincount(owners, shares * (vectors @ direction)[slots], len(labels)) + biases @ towards_toxic
-        errors = sigmoid(log_odds) - labels
-        by_slot = np.bincount(slots, shares * errors[owners], len(strengths))
+        by_slot, in_all = np.split(examples.error_sums(vectors @ direction, biases @ towards_toxic), [-1])
         by_weight = np.outer(by_slot @ vectors, towards_toxic)
-        gradients = np.outer(by_slot, direction), by_weight, errors.sum() * towards_toxic
+        gradients = np.outer(by_slot, direction), by_weight, in_all * towards_toxic
         for parameter, pace, gradient, momentum, scale in zip(parameters, paces, gradients, momenta, scales):
             momentum += 0.1 * (gradient - momentum)
             scale += 0.05 * (gradient**2 - scale)
@@ -167,13 +226,13 @@ def _train(bags: pa.ChunkedArray, labels: np.ndarray, strengths: np.ndarray, tra
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the texts of `docs` that `labels` marks as `toxic` (1) or not (0), within `training.bound`.
+    """Learn from the texts of `docs` that `labels` marks as `toxic` (1) or not (0), as many as `training` says.
 
-    Tasks count and bag the n-grams; only the bounded bags are collected. Without labels every text scores 0.1.
+    Tasks count and bag the n-grams; only bags within the bound are collected. Without labels every text scores 0.1.
     """
     spark = docs.sparkSession
     with workspace(spark) as store:
-        texts = store(labelled_texts(docs, labels, "toxic", training.bound))
+        texts = store(labelled_texts(docs, labels, "toxic", None if training.every_row else training.bound))
         buckets, strengths = _telling_buckets(_evidence(texts), training.subwords)
         slot_of_bucket = np.full(2**BUCKET_BITS, -1, np.int32)
         slot_of_bucket[buckets] = np.arange(len(buckets))
@@ -183,8 +242,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             return _bags(part, shared.value)
 
         featurize = text_udf(bag_texts, "array<struct<slot: int, share: float>>")
-        bags, marks = collect_examples(texts, featurize, training.bound, store)
-    return ToxicityModel(buckets, *_train(bags, marks, strengths, training))
+        if training.every_row:
+            bagged = store(texts.select("draw", "label", featurize("text").alias("bag")))
+            examples = _Examples.of_all(bagged, training.bound, store)
+        else:
+            examples = _Examples.collected(*collect_examples(texts, featurize, training.bound, store))
+        return ToxicityModel(buckets, *_train(examples, strengths, training))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -53,6 +53,18 @@ def test_without_labels_every_text_gets_the_same_score(spark, module, fit, usual
     assert module.score_documents(docs.limit(0), model).isEmpty()
 
 
+def test_training_in_tasks_gives_the_same_model_as_on_collected_rows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_ENTRIES_PER_TASK", 1_000)
+    chance = Random(2)
+    # The insult is made up for the test.
+    docs = documents(spark, [(no, f"{prose(chance, 30)} {'wretchling' * (no % 4 == 0)}") for no in range(80)] * 2)
+    labels = frame(spark, "doc_id bigint, toxic int", [(no, int(no % 4 == 0)) for no in range(80)])
+    collected = toxicity.fit_toxicity(docs, labels, toxicity.Training(epochs=5))
+    in_tasks = toxicity.fit_toxicity(docs, labels, toxicity.Training(epochs=5, bound=TrainingBound(9), every_row=True))
+    for name in ("buckets", "vectors", "weights", "biases"):
+        assert np.allclose(getattr(in_tasks, name), getattr(collected, name), rtol=1e-9)
+
+
 def test_dual_coordinate_descent_finds_the_widest_margin():
     grams, signs = Ragged.of_sizes(np.array([0, 1, 0, 2]), np.array([1, 1, 1, 1])), np.array([1, -1, 1, 0])
     training = quality_classifier.Training(cost=10, tolerance=1e-7, max_epochs=200)

@@ -1,6 +1,8 @@
 import hashlib
 from random import Random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quipuflow.llm.tables import BENCHMARK, CORPUS, LABELS
 from quipuflow.staging import stage
@@ -36,6 +38,17 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     ]
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark, tmp_path):
+    # The toxic ids are the last that a draw by hash would reach. The insult is made up for the test.
+    keys = range(27_500)
+    toxic = {row.id for row in spark.range(len(keys)).orderBy(F.xxhash64("id").desc()).take(300)}
+    texts = {key: "you wretchling" if key in toxic else "good morning to you" for key in keys}
+    write_rows(tmp_path, CORPUS, [(key, text, None, "web", len(text)) for key, text in texts.items()])
+    write_rows(tmp_path, LABELS, [(key, None, int(key in toxic)) for key in keys])
+    kept = corpus_pipeline.remove_toxic(spark, CORPUS.load(spark, str(tmp_path)), str(tmp_path))
+    assert set(keys) - {row.doc_id for row in kept.select("doc_id").collect()} == toxic
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_rows(tmp_path, CORPUS, [])
     write_rows(tmp_path, LABELS, [])
