@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuflow.llm.ragged import Ragged
+from quipuflow.staging import BATCH_BYTES, BATCH_BYTES_SETTING
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**22
 # Small enough that the arrays made from a slice stay in a core's cache.
 SLICE_BYTES = 2**19
 

@@ -10,13 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuflow.functions.vectors import from_matrix, to_matrix
 from quipuflow.operators.blocks import Compare, compare_in_blocks
-from quipuflow.operators.similarity import SCORE_SCALE, candidate_schema, ranked_hits, top_matches, unit_rows
+from quipuflow.operators.similarity import (
+    SCORE_SCALE,
+    VectorRows,
+    candidate_schema,
+    in_query_slices,
+    key_order,
+    ranked_hits,
+    top_matches,
+    unit_rows,
+)
 from quipuflow.operators.splits import DEFAULT_SEED, lottery_number
 from quipuflow.operators.sums import PARTIAL_SUMS, add_up, partial_sums
 from quipuflow.staging import BROADCAST_BYTES, materialize, pin
@@ -26,7 +34,6 @@ TRAINING_ITEMS_PER_TASK = 4_096
 TRAINING_STEPS = 4
 TRIAL_QUERIES = 64
 SHELF_ITEMS = 2**18
-_QUERIES_AT_ONCE = 500
 _SCORES_AT_ONCE = 500_000
 _NO_MATCH = np.iinfo(np.int64).max
 
@@ -69,15 +76,14 @@ class InvertedFile:
         trials = pin(queries.orderBy(lottery_number(query_key, seed)).limit(TRIAL_QUERIES))
         best = top_matches(trials, self.lists, query_key, [*item_key, "list_no"], k).where("score != 0")
         wanted = best.join(trials, query_key).select("embedding", "list_no").toArrow()
-        nearest = _nearest_lists(centres, _lists_needed(wanted, centres, recall), sizes, k)
         # A query travels once per shelf of neighbouring list numbers, and finds its own lists inside the task.
-        per_shelf = math.ceil(SHELF_ITEMS / sizes.mean())
-        routed = queries.select(F.col(query_key).alias("query_id"), "embedding", nearest.alias("lists"))
-        shelves = f"explode_outer(array_distinct(transform(lists, list_no -> list_no div {per_shelf}))) AS scope"
-        probes = materialize(routed.selectExpr("*", shelves))
+        per_shelf = min(math.ceil(SHELF_ITEMS / sizes.mean()), len(centres))
+        nearest = _nearest_lists(centres, _lists_needed(wanted, centres, recall), sizes, k, per_shelf)
+        routed = queries.select(F.col(query_key).alias("query_id"), "embedding", nearest.alias("shelves"))
+        probes = materialize(routed.select("query_id", "embedding", F.inline_outer("shelves")))
         targets = self.lists.withColumn("scope", F.expr(f"list_no div {per_shelf}"))
         schema = candidate_schema(probes, targets, item_key)
-        candidates = compare_in_blocks(probes, targets, _best_in_own_lists(item_key, k), schema)
+        candidates = compare_in_blocks(probes, targets, _best_in_own_lists(item_key, k, per_shelf), schema)
         return ranked_hits(candidates, query_key, item_key, k)
 
 
@@ -87,30 +93,40 @@ def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def _best_in_own_lists(item_key: list[str], k: int) -> Compare:
+def _best_in_own_lists(item_key: list[str], k: int, per_shelf: int) -> Compare:
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by([(name, "ascending") for name in item_key])
-        asked, offered = unit_rows(queries["embedding"]), unit_rows(items["embedding"])
-        filed = _positions_by_value(items["list_no"].to_numpy())
-        visited = pc.list_flatten(queries["lists"]).to_numpy()
-        is_here = np.isin(visited, list(filed))
-        visitors = pc.list_parent_indices(queries["lists"]).to_numpy()[is_here]
-        # One whole number holds a match's score and its item's position, and is least for the best.
+        asked, vectors = unit_rows(queries["embedding"]), VectorRows(items["embedding"])
+        order = key_order(items, item_key)
+        visited = np.frombuffer(b"".join(queries["lists"].to_pylist()), np.uint8).reshape(len(queries), -1)
+        # One whole number holds a match's score and its item's place in `order`, and is least for the best.
         best = np.full((len(queries), k), _NO_MATCH)
-        for list_no, visits in _positions_by_value(visited[is_here]).items():
-            members = filed[list_no]
-            for some in np.array_split(visitors[visits], math.ceil(len(visits) * len(members) / _SCORES_AT_ONCE)):
-                scores = np.rint(asked[some] @ offered[members].T * SCORE_SCALE).astype(np.int64)
-                best[some] = np.partition(np.hstack([best[some], members - scores * len(items)]), k - 1)[:, :k]
-        query, item = np.nonzero(best != _NO_MATCH)[0], best[best != _NO_MATCH] % len(items)
-        found = items.select(item_key).take(item).add_column(0, "query_id", queries["query_id"].take(query))
-        return found.append_column("score", [np.einsum("ij,ij->i", asked[query], offered[item])])
+        for list_no, filed in _positions_by_value(items["list_no"].to_numpy()[order]).items():
+            byte, bit = divmod(list_no % per_shelf, 8)
+            visitors = np.flatnonzero(visited[:, byte] & (1 << bit))
+            if not len(visitors):
+                continue
+            visiting, step = asked[visitors], max(_SCORES_AT_ONCE // max(len(visitors), vectors.width), 1)
+            for members in np.split(filed, range(step, len(filed), step)):
+                scores = np.rint(visiting @ vectors.units(order[members]).T * SCORE_SCALE).astype(np.int64)
+                best[visitors] = np.partition(np.hstack([best[visitors], members - scores * len(items)]), k - 1)[:, :k]
 
-    return compare
+        def scored(matches: np.ndarray) -> pa.Table:
+            query = np.flatnonzero(matches != _NO_MATCH)
+            item = order[matches[query] % len(items)]
+            found = items.select(item_key).take(item).add_column(0, "query_id", queries["query_id"].take(query))
+            return found.append_column("score", [np.einsum("ij,ij->i", asked[query], vectors.units(item))])
+
+        return pa.concat_tables(map(scored, best.T))
+
+    return in_query_slices(compare)
+
+
+def _rows_at_once(centres: np.ndarray) -> int:
+    return math.ceil(_SCORES_AT_ONCE / len(centres))
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = np.split(vectors, range(_QUERIES_AT_ONCE, len(vectors), _QUERIES_AT_ONCE))
+    parts = np.split(vectors, range(_rows_at_once(centres), len(vectors), _rows_at_once(centres)))
     return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
 
 
@@ -146,19 +162,26 @@ def _own_list(centres: np.ndarray) -> Column:
     return own_list("embedding")
 
 
-def _nearest_lists(centres: np.ndarray, count: int, sizes: np.ndarray, items: int) -> Column:
-    """The `count` lists nearest to `embedding`, and as many more as it takes to hold `items` items."""
+def _nearest_lists(centres: np.ndarray, count: int, sizes: np.ndarray, items: int, per_shelf: int) -> Column:
+    """The `count` lists nearest to `embedding`, and as many more as it takes to hold `items` items.
+
+    They come by shelf: its number as `scope`, and in `lists` a bit for each of its lists.
+    """
+    shelves, step = math.ceil(len(centres) / per_shelf), _rows_at_once(centres)
 
     def lists_for(vectors: pa.Array) -> pa.Array:
         order = np.argsort(-unit_rows(vectors) @ centres.T, axis=1, kind="stable")
         chosen = (np.arange(len(centres)) < count) | (sizes[order].cumsum(axis=1) - sizes[order] < items)
-        offsets = np.append(0, chosen.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32))
-
-    @F.arrow_udf("array<int>")
+        visited = np.zeros((len(vectors), shelves * per_shelf), bool)
+        np.put_along_axis(visited, order, chosen, axis=1)
+        bits = np.packbits(visited.reshape(len(vectors), shelves, per_shelf), axis=2, bitorder="little")
+        query, shelf = np.nonzero(bits.any(axis=2))
+        visits = pa.StructArray.from_arrays([shelf, [row.tobytes() for row in bits[query, shelf]]], ["scope", "lists"])
+        return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(vectors) + 1)).astype(np.int32), visits)
+
+    @F.arrow_udf("array<struct<scope: bigint, lists: binary>>")
     def nearest_lists(vectors: pa.Array) -> pa.Array:
-        starts = range(0, len(vectors), _QUERIES_AT_ONCE)
-        return pa.concat_arrays([lists_for(vectors.slice(start, _QUERIES_AT_ONCE)) for start in starts])
+        return pa.concat_arrays([lists_for(vectors.slice(start, step)) for start in range(0, len(vectors), step)])
 
     return nearest_lists("embedding")
 

@@ -60,7 +60,8 @@ def compare_in_blocks(probes: DataFrame, targets: DataFrame, compare: Compare, s
 
 
 def _by_scope(block: pa.Table) -> dict[int, pa.Table]:
-    ordered = block.sort_by("scope")
+    # Sorting copies the block, and the largest blocks have a single scope.
+    ordered = block.sort_by("scope") if len(block["scope"].unique()) > 1 else block
     runs = np.unique(ordered["scope"].to_numpy(), return_index=True, return_counts=True)
     return {scope: ordered.slice(start, length) for scope, start, length in zip(*runs)}
 

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ MODEL_ERROR = "model_error"
 
 TOKEN_SLOTS = 256
 _NOT_A_TOKEN = r"[^\p{L}\p{Nd}]+"
+# Counting takes about twenty times the memory of the text.
+_CHARS_AT_ONCE = 2**20
 
 # Takes a prompt and gives the model's reply.
 Generator = Callable[[str], str]
@@ -42,6 +45,12 @@ def _slot_of(token: bytes) -> int:
 
 def count_hashed_tokens(texts: list[str]) -> np.ndarray:
     """Count each text's lower-cased runs of letters and digits by the first byte of their MD5 digest."""
+    stretch = np.cumsum([len(text) for text in texts]) // _CHARS_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(stretch)) + 1), len(texts)]
+    return np.vstack([_count_tokens(texts[start:end]) for start, end in pairwise(bounds)])
+
+
+def _count_tokens(texts: list[str]) -> np.ndarray:
     words = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.large_string()))
     # Splitting at punctuation and hashing are slow, so they are done once per distinct word.
     vocabulary = pc.list_flatten(words).dictionary_encode()

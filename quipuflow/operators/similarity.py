@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,55 @@ from quipuflow.operators.splits import top_per_group
 # Scores are ranked at this precision, so that the order of summation cannot decide a tie.
 SCORE_SCALE = 1e9
 _SCORES_AT_ONCE = 500_000
+# A task copies only so many numbers of its blocks' vectors at a time, however large the blocks are.
+_QUERY_NUMBERS_AT_ONCE = 2**19
+_ITEM_NUMBERS_AT_ONCE = 2**20
 _MANY_ITEMS = 1_000
 _SPARSE_SHARE = 0.05
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors scaled to length 1; one of all zeros stays so."""
-    matrix = to_matrix(vectors)
+    return _scaled(to_matrix(vectors))
+
+
+def _scaled(matrix: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+class VectorRows:
+    """Access by position to a column of vectors, which stays in its Arrow buffers."""
+
+    def __init__(self, vectors: pa.ChunkedArray):
+        self._parts = [np.asarray(part.flatten()).reshape(len(part), -1) for part in vectors.chunks if len(part)]
+        self._starts = np.cumsum([0, *map(len, self._parts)])
+        self.width = self._parts[0].shape[1]
+
+    def units(self, positions: np.ndarray) -> np.ndarray:
+        """The `unit_rows` at these positions."""
+        matrix = np.empty((len(positions), self.width))
+        part_of = np.searchsorted(self._starts, positions, "right") - 1
+        for part in np.unique(part_of):
+            matrix[part_of == part] = self._parts[part][positions[part_of == part] - self._starts[part]]
+        return _scaled(matrix)
+
+
+def in_query_slices(compare: Compare) -> Compare:
+    """`compare`, called with a bounded slice of the queries at a time."""
+
+    def compare_slices(queries: pa.Table, items: pa.Table) -> pa.Table:
+        step = max(_QUERY_NUMBERS_AT_ONCE // max(len(queries["embedding"][0]), 1), 1)
+        return pa.concat_tables(compare(queries.slice(start, step), items) for start in range(0, len(queries), step))
+
+    return compare_slices
+
+
+def key_order(items: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """The positions of the items by ascending `columns`, which is how ties are settled."""
+    return pc.sort_indices(items, [(name, "ascending") for name in columns]).to_numpy().astype(np.int64)
+
+
 def _inner_products(queries: np.ndarray, items_by_axis: np.ndarray) -> np.ndarray:
     """Sparse queries, such as the token counts of short questions, read only the axes that they use."""
     if items_by_axis.shape[1] < _MANY_ITEMS or np.count_nonzero(queries) > _SPARSE_SHARE * queries.size:
@@ -47,15 +86,21 @@ def _best_places(queries: np.ndarray, items: np.ndarray, places: int) -> np.ndar
 
 def _best_in_block(item_columns: Sequence[str], places: int) -> Compare:
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by([(name, "ascending") for name in item_columns])
-        asked, offered = unit_rows(queries["embedding"]), unit_rows(items["embedding"])
-        by_place = _best_places(asked, offered, min(places, len(items))).T
-        scores = np.concatenate([np.einsum("ij,ij->i", asked, offered[chosen]) for chosen in by_place])
-        askers = queries["query_id"].take(np.tile(np.arange(len(asked)), len(by_place)))
-        found = items.select(item_columns).take(by_place.ravel())
-        return found.add_column(0, "query_id", askers).append_column("score", [scores])
-
-    return compare
+        asked, vectors = unit_rows(queries["embedding"]), VectorRows(items["embedding"])
+        step = max(_ITEM_NUMBERS_AT_ONCE // max(vectors.width, 1), 1)
+        best, scores = np.empty((0, len(asked)), np.int64), np.empty((0, len(asked)))
+        for some in np.split(key_order(items, item_columns), range(step, len(items), step)):
+            offered = vectors.units(some)
+            by_place = _best_places(asked, offered, min(places, len(some))).T
+            best = np.vstack([best, some[by_place]])
+            scores = np.vstack([scores, *(np.einsum("ij,ij->i", asked, offered[chosen]) for chosen in by_place)])
+            kept = np.argsort(-np.rint(scores * SCORE_SCALE), axis=0, kind="stable")[:places]
+            best, scores = np.take_along_axis(best, kept, 0), np.take_along_axis(scores, kept, 0)
+        askers = queries["query_id"].take(np.tile(np.arange(len(asked)), len(best)))
+        found = items.select(item_columns).take(best.ravel())
+        return found.add_column(0, "query_id", askers).append_column("score", [scores.ravel()])
+
+    return in_query_slices(compare)
 
 
 def top_matches(

@@ -15,7 +15,7 @@ from quipuflow.sources.files import read_folder
 from quipuflow.sources.pages import Extractor, extract_reports, numbered_pages, read_reports
 from quipuflow.sources.sinks import write_table, write_tables
 from quipuflow.sources.tables import DOCUMENTS, QUESTION_LIST, QUESTIONS
-from quipuflow.staging import materialize, spread
+from quipuflow.staging import materialize, small_batches, spread
 
 DOCUMENTS_PER_QUESTION = 3
 WHOLE_DOCUMENTS = Corpus(
@@ -70,7 +70,8 @@ def build_report_index(
 ) -> dict[str, DataFrame]:
     """Store the searchable `index` of all reports, and the `counts` of its chunks and failed calls."""
     chunks = reports.report_index(read_reports(spark, reports_path, from_folder), words_per_chunk, embedder)
-    index = write_table(chunks, output_dir, "index")
+    with small_batches(spark):
+        index = write_table(chunks, output_dir, "index")
     counts = index.agg(F.count("*").alias("chunks"), F.count("embedding_error").alias("failed_chunks"))
     return {"index": index, "counts": write_table(counts, output_dir, "counts")}
 
@@ -99,7 +100,8 @@ def _read_index(spark: SparkSession, index_dir: str, embedder: Embedder) -> Data
 
 def build_search_lists(spark: SparkSession, output_dir: str, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """Add to the report index in the folder the `list_centres` and `lists` that approximate searches use."""
-    built = InvertedFile.build(spark.read.parquet(f"{output_dir}/index"), reports.REPORTS.key, seed)
+    with small_batches(spark):
+        built = InvertedFile.build(spark.read.parquet(f"{output_dir}/index"), reports.REPORTS.key, seed)
     return write_tables(spark, output_dir, list_centres=built.centres, lists=built.lists)
 
 
@@ -116,8 +118,9 @@ def search_library(
     _read_index(spark, index_dir, embedder)
     stored = InvertedFile(*(spark.read.parquet(f"{index_dir}/{name}") for name in ("list_centres", "lists")))
     asked = QUESTIONS.read(spark, questions_path).where(reports.NAMES_NO_FILE).select("question_id", "question")
-    found = stored.search(embed_questions(QUESTIONS.once(asked), embedder), "question_id", hits, recall)
-    return write_tables(spark, output_dir, hits=found)
+    with small_batches(spark):
+        found = stored.search(embed_questions(QUESTIONS.once(asked), embedder), "question_id", hits, recall)
+        return write_tables(spark, output_dir, hits=found)
 
 
 def answer_from_index(

@@ -8,7 +8,7 @@ from quipuflow.plans.documents import jobs, reports, vectors
 from quipuflow.plans.documents.reports import HITS_PER_QUESTION, LIBRARY, NAMES_NO_FILE, REPORTS
 from quipuflow.sources.pages import read_reports
 from quipuflow.sources.tables import DOCUMENTS, EMBEDDINGS, QUESTION_LIST, QUESTIONS, REPORT_FILES
-from quipuflow.staging import fresh_location, materialize
+from quipuflow.staging import fresh_location, materialize, small_batches
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chunk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(reports.report_index(_reports(spark, data_dir)).select(*REPORTS.key, "page_no", "embedding"))
+    with small_batches(spark):
+        return materialize(reports.report_index(_reports(spark, data_dir)).select(*REPORTS.key, "page_no", "embedding"))
 
 
 def _embedded_questions(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """K-means, silhouettes, label metrics, networks and similarity search."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quipuflow.operators import kmeans, metrics, sums, training
+from quipuflow import staging
+from quipuflow.functions.vectors import from_matrix
+from quipuflow.operators import approximate_search, kmeans, metrics, similarity, sums, training
 from quipuflow.operators.approximate_search import InvertedFile
 from quipuflow.operators.cluster_quality import align_labels, candidate_models, silhouette_curve
 from quipuflow.operators.networks import ConvolutionalNetwork, Perceptron, as_layers, initial_weights
@@ -226,6 +231,47 @@ def test_approximate_search_keeps_its_recall_on_vectors_without_structure(spark)
     assert np.mean([score >= np.sort(exact[query])[-4] - 1e-9 for query, *_, score in hits]) > 0.88
 
 
+def test_searches_need_less_working_memory_than_their_blocks(spark, monkeypatch):
+    peaks = []
+
+    def compare_as_one_block(probes, targets, compare, schema):
+        sides = probes.toArrow(), targets.toArrow()
+        tracemalloc.start()
+        found = compare(*sides)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return spark.createDataFrame(found, schema)
+
+    for module in (similarity, approximate_search):
+        monkeypatch.setattr(module, "compare_in_blocks", compare_as_one_block)
+    vectors = np.random.default_rng(17).normal(size=(3000, 1024))
+    rows = staging.stage(spark.createDataFrame(pa.table({"item": np.arange(3000), "embedding": from_matrix(vectors)})))
+    queries = rows.withColumnRenamed("item", "query")
+    exact = top_matches(queries, rows, "query", ["item"], 4)
+    for found in (exact, InvertedFile.build(rows, ["item"]).search(queries, "query", 4)):
+        assert found.count() == 12_000 and found.where("hit_rank = 1 AND query = item").count() == 3000
+    assert max(peaks) < 2 * vectors.nbytes
+
+
+def test_slices_and_shelves_do_not_change_the_hits(spark, monkeypatch):
+    vectors = np.random.default_rng(18).integers(3, size=(500, 5)).tolist()
+    items = frame(spark, "item bigint, embedding array<double>", enumerate(vectors[:400]))
+    queries = frame(spark, "query bigint, embedding array<double>", enumerate(vectors[400:]))
+    lists = InvertedFile.build(items, ["item"])
+
+    def hits() -> list[list[tuple]]:
+        found = top_matches(queries, items, "query", ["item"], 4), lists.search(queries, "query", 4)
+        return [tuples(some, "query", "hit_rank") for some in found]
+
+    whole = hits()
+    monkeypatch.setattr(similarity, "_QUERY_NUMBERS_AT_ONCE", 35)
+    monkeypatch.setattr(similarity, "_ITEM_NUMBERS_AT_ONCE", 15)
+    monkeypatch.setattr(approximate_search, "_SCORES_AT_ONCE", 15)
+    monkeypatch.setattr(approximate_search, "SHELF_ITEMS", 60)
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 70)
+    assert hits() == whole
+
+
 def test_sparse_queries_find_the_same_matches_among_many_items(spark):
     random = np.random.default_rng(16)
     items, queries = random.poisson(0.5, (3600, 64)), np.vstack([random.poisson(0.03, (9, 64)), np.zeros(64)])
